@@ -1,0 +1,230 @@
+"""The node table of a forest, and the steps that grow and walk it, applied to many nodes at once.
+
+The steps are the same whether a node's rows are spread over the cluster or lie in one task: count
+the rows in cells, then choose each node's best split from its cells.
+"""
+
+import math
+from typing import NamedTuple
+
+import numpy as np
+
+from creditloom.models.training_sets import redraw
+
+MAX_BINS = 256
+MAX_DEPTH = 30
+OFFER_BITS = 14
+
+# ``path`` spells the turns from the root, and ``rows`` counts distinct in-bag rows. ``left`` is 0 for
+# a leaf; otherwise rows whose bin of ``feature`` exceeds ``bin`` go to node ``left + 1``.
+NODE = np.dtype(
+    [
+        ("tree", "<i4"),
+        ("path", "<i4"),
+        ("rows", "<i4"),
+        ("left", "<i4"),
+        ("probability", "<f4"),
+        ("gain", "<f4"),
+        ("feature", "<i2"),
+        ("bin", "u1"),
+        ("depth", "u1"),
+    ]
+)
+
+# Probabilities are multiples of this step, so their sums are exact in whatever order they are taken.
+PROBABILITY_STEP = 2.0**-24
+
+# Three counters share one integer while cells are counted, which limits the rows counted at once.
+COUNTER_BITS = 21
+MAX_ROWS_COUNTED = 1_000_000
+
+
+class Pruning(NamedTuple):
+    """Limits on which nodes may split."""
+
+    max_depth: int
+    min_split_rows: int
+
+    def allows(self, nodes: np.ndarray) -> np.ndarray:
+        """Whether each node is within the limits and holds both classes."""
+        is_mixed = (nodes["probability"] > 0) & (nodes["probability"] < 1)
+        return is_mixed & (nodes["depth"] < self.max_depth) & (nodes["rows"] >= self.min_split_rows)
+
+
+class Growth(NamedTuple):
+    """How trees grow. They are numbered by training set, then by entry of ``offers``, then within a forest."""
+
+    trees_per_forest: int
+    offers: np.ndarray
+    positive_weights: np.ndarray
+    limits: Pruning
+
+    @property
+    def trees_per_set(self) -> int:
+        """How many trees learn from each training set."""
+        return len(self.offers) * self.trees_per_forest
+
+    def offered_features(self, nodes: np.ndarray) -> np.ndarray:
+        """The features drawn for each node. They depend only on the node's place in its forest."""
+        forest, tree = np.divmod(nodes["tree"], self.trees_per_forest)
+        return self.offers[forest % len(self.offers), redraw(nodes["path"].astype(np.uint64), tree, OFFER_BITS)]
+
+
+def draw_offers(n_features: int, offer_sizes: list[int], seed: int) -> np.ndarray:
+    """For each size, many random choices of that many features; shorter choices repeat to one width."""
+    orders = np.random.default_rng(seed).random((1 << OFFER_BITS, n_features)).argsort(axis=1)
+    return np.array([orders[:, np.arange(max(offer_sizes)) % size] for size in offer_sizes], np.int16)
+
+
+def bootstrap_counts(draws: np.ndarray, trees: np.ndarray) -> np.ndarray:
+    """How often each tree's bootstrap sample holds each row: Poisson with mean 1, from the row's draw."""
+    at_most = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(9)])
+    count_of = np.repeat(np.arange(9, dtype=np.uint8), np.diff(np.rint(at_most * 2**16), prepend=0).astype(int))
+    return count_of.take(redraw(draws, trees[:, None], 16))
+
+
+def new_roots(n_trees: int) -> np.ndarray:
+    """Roots that have not been counted yet."""
+    roots = np.zeros(n_trees, NODE)
+    roots["tree"], roots["path"], roots["probability"] = np.arange(n_trees), 1, 0.5
+    return roots
+
+
+def count_cells(
+    offered: np.ndarray, node: np.ndarray, bins: np.ndarray, row: np.ndarray, tag: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Count rows per cell: a node, one of the features offered to it and a bin.
+
+    Entry i puts row ``bins[row[i]]`` in ``node[i]``, and ``tag[i]`` is twice its bootstrap count plus
+    its label. Returns the occupied cells in order, and their negatives, positives and distinct rows.
+    """
+    width = offered.shape[1]
+    key_type = np.uint32 if len(offered) * width * MAX_BINS < 2**27 else np.uint64
+    shared, first_bin = (node * (width * MAX_BINS << 5) + tag).astype(key_type), row * bins.shape[1]
+    keys = np.empty((width, len(node)), key_type)
+    for slot, features in enumerate(offered.T.astype(np.intp, order="C")):
+        keys[slot] = (bins.take(first_bin + features.take(node)).astype(key_type) + slot * MAX_BINS << 5) + shared
+    keys = keys.ravel()
+    keys.sort()
+
+    cells = keys >> 5
+    ends = np.flatnonzero(np.append(cells[1:] != cells[:-1], len(cells) > 0))
+    count, label = np.divmod(np.arange(32), 2)
+    counters = (count << (COUNTER_BITS * label)) + (1 << 2 * COUNTER_BITS)
+    packed = np.diff(np.cumsum(counters.take(keys & 31)).take(ends), prepend=0)
+    counts = packed >> (COUNTER_BITS * np.arange(3)[:, None]) & (2**COUNTER_BITS - 1)
+    return cells.take(ends).astype(np.int64), counts
+
+
+def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    starts = np.flatnonzero(np.diff(values, prepend=-1))
+    return starts, np.diff(starts, append=len(values))
+
+
+def choose_splits(cells: np.ndarray, counts: np.ndarray, width: int, positive_weights: np.ndarray) -> np.ndarray:
+    """Each counted node's split with the least weighted Gini impurity, given each node's positive weight.
+
+    The result has a column per node: its number, the chosen slot (-1 if no offered feature varies),
+    the bin, the node's three counts and those of its left side.
+    """
+    starts, lengths = _runs(cells // MAX_BINS)
+    ends, node = starts + lengths - 1, cells[starts] // (width * MAX_BINS)
+    running = np.cumsum(counts, axis=1)
+    before = running[:, starts] - counts[:, starts]
+    left = (running[:2] - np.repeat(before[:2], lengths, axis=1)).astype(np.float64)
+    right = np.repeat(running[:2, ends], lengths, axis=1).astype(np.float64) - running[:2]
+    weight = np.repeat(positive_weights[node], lengths)
+    cost = _impurity(*left, weight) + _impurity(*right, weight)
+    cost[ends] = np.inf
+
+    firsts = starts[_runs(node)[0]]
+    least = np.repeat(np.minimum.reduceat(cost, firsts), np.diff(firsts, append=len(cells)))
+    tied = np.flatnonzero(cost == least)
+    best = tied[np.searchsorted(tied, firsts)]
+    run = np.searchsorted(starts, best, side="right") - 1
+    slot = np.where(np.isfinite(cost[best]), cells[best] // MAX_BINS % width, -1)
+    midway = (cells[best] + cells[np.minimum(best + 1, len(cells) - 1)] - 1) // 2 % MAX_BINS
+    return np.vstack([node[run], slot, midway, running[:, ends[run]] - before[:, run], running[:, best] - before[:, run]])
+
+
+def _impurity(negatives: np.ndarray, positives: np.ndarray, positive_weight: np.ndarray) -> np.ndarray:
+    weighted = positives * positive_weight
+    return negatives * weighted / np.maximum(negatives + weighted, 1e-300)
+
+
+def _record_counts(nodes: np.ndarray, at, counts: np.ndarray, positive_weight: np.ndarray) -> None:
+    negatives, positives, rows = counts
+    share = np.rint(positives * positive_weight / (negatives + positives * positive_weight) / PROBABILITY_STEP)
+    nodes["probability"][at] = np.clip(share, positives > 0, 1 / PROBABILITY_STEP - (negatives > 0)) * PROBABILITY_STEP
+    nodes["rows"][at] = np.minimum(rows, np.iinfo(np.int32).max)
+
+
+def branch(nodes: np.ndarray, splits: np.ndarray, growth: Growth, first_child: int) -> np.ndarray:
+    """Enter chosen splits in ``nodes`` and return the children, which will be numbered from ``first_child``."""
+    weights = growth.positive_weights[nodes["tree"][splits[0]]]
+    _record_counts(nodes, splits[0], splits[3:6], weights)
+    is_made = (splits[1] >= 0) & growth.limits.allows(nodes.take(splits[0]))
+    splits, weights = splits[:, is_made], weights[is_made]
+    (parent, slot, last_left_bin), total, left = splits[:3], splits[3:6], splits[6:]
+
+    parents = nodes.take(parent)
+    nodes["feature"][parent] = growth.offered_features(parents)[np.arange(len(parent)), slot]
+    nodes["bin"][parent] = last_left_bin
+    nodes["left"][parent] = first_child + 2 * np.arange(len(parent))
+    remaining = _impurity(*left[:2], weights) + _impurity(*(total - left)[:2], weights)
+    nodes["gain"][parent] = np.maximum(_impurity(*total[:2], weights) - remaining, 0)
+
+    children = np.repeat(parents, 2)
+    children["depth"] += 1
+    for side, counts in enumerate((left, total - left)):
+        children["path"][side::2] = 2 * parents["path"] + side
+        _record_counts(children, slice(side, None, 2), counts, weights)
+    return children
+
+
+def grow_subtrees(roots: np.ndarray, root: np.ndarray, bins: np.ndarray, tag: np.ndarray, growth: Growth) -> np.ndarray:
+    """Grow out nodes whose rows are all at hand; row i lies in ``roots[root[i]]``. The roots come first."""
+    levels, node, row = [roots.copy()], root.astype(np.intp), np.arange(len(root))
+    while len(row):
+        level, first_child = levels[-1], sum(map(len, levels))
+        cells, counts = count_cells(growth.offered_features(level), node, bins, row, tag.take(row))
+        splits = choose_splits(cells, counts, growth.offers.shape[2], growth.positive_weights[level["tree"]])
+        children = branch(level, splits, growth, first_child)
+        levels.append(children)
+
+        left = np.where(level["left"] > 0, level["left"] - first_child, len(children)).astype(np.intp)
+        node = left.take(node) + (bins.take(row * bins.shape[1] + level["feature"].take(node)) > level["bin"].take(node))
+        going_on = np.flatnonzero(np.append(growth.limits.allows(children), [False, False]).take(node))
+        node, row = node.take(going_on), row.take(going_on)
+    return np.concatenate(levels)
+
+
+class Walker:
+    """Leads rows down a node table, stopping where each of several prunings would have ended the tree."""
+
+    def __init__(self, nodes: np.ndarray, prunings: list[Pruning]):
+        self.prunings = prunings
+        self.passes_on = [(nodes["left"] > 0) & pruning.allows(nodes) for pruning in prunings]
+        self.turns = np.empty(len(nodes), np.dtype([(name, NODE[name]) for name in ("left", "feature", "bin")], align=True))
+        self.turns[:] = nodes[["left", "feature", "bin"]]
+
+    def stops(self, start: np.ndarray, bins: np.ndarray, row: np.ndarray) -> list[np.ndarray]:
+        """Under each pruning, the last node of row ``bins[row[i]]`` on its way down from ``start[i]``."""
+        stops = []
+        for pruning, passes_on in zip(self.prunings, self.passes_on):
+            # Node numbers rise along a path, so the walk resumes at the furthest stricter stop.
+            node = start.astype(np.intp)
+            for earlier, stop in zip(self.prunings, stops):
+                if earlier.max_depth <= pruning.max_depth and earlier.min_split_rows >= pruning.min_split_rows:
+                    np.maximum(node, stop, out=node)
+            moving = np.flatnonzero(passes_on.take(node))
+            here, first_bin = node.take(moving), row.take(moving) * bins.shape[1]
+            while len(moving):
+                turn = self.turns.take(here)
+                here = (turn["left"] + (bins.take(first_bin + turn["feature"]) > turn["bin"])).astype(np.intp)
+                node[moving] = here
+                going_on = np.flatnonzero(passes_on.take(here))
+                if len(going_on) < len(moving):
+                    moving, here, first_bin = moving.take(going_on), here.take(going_on), first_bin.take(going_on)
+            stops.append(node)
+        return stops
