@@ -8,27 +8,33 @@ from creditloom.loans import APPROVED, NUMERIC_PREDICTORS, REJECTED, STATUS
 
 # Only an exact Y or N is a decision; any other status has no label.
 LABEL = f"CASE {STATUS} WHEN '{APPROVED}' THEN 1 WHEN '{REJECTED}' THEN 0 END"
+HAS_LABEL = f"({STATUS} IN ('{APPROVED}', '{REJECTED}'))"
 IS_APPROVED = f"({STATUS} <=> '{APPROVED}')"
 IS_REJECTED = f"({STATUS} <=> '{REJECTED}')"
 
 # Incomes are monthly, the loan amount is in thousands and the term in months.
 _TOTAL_INCOME = "double(applicant_income) + coapplicant_income"
-_INSTALMENT = "try_divide(loan_amount, loan_amount_term)"
-_BALANCE_INCOME = "total_income - emi * 1000"
+
+
+def _affordability(instalment: str) -> dict[str, str]:
+    return {"total_income": _TOTAL_INCOME, "emi": instalment, "balance_income": f"{_TOTAL_INCOME} - {instalment} * 1000"}
 
 
 def with_affordability(applications: DataFrame) -> DataFrame:
     """Add ``total_income``, the monthly instalment ``emi``, and the ``balance_income`` left after paying it.
 
-    All three, and the numeric predictors, come out as doubles that are null unless finite.
+    Each is null unless it and its inputs are finite.
     """
-    numbers = with_sql(applications, {name: finite(name) for name in NUMERIC_PREDICTORS})
-    incomes = with_sql(numbers, {"total_income": finite(_TOTAL_INCOME), "emi": finite(_INSTALMENT)})
-    return with_sql(incomes, {"balance_income": finite(_BALANCE_INCOME)})
+    formulas = _affordability(f"try_divide(loan_amount, {finite('loan_amount_term')})")
+    return with_sql(applications, {name: finite(formula) for name, formula in formulas.items()})
 
 
 def with_unguarded_affordability(applications: DataFrame) -> DataFrame:
     """The same three columns in plain IEEE arithmetic, where a zero term gives infinity or NaN."""
-    instalment = f"coalesce({_INSTALMENT}, loan_amount * pow(loan_amount_term, -1))"
-    incomes = with_sql(applications, {"total_income": _TOTAL_INCOME, "emi": instalment})
-    return with_sql(incomes, {"balance_income": _BALANCE_INCOME})
+    instalment = "coalesce(try_divide(loan_amount, loan_amount_term), loan_amount * pow(loan_amount_term, -1))"
+    return with_sql(applications, _affordability(instalment))
+
+
+def with_measures(applications: DataFrame) -> DataFrame:
+    """The numeric predictors and affordability columns as doubles in which every gap is null."""
+    return with_sql(with_affordability(applications), {name: finite(name) for name in NUMERIC_PREDICTORS})

@@ -21,13 +21,17 @@ def is_missing(value: str, data_type: str) -> str:
 
 
 def finite(value: str) -> str:
-    """The value as a double, or null unless it is finite."""
-    return f"if({is_finite(value)}, double({value}), null)"
+    """The value as a double, or null unless it is finite.
+
+    The remainder by infinity leaves numbers as they are and makes infinities NaN. It names the value
+    only once, so nested uses do not multiply when a filter is pushed down through them.
+    """
+    return f"nanvl(({value}) % double('inf'), null)"
 
 
 def count_true(conditions: list[str]) -> str:
     """How many of a row's conditions hold; none of them may be null."""
-    return "(" + " + ".join(f"int({condition})" for condition in conditions) + ")"
+    return "(" + " + ".join([f"int({condition})" for condition in conditions] or ["0"]) + ")"
 
 
 def percent(part: str, whole: str) -> str:

@@ -1,7 +1,7 @@
 """Putting names, text and numbers into SQL fragments safely."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,11 +17,23 @@ def text_literal(text: str) -> str:
     return f"'{text}'" if re.fullmatch(r"[\w +:.-]*", text, re.ASCII) else f"string(X'{text.encode().hex()}')"
 
 
+def text_array(texts: Iterable[str]) -> str:
+    """Several texts as an SQL array."""
+    return f"array({', '.join(map(text_literal, texts))})"
+
+
 def double_literal(number: float | None) -> str:
     """A number as an SQL double that parses back to exactly the same value."""
     return "double(null)" if number is None else f"double('{float(number)!r}')"
 
 
+def literal(value: str | int | float | None) -> str:
+    """A fitted constant as SQL."""
+    if isinstance(value, str):
+        return text_literal(value)
+    return double_literal(value) if isinstance(value, float) else "null" if value is None else str(value)
+
+
 def named(**fragments: str) -> list[Column]:
     """Columns for ``select`` or ``agg``, each named after its keyword."""
     return [F.expr(f"{fragment} AS {quote(name)}") for name, fragment in fragments.items()]

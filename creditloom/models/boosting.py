@@ -3,36 +3,43 @@
 In each pass, tasks sum the gradients of their rows per node and bin, Spark adds the sums up, and
 the best cut of every node follows from the totals. Two things keep the number of passes low:
 
-* All candidates and training sets share the passes, and candidates that differ only in their
-  number of trees share the trees.
+* Equally deep candidates share their passes across all training sets, and candidates that differ
+  only in their number of trees share the trees.
 * Consecutive trees overlap: a pass adds one level to each of several trees, so that one tree is
   finished per pass. A tree's upper cuts are thus chosen a few trees ahead of its turn, whereas its
   last cuts and its leaf values always follow from all the trees before it.
-
-A tree is an array of cut numbers, level after level, and an array of leaf values. Cut 0 sends every
-row to the left, which is how a node stays unsplit.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import chain, product
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.models.training_sets import BinEdges, TrainingSets, redraw, scored_schema, to_bins, with_scores
-from creditloom.operators.arrow_tasks import PARCELS, column_matrix, pack, sum_over_partitions, unpack
+from creditloom.models.boosting_tasks import (
+    MAX_BINS,
+    TreeSequence,
+    Work,
+    bin_counts,
+    prepare_blocks,
+    reachable_nodes,
+    score_rows,
+    store_margins,
+    sum_gradients,
+)
+from creditloom.models.training_sets import BinEdges, TrainingSets, scored_schema
+from creditloom.operators.arrow_tasks import PARCELS, sum_over_partitions
 from creditloom.operators.sampling import boosting_weights
+from creditloom.session import run_together
 from creditloom.sources.storage import checkpoint
 
-MAX_BINS = 32
-MAX_DEPTH = 12
+MAX_DEPTH = 10
 LEAF_PENALTY = 1.0
 MIN_CHILD_CURVATURE = 1.0
-PASSES_PER_CHECKPOINT = 10
-TREES_APPLIED_AT_ONCE = 12
+PASSES_PER_CHECKPOINT = 15
 
 
 class BoostingSettings(NamedTuple):
@@ -47,35 +54,36 @@ class BoostingSettings(NamedTuple):
 
 @dataclass(frozen=True)
 class BoostedModels:
-    """Fitted models. A sequence is (set number, cuts, leaves); a model is (sequence number, trees used)."""
+    """Fitted models, each given as the number of a sequence and how many of its trees are used."""
 
     features: tuple[str, ...]
     edges: list[BinEdges]
-    sequences: list[tuple[int, np.ndarray, np.ndarray]]
+    sequences: list[TreeSequence]
     models: list[tuple[int, int]]
 
     @classmethod
     def fit(cls, sets: TrainingSets, candidates: Sequence[BoostingSettings], overlap: bool = True) -> "BoostedModels":
         """Fit every candidate on every set. Without ``overlap``, each tree takes ``max_depth`` passes."""
-        if not all(1 <= settings.max_depth <= MAX_DEPTH for settings in candidates):
+        depths = sorted({settings.max_depth for settings in candidates})
+        if depths[0] < 1 or depths[-1] > MAX_DEPTH:
             raise ValueError(f"Boosted trees need a depth from 1 to {MAX_DEPTH}")
-        edges = sets.bin_edges(MAX_BINS)
-        cohorts = [
-            _Cohort(no, edges[no], [settings for settings in candidates if settings.max_depth == depth], overlap, sets.seed)
-            for no in range(len(sets))
-            for depth in sorted({settings.max_depth for settings in candidates})
-        ]
-        _boost(sets, sets.binned_blocks(edges), cohorts)
+        edges, class_weights = sets.bin_edges(MAX_BINS), sets.class_weights(boosting_weights)
+        blocks = checkpoint(sets.binned_blocks(edges).mapInArrow(partial(prepare_blocks, edges), PARCELS))
+
+        def boost_to(depth: int) -> list[_Cohort]:
+            members = [settings for settings in candidates if settings.max_depth == depth]
+            cohorts = [_Cohort(no, edges[no], class_weights[no], members, overlap, sets.seed) for no in range(len(sets))]
+            _run_passes(blocks, sets.partitions, cohorts)
+            return cohorts
 
+        grown = run_together(blocks.sparkSession, *(partial(boost_to, depth) for depth in depths))
         sequences = {
-            (cohort.set_no, member): (cohort.set_no, cohort.cuts[:, place], cohort.leaves[:, place])
-            for cohort in cohorts
+            (cohort.set_no, member): TreeSequence(cohort.set_no, cohort.cuts[:, place], cohort.leaves[:, place])
+            for cohort in chain(*grown)
             for place, member in enumerate(cohort.members)
         }
         numbers = {identity: number for number, identity in enumerate(sequences)}
-        models = [
-            (numbers[no, _any_length(settings)], settings.n_trees) for no in range(len(sets)) for settings in candidates
-        ]
+        models = [(numbers[no, _any_length(each)], each.n_trees) for no, each in product(range(len(sets)), candidates)]
         return cls(sets.features, edges, list(sequences.values()), models)
 
     def after_each_tree(self) -> "BoostedModels":
@@ -84,19 +92,14 @@ class BoostedModels:
         return replace(self, models=[(sequence_no, used) for used in range(1, n_trees + 1)])
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Replace the features by ``scores``. The models' size depends on their settings alone."""
-        features, margins = self.features, partial(_margins, self.edges, self.sequences, self.models)
-
-        def score_rows(batches):
-            for batch in batches:
-                yield with_scores(batch, features, _sigmoid(margins(column_matrix(batch, features))).T)
-
-        return rows.mapInArrow(score_rows, scored_schema(rows, features))
+        """Replace the features by ``scores``. Tasks get the models, whose size depends on their settings alone."""
+        scoring = partial(score_rows, self.features, self.edges, self.sequences, self.models)
+        return rows.mapInArrow(scoring, scored_schema(rows, self.features))
 
     def export(self, spark: SparkSession, folder: str) -> dict:
         """Everything that ``restore`` needs, as a JSON document."""
         return {
-            "edges": [[between.tolist() for between in edges] for edges in self.edges],
+            "edges": [[between.tolist() for between in of_set] for of_set in self.edges],
             "sequences": [(set_no, cuts.tolist(), leaves.tolist()) for set_no, cuts, leaves in self.sequences],
             "models": self.models,
         }
@@ -104,233 +107,92 @@ class BoostedModels:
     @classmethod
     def restore(cls, spark: SparkSession, folder: str, features: tuple[str, ...], state: dict) -> "BoostedModels":
         """The models that ``export`` described."""
-        edges = [[np.array(between) for between in of_set] for of_set in state["edges"]]
-        sequences = [(no, np.array(cuts), np.array(leaves, np.float32)) for no, cuts, leaves in state["sequences"]]
-        return cls(features, edges, sequences, [tuple(model) for model in state["models"]])
-
-
-def _margins(edges: list[BinEdges], sequences: list[tuple], models: list[tuple], values: np.ndarray) -> np.ndarray:
-    """Each model's log odds for each row. Models that share a sequence share the walk through it."""
-    margins = np.empty((len(models), values.shape[1]))
-    current_set = current_sequence = None
-    for (sequence_no, n_trees), model_no in sorted(zip(models, range(len(models)))):
-        set_no, cuts, leaves = sequences[sequence_no]
-        if set_no != current_set:
-            current_set, goes_right = set_no, _goes_right(to_bins(values, edges[set_no]), _bin_counts(edges[set_no]))
-        if sequence_no != current_sequence:
-            current_sequence, applied, margin = sequence_no, 0, np.zeros(values.shape[1])
-        while applied < n_trees:
-            some = slice(applied, min(applied + TREES_APPLIED_AT_ONCE, n_trees))
-            margin += _tree_values(cuts[some], leaves[some], goes_right).sum(axis=0, dtype=np.float64)
-            applied = some.stop
-        margins[model_no] = margin
-    return margins
-
-
-class _Work(NamedTuple):
-    """What tasks need to know about one cohort in one pass."""
-
-    set_no: int
-    bin_counts: np.ndarray
-    row_shares: np.ndarray
-    recent_trees: list[tuple[np.ndarray, np.ndarray]]
-    open_levels: list[tuple[int, np.ndarray]]
+        return cls(
+            features,
+            [[np.array(between) for between in of_set] for of_set in state["edges"]],
+            [TreeSequence(no, np.array(cuts), np.array(leaves, np.float32)) for no, cuts, leaves in state["sequences"]],
+            [tuple(model) for model in state["models"]],
+        )
 
 
 class _Cohort:
     """The equally deep models of one training set, whose trees are grown as one array."""
 
-    def __init__(self, set_no: int, edges: BinEdges, candidates: list[BoostingSettings], overlap: bool, seed: int):
-        self.set_no, self.bin_counts, self.seed = set_no, _bin_counts(edges), seed
+    def __init__(
+        self,
+        set_no: int,
+        edges: BinEdges,
+        class_weights: np.ndarray,
+        candidates: list[BoostingSettings],
+        overlap: bool,
+        seed: int,
+    ):
+        self.set_no, self.bin_counts, self.class_weights = set_no, bin_counts(edges), class_weights
         self.members = sorted({_any_length(settings) for settings in candidates})
+        self.by_member = BoostingSettings(*map(np.array, zip(*self.members)))
         self.depth = candidates[0].max_depth
         n_trees = max(settings.n_trees for settings in candidates)
+
         self.first_passes = np.arange(n_trees) * (1 if overlap else self.depth)
         self.n_passes = self.first_passes[-1] + self.depth
+        self.feature_ranks = np.random.default_rng(seed).random((n_trees, len(edges))).argsort(axis=1)
         self.cuts = np.zeros((n_trees, len(self.members), 2**self.depth - 1), np.min_scalar_type(self.bin_counts.sum()))
         self.leaves = np.zeros((n_trees, len(self.members), 2**self.depth), np.float32)
 
-    def work(self, pass_no: int, last_checkpoint: int) -> _Work:
+    def work(self, pass_no: int, last_checkpoint: int) -> Work:
         """The trees finished since the stored margins, and the known cuts of the trees still growing."""
         stored, finished = np.searchsorted(self.first_passes + self.depth, [last_checkpoint, pass_no], side="right")
-        started = np.searchsorted(self.first_passes, pass_no, side="right")
-        return _Work(
-            self.set_no,
+        growing = range(finished, np.searchsorted(self.first_passes, pass_no, side="right"))
+        return Work(
+            pass_no,
             self.bin_counts,
-            np.array([settings.row_share for settings in self.members]),
-            [(self.cuts[tree], self.leaves[tree]) for tree in range(stored, finished)],
-            [(tree, self.cuts[tree, :, : 2 ** (pass_no - self.first_passes[tree]) - 1]) for tree in range(finished, started)],
+            self.class_weights,
+            self.by_member.row_share,
+            self.cuts[stored:finished],
+            self.leaves[stored:finished],
+            {tree: self.cuts[tree, :, : 2 ** (pass_no - self.first_passes[tree]) - 1] for tree in growing},
         )
 
-    def extend(self, work: _Work, left_sums: np.ndarray) -> None:
+    def extend(self, work: Work, left_sums: np.ndarray) -> None:
         """Add a level to each growing tree, given the gradient and curvature left of every node's cuts."""
-        for tree, known in work.open_levels:
+        for tree, known in work.growing.items():
             width = known.shape[1] + 1
-            member, node = np.divmod(np.flatnonzero(_reachable(known)), width)
-            left, left_sums = left_sums[:, : len(node)], left_sums[:, len(node) :]
-            best = _best_cuts(left, self._offered_cuts(tree)[member])
+            member, node = np.divmod(np.flatnonzero(reachable_nodes(known)), width)
+            left, left_sums = np.split(left_sums, [len(node)], axis=2)
+            best = _best_cuts(left, self._offered_cuts(tree).take(member, axis=1))
             self.cuts[tree, member, width - 1 + node] = best
             if 2 * width == 2**self.depth:
-                rates = np.array([settings.learning_rate for settings in self.members])[member]
-                chosen = left[:, np.arange(len(node)), best]
-                for side, (gradient, curvature) in enumerate((chosen, left[:, :, 0] - chosen)):
+                rates, chosen = self.by_member.learning_rate[member], left[:, best, np.arange(len(node))]
+                for side, (gradient, curvature) in enumerate((chosen, left[:, 0] - chosen)):
                     self.leaves[tree, member, 2 * node + side] = -rates * gradient / (curvature + LEAF_PENALTY)
 
     def _offered_cuts(self, tree: int) -> np.ndarray:
-        n_features = len(self.bin_counts)
-        ranks = np.random.default_rng([self.seed, tree]).permutation(n_features)
-        n_offered = np.array([max(1, int(settings.feature_share * n_features)) for settings in self.members])
-        return np.append(0, np.repeat(ranks, self.bin_counts - 1)) < n_offered[:, None]
+        n_offered = np.maximum(1, (self.by_member.feature_share * len(self.bin_counts)).astype(int))
+        return np.append(0, np.repeat(self.feature_ranks[tree], self.bin_counts - 1))[:, None] < n_offered
 
 
 def _any_length(settings: BoostingSettings) -> BoostingSettings:
     return settings._replace(n_trees=0)
 
 
-def _boost(sets: TrainingSets, blocks: DataFrame, cohorts: list[_Cohort]) -> None:
-    """Run the passes. Margins are checkpointed now and then, and tasks add the trees finished since."""
-    class_weights = sets.class_weights(boosting_weights)
+def _run_passes(blocks: DataFrame, partitions: int, cohorts: list[_Cohort]) -> None:
+    """Grow one cohort per training set. Margins are checkpointed now and then; tasks add the trees since."""
     last_checkpoint = 0
-    for pass_no in range(max(cohort.n_passes for cohort in cohorts)):
-        active = {no: cohort for no, cohort in enumerate(cohorts) if pass_no < cohort.n_passes}
+    for pass_no in range(cohorts[0].n_passes):
         if pass_no == last_checkpoint + PASSES_PER_CHECKPOINT:
-            work = {no: cohort.work(pass_no, last_checkpoint) for no, cohort in active.items()}
-            blocks, last_checkpoint = checkpoint(blocks.mapInArrow(partial(_store_margins, work), PARCELS)), pass_no
-        work = {no: cohort.work(pass_no, last_checkpoint) for no, cohort in active.items()}
-        sums = sum_over_partitions(blocks, sets.partitions, partial(_sum_gradients, work, class_weights))
-        for no, left_sums in sums.items():
-            cohorts[no].extend(work[no], left_sums)
+            work = [cohort.work(pass_no, last_checkpoint) for cohort in cohorts]
+            blocks, last_checkpoint = checkpoint(blocks.mapInArrow(partial(store_margins, work), PARCELS)), pass_no
+        work = [cohort.work(pass_no, last_checkpoint) for cohort in cohorts]
+        for set_no, left_sums in sum_over_partitions(blocks, partitions, partial(sum_gradients, work)).items():
+            cohorts[set_no].extend(work[set_no], left_sums)
 
 
 def _best_cuts(left: np.ndarray, is_offered: np.ndarray) -> np.ndarray:
     """The cut of each node that lowers the penalised loss most, or 0 if none does."""
-    right = left[:, :, :1] - left
+    right = left[:, :1] - left
     gain = left[0] ** 2 / (left[1] + LEAF_PENALTY) + right[0] ** 2 / (np.abs(right[1]) + LEAF_PENALTY)
     # The sums travel as single floats, so a sliver of a huge node is no more than rounding error.
-    lightest = np.maximum(MIN_CHILD_CURVATURE, 1e-5 * left[1, :, :1])
+    lightest = np.maximum(MIN_CHILD_CURVATURE, 1e-5 * left[1, 0])
     is_allowed = is_offered & (np.minimum(left[1], right[1]) >= lightest)
-    is_allowed[:, 0] = True
-    return (gain * is_allowed).argmax(axis=1)
-
-
-def _current_margins(block: dict, cohort_no: int, work: _Work, goes_right: np.ndarray) -> np.ndarray:
-    margins = block.get("margins", {}).get(cohort_no, np.zeros((len(work.row_shares), goes_right.shape[1]), np.float32))
-    for cuts, leaves in work.recent_trees:
-        margins = margins + _tree_values(cuts, leaves, goes_right)
-    return margins
-
-
-def _blocks_with_work(work: dict[int, _Work], batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for set_no, block in unpack(batches):
-        own = {no: item for no, item in work.items() if item.set_no == set_no}
-        bin_counts = next(iter(own.values())).bin_counts
-        yield set_no, block, own, bin_counts, _goes_right(block["bins"], bin_counts)
-
-
-def _store_margins(work: dict[int, _Work], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for set_no, block, own, _, goes_right in _blocks_with_work(work, batches):
-        margins = {no: _current_margins(block, no, item, goes_right) for no, item in own.items()}
-        yield pack(set_no, block | {"margins": margins})
-
-
-def _sum_gradients(
-    work: dict[int, _Work], class_weights: np.ndarray, batches: Iterator[pa.RecordBatch]
-) -> dict[int, np.ndarray]:
-    """For each cohort, the gradient and curvature to the left of each cut in each reachable open node."""
-    sums = {}
-    for set_no, block, own, bin_counts, goes_right in _blocks_with_work(work, batches):
-        place_values, cell_is_left = _bundles(bin_counts)
-        cells = (place_values @ block["bins"]).astype(np.intp)
-        weight = class_weights[set_no][block["label"]]
-        for no, item in own.items():
-            probability = _sigmoid(_current_margins(block, no, item, goes_right))
-            derivatives = np.array([weight * (probability - block["label"]), weight * (probability * (1 - probability))])
-            histograms = []
-            for tree, known in item.open_levels:
-                is_drawn = redraw(block["draw"], tree, 32) < item.row_shares[:, None] * 2**32
-                histograms.append(_histograms(known, goes_right, cells, is_drawn, derivatives))
-            sums[no] = sums.get(no, 0.0) + (np.concatenate(histograms, axis=1) @ cell_is_left).astype(np.float64)
-    return {no: total.astype(np.float32) for no, total in sums.items()}
-
-
-def _histograms(
-    known: np.ndarray, goes_right: np.ndarray, cells: np.ndarray, is_drawn: np.ndarray, derivatives: np.ndarray
-) -> np.ndarray:
-    """Both derivatives summed by reachable node and cell. Slot 0 takes the rows that were not drawn."""
-    slots = np.cumsum(_reachable(known))
-    first_cell = (slots * MAX_BINS).take(_descend(known, goes_right)) * is_drawn
-    sums = np.empty((2, slots[-1], len(cells), MAX_BINS), np.float32)
-    for bundle, cell in enumerate(cells):
-        index = (first_cell + cell).ravel()
-        for order, derivative in enumerate(derivatives):
-            totals = np.bincount(index, derivative.ravel(), (slots[-1] + 1) * MAX_BINS)
-            sums[order, :, bundle] = totals.reshape(-1, MAX_BINS)[1:]
-    return sums.reshape(2, slots[-1], -1)
-
-
-def _bundles(bin_counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Let features with few bins, such as indicators, share one histogram, as digits of its cell number.
-
-    Returns each feature's place value in each bundle, and whether each cell lies left of each cut.
-    """
-    places, bundle, used = {}, 0, 1
-    for feature in np.argsort(bin_counts, kind="stable"):
-        if used * bin_counts[feature] > MAX_BINS:
-            bundle, used = bundle + 1, 1
-        places[feature] = bundle, used
-        used *= bin_counts[feature]
-
-    place_values = np.zeros((bundle + 1, len(bin_counts)), np.float32)
-    digits = np.full((len(bin_counts), bundle + 1, MAX_BINS), MAX_BINS)
-    for feature, (bundle, value) in places.items():
-        place_values[bundle, feature] = value
-        digits[feature, bundle] = np.arange(MAX_BINS) // value % bin_counts[feature]
-    is_left = ~_goes_right(digits.reshape(len(bin_counts), -1), bin_counts)
-    is_left[0, MAX_BINS:] = False
-    return place_values, is_left.T.astype(np.float32)
-
-
-def _bin_counts(edges: BinEdges) -> np.ndarray:
-    return np.array([len(between) + 1 for between in edges])
-
-
-def _goes_right(bins: np.ndarray, bin_counts: np.ndarray) -> np.ndarray:
-    """Whether each cut sends each row to the right. Cuts are numbered feature by feature, after cut 0."""
-    by_feature = [row > np.arange(count - 1, dtype=np.uint8)[:, None] for row, count in zip(bins, bin_counts)]
-    return np.concatenate([np.zeros((1, bins.shape[1]), bool), *by_feature])
-
-
-def _levels(cuts: np.ndarray) -> Iterator[np.ndarray]:
-    """The cuts of several trees level by level, such that the children of entry i are 2i and 2i + 1."""
-    for level in range(cuts.shape[1].bit_length()):
-        yield cuts[:, 2**level - 1 : 2 ** (level + 1) - 1].ravel()
-
-
-def _reachable(cuts: np.ndarray) -> np.ndarray:
-    """Which nodes below the given levels can hold rows: all but those to the right of an unsplit node."""
-    reachable = np.ones(len(cuts), bool)
-    for level in _levels(cuts):
-        reachable = np.column_stack([reachable, reachable & (level > 0)]).ravel()
-    return reachable
-
-
-def _descend(cuts: np.ndarray, goes_right: np.ndarray) -> np.ndarray:
-    """The node below the given levels that each tree leads each row to, numbered across the trees."""
-    n_rows = goes_right.shape[1]
-    nodes = np.repeat(np.arange(len(cuts))[:, None], n_rows, axis=1)
-    for depth, level in enumerate(_levels(cuts)):
-        if depth == 0:
-            turns = goes_right[level]
-        else:
-            turns = goes_right.take((level.astype(np.intp) * n_rows).take(nodes) + np.arange(n_rows))
-        nodes += nodes
-        nodes += turns
-    return nodes
-
-
-def _tree_values(cuts: np.ndarray, leaves: np.ndarray, goes_right: np.ndarray) -> np.ndarray:
-    return leaves.take(_descend(cuts, goes_right))
-
-
-def _sigmoid(margins: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(margins, -30, 30)))
+    is_allowed[0] = True
+    return (gain * is_allowed).argmax(axis=0)

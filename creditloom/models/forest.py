@@ -2,56 +2,41 @@
 
 The *crown* holds the nodes that are too large for one task. It grows level by level from a Spark
 aggregation of cell counts. The rows under its leaves are then shuffled to *plots*, groups of
-leaves with a bounded number of rows, where the subtrees are grown out.
-
-Unlimited trees grow with the data, so subtrees stay in a table. They are broadcast for scoring only
-if they are measured to be small; otherwise rows are shuffled to the plots and their votes back.
+leaves with a bounded number of rows, where the subtrees are grown out. Unlimited trees grow with
+the data, so the subtrees stay in a table.
 
 A node's random draws depend only on its place in its tree. A candidate with less depth, a higher
 split minimum or fewer trees is therefore an exact part of the largest one, and all share one fit.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.functions.sql import named, text_literal, with_sql
-from creditloom.models import nodes as tree_nodes
-from creditloom.models.nodes import MAX_BINS, MAX_DEPTH, NODE, Growth, Pruning, Walker
-from creditloom.models.training_sets import BinEdges, TrainingSets, to_bins
-from creditloom.operators.arrow_tasks import (
-    PARCELS,
-    cogroup_in_lanes,
-    column_matrix,
-    list_array,
-    pack,
-    pack_records,
-    unpack,
-    unpack_records,
-)
+from creditloom.functions.sql import named, text_array, with_sql
+from creditloom.models.forest_growth import ROWS_PER_PLOT, grow_forest
+from creditloom.models.forest_nodes import MAX_BINS, MAX_DEPTH, NODE, Crown, Growth, Pruning, draw_offers
+from creditloom.models.forest_voting import Ballot, score_by_broadcast, score_by_shuffle
+from creditloom.models.training_sets import BinEdges, TrainingSets
+from creditloom.operators.arrow_tasks import PARCELS, list_array, pack_records, unpack_records
 from creditloom.operators.sampling import balanced_weights
-from creditloom.session import task_slots
-from creditloom.sources.storage import checkpoint
 
-MIN_CROWN_DEPTH = 2
-ROWS_PER_PLOT = 400_000
-PLOTS_PER_TASK = 16
-NODES_PER_GROUP = 256
-PAIRS_AT_ONCE = 100_000
-SCORED_ROWS_PER_GROUP = 1_024
-MAX_CROWN_BYTES = 512 << 20
 MAX_BROADCAST_BYTES = 128 << 20
+NODES_PER_PARCEL = 100_000
 
 # How many of n features are offered to each node.
 OFFER_SIZES = {"sqrt": math.sqrt, "log2": math.log2}
 
+_STORED_CROWN = np.dtype([("nodes", NODE), ("plot", "<i4"), ("root", "<i4")])
+
+# Parcels of nodes are megabytes long, so Parquet must check a row group's size after every one.
+_PARCEL_WRITING = {"parquet.page.size.row.check.min": 1, "parquet.block.size": 32 << 20}
+
 
 class ForestSettings(NamedTuple):
     """``max_depth`` None is unlimited; ``min_split_rows`` is the fewest rows that a node needs to split."""
@@ -61,59 +46,13 @@ class ForestSettings(NamedTuple):
     min_split_rows: int = 2
     n_trees: int = 100
 
-    def pruning(self) -> Pruning:
-        """The limits on splitting."""
-        return Pruning(min(self.max_depth or MAX_DEPTH, MAX_DEPTH), self.min_split_rows)
-
-    def offer_size(self, n_features: int) -> int:
-        """How many features each node chooses from."""
-        return max(1, int(OFFER_SIZES[self.max_features](n_features)))
-
-
-class Crown(NamedTuple):
-    """The top nodes of all trees. Node i continues as root ``root[i]`` of ``plot[i]``, unless that is -1."""
-
-    nodes: np.ndarray
-    plot: np.ndarray
-    root: np.ndarray
-
-    @classmethod
-    def whole(cls, nodes: np.ndarray) -> "Crown":
-        """A crown that continues nowhere."""
-        return cls(nodes, np.full(len(nodes), -1, np.int8), np.zeros(len(nodes), np.int8))
-
-    def leaves_of(self, plot: int) -> np.ndarray:
-        """The nodes that continue in a plot, in the order of its roots."""
-        leaves = np.flatnonzero(self.plot == plot)
-        return leaves[np.argsort(self.root[leaves])]
-
-
-class Ballot:
-    """Which trees vote in which model.
-
-    Votes are summed per pruning and *stretch*: the trees of one forest between two candidate sizes.
-    """
-
-    def __init__(self, candidates: Sequence[ForestSettings], n_features: int):
-        self.offer_sizes = sorted({settings.offer_size(n_features) for settings in candidates})
-        self.sizes = sorted({settings.n_trees for settings in candidates})
-        self.prunings = sorted({settings.pruning() for settings in candidates}, key=lambda p: (p[0], -p[1]))
-        self.trees_per_set = len(self.offer_sizes) * self.sizes[-1]
-        self.stretches_per_set = len(self.offer_sizes) * len(self.sizes)
-        self.readings = [
-            (self.offer_sizes.index(s.offer_size(n_features)), self.sizes.index(s.n_trees), self.prunings.index(s.pruning()))
-            for s in candidates
-        ]
 
-    def stretch_of(self, trees: np.ndarray) -> np.ndarray:
-        """The stretch of each tree, numbered across all training sets."""
-        forest, tree = np.divmod(trees, self.sizes[-1])
-        return forest * len(self.sizes) + np.searchsorted(self.sizes, tree, side="right")
-
-    def scores(self, votes: np.ndarray) -> np.ndarray:
-        """Votes by stretch, pruning and row as scores by row and model."""
-        totals = votes.reshape(-1, len(self.offer_sizes), len(self.sizes), *votes.shape[1:]).cumsum(axis=2)
-        return np.array([of_set[at] / self.sizes[at[1]] for of_set in totals for at in self.readings]).T
+def _ballot(candidates: Sequence[ForestSettings], n_features: int) -> Ballot:
+    return Ballot(
+        [max(1, int(OFFER_SIZES[settings.max_features](n_features))) for settings in candidates],
+        [settings.n_trees for settings in candidates],
+        [Pruning(min(settings.max_depth or MAX_DEPTH, MAX_DEPTH), settings.min_split_rows) for settings in candidates],
+    )
 
 
 @dataclass(frozen=True)
@@ -131,72 +70,60 @@ class ForestModels:
         cls, sets: TrainingSets, candidates: Sequence[ForestSettings], rows_per_plot: int = ROWS_PER_PLOT
     ) -> "ForestModels":
         """Fit every candidate on every set."""
-        ballot, weights = Ballot(candidates, len(sets.features)), sets.class_weights(balanced_weights)
+        ballot, weights = _ballot(candidates, len(sets.features)), sets.class_weights(balanced_weights)
+        depths, minima = zip(*ballot.prunings)
         growth = Growth(
-            ballot.sizes[-1],
-            tree_nodes.draw_offers(len(sets.features), ballot.offer_sizes, sets.seed),
-            np.repeat(weights[:, 1] / weights[:, 0], ballot.trees_per_set),
-            Pruning(max(p.max_depth for p in ballot.prunings), min(p.min_split_rows for p in ballot.prunings)),
+            trees_per_forest=ballot.sizes[-1],
+            offers=draw_offers(len(sets.features), ballot.offer_sizes, sets.seed),
+            positive_weights=np.repeat(weights[:, 1] / weights[:, 0], ballot.trees_per_set),
+            limits=Pruning(max(depths), min(minima)),
         )
         edges = sets.bin_edges(MAX_BINS)
-        blocks = sets.binned_blocks(edges)
-        slots = task_slots(blocks.sparkSession)
-        crown = _assign_plots(_grow_crown(blocks, growth, rows_per_plot), growth, rows_per_plot, slots)
-        return cls(sets.features, edges, list(candidates), crown, _grow_plots(blocks, crown, growth, len(sets.features)))
+        crown, subtrees = grow_forest(sets.binned_blocks(edges), len(sets.features), growth, rows_per_plot)
+        return cls(sets.features, edges, list(candidates), crown, subtrees)
 
     def score(self, rows: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-        """Replace the features by ``scores``: each model's mean over its trees' probabilities."""
-        (size,) = self.subtrees.selectExpr("coalesce(sum(length(content)), 0)").first()
-        is_small = size <= max_broadcast_bytes
-        crown = _graft(self.crown, self.subtrees.toArrow()) if is_small else self.crown
-        shared = rows.sparkSession.sparkContext.broadcast(tuple(crown))
-        voting = _Voting(self.features, self.edges, Ballot(self.candidates, len(self.features)), shared)
-        schema = rows.selectExpr("*", "array(double(null)) AS scores").drop(*self.features).schema
-        if is_small:
-            return rows.mapInArrow(voting.score_in_crown, schema)
+        """Replace the features by ``scores``: each model's mean over its trees' probabilities.
 
-        numbered = checkpoint(with_sql(rows, {"row_no": "monotonically_increasing_id()"}))
-        travellers = numbered.select("row_no", *self.features)
-        n_pairs = numbered.count() * len(self.edges) * voting.ballot.trees_per_set
-        tasks = max(task_slots(rows.sparkSession), n_pairs // (ROWS_PER_PLOT * PLOTS_PER_TASK))
-        loads = travellers.mapInArrow(voting.count_visits, "address long, load long")
-        visits = travellers.mapInArrow(voting.send_to_plots, PARCELS)
-        meetings = cogroup_in_lanes(visits, self.subtrees, checkpoint(loads), "substr(content, 1, 8)", 4 * ROWS_PER_PLOT, tasks)
-        votes = meetings.applyInArrow(lambda arrived, plot: voting.vote_in_plot(arrived, plot), PARCELS)
-        homes = with_sql(numbered, {"address": f"row_no DIV {SCORED_ROWS_PER_GROUP}"})
-        left, right = (side.repartition(tasks, "address").groupBy("address") for side in (homes, votes))
-        return left.cogroup(right).applyInArrow(lambda home, returned: voting.score_with_votes(home, returned), schema)
+        Subtrees that are measured to be small are broadcast. Otherwise the rows travel to them.
+        """
+        (size,) = self.subtrees.selectExpr("coalesce(sum(length(content)), 0)").first()
+        score_rows = score_by_broadcast if size <= max_broadcast_bytes else score_by_shuffle
+        ballot = _ballot(self.candidates, len(self.features))
+        return score_rows(rows, self.features, self.edges, ballot, self.crown, self.subtrees)
 
     def importances(self) -> DataFrame:
         """Each ``feature``'s share of a tree's decrease in Gini impurity, averaged as its ``importance``."""
         n_features = len(self.features)
 
-        def gains(parcel):
-            nodes = unpack_records(parcel, NODE)
-            trees, place = np.unique(nodes["tree"], return_inverse=True)
-            sums = np.bincount(place * n_features + nodes["feature"], nodes["gain"], len(trees) * n_features)
-            return pa.record_batch([pa.array(trees), list_array(sums.reshape(-1, n_features))], ["tree", "gains"])
-
-        spark = self.subtrees.sparkSession
-        all_nodes = self.subtrees.unionByName(_as_parcels(spark, self.crown.nodes))
-        per_parcel = all_nodes.mapInArrow(lambda batches: map(gains, batches), "tree int, gains array<double>")
-        per_tree = per_parcel.selectExpr("tree", "posexplode(gains)").groupBy("tree", "pos").agg(*named(gain="sum(col)"))
+        def sum_gains(batches):
+            for parcels in batches:
+                nodes = unpack_records(parcels, NODE)
+                trees, place = np.unique(nodes["tree"], return_inverse=True)
+                sums = np.bincount(place * n_features + nodes["feature"], nodes["gain"], len(trees) * n_features)
+                yield pa.record_batch([pa.array(trees), list_array(sums.reshape(-1, n_features))], ["tree", "gains"])
+
+        all_nodes = self.subtrees.unionByName(_as_parcels(self.subtrees.sparkSession, self.crown.nodes))
+        gains = all_nodes.mapInArrow(sum_gains, "tree int, gains array<double>").selectExpr("tree", "posexplode(gains)")
+        feature = f"{text_array(self.features)}[pos]"
+        per_tree = gains.groupBy("tree", *named(feature=feature)).agg(*named(gain="sum(col)"))
         shares = with_sql(per_tree, {"share": "try_divide(gain, sum(gain) OVER (PARTITION BY tree))"})
-        names = ", ".join(map(text_literal, self.features))
-        return shares.groupBy(*named(feature=f"array({names})[pos]")).agg(*named(importance="coalesce(avg(share), 0D)"))
+        return shares.groupBy("feature").agg(*named(importance="coalesce(avg(share), 0D)"))
 
     def export(self, spark: SparkSession, folder: str) -> dict:
         """Write the nodes as tables in ``folder``, and return the rest of what ``restore`` needs."""
-        crown = np.empty(len(self.crown.nodes), _CROWN_RECORD)
+        crown = np.empty(len(self.crown.nodes), _STORED_CROWN)
         crown["nodes"], crown["plot"], crown["root"] = self.crown
-        _as_parcels(spark, crown).write.parquet(f"{folder}/crown", mode="overwrite")
-        self.subtrees.write.options(**_PARCEL_WRITING).parquet(f"{folder}/subtrees", mode="overwrite")
-        return {"edges": [[between.tolist() for between in edges] for edges in self.edges], "candidates": self.candidates}
+        for name, parcels in (("crown", _as_parcels(spark, crown)), ("subtrees", self.subtrees)):
+            parcels.write.options(**_PARCEL_WRITING).parquet(f"{folder}/{name}", mode="overwrite")
+        edges = [[between.tolist() for between in of_set] for of_set in self.edges]
+        return {"edges": edges, "candidates": self.candidates}
 
     @classmethod
     def restore(cls, spark: SparkSession, folder: str, features: tuple[str, ...], state: dict) -> "ForestModels":
         """The models that ``export`` wrote."""
-        crown = unpack_records(spark.read.parquet(f"{folder}/crown").toArrow().sort_by("address"), _CROWN_RECORD)
+        stored = spark.read.schema(PARCELS).parquet(f"{folder}/crown").toArrow().sort_by("address")
+        crown = unpack_records(stored, _STORED_CROWN)
         return cls(
             features,
             [[np.array(between) for between in of_set] for of_set in state["edges"]],
@@ -206,217 +133,6 @@ class ForestModels:
         )
 
 
-_CROWN_RECORD = np.dtype([("nodes", NODE), ("plot", "<i4"), ("root", "<i4")])
-
-# Parcels of nodes are megabytes long, so Parquet must check its row group's size after every one.
-_PARCEL_WRITING = {"parquet.page.size.row.check.min": 1, "parquet.block.size": 32 << 20}
-
-
 def _as_parcels(spark: SparkSession, records: np.ndarray) -> DataFrame:
-    parcels = pack_records(np.arange(len(records)) // PAIRS_AT_ONCE, records)
+    parcels = pack_records(np.arange(len(records)) // NODES_PER_PARCEL, records)
     return spark.createDataFrame(pa.Table.from_batches([parcels]), PARCELS)
-
-
-def _tree_chunks(set_no: int, trees_per_set: int, n_rows: int) -> list[np.ndarray]:
-    trees = np.arange(trees_per_set) + set_no * trees_per_set
-    return np.array_split(trees, min(trees_per_set, -(-trees_per_set * n_rows // PAIRS_AT_ONCE)))
-
-
-def _in_bag_rows(nodes: np.ndarray, is_wanted: np.ndarray, growth: Growth, batches) -> Iterator[tuple]:
-    """The bootstrap samples' rows that end in wanted crown nodes, as node, bins, row and tag."""
-    walker = Walker(nodes, [growth.limits])
-    for set_no, block in unpack(batches):
-        bins = np.ascontiguousarray(block["bins"].T)
-        for trees in _tree_chunks(set_no, growth.trees_per_set, len(bins)):
-            counts = tree_nodes.bootstrap_counts(block["draw"], trees % growth.trees_per_forest)
-            in_bag = np.flatnonzero(counts > 0)
-            place, row = np.divmod(in_bag, len(bins))
-            (node,) = walker.stops(trees.take(place), bins, row)
-            tag = 2 * counts.take(in_bag) + block["label"].take(row)
-            wanted = np.flatnonzero(is_wanted.take(node))
-            if len(wanted):
-                yield node.take(wanted), bins, row.take(wanted), tag.take(wanted)
-
-
-def _grow_crown(blocks: DataFrame, growth: Growth, rows_per_plot: int) -> np.ndarray:
-    """Split nodes by Spark aggregations until each fits a plot. No tree is left whole to one plot."""
-    nodes = tree_nodes.new_roots(len(growth.positive_weights))
-    frontier = np.arange(len(nodes))
-    while len(frontier):
-        if nodes.nbytes + 2 * len(frontier) * NODE.itemsize > MAX_CROWN_BYTES:
-            raise ValueError("The tops of these trees are too large to broadcast; limit max_depth or n_trees")
-        splits = _split_frontier(blocks, nodes, frontier, growth)
-        children = tree_nodes.branch(nodes, splits, growth, len(nodes))
-        is_large = (children["rows"] > rows_per_plot) | (children["depth"] < MIN_CROWN_DEPTH)
-        frontier = len(nodes) + np.flatnonzero(is_large & growth.limits.allows(children))
-        nodes = np.concatenate([nodes, children])
-    return nodes
-
-
-def _split_frontier(blocks: DataFrame, nodes: np.ndarray, frontier: np.ndarray, growth: Growth) -> np.ndarray:
-    """One pass: tasks count cells, Spark sums them, and groups of nodes choose their splits."""
-    width, count_names = growth.offers.shape[2], ["negatives", "positives", "n_rows"]
-    positive_weights = growth.positive_weights[nodes["tree"][frontier]]
-
-    def count(batches):
-        place = np.full(len(nodes), -1)
-        place[frontier] = np.arange(len(frontier))
-        offered = growth.offered_features(nodes[frontier])
-        for node, bins, row, tag in _in_bag_rows(nodes, place >= 0, growth, batches):
-            cells, counts = tree_nodes.count_cells(offered, place.take(node), bins, row, tag)
-            yield pa.record_batch([cells, *counts], ["cell", *count_names])
-
-    def choose(totals):
-        totals = totals.sort_by("cell")
-        counts = np.array([totals[name].to_numpy() for name in count_names])
-        splits = tree_nodes.choose_splits(totals["cell"].to_numpy(), counts, width, positive_weights)
-        return pa.Table.from_batches([pack(0, splits)])
-
-    counted = blocks.mapInArrow(count, "cell long, negatives long, positives long, n_rows long")
-    totals = counted.groupBy("cell").agg(*named(**{name: f"sum({name})" for name in count_names}))
-    grouped = with_sql(totals, {"node_group": f"cell DIV {NODES_PER_GROUP * width * MAX_BINS}"}).groupBy("node_group")
-    chosen = [splits for _, splits in unpack([grouped.applyInArrow(choose, PARCELS).toArrow()])]
-    splits = np.hstack([np.empty((9, 0), np.int64), *chosen])
-    splits[0] = frontier[splits[0]]
-    return splits[:, np.argsort(splits[0])]
-
-
-def _assign_plots(nodes: np.ndarray, growth: Growth, rows_per_plot: int, slots: int) -> Crown:
-    """Pack the leaves that may still split into plots, with like-placed leaves of different trees together."""
-    leaves = np.flatnonzero((nodes["left"] == 0) & growth.limits.allows(nodes) & (nodes["rows"] <= rows_per_plot))
-    leaves = leaves[nodes["depth"][leaves] >= MIN_CROWN_DEPTH]
-    leaves = leaves[np.argsort(nodes["path"][leaves], kind="stable")]
-    sizes = nodes["rows"][leaves].astype(np.int64)
-    plot_size = min(rows_per_plot, sizes.sum() // (2 * slots) + 1)
-    _, firsts, plots = np.unique((np.cumsum(sizes) - sizes) // plot_size, return_index=True, return_inverse=True)
-
-    crown = Crown(nodes, np.full(len(nodes), -1, np.int32), np.zeros(len(nodes), np.int32))
-    crown.plot[leaves], crown.root[leaves] = plots, np.arange(len(leaves)) - firsts[plots]
-    return crown
-
-
-def _grow_plots(blocks: DataFrame, crown: Crown, growth: Growth, n_features: int) -> DataFrame:
-    """Shuffle each tree's rows to their plots and grow the subtrees there."""
-    record_type = np.dtype([("root", "<i4"), ("tag", "u1"), ("bins", "u1", (n_features,))])
-
-    def send(batches):
-        for node, bins, row, tag in _in_bag_rows(crown.nodes, crown.plot >= 0, growth, batches):
-            records = np.empty(len(node), record_type)
-            records["root"], records["tag"], records["bins"] = crown.root.take(node), tag, bins.take(row, axis=0)
-            yield pack_records(crown.plot.take(node), records)
-
-    def grow(parcels):
-        plot, records = parcels["address"][0].as_py(), unpack_records(parcels, record_type)
-        roots, bins, tag = crown.nodes[crown.leaves_of(plot)], records["bins"].copy(), records["tag"].copy()
-        grown = tree_nodes.grow_subtrees(roots, records["root"], bins, tag, growth)
-        return pa.Table.from_batches([pack_records(np.full(len(grown), plot), grown)])
-
-    tasks = max(task_slots(blocks.sparkSession), int(crown.plot.max()) // PLOTS_PER_TASK)
-    in_plots = with_sql(blocks.mapInArrow(send, PARCELS), {"plot": "int(address)"}).repartitionById(tasks, "plot")
-    return checkpoint(in_plots.groupBy("plot").applyInArrow(grow, PARCELS))
-
-
-def _graft(crown: Crown, subtrees: pa.Table) -> Crown:
-    """Join all subtrees onto the crown."""
-    parts, length = [crown.nodes.copy()], len(crown.nodes)
-    for at in range(len(subtrees)):
-        grown, leaves = unpack_records(subtrees.slice(at, 1), NODE), crown.leaves_of(subtrees["address"][at].as_py())
-        grown["left"] += (grown["left"] > 0) * np.int32(length - len(leaves))
-        parts[0][leaves] = grown[: len(leaves)]
-        parts.append(grown[len(leaves) :])
-        length += len(parts[-1])
-    return Crown.whole(np.concatenate(parts))
-
-
-class _Voting:
-    """The task side of scoring."""
-
-    def __init__(self, features: tuple[str, ...], edges: list[BinEdges], ballot: Ballot, crown: Broadcast):
-        self.features, self.edges, self.ballot, self.shared_crown = features, edges, ballot, crown
-        self.visit_type = np.dtype([("row_no", "<i8"), ("root", "<i4"), ("bins", "u1", (len(features),))])
-        self.vote_type = np.dtype([("place", "<i4"), ("stretch", "<i4"), ("votes", "<f8", (len(ballot.prunings),))])
-
-    @cached_property
-    def crown(self) -> Crown:
-        return Crown(*self.shared_crown.value)
-
-    @cached_property
-    def walker(self) -> Walker:
-        return Walker(self.crown.nodes, self.ballot.prunings)
-
-    @cached_property
-    def crown_votes(self) -> list[np.ndarray]:
-        """Under each pruning, the vote of a row that stops at each node; 0 where a plot will vote instead."""
-        nodes, continues = self.crown.nodes, self.crown.plot >= 0
-        if not continues.any():
-            return [nodes["probability"].copy()] * len(self.ballot.prunings)
-        return [nodes["probability"] * ~(continues & pruning.allows(nodes)) for pruning in self.ballot.prunings]
-
-    def _walks(self, batch, walker: Walker) -> Iterator[tuple]:
-        values = column_matrix(batch, self.features)
-        for set_no, edges in enumerate(self.edges):
-            bins = np.ascontiguousarray(to_bins(values, edges).T)
-            for trees in _tree_chunks(set_no, self.ballot.trees_per_set, len(bins)):
-                row = np.tile(np.arange(len(bins)), len(trees))
-                yield trees, bins, row, walker.stops(np.repeat(trees, len(bins)), bins, row)
-
-    def _votes_in_crown(self, batch) -> np.ndarray:
-        shape = (len(self.edges) * self.ballot.stretches_per_set, len(self.ballot.prunings), batch.num_rows)
-        votes = np.zeros(shape)
-        for trees, _, _, stops in self._walks(batch, self.walker):
-            stretches, firsts = np.unique(self.ballot.stretch_of(trees), return_index=True)
-            for pruning_no, stop in enumerate(stops):
-                by_tree = self.crown_votes[pruning_no].take(stop).reshape(len(trees), -1)
-                for stretch, some in zip(stretches, np.split(by_tree, firsts[1:])):
-                    votes[stretch, pruning_no] += some.sum(axis=0, dtype=np.float64)
-        return votes
-
-    def _with_scores(self, batch, votes: np.ndarray):
-        return batch.append_column("scores", list_array(self.ballot.scores(votes))).drop_columns(self.features)
-
-    def score_in_crown(self, batches):
-        return (self._with_scores(batch, self._votes_in_crown(batch)) for batch in batches)
-
-    def _visits(self, batches) -> Iterator[tuple]:
-        walker = Walker(self.crown.nodes, [Pruning(MAX_DEPTH, 0)])
-        for batch in batches:
-            for _, bins, row, (node,) in self._walks(batch, walker):
-                going_on = np.flatnonzero(self.crown.plot.take(node) >= 0)
-                if len(going_on):
-                    yield batch, bins, row.take(going_on), node.take(going_on)
-
-    def count_visits(self, batches):
-        loads = np.zeros(self.crown.plot.max() + 1, np.int64)
-        for *_, node in self._visits(batches):
-            np.add.at(loads, self.crown.plot.take(node), 1)
-        yield pa.record_batch([np.flatnonzero(loads), loads[loads > 0]], ["address", "load"])
-
-    def send_to_plots(self, batches):
-        for batch, bins, row, node in self._visits(batches):
-            visits = np.empty(len(row), self.visit_type)
-            visits["row_no"], visits["bins"] = batch["row_no"].to_numpy().take(row), bins.take(row, axis=0)
-            visits["root"] = self.crown.root.take(node)
-            yield pack_records(self.crown.plot.take(node), visits)
-
-    def vote_in_plot(self, arrived: pa.Table, plot: pa.Table) -> pa.Table:
-        visits, nodes = unpack_records(arrived, self.visit_type), unpack_records(plot, NODE)
-        roots = nodes.take(visits["root"])
-        row_nos, row = np.unique(visits["row_no"], return_inverse=True)
-        tallies, tally = np.unique(self.ballot.stretch_of(roots["tree"]) * len(row_nos) + row, return_inverse=True)
-
-        returned = np.empty(len(tallies), self.vote_type)
-        stops = Walker(nodes, self.ballot.prunings).stops(visits["root"], visits["bins"].copy(), np.arange(len(visits)))
-        for pruning_no, (pruning, stop) in enumerate(zip(self.ballot.prunings, stops)):
-            votes = nodes["probability"].take(stop) * pruning.allows(nodes).take(visits["root"])
-            returned["votes"][:, pruning_no] = np.bincount(tally, votes, len(tallies))
-        returned["stretch"], row = np.divmod(tallies, len(row_nos))
-        addresses, returned["place"] = np.divmod(row_nos[row], SCORED_ROWS_PER_GROUP)
-        return pa.Table.from_batches([pack_records(addresses, returned)])
-
-    def score_with_votes(self, home: pa.Table, parcels: pa.Table) -> pa.Table:
-        home = home.sort_by("row_no").drop_columns(["row_no", "address"])
-        votes, returned = self._votes_in_crown(home), unpack_records(parcels, self.vote_type)
-        tally = returned["stretch"].astype(np.intp) * home.num_rows + returned["place"]
-        for pruning_no, cast in enumerate(returned["votes"].T):
-            votes[:, pruning_no] += np.bincount(tally, cast, len(votes) * home.num_rows).reshape(len(votes), -1)
-        return self._with_scores(home, votes)

@@ -14,9 +14,12 @@ from creditloom.models.training_sets import redraw
 MAX_BINS = 256
 MAX_DEPTH = 30
 OFFER_BITS = 14
+SPLIT_FIELDS = 9
+PAIRS_AT_ONCE = 50_000
 
 # ``path`` spells the turns from the root, and ``rows`` counts distinct in-bag rows. ``left`` is 0 for
-# a leaf; otherwise rows whose bin of ``feature`` exceeds ``bin`` go to node ``left + 1``.
+# a leaf; otherwise rows whose bin of ``feature`` exceeds ``bin`` go to node ``left + 1``. ``gain`` is
+# the split's decrease in impurity, with a negative row weighing 1.
 NODE = np.dtype(
     [
         ("tree", "<i4"),
@@ -34,9 +37,8 @@ NODE = np.dtype(
 # Probabilities are multiples of this step, so their sums are exact in whatever order they are taken.
 PROBABILITY_STEP = 2.0**-24
 
-# Three counters share one integer while cells are counted, which limits the rows counted at once.
+# Three counters share one integer while cells are counted, which suffices for a million rows per node.
 COUNTER_BITS = 21
-MAX_ROWS_COUNTED = 1_000_000
 
 
 class Pruning(NamedTuple):
@@ -51,6 +53,19 @@ class Pruning(NamedTuple):
         return is_mixed & (nodes["depth"] < self.max_depth) & (nodes["rows"] >= self.min_split_rows)
 
 
+class Crown(NamedTuple):
+    """The top nodes of all trees. Node i continues as root ``root[i]`` of ``plot[i]``, unless that is -1."""
+
+    nodes: np.ndarray
+    plot: np.ndarray
+    root: np.ndarray
+
+    def leaves_of(self, plot: int) -> np.ndarray:
+        """The nodes that continue in a plot, in the order of its roots."""
+        leaves = np.flatnonzero(self.plot == plot)
+        return leaves[np.argsort(self.root[leaves])]
+
+
 class Growth(NamedTuple):
     """How trees grow. They are numbered by training set, then by entry of ``offers``, then within a forest."""
 
@@ -64,10 +79,16 @@ class Growth(NamedTuple):
         """How many trees learn from each training set."""
         return len(self.offers) * self.trees_per_forest
 
+    @property
+    def width(self) -> int:
+        """How many slots a node has for offered features."""
+        return self.offers.shape[2]
+
     def offered_features(self, nodes: np.ndarray) -> np.ndarray:
-        """The features drawn for each node. They depend only on the node's place in its forest."""
+        """The feature in each slot of each node. They depend only on the node's place in its forest."""
         forest, tree = np.divmod(nodes["tree"], self.trees_per_forest)
-        return self.offers[forest % len(self.offers), redraw(nodes["path"].astype(np.uint64), tree, OFFER_BITS)]
+        choice = (forest % len(self.offers) << OFFER_BITS) + redraw(nodes["path"].astype(np.uint64), tree, OFFER_BITS)
+        return np.ascontiguousarray(self.offers.reshape(-1, self.width).take(choice, axis=0).T)
 
 
 def draw_offers(n_features: int, offer_sizes: list[int], seed: int) -> np.ndarray:
@@ -83,6 +104,12 @@ def bootstrap_counts(draws: np.ndarray, trees: np.ndarray) -> np.ndarray:
     return count_of.take(redraw(draws, trees[:, None], 16))
 
 
+def tree_chunks(set_no: int, trees_per_set: int, n_rows: int) -> list[np.ndarray]:
+    """A training set's trees in groups small enough to be paired with ``n_rows`` rows at once."""
+    trees = np.arange(trees_per_set) + set_no * trees_per_set
+    return np.array_split(trees, min(trees_per_set, trees_per_set * n_rows // PAIRS_AT_ONCE + 1))
+
+
 def new_roots(n_trees: int) -> np.ndarray:
     """Roots that have not been counted yet."""
     roots = np.zeros(n_trees, NODE)
@@ -98,11 +125,11 @@ def count_cells(
     Entry i puts row ``bins[row[i]]`` in ``node[i]``, and ``tag[i]`` is twice its bootstrap count plus
     its label. Returns the occupied cells in order, and their negatives, positives and distinct rows.
     """
-    width = offered.shape[1]
-    key_type = np.uint32 if len(offered) * width * MAX_BINS < 2**27 else np.uint64
+    width = len(offered)
+    key_type = np.uint32 if offered.size * MAX_BINS < 2**27 else np.uint64
     shared, first_bin = (node * (width * MAX_BINS << 5) + tag).astype(key_type), row * bins.shape[1]
     keys = np.empty((width, len(node)), key_type)
-    for slot, features in enumerate(offered.T.astype(np.intp, order="C")):
+    for slot, features in enumerate(offered):
         keys[slot] = (bins.take(first_bin + features.take(node)).astype(key_type) + slot * MAX_BINS << 5) + shared
     keys = keys.ravel()
     keys.sort()
@@ -168,7 +195,7 @@ def branch(nodes: np.ndarray, splits: np.ndarray, growth: Growth, first_child: i
     (parent, slot, last_left_bin), total, left = splits[:3], splits[3:6], splits[6:]
 
     parents = nodes.take(parent)
-    nodes["feature"][parent] = growth.offered_features(parents)[np.arange(len(parent)), slot]
+    nodes["feature"][parent] = growth.offered_features(parents)[slot, np.arange(len(parent))]
     nodes["bin"][parent] = last_left_bin
     nodes["left"][parent] = first_child + 2 * np.arange(len(parent))
     remaining = _impurity(*left[:2], weights) + _impurity(*(total - left)[:2], weights)

@@ -16,6 +16,7 @@ from creditloom.sources.storage import checkpoint
 
 MIN_ROWS_PER_PARTITION = 4_000
 MAX_ROWS_PER_PARTITION = 4_000_000
+MAX_ROWS_PER_BLOCK = 16_384
 PROBES_FOR_BIN_EDGES = 20_000
 
 # For each feature, the ascending values that separate its bins.
@@ -103,7 +104,7 @@ class TrainingSets:
                 }
                 yield pack(set_no, block)
 
-        return checkpoint(self.rows.mapInArrow(bin_rows, PARCELS))
+        return self.rows.mapInArrow(bin_rows, PARCELS)
 
 
 def _per_set(numbers: Sequence[float]) -> str:
@@ -135,10 +136,10 @@ def to_bins(values: np.ndarray, edges: BinEdges) -> np.ndarray:
 
 
 def rows_by_set(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """Cut a partition of ``TrainingSets.rows`` into batches that each belong to one set."""
+    """Cut a partition of ``TrainingSets.rows`` into blocks that each belong to one set."""
     for batch in batches:
         set_nos = batch["set_no"].to_numpy()
-        starts = np.flatnonzero(np.diff(set_nos, prepend=-1))
+        starts = np.union1d(np.flatnonzero(np.diff(set_nos)) + 1, np.arange(0, len(set_nos), MAX_ROWS_PER_BLOCK))
         for start, end in zip(starts, [*starts[1:], len(set_nos)]):
             yield int(set_nos[start]), batch.slice(start, end - start)
 

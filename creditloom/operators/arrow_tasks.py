@@ -1,5 +1,6 @@
 """Moving NumPy arrays through Spark: into tasks, across shuffles, and back as sums."""
 
+import gc
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
@@ -16,6 +17,7 @@ from creditloom.functions.sql import named, with_sql
 # A parcel is a run of bytes, and the address by which Spark groups it with others.
 PARCELS = StructType([StructField("address", LongType()), StructField("content", BinaryType())])
 SUM_FAN_IN = 32
+OBJECTS_WORTH_FREEZING = 50_000
 
 Batch = pa.RecordBatch | pa.Table
 
@@ -67,6 +69,7 @@ def sum_over_partitions(
     """
 
     def summarise_partition(batches):
+        _freeze_loaded_modules()
         return (pack(key, array) for key, array in summarise(batches).items())
 
     def add_group(parcels):
@@ -80,6 +83,15 @@ def sum_over_partitions(
     return _add_parcels(sums.toArrow())
 
 
+def _freeze_loaded_modules() -> None:
+    """Keep long-lived objects out of the full garbage collection with which a Python worker ends each task.
+
+    Scanning NumPy, pandas and PySpark takes longer than a short task, and fitting runs thousands of those.
+    """
+    if len(gc.get_objects()) > OBJECTS_WORTH_FREEZING:
+        gc.freeze()
+
+
 def _add_parcels(parcels: pa.Table) -> dict[int, np.ndarray]:
     totals = {}
     for key, array in unpack([parcels]):

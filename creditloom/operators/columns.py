@@ -18,15 +18,14 @@ def columns_of_kind(table: DataFrame, kind: str, excluding: Sequence[str] = ())
     return [name for name in matching if name not in excluding]
 
 
-def booleans_to_integers(table: DataFrame) -> DataFrame:
-    """Turn every boolean column into 0 and 1."""
-    return with_sql(table, {name: f"int({quote(name)})" for name in columns_of_kind(table, "boolean")})
-
-
 def conform(table: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """The ``keep`` columns, then exactly ``features`` in order: absent ones are 0, extra ones dropped."""
-    absent = {name: F.lit(0) for name in features if name not in table.columns}
-    return table.withColumns(absent).select(*map(quote, [*keep, *features]))
+    """The ``keep`` columns, then exactly ``features`` in order, as a model takes them.
+
+    Absent features are 0, boolean ones become 0 and 1, and all other columns are dropped.
+    """
+    absent = {name: "0" for name in features if name not in table.columns}
+    flags = {name: f"int({quote(name)})" for name in columns_of_kind(table, "boolean", excluding=keep)}
+    return with_sql(table, absent | flags).selectExpr(*map(quote, [*keep, *features]))
 
 
 def stack_tables(tables: Mapping[str, DataFrame], tag: str = "dataset") -> DataFrame:

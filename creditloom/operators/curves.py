@@ -19,6 +19,12 @@ AREA_COLUMNS = ("n_positive", "n_negative", "roc_auc", "pr_auc")
 GRID_CELLS = 2_048
 
 _CLASS_COUNTS = {"positives": "count_if(label = 1)", "negatives": "count_if(label = 0)"}
+_CONFUSION = {
+    "tp": f"sum(if({PREDICTS_APPROVAL}, positives, 0))",
+    "fp": f"sum(if({PREDICTS_APPROVAL}, negatives, 0))",
+    "fn": f"sum(if({PREDICTS_APPROVAL}, 0, positives))",
+    "tn": f"sum(if({PREDICTS_APPROVAL}, 0, negatives))",
+}
 
 # A step's own counts give the point before it, so trapezoids need no look at the previous row.
 _PRECISION = "tp / (tp + fp)"
@@ -32,18 +38,19 @@ _AREAS = {
 }
 
 
-def threshold_steps(
-    scores: DataFrame, by: Sequence[str], edges: list[float] | None = None, look_ahead: bool = False
-) -> DataFrame:
-    """One row per group and distinct score: the input of every exact curve and area.
-
-    ``positives`` and ``negatives`` count the rows at that score, ``tp`` and ``fp`` those at or above
-    it. Pass ``edges`` from a cheaper table with the same scores if ``scores`` is costly to compute.
-    """
+def _score_counts(scores: DataFrame, by: Sequence[str], edges: list[float] | None) -> DataFrame:
+    """Class counts per group and distinct score; ``bucket`` and ``descent`` rise as the score falls."""
     edges = range_edges(scores, "score") if edges is None else edges
     counts = scores.groupBy(*by, "score").agg(*named(**_CLASS_COUNTS))
-    from_the_top = with_sql(with_range_bucket(counts, "score", edges), {"bucket": "-bucket", "descent": "-score"})
-    steps = running_totals(from_the_top, by, ["descent"], list(_CLASS_COUNTS), look_ahead)
+    return with_sql(with_range_bucket(counts, "score", edges), {"bucket": "-bucket", "descent": "-score"})
+
+
+def threshold_steps(scores: DataFrame, by: Sequence[str], look_ahead: bool = False) -> DataFrame:
+    """One row per group and distinct score: the input of both curves.
+
+    ``positives`` and ``negatives`` count the rows at that score, ``tp`` and ``fp`` those at or above it.
+    """
+    steps = running_totals(_score_counts(scores, by, None), by, ["descent"], list(_CLASS_COUNTS), look_ahead)
     return steps.withColumnsRenamed({"running_positives": "tp", "running_negatives": "fp"}).drop("bucket", "descent")
 
 
@@ -80,23 +87,30 @@ def measure(steps: DataFrame, by: Sequence[str]) -> DataFrame:
 
     ``roc_auc`` is null for a group that lacks a class, and ``pr_auc`` for one without label 1.
     """
-    confusion = {
-        "tp": f"sum(if({PREDICTS_APPROVAL}, positives, 0))",
-        "fp": f"sum(if({PREDICTS_APPROVAL}, negatives, 0))",
-        "fn": f"sum(if({PREDICTS_APPROVAL}, 0, positives))",
-        "tn": f"sum(if({PREDICTS_APPROVAL}, 0, negatives))",
-    }
-    return with_decision_metrics(steps.groupBy(*by).agg(*named(**_AREAS, **confusion)))
+    return with_decision_metrics(steps.groupBy(*by).agg(*named(**_AREAS, **_CONFUSION)))
+
 
+def measure_ranking(scores: DataFrame, by: Sequence[str], edges: list[float] | None = None) -> DataFrame:
+    """Everything in ``measure`` but ``pr_auc``, straight from scored rows and without any join.
+
+    Correctly ordered pairs are counted inside each score range, and then between whole ranges.
+    Pass the ``range_edges`` of a cheaper table with the same scores if ``scores`` is costly to compute.
+    """
+    group = ", ".join(by)
+    in_range = f"sum(positives) OVER (PARTITION BY {group}, bucket ORDER BY descent ROWS UNBOUNDED PRECEDING)"
+    steps = with_sql(_score_counts(scores, by, edges), {"above": in_range})
+    sizes = {"n_positive": "sum(positives)", "n_negative": "sum(negatives)", **_CONFUSION}
+    ranges = steps.groupBy(*by, "bucket").agg(*named(**sizes, ordered="sum(negatives * (above - positives / 2))"))
 
-def measure_scores(scores: DataFrame, by: Sequence[str], edges: list[float] | None = None) -> DataFrame:
-    """``measure`` straight from scored rows."""
-    return measure(threshold_steps(scores, by, edges), by)
+    higher = f"double(sum(n_positive) OVER (PARTITION BY {group} ORDER BY bucket) - n_positive)"
+    totals = {name: f"sum({name})" for name in sizes}
+    roc_auc = "try_divide(sum(ordered + n_negative * higher), double(sum(n_positive)) * sum(n_negative))"
+    return with_decision_metrics(with_sql(ranges, {"higher": higher}).groupBy(*by).agg(*named(**totals, roc_auc=roc_auc)))
 
 
 def round_metrics(measured: DataFrame) -> DataFrame:
-    """Round the six reported metrics."""
-    return with_sql(measured, {name: rounded(name) for name in REPORTED_METRICS})
+    """Round whichever of the six reported metrics are there."""
+    return with_sql(measured, {name: rounded(name) for name in REPORTED_METRICS if name in measured.columns})
 
 
 def estimate_areas(
@@ -124,5 +138,5 @@ def estimate_areas(
     close, doubtful = estimates.where("is_close").drop("is_close"), estimates.where("NOT is_close")
     if doubtful.isEmpty():
         return close
-    exact = measure_scores(scores.join(doubtful.select(*by), list(by), "left_semi"), by)
+    exact = measure(threshold_steps(scores.join(doubtful.select(*by), list(by), "left_semi"), by), by)
     return close.unionByName(exact.select(*by, *AREA_COLUMNS))

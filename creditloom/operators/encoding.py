@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.functions.sql import named, quote, text_literal, with_sql
+from creditloom.functions.sql import named, quote, text_array, text_literal, with_sql
 from creditloom.operators.columns import to_long
 from creditloom.operators.imputation import value_counts
 from creditloom.operators.ranking import MAX_BUCKET_BITS, with_range_bucket, with_row_number
@@ -32,10 +32,14 @@ def lead_of_ones(code: str, weight: str = "1") -> str:
     return f"sum((2 * {code} - 1) * {weight})"
 
 
+def indicator(value: str, level: str) -> str:
+    """1 if the value is exactly this level; 0 for any other value and for null."""
+    return f"int({value} <=> {text_literal(level)})"
+
+
 def with_indicators(table: DataFrame, indicators: Mapping[str, tuple[str, str]]) -> DataFrame:
-    """Replace columns by 0/1 indicators, given as ``name: (column, level)``; other levels give zeros."""
-    flags = {name: f"int({quote(column)} <=> {text_literal(level)})" for name, (column, level) in indicators.items()}
-    return with_sql(table, flags).drop(*{column for column, _ in indicators.values()})
+    """Add indicators, given as ``name: (column, level)``."""
+    return with_sql(table, {name: indicator(quote(column), level) for name, (column, level) in indicators.items()})
 
 
 def learn_levels(table: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -44,7 +48,7 @@ def learn_levels(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     Indicators are numbered from 1, column by column and in code point order within a column.
     """
     levels = checkpoint(value_counts(table, columns).where("value IS NOT NULL"))
-    column_no = f"array_position(array({', '.join(map(text_literal, columns))}), column_name)"
+    column_no = f"array_position({text_array(columns)}, column_name)"
     ordered = with_sql(
         with_range_bucket(levels, "value"), {"bucket": f"shiftleft({column_no}, {MAX_BUCKET_BITS}) + bucket"}
     )

@@ -3,10 +3,9 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from creditloom.functions.numbers import count_true, finite
-from creditloom.functions.sql import named, quote, with_sql
+from creditloom.functions.sql import literal, named, quote, with_sql
 from creditloom.operators.columns import aggregate_per_column, to_long
 from creditloom.operators.quantiles import sketched_quantiles
 
@@ -43,9 +42,12 @@ def sketched_medians(table: DataFrame, columns: Sequence[str], by: Sequence[str]
     return {row[:-1]: row[-1] for row in estimates.collect()}
 
 
+def filled(value: str, fill: str | float | None) -> str:
+    """The value, or the fill in place of a null."""
+    return f"coalesce({value}, {literal(fill)})"
+
+
 def fill_nulls(table: DataFrame, fills: Mapping[str, str | float | None]) -> DataFrame:
     """Replace nulls by each column's fill, if it has one, and count the row's replacements in ``n_filled``."""
-    known = {name: fill for name, fill in fills.items() if fill is not None}
-    n_filled = count_true([f"{quote(name)} IS NULL" for name in known] or ["false"])
-    filled = {name: F.coalesce(quote(name), F.lit(fill)) for name, fill in known.items()}
-    return table.withColumns({**filled, "n_filled": F.expr(n_filled)})
+    n_filled = count_true([f"{quote(name)} IS NULL" for name, fill in fills.items() if fill is not None])
+    return with_sql(table, {name: filled(quote(name), fill) for name, fill in fills.items()} | {"n_filled": n_filled})

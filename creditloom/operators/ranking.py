@@ -72,20 +72,24 @@ def running_totals(
     keys, sort = ", ".join([*by, "bucket"]), ", ".join(order)
     group = f"PARTITION BY {', '.join(by)}" if by else ""
     inside = f"PARTITION BY {keys} ORDER BY {sort}"
-    per_bucket, across_buckets, per_row = {}, {}, {}
+    per_bucket, across_buckets, in_bucket, combined = {}, {}, {}, {}
     for amount in amounts:
         per_bucket[amount] = f"sum({amount})"
         across_buckets[f"total_{amount}"] = f"sum({amount}) OVER ({group})"
-        across_buckets[f"running_{amount}"] = f"sum({amount}) OVER ({group} ORDER BY bucket) - {amount}"
-        per_row[f"running_{amount}"] = f"running_{amount} + sum({amount}) OVER ({inside} ROWS UNBOUNDED PRECEDING)"
+        across_buckets[f"earlier_{amount}"] = f"sum({amount}) OVER ({group} ORDER BY bucket) - {amount}"
+        in_bucket[f"running_{amount}"] = f"sum({amount}) OVER ({inside} ROWS UNBOUNDED PRECEDING)"
+        combined |= {f"running_{amount}": f"earlier_{amount} + running_{amount}", f"total_{amount}": f"total_{amount}"}
         if look_ahead:
             per_bucket[f"first_{amount}"] = f"min_by({amount}, ({sort}))"
-            across_buckets[f"next_{amount}"] = f"lead(first_{amount}) OVER ({group} ORDER BY bucket)"
-            per_row[f"next_{amount}"] = f"coalesce(lead({amount}) OVER ({inside}), next_{amount})"
+            across_buckets[f"later_{amount}"] = f"lead(first_{amount}) OVER ({group} ORDER BY bucket)"
+            in_bucket[f"next_{amount}"] = f"lead({amount}) OVER ({inside})"
+            combined[f"next_{amount}"] = f"coalesce(next_{amount}, later_{amount})"
 
     buckets = table.groupBy(*by, "bucket").agg(*named(**per_bucket))
     offsets = buckets.select(*by, "bucket", *named(**across_buckets))
-    return with_sql(table.join(offsets, [*by, "bucket"]), per_row)
+    # The window leaves the rows partitioned and sorted by the join keys, so a merge join adds no shuffle.
+    joined = with_sql(table, in_bucket).join(offsets.hint("merge"), [*by, "bucket"])
+    return joined.select(*map(quote, table.columns), *named(**combined))
 
 
 def with_row_number(table: DataFrame, order: Sequence[str], name: str) -> DataFrame:
@@ -116,7 +120,7 @@ def part_numbers(table: DataFrame, by: str, order: Sequence[str], part_sizes: Pa
                 starts.append((group, names[at], rank - before[at] + 1))
 
     first_rows = _rows_at(table, by, order, starts) if starts else {}
-    passed = {group: ["false"] for group in bucket_sizes}
+    passed = {group: [] for group in bucket_sizes}
     for start in starts:
         first = [text_literal(value) if isinstance(value, str) else f"{value}L" for value in first_rows[start]]
         named_first = ", ".join(f"{value} AS {name}" for value, name in zip(first, order))

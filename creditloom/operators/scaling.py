@@ -4,31 +4,29 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from creditloom.functions.sql import double_literal, named, quote, with_sql
-from creditloom.operators.columns import aggregate_per_column
+from creditloom.functions.sql import double_literal, named, quote, text_array, with_sql
 from creditloom.operators.sampling import N_FOLDS, other_folds
 from creditloom.sources.tables import literal_table
 
 
-def _moments(value: str) -> dict[str, str]:
-    return {
-        "n_rows": "count(1)",
-        "mean": f"avg({value})",
-        "variance": f"var_pop({value})",
-        "low": f"double(min({value}))",
-        "high": f"double(max({value}))",
-    }
+def _moments(rows: DataFrame, features: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """One row per group and feature. A hundred aggregates side by side would fall out of code generation."""
+    cells = rows.selectExpr(*by, f"posexplode(array({', '.join(f'double({quote(name)})' for name in features)}))")
+    moments = cells.groupBy(*by, "pos").agg(
+        *named(n_rows="count(1)", mean="avg(col)", variance="var_pop(col)", low="min(col)", high="max(col)")
+    )
+    return with_sql(moments, {"feature": f"{text_array(features)}[pos]"}).drop("pos")
 
 
 def _constants(moments: DataFrame, by: Sequence[str]) -> DataFrame:
     """Equal extremes identify a constant feature; its computed variance may be a rounding error above 0."""
     constants = named(center="if(low = high, low, mean)", scale="if(low = high, 1D, sqrt(variance))")
-    return moments.select(*by, *named(feature="column_name"), "n_rows", *constants)
+    return moments.select(*by, "feature", "n_rows", *constants)
 
 
 def scaling_constants(rows: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Each feature's ``center`` and ``scale``: its mean and population deviation, 1 if it is constant."""
-    return _constants(aggregate_per_column(rows, features, _moments, by), by)
+    return _constants(_moments(rows, features, by), by)
 
 
 def out_of_fold_constants(rows: DataFrame, features: Sequence[str], n_folds: int = N_FOLDS) -> DataFrame:
@@ -36,17 +34,17 @@ def out_of_fold_constants(rows: DataFrame, features: Sequence[str], n_folds: int
 
     One scan summarises every fold, and the other folds' summaries are then pooled.
     """
-    summaries = aggregate_per_column(rows, features, _moments, ["fold"])
+    summaries = _moments(rows, features, ["fold"])
     others = summaries.selectExpr("*", f"{other_folds(n_folds)} AS held_out")
     every_pair = [(fold, feature, 0) for fold in range(n_folds) for feature in features]
-    blanks = literal_table(rows.sparkSession, every_pair, "held_out int, column_name string, n_rows long")
+    blanks = literal_table(rows.sparkSession, every_pair, "held_out int, feature string, n_rows long")
 
-    pool = "OVER (PARTITION BY held_out, column_name)"
+    pool = "OVER (PARTITION BY held_out, feature)"
     centred = with_sql(
         others.unionByName(blanks, allowMissingColumns=True),
         {"pooled_mean": f"try_divide(sum(n_rows * mean) {pool}, sum(n_rows) {pool})"},
     )
-    pooled = centred.groupBy("held_out", "column_name").agg(
+    pooled = centred.groupBy("held_out", "feature").agg(
         *named(
             n_rows="sum(n_rows)",
             mean="max(pooled_mean)",

@@ -1,14 +1,14 @@
 """Cleaning: from raw applications to gap-free numeric tables, and each of its steps on its own."""
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.functions.lending import LABEL
-from creditloom.functions.numbers import count_true
+from creditloom.functions.lending import HAS_LABEL, LABEL
+from creditloom.functions.numbers import count_true, finite
 from creditloom.functions.sql import named, text_literal, with_sql
 from creditloom.loans import (
     BINARY_CODES,
@@ -24,7 +24,7 @@ from creditloom.loans import (
     TRAIN,
 )
 from creditloom.operators import encoding, imputation
-from creditloom.operators.columns import aggregate_per_column, conform, stack_tables
+from creditloom.operators.columns import aggregate_per_column, stack_tables
 from creditloom.operators.imputation import fill_nulls, only_finite
 from creditloom.operators.profiling import with_medians
 from creditloom.operators.quantiles import exact_medians
@@ -43,14 +43,18 @@ class CleaningConstants:
     fills: dict[str, str | float | None]
     fallback_codes: dict[str, int | None]
 
-    def fill_and_code(self, applications: DataFrame) -> DataFrame:
-        """Fill every gap and turn the two-valued predictors into codes."""
-        filled = fill_nulls(only_finite(applications, NUMERIC_PREDICTORS), self.fills)
-        return fill_nulls(encoding.with_binary_codes(filled, BINARY_CODES), self.fallback_codes).drop("n_filled")
+    def predictors(self) -> dict[str, str]:
+        """An expression for each predictor with its gaps filled and, if it is two-valued, as a code."""
+        values = {name: finite(name) if name in NUMERIC_PREDICTORS else name for name in PREDICTORS}
+        complete = {name: imputation.filled(value, self.fills[name]) for name, value in values.items()}
+        codes = {name: encoding.binary_code(complete[name], *texts) for name, texts in BINARY_CODES.items()}
+        return complete | {name: imputation.filled(code, self.fallback_codes[name]) for name, code in codes.items()}
 
-    def apply(self, applications: DataFrame) -> DataFrame:
-        """Replace the predictors by the 16 clean features, row by row; works on streams too."""
-        return encoding.with_indicators(self.fill_and_code(applications), INDICATORS)
+    def apply(self, applications: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The ``keep`` expressions and the 16 clean features, row by row; works on streams too."""
+        values = self.predictors()
+        values |= {name: encoding.indicator(values[column], level) for name, (column, level) in INDICATORS.items()}
+        return applications.selectExpr(*keep, *(f"{values[name]} AS {name}" for name in CLEAN_FEATURES))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the constants as ``constants.json``."""
@@ -70,10 +74,10 @@ def learn_cleaning(tables: Mapping[str, DataFrame]) -> dict[str, CleaningConstan
 
     Fails, naming the columns and their gap counts, if a table has a column with nothing to fill from.
     """
-    stacked = stack_tables({dataset: table.select(*PREDICTORS) for dataset, table in tables.items()})
+    stacked = stack_tables(tables)
     text_rows, medians = run_together(
         stacked.sparkSession,
-        _text_constants(stacked).collect,
+        lambda: _text_constants(stacked).collect(),
         partial(exact_medians, stacked, NUMERIC_PREDICTORS, ["dataset"]),
     )
     fills = medians | {(row.dataset, row.column_name): row.mode for row in text_rows}
@@ -86,7 +90,7 @@ def learn_cleaning(tables: Mapping[str, DataFrame]) -> dict[str, CleaningConstan
             {name: fallbacks.get((dataset, name)) for name in BINARY_CODES},
         )
         if None in (*constants.fills.values(), *constants.fallback_codes.values()):
-            require_complete(constants.fill_and_code(table).select(*PREDICTORS), f"The clean {dataset} table")
+            require_complete(table.select(*named(**constants.predictors())), f"The clean {dataset} table")
     return learned
 
 
@@ -105,12 +109,11 @@ def _text_constants(stacked: DataFrame) -> DataFrame:
 
 
 def clean_tables(raw: Mapping[str, DataFrame], constants: Mapping[str, CleaningConstants]) -> dict[str, DataFrame]:
-    """Both clean tables. Decided applications without a usable label are left out."""
-    train = with_sql(constants[TRAIN].apply(raw[TRAIN]), {"label": LABEL}).where("label IS NOT NULL")
-    test = constants[TEST].apply(raw[TEST])
+    """Both clean tables, with the same features in the same order. Decided rows without a label are left out."""
+    labelled = raw[TRAIN].where(HAS_LABEL)
     return {
-        TRAIN: train.select(*identifiers(train), "label", *CLEAN_FEATURES),
-        TEST: conform(test, CLEAN_FEATURES, identifiers(test)),
+        TRAIN: constants[TRAIN].apply(labelled, [*identifiers(labelled), f"{LABEL} AS label"]),
+        TEST: constants[TEST].apply(raw[TEST], identifiers(raw[TEST])),
     }
 
 

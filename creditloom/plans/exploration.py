@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.functions.lending import IS_APPROVED, IS_REJECTED, LABEL, with_affordability
+from creditloom.functions.lending import HAS_LABEL, IS_APPROVED, IS_REJECTED, LABEL, with_affordability, with_measures
 from creditloom.functions.numbers import is_finite, is_missing, percent
 from creditloom.functions.sql import double_literal, named, quote, text_literal, with_sql
 from creditloom.loans import AMOUNTS, APPROVED, DERIVED, KEY, MEASURES, REJECTED, STATUS, TEST, TEXT_PREDICTORS, TRAIN
@@ -21,7 +21,7 @@ from creditloom.operators.sampling import VALIDATION_SHARE
 from creditloom.operators.versions import latest_versions
 from creditloom.sources.csv_tables import write_csv, write_csv_tables
 from creditloom.sources.storage import new_folder
-from creditloom.sources.tables import read_applications, read_decided, read_table
+from creditloom.sources.tables import DATASET_TABLES, read_applications, read_decided, read_table, table_path
 
 PREVIEW_ROWS = 5
 
@@ -36,7 +36,7 @@ PIVOT_LEVELS = {
 
 
 def _measured(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_affordability(read_decided(spark, data_dir))
+    return with_measures(read_decided(spark, data_dir))
 
 
 def _overview(table: DataFrame) -> DataFrame:
@@ -51,8 +51,8 @@ def _overview(table: DataFrame) -> DataFrame:
 
 
 def table_overview(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The size, columns and types of both raw tables. The first decided applications are written as a preview."""
-    tables = read_applications(spark, data_dir)
+    """The size, columns and stored types of both raw tables. The first applications are written as a preview."""
+    tables = {dataset: spark.read.parquet(table_path(data_dir, name)) for dataset, name in DATASET_TABLES.items()}
     write_csv(tables[TRAIN].orderBy(KEY).limit(PREVIEW_ROWS), f"{output_dir or new_folder(spark, 'overview')}/preview")
     return stack_tables({dataset: _overview(table) for dataset, table in tables.items()})
 
@@ -67,7 +67,7 @@ def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def sketch(table: DataFrame) -> DataFrame:
         return aggregate_per_column(
-            with_affordability(table),
+            with_measures(table),
             MEASURES,
             lambda value: {"n_values": f"count({value})", "estimates": sketched_quantiles(value, QUARTILES)},
         )
@@ -143,7 +143,7 @@ def derived_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_train_and_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the undecided applications differ from the decided ones in gaps, medians and range."""
-    stacked = with_affordability(stack_tables(read_applications(spark, data_dir)))
+    stacked = with_measures(stack_tables(read_applications(spark, data_dir)))
     statistics = {"min": 0.0, "median": 0.5, "max": 1.0}
     found = exact_quantiles(stacked, MEASURES, list(statistics.values()), ["dataset"])
     known = {(dataset, quote(name)): dict(zip(statistics, values)) for (dataset, name), values in found.items()}
@@ -219,12 +219,12 @@ def credit_history_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles, whiskers and outlier counts of the derived columns, for approved and for rejected applications."""
-    return profiling.box_summaries(_measured(spark, data_dir).where(f"{IS_APPROVED} OR {IS_REJECTED}"), DERIVED, STATUS)
+    return profiling.box_summaries(_measured(spark, data_dir).where(HAS_LABEL), DERIVED, STATUS)
 
 
 def box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The applications whose income or instalment is an outlier among those with the same decision."""
-    return profiling.outliers(_measured(spark, data_dir).where(f"{IS_APPROVED} OR {IS_REJECTED}"), DERIVED, STATUS, KEY)
+    return profiling.outliers(_measured(spark, data_dir).where(HAS_LABEL), DERIVED, STATUS, KEY)
 
 
 def imbalance_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,7 +248,7 @@ def imbalance_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_findings(applications: DataFrame) -> DataFrame:
     """One line per column: its gaps, and its top value or its median, skewness and correlation with the label."""
     raw = applications.drop(KEY)
-    measured = with_sql(with_affordability(raw), {"label": f"double({LABEL})"})
+    measured = with_sql(with_measures(raw), {"label": f"double({LABEL})"})
 
     def shape(value: str) -> dict[str, str]:
         return {"skewness": profiling.skewness(value), "label_corr": profiling.correlation(value, "label")}

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.functions.lending import with_affordability, with_unguarded_affordability
 from creditloom.functions.numbers import is_finite
-from creditloom.functions.sql import with_sql
+from creditloom.functions.sql import quote, with_sql
 from creditloom.loans import DERIVED, FEATURES, KEY, LOGGED, MEASURES, PREDICTORS, STATUS, TEST, TRAIN
 from creditloom.models.forest import ForestModels, ForestSettings
 from creditloom.models.training_sets import TrainingSets
@@ -39,7 +39,8 @@ class FeatureRecipe:
 
     def apply(self, applications: DataFrame) -> DataFrame:
         """Replace the predictors by the features, with a ``reason`` where that fails; works on streams too."""
-        derived = with_affordability(self.cleaning.apply(applications))
+        others = [quote(name) for name in applications.columns if name not in PREDICTORS]
+        derived = with_affordability(self.cleaning.apply(applications, others))
         logged = scaling.with_logarithms(with_sql(derived, {"is_derivable": _IS_DERIVABLE}), self.shifts)
         reason = f"""CASE
             WHEN {KEY} IS NULL THEN 'missing_id'

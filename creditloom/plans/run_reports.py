@@ -4,6 +4,7 @@ Only logged rows with a known outcome and a probability count, repeats included.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +16,7 @@ from creditloom.operators import curves, metrics
 from creditloom.operators.lookup import join_spreading_hot_keys
 from creditloom.operators.ranking import range_edges
 from creditloom.operators.sampling import N_FOLDS
-from creditloom.sources.csv_tables import write_csv
+from creditloom.sources.csv_tables import write_csv, write_csv_tables
 from creditloom.sources.storage import checkpoint, new_folder
 from creditloom.sources.tables import read_decided, read_table
 
@@ -30,6 +31,10 @@ def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.usable_scores(read_table(spark, data_dir, "model_scores"))
 
 
+def _steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return curves.threshold_steps(_scores(spark, data_dir), _BY_RUN)
+
+
 def _confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.confusion_counts(_scores(spark, data_dir), _BY_RUN)
 
@@ -41,7 +46,7 @@ def _measured_runs(spark: SparkSession, data_dir: str, condition: str) -> DataFr
     """
     runs = read_table(spark, data_dir, "model_runs").where(condition)
     wanted = _scores(spark, data_dir).join(runs, "run_id", "left_semi")
-    return runs.join(curves.measure_scores(wanted, _BY_RUN), "run_id", "left")
+    return runs.join(curves.measure_ranking(wanted, _BY_RUN), "run_id", "left")
 
 
 def _written(report: DataFrame, name: str, output_dir: str | None) -> DataFrame:
@@ -77,18 +82,18 @@ def roc_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pr_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact precision-recall curve of every run, with its chance baseline."""
-    return curves.precision_recall_curve(curves.threshold_steps(_scores(spark, data_dir), _BY_RUN), _BY_RUN)
+    return curves.precision_recall_curve(_steps(spark, data_dir), _BY_RUN)
 
 
 def roc_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact area under every run's ROC curve, ties counting half."""
-    measured = curves.measure_scores(_scores(spark, data_dir), _BY_RUN)
+    measured = curves.measure_ranking(_scores(spark, data_dir), _BY_RUN)
     return measured.select("run_id", "n_positive", "n_negative", "roc_auc")
 
 
 def pr_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trapezoid area under every run's precision-recall curve, beside the area that chance would give."""
-    measured = curves.measure_scores(_scores(spark, data_dir), _BY_RUN)
+    measured = curves.measure(_steps(spark, data_dir), _BY_RUN)
     return measured.selectExpr("run_id", "pr_auc", "n_positive / (n_positive + n_negative) AS baseline")
 
 
@@ -99,7 +104,7 @@ def approx_curve_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metrics_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and return the evaluation report: six rounded metrics per run, with its study and model."""
-    measured = curves.round_metrics(curves.measure_scores(_scores(spark, data_dir), _BY_RUN))
+    measured = curves.round_metrics(curves.measure(_steps(spark, data_dir), _BY_RUN))
     labelled = measured.join(read_table(spark, data_dir, "model_runs"), "run_id", "left")
     report = labelled.select("run_id", *_BY_MODEL, "run_kind", *curves.REPORTED_METRICS)
     return _written(report, "metrics_table", output_dir)
@@ -170,7 +175,25 @@ def metrics_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = _scores(spark, data_dir)
     known = read_decided(spark, data_dir).where(f"{is_finite('credit_history')} AND property_area IS NOT NULL")
     segmented = join_spreading_hot_keys(scores, known.select(KEY, *SEGMENT), KEY)
-    measured = curves.measure_scores(segmented, [*_BY_RUN, *SEGMENT], range_edges(scores, "score"))
+    measured = curves.measure_ranking(segmented, [*_BY_RUN, *SEGMENT], range_edges(scores, "score"))
     n_rows = "(n_positive + n_negative)"
     rates = named(n_rows=n_rows, actual_rate=f"n_positive / {n_rows}", predicted_rate=f"(tp + fp) / {n_rows}")
     return measured.select(*_BY_RUN, *SEGMENT, *rates, "accuracy", "roc_auc")
+
+
+def write_run_reports(spark: SparkSession, data_dir: str, output_dir: str) -> None:
+    """The reporting job: write every exact report on the logged runs as CSV, each under its name."""
+    for self_writing in (metrics_table, cv_summary, best_strategy):
+        self_writing(spark, data_dir, output_dir)
+    reports = (
+        confusion_cells,
+        per_class_report,
+        prediction_summary,
+        roc_points,
+        pr_points,
+        metrics_long,
+        best_model,
+        rank_tuning_candidates,
+        metrics_by_segment,
+    )
+    write_csv_tables(spark, output_dir, {report.__name__: partial(report, spark, data_dir) for report in reports})

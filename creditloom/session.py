@@ -11,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Tasks already fill the cores, so NumPy's own threads would only compete with them.
+    "spark.executorEnv.OMP_NUM_THREADS": "1",
     # Boosting checkpoints its margins repeatedly; Spark then drops the superseded copies.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams remember every event id, which belongs on disk rather than on the heap.

@@ -7,24 +7,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from creditloom.loans import TEST, TRAIN
-
+from creditloom.loans import APPLICATION_SCHEMA, EVENT_SCHEMA, SCORE_LOG_SCHEMA, TEST, TRAIN
+
+DATASET_TABLES = {TRAIN: "loan_train", TEST: "loan_test"}
+TABLE_SCHEMAS = {
+    "loan_train": APPLICATION_SCHEMA,
+    "loan_test": APPLICATION_SCHEMA[:-1],
+    "loan_feed": EVENT_SCHEMA,
+    "loan_csv_lines": "file_name string, line_no long, dataset string, line_text string",
+    "model_scores": SCORE_LOG_SCHEMA,
+    "model_runs": "run_id long, study_id long, model_name string, run_kind string, strategy string, candidate int",
+}
 FILES_PER_BATCH = 1_000
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table of a data folder is stored."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a data folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """One table of a data folder, with its declared schema."""
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_decided(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw applications that carry a decision."""
-    return read_table(spark, data_dir, "loan_train")
+    return read_table(spark, data_dir, DATASET_TABLES[TRAIN])
 
 
 def read_applications(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The raw decided and undecided applications, by dataset."""
-    return {TRAIN: read_decided(spark, data_dir), TEST: read_table(spark, data_dir, "loan_test")}
+    return {dataset: read_table(spark, data_dir, name) for dataset, name in DATASET_TABLES.items()}
 
 
 def stream_parquet(
@@ -34,9 +48,9 @@ def stream_parquet(
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder as a stream. The glob lets the table be a single file."""
-    return stream_parquet(spark, f"{data_dir}/{{{name}.parquet}}", schema)
+    return stream_parquet(spark, table_path(data_dir, f"{{{name}}}"), TABLE_SCHEMAS[name])
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:

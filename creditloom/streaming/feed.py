@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.loans import EVENT_SCHEMA
 from creditloom.sources.tables import stream_table
 
 
 def stream_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events as a stream with their declared schema."""
-    return stream_table(spark, data_dir, "loan_feed", EVENT_SCHEMA)
+    return stream_table(spark, data_dir, "loan_feed")
 
 
 def once_per_event(events: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from creditloom.functions.dates import utc_date
 from creditloom.functions.lending import IS_APPROVED
 from creditloom.functions.numbers import is_finite, percent
 from creditloom.functions.sql import named, with_sql
-from creditloom.loans import PREDICTORS, SCORE_LOG_SCHEMA, STATUS
+from creditloom.loans import PREDICTORS, STATUS
 from creditloom.operators.columns import aggregate_per_column
 from creditloom.operators.metrics import confusion_counts, usable_scores, with_decision_metrics
 from creditloom.operators.validation import missing_conditions
@@ -66,5 +66,5 @@ def stream_daily_approval_rates(spark: SparkSession, data_dir: str, output_dir:
 def stream_threshold_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Follow the score log until caught up, and return every run's confusion counts and metrics."""
     folder = output_dir or new_folder(spark, "threshold-metrics")
-    start_threshold_metrics(stream_table(spark, data_dir, "model_scores", SCORE_LOG_SCHEMA), folder).awaitTermination()
+    start_threshold_metrics(stream_table(spark, data_dir, "model_scores"), folder).awaitTermination()
     return read_output(spark, folder, "threshold_metrics")
