@@ -17,7 +17,8 @@ _TOTAL_INCOME = "double(applicant_income) + coapplicant_income"
 
 
 def _affordability(instalment: str) -> dict[str, str]:
-    return {"total_income": _TOTAL_INCOME, "emi": instalment, "balance_income": f"{_TOTAL_INCOME} - {instalment} * 1000"}
+    balance = f"{_TOTAL_INCOME} - {instalment} * 1000"
+    return {"total_income": _TOTAL_INCOME, "emi": instalment, "balance_income": balance}
 
 
 def with_affordability(applications: DataFrame) -> DataFrame:

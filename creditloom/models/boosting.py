@@ -67,12 +67,12 @@ class BoostedModels:
         depths = sorted({settings.max_depth for settings in candidates})
         if depths[0] < 1 or depths[-1] > MAX_DEPTH:
             raise ValueError(f"Boosted trees need a depth from 1 to {MAX_DEPTH}")
-        edges, class_weights = sets.bin_edges(MAX_BINS), sets.class_weights(boosting_weights)
+        edges, weights = sets.bin_edges(MAX_BINS), sets.class_weights(boosting_weights)
         blocks = checkpoint(sets.binned_blocks(edges).mapInArrow(partial(prepare_blocks, edges), PARCELS))
 
         def boost_to(depth: int) -> list[_Cohort]:
             members = [settings for settings in candidates if settings.max_depth == depth]
-            cohorts = [_Cohort(no, edges[no], class_weights[no], members, overlap, sets.seed) for no in range(len(sets))]
+            cohorts = [_Cohort(no, edges[no], weights[no], members, overlap, sets.seed) for no in range(len(sets))]
             _run_passes(blocks, sets.partitions, cohorts)
             return cohorts
 

@@ -35,11 +35,12 @@ class Model:
 
 @dataclass(frozen=True)
 class Family:
-    """A kind of model, its untuned settings, and the candidates that tuning compares."""
+    """A kind of model: its untuned settings, those for comparing imbalance strategies, and its search grid."""
 
     name: str
     models: type[Models]
     baseline: Settings
+    for_comparison: Settings
     grid: tuple[Settings, ...]
 
     def fit(self, rows: TrainingSets, settings: Settings | None = None) -> Model:
@@ -56,19 +57,24 @@ class Family:
         return replace(self, grid=tuple(kept))
 
 
-def grid(settings: type[Settings], **options: Sequence) -> tuple[Settings, ...]:
+def combinations(settings: type[Settings], **options: Sequence) -> tuple[Settings, ...]:
     """Every combination of the options, the last one varying fastest."""
     return tuple(settings(**dict(zip(options, values))) for values in product(*options.values()))
 
 
 LOGISTIC = Family(
-    "logistic_regression", LogisticModels, LogisticSettings(), grid(LogisticSettings, c=[0.01, 0.1, 1.0, 10.0])
+    "logistic_regression",
+    LogisticModels,
+    baseline=LogisticSettings(),
+    for_comparison=LogisticSettings(),
+    grid=combinations(LogisticSettings, c=[0.01, 0.1, 1.0, 10.0]),
 )
 FOREST = Family(
     "random_forest",
     ForestModels,
-    ForestSettings(),
-    grid(
+    baseline=ForestSettings(),
+    for_comparison=ForestSettings(n_trees=200),
+    grid=combinations(
         ForestSettings,
         max_depth=[4, 6, 8, None],
         max_features=["sqrt", "log2"],
@@ -79,8 +85,9 @@ FOREST = Family(
 BOOSTING = Family(
     "boosted_trees",
     BoostedModels,
-    BoostingSettings(),
-    grid(
+    baseline=BoostingSettings(),
+    for_comparison=BoostingSettings(n_trees=200),
+    grid=combinations(
         BoostingSettings,
         feature_share=[0.8, 1.0],
         learning_rate=[0.01, 0.05, 0.1],

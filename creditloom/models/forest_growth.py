@@ -10,7 +10,7 @@ from creditloom.functions.sql import named, with_sql
 from creditloom.models.forest_nodes import (
     MAX_BINS,
     NODE,
-    SPLIT_FIELDS,
+    SPLIT,
     Crown,
     Growth,
     Walker,
@@ -22,7 +22,7 @@ from creditloom.models.forest_nodes import (
     new_roots,
     tree_chunks,
 )
-from creditloom.operators.arrow_tasks import PARCELS, pack, pack_records, unpack, unpack_records
+from creditloom.operators.arrow_tasks import PARCELS, pack_records, unpack, unpack_records
 from creditloom.session import task_slots
 from creditloom.sources.storage import checkpoint
 
@@ -91,15 +91,14 @@ def _split_frontier(blocks: DataFrame, nodes: np.ndarray, frontier: np.ndarray,
         totals = totals.sort_by("cell")
         counts = np.array([totals[name].to_numpy() for name in _COUNTS])
         splits = choose_splits(totals["cell"].to_numpy(), counts, growth.width, positive_weights)
-        return pa.Table.from_batches([pack(0, splits)])
+        return pa.Table.from_batches([pack_records(np.zeros(len(splits), np.int64), splits)])
 
     counted = blocks.mapInArrow(count, ", ".join(f"{name} long" for name in ("cell", *_COUNTS)))
     totals = counted.groupBy("cell").agg(*named(**{name: f"sum({name})" for name in _COUNTS}))
-    grouped = with_sql(totals, {"group_no": f"cell DIV {NODES_PER_GROUP * growth.width * MAX_BINS}"}).groupBy("group_no")
-    chosen = [splits for _, splits in unpack([grouped.applyInArrow(choose, PARCELS).toArrow()])]
-    splits = np.hstack([np.empty((SPLIT_FIELDS, 0), np.int64), *chosen])
-    splits[0] = frontier[splits[0]]
-    return splits[:, np.argsort(splits[0])]
+    grouped = with_sql(totals, {"group_no": f"cell DIV {NODES_PER_GROUP * growth.width * MAX_BINS}"})
+    chosen = unpack_records(grouped.groupBy("group_no").applyInArrow(choose, PARCELS).toArrow(), SPLIT)
+    chosen["node"] = frontier[chosen["node"]]
+    return chosen.take(np.argsort(chosen["node"]))
 
 
 def _assign_plots(nodes: np.ndarray, leaves: np.ndarray, rows_per_plot: int, slots: int) -> Crown:

@@ -14,7 +14,6 @@ from creditloom.models.training_sets import redraw
 MAX_BINS = 256
 MAX_DEPTH = 30
 OFFER_BITS = 14
-SPLIT_FIELDS = 9
 PAIRS_AT_ONCE = 50_000
 
 # ``path`` spells the turns from the root, and ``rows`` counts distinct in-bag rows. ``left`` is 0 for
@@ -34,12 +33,22 @@ NODE = np.dtype(
     ]
 )
 
+# A node's best split. ``slot`` is -1 if no offered feature varies. The counts are those of negatives,
+# positives and distinct rows, in the whole node and on its left side.
+SPLIT = np.dtype([("node", "i8"), ("slot", "i8"), ("bin", "i8"), ("total", "i8", (3,)), ("left", "i8", (3,))])
+
+# What a walk needs of a node, in one word.
+_TURN = np.dtype([(name, NODE[name]) for name in ("left", "feature", "bin")], align=True)
+
 # Probabilities are multiples of this step, so their sums are exact in whatever order they are taken.
 PROBABILITY_STEP = 2.0**-24
 
 # Three counters share one integer while cells are counted, which suffices for a million rows per node.
 COUNTER_BITS = 21
 
+# A row's tag is twice its bootstrap count plus its label. It rides below the cell number in a sort key.
+_TAGS = 32
+
 
 class Pruning(NamedTuple):
     """Limits on which nodes may split."""
@@ -122,23 +131,23 @@ def count_cells(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Count rows per cell: a node, one of the features offered to it and a bin.
 
-    Entry i puts row ``bins[row[i]]`` in ``node[i]``, and ``tag[i]`` is twice its bootstrap count plus
-    its label. Returns the occupied cells in order, and their negatives, positives and distinct rows.
+    Entry i puts row ``bins[row[i]]``, with ``tag[i]``, in ``node[i]``. Returns the occupied cells in
+    order, and their negatives, positives and distinct rows.
     """
     width = len(offered)
-    key_type = np.uint32 if offered.size * MAX_BINS < 2**27 else np.uint64
-    shared, first_bin = (node * (width * MAX_BINS << 5) + tag).astype(key_type), row * bins.shape[1]
+    key_type = np.uint32 if offered.size * MAX_BINS * _TAGS < 2**32 else np.uint64
+    shared, first_bin = (node * (width * MAX_BINS * _TAGS) + tag).astype(key_type), row * bins.shape[1]
     keys = np.empty((width, len(node)), key_type)
     for slot, features in enumerate(offered):
-        keys[slot] = (bins.take(first_bin + features.take(node)).astype(key_type) + slot * MAX_BINS << 5) + shared
+        keys[slot] = (bins.take(first_bin + features.take(node)).astype(key_type) + slot * MAX_BINS) * _TAGS + shared
     keys = keys.ravel()
     keys.sort()
 
-    cells = keys >> 5
+    cells = keys // _TAGS
     ends = np.flatnonzero(np.append(cells[1:] != cells[:-1], len(cells) > 0))
-    count, label = np.divmod(np.arange(32), 2)
+    count, label = np.divmod(np.arange(_TAGS), 2)
     counters = (count << (COUNTER_BITS * label)) + (1 << 2 * COUNTER_BITS)
-    packed = np.diff(np.cumsum(counters.take(keys & 31)).take(ends), prepend=0)
+    packed = np.diff(np.cumsum(counters.take(keys & (_TAGS - 1))).take(ends), prepend=0)
     counts = packed >> (COUNTER_BITS * np.arange(3)[:, None]) & (2**COUNTER_BITS - 1)
     return cells.take(ends).astype(np.int64), counts
 
@@ -149,11 +158,8 @@ def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def choose_splits(cells: np.ndarray, counts: np.ndarray, width: int, positive_weights: np.ndarray) -> np.ndarray:
-    """Each counted node's split with the least weighted Gini impurity, given each node's positive weight.
-
-    The result has a column per node: its number, the chosen slot (-1 if no offered feature varies),
-    the bin, the node's three counts and those of its left side.
-    """
+    """Each counted node's SPLIT with the least weighted Gini impurity, given each node's positive weight."""
+    # A run holds the cells of one node and slot. Every cell but a run's last is a possible left side's end.
     starts, lengths = _runs(cells // MAX_BINS)
     ends, node = starts + lengths - 1, cells[starts] // (width * MAX_BINS)
     running = np.cumsum(counts, axis=1)
@@ -169,9 +175,14 @@ def choose_splits(cells: np.ndarray, counts: np.ndarray, width: int, positive_we
     tied = np.flatnonzero(cost == least)
     best = tied[np.searchsorted(tied, firsts)]
     run = np.searchsorted(starts, best, side="right") - 1
-    slot = np.where(np.isfinite(cost[best]), cells[best] // MAX_BINS % width, -1)
-    midway = (cells[best] + cells[np.minimum(best + 1, len(cells) - 1)] - 1) // 2 % MAX_BINS
-    return np.vstack([node[run], slot, midway, running[:, ends[run]] - before[:, run], running[:, best] - before[:, run]])
+
+    splits = np.empty(len(best), SPLIT)
+    splits["node"] = node[run]
+    splits["slot"] = np.where(np.isfinite(cost[best]), cells[best] // MAX_BINS % width, -1)
+    splits["bin"] = (cells[best] + cells[np.minimum(best + 1, len(cells) - 1)] - 1) // 2 % MAX_BINS
+    splits["total"] = (running[:, ends[run]] - before[:, run]).T
+    splits["left"] = (running[:, best] - before[:, run]).T
+    return splits
 
 
 def _impurity(negatives: np.ndarray, positives: np.ndarray, positive_weight: np.ndarray) -> np.ndarray:
@@ -188,15 +199,15 @@ def _record_counts(nodes: np.ndarray, at, counts: np.ndarray, positive_weight: n
 
 def branch(nodes: np.ndarray, splits: np.ndarray, growth: Growth, first_child: int) -> np.ndarray:
     """Enter chosen splits in ``nodes`` and return the children, which will be numbered from ``first_child``."""
-    weights = growth.positive_weights[nodes["tree"][splits[0]]]
-    _record_counts(nodes, splits[0], splits[3:6], weights)
-    is_made = (splits[1] >= 0) & growth.limits.allows(nodes.take(splits[0]))
-    splits, weights = splits[:, is_made], weights[is_made]
-    (parent, slot, last_left_bin), total, left = splits[:3], splits[3:6], splits[6:]
+    weights = growth.positive_weights[nodes["tree"][splits["node"]]]
+    _record_counts(nodes, splits["node"], splits["total"].T, weights)
+    made = np.flatnonzero((splits["slot"] >= 0) & growth.limits.allows(nodes.take(splits["node"])))
+    splits, weights = splits.take(made), weights.take(made)
+    parent, total, left = splits["node"], splits["total"].T, splits["left"].T
 
     parents = nodes.take(parent)
-    nodes["feature"][parent] = growth.offered_features(parents)[slot, np.arange(len(parent))]
-    nodes["bin"][parent] = last_left_bin
+    nodes["feature"][parent] = growth.offered_features(parents)[splits["slot"], np.arange(len(parent))]
+    nodes["bin"][parent] = splits["bin"]
     nodes["left"][parent] = first_child + 2 * np.arange(len(parent))
     remaining = _impurity(*left[:2], weights) + _impurity(*(total - left)[:2], weights)
     nodes["gain"][parent] = np.maximum(_impurity(*total[:2], weights) - remaining, 0)
@@ -215,12 +226,14 @@ def grow_subtrees(roots: np.ndarray, root: np.ndarray, bins: np.ndarray, tag: np
     while len(row):
         level, first_child = levels[-1], sum(map(len, levels))
         cells, counts = count_cells(growth.offered_features(level), node, bins, row, tag.take(row))
-        splits = choose_splits(cells, counts, growth.offers.shape[2], growth.positive_weights[level["tree"]])
+        splits = choose_splits(cells, counts, growth.width, growth.positive_weights[level["tree"]])
         children = branch(level, splits, growth, first_child)
         levels.append(children)
 
+        # The rows of a leaf move to two places past the last child, where nothing goes on.
         left = np.where(level["left"] > 0, level["left"] - first_child, len(children)).astype(np.intp)
-        node = left.take(node) + (bins.take(row * bins.shape[1] + level["feature"].take(node)) > level["bin"].take(node))
+        goes_right = bins.take(row * bins.shape[1] + level["feature"].take(node)) > level["bin"].take(node)
+        node = left.take(node) + goes_right
         going_on = np.flatnonzero(np.append(growth.limits.allows(children), [False, False]).take(node))
         node, row = node.take(going_on), row.take(going_on)
     return np.concatenate(levels)
@@ -232,8 +245,7 @@ class Walker:
     def __init__(self, nodes: np.ndarray, prunings: list[Pruning]):
         self.prunings = prunings
         self.passes_on = [(nodes["left"] > 0) & pruning.allows(nodes) for pruning in prunings]
-        self.turns = np.empty(len(nodes), np.dtype([(name, NODE[name]) for name in ("left", "feature", "bin")], align=True))
-        self.turns[:] = nodes[["left", "feature", "bin"]]
+        self.turns = nodes[list(_TURN.names)].astype(_TURN)
 
     def stops(self, start: np.ndarray, bins: np.ndarray, row: np.ndarray) -> list[np.ndarray]:
         """Under each pruning, the last node of row ``bins[row[i]]`` on its way down from ``start[i]``."""

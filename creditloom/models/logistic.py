@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.functions.sql import double_literal, quote, with_sql
-from creditloom.models.training_sets import TrainingSets, rows_by_set
-from creditloom.operators.arrow_tasks import column_matrix, sum_over_partitions
+from creditloom.models.training_sets import TrainingSets
+from creditloom.operators.arrow_tasks import sum_over_partitions, unpack
 from creditloom.operators.sampling import balanced_weights
 from creditloom.operators.scaling import scaling_constants
 
@@ -83,13 +83,13 @@ def _minimise(sets: TrainingSets, centers: np.ndarray, scales: np.ndarray, c: np
     accepted = np.zeros((len(sets), len(c), len(is_penalised)))
     trial, lowest = accepted.copy(), np.full((len(sets), len(c)), np.inf)
     unfinished = {no for no, sizes in enumerate(sets.class_sizes) if all(sizes)}
-    summarise = partial(_derivatives, sets.features, centers, scales, sets.class_weights(balanced_weights))
+    summarise = partial(_derivatives, centers, scales, sets.class_weights(balanced_weights))
 
     for _ in range(MAX_ITERATIONS):
         if not unfinished:
             break
-        sums = sum_over_partitions(sets.rows, sets.partitions, partial(summarise, {no: trial[no] for no in unfinished}))
-        for no, derivatives in sums.items():
+        at_trial = partial(summarise, {no: trial[no] for no in unfinished})
+        for no, derivatives in sum_over_partitions(sets.blocks, sets.partitions, at_trial).items():
             objective = derivatives[:, 0, 0] + (penalty * trial[no] ** 2).sum(axis=1) / 2
             gradient = derivatives[:, 1] + penalty * trial[no]
             hessian = derivatives[:, 2:] + penalty[:, :, None] * np.eye(len(is_penalised))
@@ -104,7 +104,6 @@ def _minimise(sets: TrainingSets, centers: np.ndarray, scales: np.ndarray, c: np
 
 
 def _derivatives(
-    features: Sequence[str],
     centers: np.ndarray,
     scales: np.ndarray,
     class_weights: np.ndarray,
@@ -113,12 +112,11 @@ def _derivatives(
 ) -> dict[int, np.ndarray]:
     """Per set and candidate, the rows' loss at [0, 0], its gradient in row 1 and its Hessian below."""
     sums = {}
-    for no, batch in rows_by_set(batches):
+    for no, block in unpack(batches):
         if no not in coefficients:
             continue
-        scaled = (column_matrix(batch, features) - centers[no][:, None]) / scales[no][:, None]
-        design, label = np.vstack([scaled, np.ones(batch.num_rows)]), batch["label"].to_numpy()
-        weight = class_weights[no][label]
+        scaled, label = (block["values"] - centers[no][:, None]) / scales[no][:, None], block["label"]
+        design, weight = np.vstack([scaled, np.ones(len(label))]), class_weights[no][label]
         totals = sums.setdefault(no, np.zeros((len(coefficients[no]), len(design) + 2, len(design))))
         for total, log_odds in zip(totals, coefficients[no] @ design):
             log_normaliser = np.logaddexp(0, log_odds)

@@ -1,20 +1,24 @@
 """Training rows laid out for repeated passes, and the bins in which trees see them."""
 
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from creditloom.functions.draws import SEED, fraction_of, random_bits
-from creditloom.functions.sql import double_literal, quote, with_sql
+from creditloom.functions.sql import double_literal, quote
 from creditloom.operators.arrow_tasks import PARCELS, Batch, column_matrix, list_array, pack, unpack
-from creditloom.session import task_slots
+from creditloom.session import partition_count, task_slots
 from creditloom.sources.storage import checkpoint
 
 MIN_ROWS_PER_PARTITION = 4_000
+ROWS_PER_FULL_PARTITION = 100_000
 MAX_ROWS_PER_PARTITION = 4_000_000
 MAX_ROWS_PER_BLOCK = 16_384
 PROBES_FOR_BIN_EDGES = 20_000
@@ -28,10 +32,12 @@ class TrainingSets:
     """Sets of labelled rows, such as the five complements of five folds, that are fitted side by side.
 
     ``rows`` has ``set_no``, ``label``, ``draw`` and the features. ``draw`` holds random bits from the
-    row's key, from which bootstrap counts and row samples follow.
+    row's key, from which bootstrap counts and row samples follow. ``blocks`` stores the same rows as
+    parcels addressed by set, each with the arrays ``values``, ``label`` and ``draw``.
     """
 
     rows: DataFrame
+    blocks: DataFrame
     partitions: int
     features: tuple[str, ...]
     class_sizes: tuple[tuple[int, int], ...]
@@ -57,13 +63,10 @@ class TrainingSets:
         members = rows.selectExpr(f"{set_no} AS set_no", "label", f"{draw} AS draw", *map(quote, features))
         counts = {row[:2]: row[2] for row in members.groupBy("set_no", "label").count().collect()}
         class_sizes = tuple((counts.get((no, 0), 0), counts.get((no, 1), 0)) for no in range(n_sets))
-
-        n_rows = sum(counts.values())
-        partitions = min(task_slots(rows.sparkSession), max(2, n_rows // MIN_ROWS_PER_PARTITION))
-        partitions = max(partitions, n_rows // MAX_ROWS_PER_PARTITION)
-        placed = with_sql(members, {"home": _home_partition(np.sum(class_sizes, axis=1), partitions)})
-        spread = placed.repartitionById(partitions, "home").drop("home").sortWithinPartitions("set_no", "draw")
-        return cls(checkpoint(spread), partitions, tuple(features), class_sizes, unweighted, seed)
+        placed, partitions = _place(members, np.sum(class_sizes, axis=1))
+        in_order = placed.sortWithinPartitions("set_no") if n_sets > 1 else placed
+        blocks = checkpoint(in_order.mapInArrow(partial(_pack_blocks, features), PARCELS))
+        return cls(members, blocks, partitions, tuple(features), class_sizes, unweighted, seed)
 
     def __len__(self) -> int:
         return len(self.class_sizes)
@@ -74,7 +77,7 @@ class TrainingSets:
             if not (n_negative and n_positive):
                 raise ValueError(f"Fitting needs both classes, but got {n_negative} of label 0 and {n_positive} of 1")
 
-    def class_weights(self, rule) -> np.ndarray:
+    def class_weights(self, rule: Callable[[int, int], tuple[float, float]]) -> np.ndarray:
         """The weights of label 0 and label 1 in each set, by a rule over that set's class sizes."""
         return np.array([(1, 1) if no in self.unweighted else rule(*self.class_sizes[no]) for no in range(len(self))])
 
@@ -92,33 +95,49 @@ class TrainingSets:
         return [found.get(no, [np.empty(0)] * len(features)) for no in range(len(self))]
 
     def binned_blocks(self, edges: Sequence[BinEdges]) -> DataFrame:
-        """Every row, binned, in parcels addressed by set; each holds ``bins``, ``label`` and ``draw``."""
-        features = self.features
+        """The blocks with ``bins`` in place of their values."""
 
-        def bin_rows(batches):
-            for set_no, batch in rows_by_set(batches):
-                block = {
-                    "bins": to_bins(column_matrix(batch, features), edges[set_no]),
-                    "label": batch["label"].to_numpy().astype(np.uint8),
-                    "draw": batch["draw"].to_numpy().view(np.uint64),
-                }
+        def bin_blocks(batches):
+            for set_no, block in unpack(batches):
+                block["bins"] = to_bins(block.pop("values"), edges[set_no])
                 yield pack(set_no, block)
 
-        return self.rows.mapInArrow(bin_rows, PARCELS)
+        return self.blocks.mapInArrow(bin_blocks, PARCELS)
 
 
 def _per_set(numbers: Sequence[float]) -> str:
     return f"array({', '.join(map(double_literal, numbers))})[set_no]"
 
 
-def _home_partition(set_sizes: np.ndarray, partitions: int) -> str:
-    """Lay the sets end to end over the partitions, none of them on a single one.
+def _place(members: DataFrame, set_sizes: np.ndarray) -> tuple[DataFrame, int]:
+    """The rows in partitions that are worth a task in every pass, and the number of those.
 
-    Partitions get equal loads, and as each holds few sets, each reports few summaries per pass.
+    Large inputs already have such partitions and are not shuffled. Otherwise the sets are laid end to
+    end over the partitions, none on a single one: loads are equal, and each task reports on few sets.
     """
-    widths = set_sizes * partitions / max(set_sizes.sum(), 1)
+    slots, n_rows = task_slots(members.sparkSession), int(set_sizes.sum())
+    if slots <= partition_count(members) <= n_rows // ROWS_PER_FULL_PARTITION:
+        return members, partition_count(members)
+
+    partitions = max(2, min(slots, n_rows // MIN_ROWS_PER_PARTITION), n_rows // MAX_ROWS_PER_PARTITION)
+    widths = set_sizes * partitions / max(n_rows, 1)
     starts, widths = np.cumsum(widths) - widths, np.maximum(widths, 1.5)
-    return f"int({_per_set(starts)} + {fraction_of('draw')} * {_per_set(widths)}) % {partitions}"
+    home = f"int({_per_set(starts)} + {fraction_of('draw')} * {_per_set(widths)}) % {partitions}"
+    return members.repartitionById(partitions, F.expr(home)), partitions
+
+
+def _pack_blocks(features: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        set_nos = batch["set_no"].to_numpy()
+        starts = np.union1d(np.flatnonzero(np.diff(set_nos)) + 1, np.arange(0, len(set_nos), MAX_ROWS_PER_BLOCK))
+        for start, end in pairwise([*starts, len(set_nos)]):
+            rows = batch[start:end]
+            block = {
+                "values": column_matrix(rows, features),
+                "label": rows["label"].to_numpy().astype(np.uint8),
+                "draw": rows["draw"].to_numpy().view(np.uint64),
+            }
+            yield pack(set_nos[start], block)
 
 
 def _edges(values: np.ndarray, max_bins: int) -> np.ndarray:
@@ -135,15 +154,6 @@ def to_bins(values: np.ndarray, edges: BinEdges) -> np.ndarray:
     return np.array([np.searchsorted(between, row) for between, row in zip(edges, values)], dtype=np.uint8)
 
 
-def rows_by_set(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """Cut a partition of ``TrainingSets.rows`` into blocks that each belong to one set."""
-    for batch in batches:
-        set_nos = batch["set_no"].to_numpy()
-        starts = np.union1d(np.flatnonzero(np.diff(set_nos)) + 1, np.arange(0, len(set_nos), MAX_ROWS_PER_BLOCK))
-        for start, end in zip(starts, [*starts[1:], len(set_nos)]):
-            yield int(set_nos[start]), batch.slice(start, end - start)
-
-
 def scored_schema(rows: DataFrame, features: Sequence[str]) -> StructType:
     """The schema of ``rows`` once the features have been replaced by ``scores``."""
     return rows.selectExpr("*", "array(double(null)) AS scores").drop(*features).schema

@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame
 
 from creditloom.functions.numbers import rounded
 from creditloom.functions.sql import named, with_sql
+from creditloom.operators.lookup import narrowed_to
 from creditloom.operators.metrics import DECISION_METRICS, PREDICTS_APPROVAL, with_decision_metrics
 from creditloom.operators.ranking import range_edges, running_totals, with_range_bucket
 from creditloom.sources.storage import checkpoint
 
 REPORTED_METRICS = (*DECISION_METRICS, "roc_auc", "pr_auc")
-AREA_COLUMNS = ("n_positive", "n_negative", "roc_auc", "pr_auc")
 GRID_CELLS = 2_048
 
 _CLASS_COUNTS = {"positives": "count_if(label = 1)", "negatives": "count_if(label = 0)"}
@@ -105,7 +105,8 @@ def measure_ranking(scores: DataFrame, by: Sequence[str], edges: list[float] | N
     higher = f"double(sum(n_positive) OVER (PARTITION BY {group} ORDER BY bucket) - n_positive)"
     totals = {name: f"sum({name})" for name in sizes}
     roc_auc = "try_divide(sum(ordered + n_negative * higher), double(sum(n_positive)) * sum(n_negative))"
-    return with_decision_metrics(with_sql(ranges, {"higher": higher}).groupBy(*by).agg(*named(**totals, roc_auc=roc_auc)))
+    measured = with_sql(ranges, {"higher": higher}).groupBy(*by).agg(*named(**totals, roc_auc=roc_auc))
+    return with_decision_metrics(measured)
 
 
 def round_metrics(measured: DataFrame) -> DataFrame:
@@ -135,8 +136,8 @@ def estimate_areas(
     is_close = f"{roc_doubt} <= {roc_error}D * {_PAIRS} AND {pr_doubt} <= {pr_error}D * sum(positives)"
     estimates = checkpoint(steps.groupBy(*by).agg(*named(**_AREAS, is_close=is_close)))
 
-    close, doubtful = estimates.where("is_close").drop("is_close"), estimates.where("NOT is_close")
+    close, doubtful = estimates.where("is_close").drop("is_close"), estimates.where("NOT is_close").select(*by)
     if doubtful.isEmpty():
         return close
-    exact = measure(threshold_steps(scores.join(doubtful.select(*by), list(by), "left_semi"), by), by)
-    return close.unionByName(exact.select(*by, *AREA_COLUMNS))
+    exact = measure(threshold_steps(narrowed_to(scores, doubtful), by), by).select(close.columns)
+    return close.unionByName(exact.join(doubtful, list(by), "left_semi"))

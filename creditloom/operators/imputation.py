@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from creditloom.functions.numbers import count_true, finite
 from creditloom.functions.sql import literal, named, quote, with_sql
-from creditloom.operators.columns import aggregate_per_column, to_long
+from creditloom.operators.columns import to_long
 from creditloom.operators.quantiles import sketched_quantiles
 
 # Aggregates over ``value_counts``. A tie for the mode goes to the lowest value by code point.
@@ -34,12 +34,9 @@ def modes(table: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> d
     return {row[:-1]: row[-1] for row in mode_table(table, columns, by).drop("n_nulls").collect()}
 
 
-def sketched_medians(table: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> dict[tuple, float | None]:
+def sketched_medians(table: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> dict[tuple, float]:
     """One-pass estimates of the finite values' medians, keyed by ``(*by values, column name)``."""
-    estimates = aggregate_per_column(
-        only_finite(table, columns), columns, lambda value: {"median": f"{sketched_quantiles(value, [0.5])}[0]"}, by
-    )
-    return {row[:-1]: row[-1] for row in estimates.collect()}
+    return {row[:-2]: row.estimates[0] for row in sketched_quantiles(table, columns, [0.5], by).collect()}
 
 
 def filled(value: str, fill: str | float | None) -> str:

@@ -44,9 +44,7 @@ def exact_quantiles(
     A column without a finite value has no entry. ``by`` is meant for a few non-null groups, such as
     datasets or classes, because the result is collected.
     """
-    keys = [*by, "column_name"]
-    doubles = with_sql(table, {name: f"double({quote(name)})" for name in columns})
-    values = to_long(doubles, columns, by).where(is_finite("value"))
+    keys, values = [*by, "column_name"], _finite_values(table, columns, by)
 
     # The offset keeps the logarithm of the smallest double positive, so cells order like values.
     coarse_cell = f"if(value = 0, 0, signum(value) * floor((log2(abs(value)) + 1100) * {CELLS_PER_DOUBLING}))"
@@ -68,10 +66,18 @@ def exact_medians(table: DataFrame, columns: Sequence[str], by: Sequence[str] =
     return {group: median for group, (median,) in exact_quantiles(table, columns, [0.5], by).items()}
 
 
-def sketched_quantiles(value: str, probabilities: Sequence[float]) -> str:
-    """An aggregate that estimates quantiles in one pass, off by at most 1 / SKETCH_ACCURACY in rank."""
+def sketched_quantiles(
+    table: DataFrame, columns: Sequence[str], probabilities: Sequence[float], by: Sequence[str] = ()
+) -> DataFrame:
+    """``n_values`` and one-pass ``estimates`` per group and column, off by at most 1 / SKETCH_ACCURACY in rank."""
     wanted = ", ".join(f"{probability}D" for probability in probabilities)
-    return f"approx_percentile({value}, array({wanted}), {SKETCH_ACCURACY})"
+    figures = named(n_values="count(1)", estimates=f"approx_percentile(value, array({wanted}), {SKETCH_ACCURACY})")
+    return _finite_values(table, columns, by).groupBy(*by, "column_name").agg(*figures)
+
+
+def _finite_values(table: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    doubles = with_sql(table, {name: f"double({quote(name)})" for name in columns})
+    return to_long(doubles, columns, by).where(is_finite("value"))
 
 
 def _count_cells(values: DataFrame, keys: Sequence[str], cell: str) -> pd.DataFrame:

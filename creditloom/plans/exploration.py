@@ -5,6 +5,7 @@ Nothing here imputes or rounds, and text is compared exactly, so stray spellings
 
 from collections.abc import Mapping
 from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,14 @@ from creditloom.operators.sampling import VALIDATION_SHARE
 from creditloom.operators.versions import latest_versions
 from creditloom.sources.csv_tables import write_csv, write_csv_tables
 from creditloom.sources.storage import new_folder
-from creditloom.sources.tables import DATASET_TABLES, read_applications, read_decided, read_table, table_path
+from creditloom.sources.tables import (
+    DATASET_TABLES,
+    literal_table,
+    read_applications,
+    read_decided,
+    read_table,
+    table_path,
+)
 
 PREVIEW_ROWS = 5
 
@@ -64,17 +72,12 @@ def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles of every numeric and derived column in both tables, estimated in a single pass."""
-
-    def sketch(table: DataFrame) -> DataFrame:
-        return aggregate_per_column(
-            with_measures(table),
-            MEASURES,
-            lambda value: {"n_values": f"count({value})", "estimates": sketched_quantiles(value, QUARTILES)},
-        )
-
-    sketches = stack_tables({dataset: sketch(table) for dataset, table in read_applications(spark, data_dir).items()})
-    return sketches.selectExpr("*", f"explode(sequence(1, {len(QUARTILES)})) AS quartile").selectExpr(
-        "dataset", "column_name", "quartile", "n_values", "element_at(estimates, quartile) AS estimate"
+    tables = read_applications(spark, data_dir)
+    sketches = sketched_quantiles(with_affordability(stack_tables(tables)), MEASURES, QUARTILES, ["dataset"])
+    every_quartile = product(tables, MEASURES, (1, 2, 3))
+    listed = literal_table(spark, every_quartile, "dataset string, column_name string, quartile int")
+    return listed.join(F.broadcast(sketches), ["dataset", "column_name"], "left").selectExpr(
+        *listed.columns, "coalesce(n_values, 0) AS n_values", "element_at(estimates, quartile) AS estimate"
     )
 
 

@@ -13,7 +13,7 @@ from creditloom.functions.sql import named, with_sql
 from creditloom.loans import KEY
 from creditloom.models import selection
 from creditloom.operators import curves, metrics
-from creditloom.operators.lookup import join_spreading_hot_keys
+from creditloom.operators.lookup import join_spreading_hot_keys, narrowed_to
 from creditloom.operators.ranking import range_edges
 from creditloom.operators.sampling import N_FOLDS
 from creditloom.sources.csv_tables import write_csv, write_csv_tables
@@ -42,10 +42,10 @@ def _confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 def _measured_runs(spark: SparkSession, data_dir: str, condition: str) -> DataFrame:
     """The registered runs that meet a condition, with their metrics, null for a run without usable rows.
 
-    The other runs' scores are discarded before anything is aggregated.
+    The other runs' scores are discarded by the scan.
     """
     runs = read_table(spark, data_dir, "model_runs").where(condition)
-    wanted = _scores(spark, data_dir).join(runs, "run_id", "left_semi")
+    wanted = narrowed_to(_scores(spark, data_dir), runs.select("run_id"))
     return runs.join(curves.measure_ranking(wanted, _BY_RUN), "run_id", "left")
 
 

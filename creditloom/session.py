@@ -11,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Fitting runs many short Python tasks, each of which would otherwise wait on a TCP acknowledgement.
+    "spark.python.unix.domain.socket.enabled": "true",
     # Tasks already fill the cores, so NumPy's own threads would only compete with them.
     "spark.executorEnv.OMP_NUM_THREADS": "1",
     # Boosting checkpoints its margins repeatedly; Spark then drops the superseded copies.
@@ -36,10 +38,15 @@ def task_slots(spark: SparkSession) -> int:
     return max(2, spark.sparkContext.defaultParallelism)
 
 
+def partition_count(table: DataFrame) -> int:
+    """Into how many tasks a scanned or stored table is divided."""
+    return table.rdd.getNumPartitions()
+
+
 def spread(table: DataFrame, key: str) -> DataFrame:
     """Shuffle a scanned table by ``key`` only if it has too few partitions to keep the cluster busy."""
     slots = task_slots(table.sparkSession)
-    return table if table.rdd.getNumPartitions() >= slots else table.repartition(slots, key)
+    return table if partition_count(table) >= slots else table.repartition(slots, key)
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list:

@@ -9,11 +9,12 @@ from pyspark.sql.types import StructType
 from creditloom.functions.sql import quote, with_sql
 from creditloom.session import run_together
 
-# Quotes are doubled, backslashes are ordinary and nothing is trimmed. Naming the line separator
-# stops the parser from rewriting line breaks inside a field.
+# Quotes are doubled, backslashes are ordinary and nothing is trimmed. Left to its defaults, the
+# parser would rewrite line breaks inside a field and lose NUL characters beside quotes.
 DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

@@ -1,5 +1,9 @@
 """The feed of application events."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.sources.tables import stream_table
@@ -16,4 +20,11 @@ def once_per_event(events: DataFrame) -> DataFrame:
     Events and their copies may arrive any time later, and a watermark would discard such events.
     So there is none, and the state is one id per event, spread evenly by that id.
     """
-    return events.dropDuplicates(["event_id"])
+    return events.mapInArrow(_thin_out_copies, events.schema).dropDuplicates(["event_id"])
+
+
+def _thin_out_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Streams deduplicate only after the shuffle, where a storm of one event's copies would meet in one task."""
+    for batch in batches:
+        _, firsts = np.unique(batch["event_id"].to_numpy(), return_index=True)
+        yield batch.take(firsts)

@@ -12,8 +12,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from creditloom.loans import APPLICATION_SCHEMA, EVENT_SCHEMA, SCORE_LOG_SCHEMA
 
 STRAY_TEXTS = [
-    None, None, "", " ", "NA", "NaN", "null", "yes", "Yes ", " No", "Ｍale", "urban", "a,b", 'say "no"', '"',
-    "back\\slash\\", "it's", "${env:HOME}", "two\nlines", "cr\rlf\r\n", "#first", "a.b`c", "\U0001f600", "￮",
+    None, None, "", " ", "NA", "NaN", "null", "yes", "Yes ", "\u00a0No", "Ｍale", "urban", "a,b", 'say "no"', '"',
+    "back\\slash\\", "it's", "${env:HOME}", "two\nlines", "cr\rlf\r\n", "#first", "a.b`c", "\U0001f600", "\uffee",
     "long " * 3000,
 ]
 STRAY_NUMBERS = [None, None, nan, inf, -inf, 0.0, -0.0, -7.25, 0.1, 2.0]
@@ -36,7 +36,7 @@ FAULTY_LINES = {
     "LN12,Male,Yes,0,Graduate,No,5000,0,120,360.,1,Urban,Y": "bad_number:loan_amount_term",
     "LN13,Male,Yes,0,Graduate,No,5000,0,120,360, 1,Urban,Y": "bad_number:credit_history",
     "LN14,Male,Yes,0,Graduate,No,5000,0,120,360,١,Urban,Y": "bad_number:credit_history",
-    "LN15,Male,Yes,0,Graduate,No,5000,0,120,360,1 ,Urban,Y": "bad_number:credit_history",
+    "LN15,Male,Yes,0,Graduate,No,5000,0,120,360,1\u2028,Urban,Y": "bad_number:credit_history",
 }
 UNUSUAL_SOUND_LINES = [
     '"LN20","Male","","3+","#N/A N/A","a, ""b"" \\","-5","NULL","1.#IND","0","1"," Urban ",""',
@@ -174,7 +174,7 @@ def _runs_and_scores(loan_ids: list[str], draw: random.Random) -> tuple[list[dic
 def write_awkward_tables(folder: Path) -> None:
     """Write all six tables. A third of the applications are identical, as are a third of the events."""
     draw = random.Random(7)
-    loan_ids = [f"L{no}" for no in range(400)] + ["", " ", "é", "it's", "\U0001f600", "￮", 'a,"b"\n']
+    loan_ids = [f"L{no}" for no in range(400)] + ["", " ", "é", "it's", "\U0001f600", "\uffee", 'a,"b"\n']
     runs, scores = _runs_and_scores(loan_ids, draw)
     write_tables(
         folder,

@@ -15,6 +15,9 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            # The tables are tiny, so the JVM's slow optimising compiler never pays off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Far from UTC, so that a result which depends on the session's zone shows.
@@ -42,6 +45,6 @@ def awkward_dir(tmp_path_factory):
     return str(folder)
 
 
-@pytest.fixture(params=["small_dir", "awkward_dir"])
+@pytest.fixture(scope="module", params=["small_dir", "awkward_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from contextlib import contextmanager, redirect_stdout
+from dataclasses import replace
 from io import StringIO
 from pathlib import Path
 
@@ -12,6 +13,21 @@ import pyarrow as pa
 import pytest
 
 from creditloom.loans import FEATURES
+from creditloom.models.boosting import BoostingSettings
+from creditloom.models.families import BOOSTING, FOREST, LOGISTIC, Family, combinations
+from creditloom.models.forest import ForestSettings
+
+
+def _on_grid(family: Family, grid: tuple) -> Family:
+    return replace(family, baseline=grid[0], for_comparison=grid[-1], grid=grid)
+
+
+# Families with a handful of trees, for tests of how jobs fit together.
+TINY_FAMILIES = (
+    LOGISTIC,
+    _on_grid(FOREST, combinations(ForestSettings, max_depth=[4, None], n_trees=[10, 20])),
+    _on_grid(BOOSTING, combinations(BoostingSettings, max_depth=[2, 3], n_trees=[4, 6, 8])),
+)
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
@@ -43,8 +59,9 @@ def assert_same_rows(actual, expected) -> None:
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(_rows(actual), _rows(expected)):
         for name, value, other in zip(actual.column_names, got, wanted):
-            is_close = value == other or value == pytest.approx(other, rel=1e-9, abs=1e-9, nan_ok=True)
-            assert is_close, f"{name} differs: {got} != {wanted}"
+            if value != other and isinstance(other, float | list):
+                other = pytest.approx(other, rel=1e-9, abs=1e-9, nan_ok=True)
+            assert value == other, f"{name} differs: {got} != {wanted}"
 
 
 def to_pandas(table) -> pd.DataFrame:

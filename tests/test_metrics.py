@@ -3,7 +3,7 @@
 import pytest
 
 from creditloom.operators import curves, metrics
-from creditloom.operators.lookup import join_spreading_hot_keys
+from creditloom.operators.lookup import MAX_LISTED_GROUPS, join_spreading_hot_keys, narrowed_to
 from creditloom.plans import run_reports, run_reports_sql
 from creditloom.sources.tables import literal_table
 from tests.support import assert_same_rows, physical_plan, run_sql, to_pandas
@@ -52,3 +52,8 @@ def test_a_hot_key_is_spread_without_changing_the_join(spark):
     joined = join_spreading_hot_keys(log, lookup, "key")
     assert_same_rows(joined, log.join(lookup, "key"))
     assert "salt" in physical_plan(joined)
+
+
+@pytest.mark.parametrize("n_groups, n_kept", [(0, 0), (3, 3), (MAX_LISTED_GROUPS + 1, 2 * MAX_LISTED_GROUPS)])
+def test_narrowing_a_log_never_loses_a_wanted_row(spark, n_groups, n_kept):
+    assert narrowed_to(spark.range(2 * MAX_LISTED_GROUPS), spark.range(n_groups)).count() == n_kept

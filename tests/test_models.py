@@ -7,8 +7,9 @@ import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 
+from creditloom.models import training_sets
 from creditloom.models.boosting import BoostedModels, BoostingSettings
-from creditloom.models.families import BOOSTING, FAMILIES, FOREST, LOGISTIC
+from creditloom.models.families import BOOSTING, FAMILIES, FOREST, LOGISTIC, combinations
 from creditloom.models.forest import ForestModels, ForestSettings
 from creditloom.models.forest_nodes import Growth, Pruning, bootstrap_counts, draw_offers
 from creditloom.models.forest_voting import graft
@@ -17,7 +18,8 @@ from creditloom.models.store import load_model, load_models, save_model
 from creditloom.models.training_sets import TrainingSets, to_bins
 from creditloom.operators.arrow_tasks import sum_over_partitions
 from creditloom.operators.sampling import balanced_weights, boosting_weights
-from creditloom.sources.storage import MissingInputError
+from creditloom.session import partition_count, task_slots
+from creditloom.sources.storage import MissingInputError, checkpoint
 from tests.support import pairwise_auc, to_pandas
 
 FEATURES = ["strong", "weak", "noise", "flag", "other_flag", "steps", "constant", "huge", "copy"]
@@ -69,10 +71,21 @@ def test_sums_over_many_partitions_are_taken_in_stages(spark):
 
 def test_no_training_set_lies_in_a_single_task(rows):
     many = TrainingSets.of(rows, "id", FEATURES, "explode(sequence(0, 11))", 12)
-    spans = many.rows.selectExpr("set_no", "spark_partition_id()").distinct().groupBy("set_no").count()
+    spans = many.blocks.selectExpr("address", "spark_partition_id()").distinct().groupBy("address").count()
     assert [row["count"] > 1 for row in spans.collect()] == [True] * 12
 
 
+@pytest.mark.parametrize("family, settings", SMALL_SETTINGS, ids=["logistic", "forest", "boosting"])
+def test_well_partitioned_rows_give_the_same_models_without_a_shuffle(rows, monkeypatch, family, settings):
+    stored, membership = checkpoint(rows.drop("copy").repartition(task_slots(rows.sparkSession) + 1)), "int(id % 2)"
+    shuffled = TrainingSets.of(stored, "id", FEATURES[:8], membership, 2)
+    monkeypatch.setattr(training_sets, "ROWS_PER_FULL_PARTITION", 1)
+    in_place = TrainingSets.of(stored, "id", FEATURES[:8], membership, 2)
+    assert (shuffled.partitions, in_place.partitions) == (2, partition_count(stored))
+    first, second = (scores_of(family.models.fit(sets, [settings]), stored) for sets in (shuffled, in_place))
+    np.testing.assert_allclose(first, second, atol=1e-5)
+
+
 @pytest.mark.parametrize("c", [0.01, 10.0])
 def test_logistic_fit_agrees_with_mllib(spark, sets, c):
     fitted, frame = LogisticModels.fit(sets, [LogisticSettings(c)]), to_pandas(sets.rows)
@@ -128,7 +141,7 @@ def test_every_forest_split_is_the_best_among_its_offered_features(sets):
 
 
 def test_a_forest_is_the_same_however_its_work_is_divided(sets, rows):
-    candidates = [ForestSettings(depth, "sqrt", minimum, size) for depth in (1, 4, None) for minimum, size in [(2, 3), (90, 7)]]
+    candidates = combinations(ForestSettings, max_depth=[1, 4, None], min_split_rows=[2, 90], n_trees=[3, 7])
     usual, deep_crown = ForestModels.fit(sets, candidates), ForestModels.fit(sets, candidates, rows_per_plot=120)
     assert len(deep_crown.crown.nodes) > 2 * len(usual.crown.nodes)
     expected = scores_of(usual, rows)
@@ -150,9 +163,8 @@ def test_boosted_trees_follow_the_gradients_of_the_trees_before(sets, rows, over
     frame = to_pandas(rows).sort_values("id")
     label = frame["label"].to_numpy()
     weight = np.array(boosting_weights(*sets.class_sizes[0]))[label]
-    goes_right = np.array(
-        [np.zeros(len(frame), bool), *(frame[name] > at for name, edges in zip(FEATURES, fitted.edges[0]) for at in edges)]
-    )
+    by_cut = [frame[name] > edge for name, edges in zip(FEATURES, fitted.edges[0]) for edge in edges]
+    goes_right = np.array([np.zeros(len(frame), bool), *by_cut])
 
     margin = np.zeros(len(frame))
     for cuts, leaves in zip(fitted.sequences[0].cuts, fitted.sequences[0].leaves):
@@ -174,7 +186,8 @@ def test_boosted_trees_follow_the_gradients_of_the_trees_before(sets, rows, over
 def test_overlapping_trees_costs_no_accuracy(spark, sets):
     unseen = make_rows(3000, seed=5).drop_duplicates(FEATURES)
     fits = [BoostedModels.fit(sets, [BoostingSettings(max_depth=3, n_trees=25)], overlap) for overlap in (False, True)]
-    one_by_one, overlapped = (pairwise_auc(unseen["label"], scores_of(fit, as_table(spark, unseen))[:, 0]) for fit in fits)
+    scores = [scores_of(fit, as_table(spark, unseen))[:, 0] for fit in fits]
+    one_by_one, overlapped = (pairwise_auc(unseen["label"], each) for each in scores)
     assert overlapped > max(0.8, one_by_one - 0.01)
 
 
@@ -183,13 +196,14 @@ def test_overlapping_trees_costs_no_accuracy(spark, sets):
     [
         (LOGISTIC, [LogisticSettings(1.0), LogisticSettings(0.01)]),
         (FOREST, [ForestSettings(None, "log2", 2, 9), ForestSettings(5, "sqrt", 10, 4)]),
-        (BOOSTING, [BoostingSettings(1.0, 0.3, 2, 3), BoostingSettings(1.0, 0.3, 3, 6), BoostingSettings(0.8, 0.1, 3, 4, 0.8)]),
+        (BOOSTING, [BoostingSettings(*each) for each in [(1.0, 0.3, 2, 3), (1.0, 0.3, 3, 6), (0.8, 0.1, 3, 4, 0.8)]]),
     ],
     ids=["logistic", "forest", "boosting"],
 )
 def test_sharing_passes_leaks_nothing_between_models(rows, family, candidates):
     features, scored = FEATURES[:8], rows.drop("copy")
-    together = family.models.fit(TrainingSets.of(rows, "id", features, "explode(sequence(0, int(id % 2)))", 2), candidates)
+    all_and_odd = TrainingSets.of(rows, "id", features, "explode(sequence(0, int(id % 2)))", 2)
+    together = family.models.fit(all_and_odd, candidates)
     alone = family.models.fit(TrainingSets.of(rows.where("id % 2 = 1").repartition(3), "id", features), candidates[-1:])
     np.testing.assert_allclose(scores_of(together, scored)[:, -1], scores_of(alone, scored)[:, 0], atol=1e-6)
 

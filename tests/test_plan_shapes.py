@@ -31,7 +31,8 @@ def test_applying_learned_constants_needs_no_shuffle_and_no_python(spark, small_
 
 
 @pytest.mark.parametrize(
-    "query", [run_reports.roc_points, run_reports.roc_area, run_reports.metrics_by_segment, balancing.minority_neighbours]
+    "query",
+    [run_reports.roc_points, run_reports.roc_area, run_reports.metrics_by_segment, balancing.minority_neighbours],
 )
 def test_sorting_and_searching_use_no_single_partition_and_no_cross_join(spark, small_dir, query):
     plan = physical_plan(query(spark, small_dir))

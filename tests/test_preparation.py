@@ -74,7 +74,8 @@ def test_the_jobs_write_their_tables_and_account_for_every_row(spark, awkward_di
     assert set(built["rejected"]["loan_amount_term"]) == {0}
     assert len(read_report(tmp_path / "features/derived_summary")) == 6
     assert len(read_report(tmp_path / "features/feature_importance")) == 19
-    assert features.FeatureRecipe.load(spark, f"{tmp_path}/features") == features.prepare_features(spark, awkward_dir)[1]
+    _, recipe = features.prepare_features(spark, awkward_dir)
+    assert features.FeatureRecipe.load(spark, f"{tmp_path}/features") == recipe
 
 
 def test_new_applications_need_a_saved_recipe_and_keep_their_rejections(spark, awkward_dir, tmp_path):
@@ -86,7 +87,8 @@ def test_new_applications_need_a_saved_recipe_and_keep_their_rejections(spark, a
     assert kept.count() + len(rejected) == feed.select("event_id").distinct().count()
     assert set(rejected["reason"]) >= {"missing_id", "not_finite"}
 
-    in_debt = feed.where("loan_id = 'T1' AND loan_amount_term = 360").withColumn("applicant_income", feed.event_id - 9000)
+    sound = feed.where("loan_id = 'T1' AND loan_amount_term = 360")
+    in_debt = sound.withColumn("applicant_income", sound.event_id - 9000)
     assert features.transform_events(in_debt, str(tmp_path), str(tmp_path)).isEmpty()
     assert set(read_report(tmp_path / "rejected")["reason"]) == {"outside_log_range"}
 
@@ -99,7 +101,8 @@ def test_the_aligned_table_has_exactly_the_training_indicators(spark, tmp_path):
     )
     cleaning.align_columns(spark, data_dir, f"{tmp_path}/out")
     aligned = spark.read.parquet(f"{tmp_path}/out/test")
-    assert aligned.columns[1:] == ["property_area_Rural", "property_area_Urban", "property_area_urban_3", "dependents_3+"]
+    areas = ["property_area_Rural", "property_area_Urban", "property_area_urban_3"]
+    assert aligned.columns == ["loan_id", *areas, "dependents_3+"]
     assert sorted(map(tuple, aligned.collect())) == [("A0", 0, 1, 0, 1), ("A1", 0, 0, 0, 0)]
 
 

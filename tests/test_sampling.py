@@ -18,7 +18,14 @@ def labelled(spark, n_negative, n_positive):
 
 @pytest.mark.parametrize(
     "sizes, validation",
-    [((192, 422), (38, 85)), ((31, 70), (6, 15)), ((2, 2), (0, 1)), ((0, 7), (0, 2)), ((1, 0), (1, 0)), ((0, 0), (0, 0))],
+    [
+        ((192, 422), (38, 85)),
+        ((31, 70), (6, 15)),
+        ((2, 2), (0, 1)),
+        ((0, 7), (0, 2)),
+        ((1, 0), (1, 0)),
+        ((0, 0), (0, 0)),
+    ],
 )
 def test_split_sizes_are_exact(spark, sizes, validation):
     split = sampling.with_split(labelled(spark, *sizes), "id")
@@ -46,7 +53,8 @@ def test_assignment_ignores_order_and_partitioning(spark, assign):
 
 
 def test_split_is_unrelated_to_id_order_and_changes_with_the_seed(spark, medium_dir):
-    first, second = (to_pandas(balancing.stratified_split(spark, medium_dir, seed).orderBy("loan_id")) for seed in (42, 7))
+    splits = [balancing.stratified_split(spark, medium_dir, seed) for seed in (42, 7)]
+    first, second = (to_pandas(split.orderBy("loan_id")) for split in splits)
     held_out = (first["split"] == "validation").to_numpy()
     assert abs(np.corrcoef(held_out, np.arange(len(first)))[0, 1]) < 0.04
     assert first.value_counts(["label", "split"]).equals(second.value_counts(["label", "split"]))

@@ -64,10 +64,11 @@ def test_validation_survives_a_restart(spark, awkward_dir, tmp_path):
 def test_upserts_survive_a_restart(spark, awkward_dir, tmp_path, monkeypatch, change_share):
     monkeypatch.setattr(upsert, "MAX_CHANGE_SHARE", change_share)
     undecided = read_table(spark, awkward_dir, "loan_test")
-    output = run_with_restart(
-        spark, awkward_dir, "loan_feed", tmp_path, lambda events, folder: upsert.start_upserts(events, undecided, folder)
-    )
 
+    def start(events, folder):
+        return upsert.start_upserts(events, undecided, folder)
+
+    output = run_with_restart(spark, awkward_dir, "loan_feed", tmp_path, start)
     starting = {row.loan_id: (None, row.gender, "unchanged") for row in undecided.collect()}
     oldest_first = "FROM loan_feed WHERE loan_id IS NOT NULL ORDER BY event_time NULLS FIRST, event_id"
     latest = {
@@ -92,7 +93,8 @@ def test_file_ingestion_survives_a_restart(spark, tmp_path):
     assert tallies == [("a.csv", 6 + len(FAULTY_LINES), 2, len(FAULTY_LINES), 4, 17), ("b.csv", 1, 1, 0, 0, 0)]
     in_one_batch = ingestion.ingest_deliveries(spark, str(landing), f"{tmp_path}/batch")
     assert_same_rows(read_output(spark, str(output), "applications"), in_one_batch)
-    assert_same_rows(read_output(spark, str(output), "rejected"), ingestion.read_rejected_lines(spark, f"{tmp_path}/batch"))
+    rejected = ingestion.read_rejected_lines(spark, f"{tmp_path}/batch")
+    assert_same_rows(read_output(spark, str(output), "rejected"), rejected)
 
 
 def test_streamed_scores_are_those_of_the_exact_logistic_model(spark, data_dir):

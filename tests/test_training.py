@@ -12,8 +12,9 @@ from creditloom.models.store import load_model, load_models
 from creditloom.operators.sampling import with_shuffled_folds
 from creditloom.plans import evaluation, features, fitting, scoring, training
 from creditloom.plans.features_sql import FEATURE_TABLES
+from creditloom.sources.csv_tables import write_csv
 from creditloom.sources.tables import literal_table
-from tests.support import exact_logistic, pairwise_auc, read_report, run_sql, to_pandas
+from tests.support import TINY_FAMILIES, exact_logistic, pairwise_auc, read_report, run_sql, to_pandas
 
 
 @pytest.fixture(scope="module")
@@ -52,8 +53,8 @@ def test_trees_beat_the_credit_history_on_held_out_rows(spark, medium_dir, label
     fitted, held_out = (scored[scored["split"] == side] for side in ("train", "validation"))
     assert len(scored) == len(labelled)
     assert scored.groupby(list(FEATURES))["score"].nunique().max() == 1
-    history_auc, held_out_auc = (pairwise_auc(held_out["label"], held_out[name]) for name in ("credit_history", "score"))
-    assert history_auc + 0.05 <= held_out_auc < pairwise_auc(fitted["label"], fitted["score"])
+    by_history, by_model = (pairwise_auc(held_out["label"], held_out[name]) for name in ("credit_history", "score"))
+    assert by_history + 0.05 <= by_model < pairwise_auc(fitted["label"], fitted["score"])
 
 
 def test_boosting_loss_falls_and_then_overfits(spark, medium_dir):
@@ -91,7 +92,8 @@ def test_logistic_tuning_equals_a_plain_cross_validation(spark, small_dir, tmp_p
 
 
 def test_forest_tuning_searches_the_whole_grid(spark, small_dir, tmp_path):
-    results = to_pandas(training.tune_random_forest(spark, small_dir, str(tmp_path))).set_index("candidate").sort_index()
+    results = to_pandas(training.tune_random_forest(spark, small_dir, str(tmp_path)))
+    results = results.set_index("candidate").sort_index()
     best = results["mean_auc"].idxmax()
     assert results.index[results["is_best"]].tolist() == [best]
     assert load_model(spark, f"{tmp_path}/models", FOREST.name).settings == FOREST.grid[best - 1]
@@ -99,9 +101,11 @@ def test_forest_tuning_searches_the_whole_grid(spark, small_dir, tmp_path):
     assert (np.diff(by_depth, axis=0) > 0).all()
 
 
-def test_the_training_job_searches_every_grid(spark, small_dir, tmp_path):
-    summary = to_pandas(training.train_and_tune_models(spark, small_dir, str(tmp_path))).set_index("model_name")
-    assert summary["n_candidates"].tolist() == [4, 72, 108]
+def test_the_training_job_saves_each_winner_and_writes_its_reports(spark, small_dir, tmp_path):
+    write_csv(features.labelled_features(spark, small_dir), f"{tmp_path}/features/train")
+    summary = training.train_models(spark, f"{tmp_path}/features", f"{tmp_path}/train", TINY_FAMILIES)
+    summary = to_pandas(summary).set_index("model_name")
+    assert summary["n_candidates"].tolist() == [4, 4, 6]
     assert summary["auc_lift"].tolist() == pytest.approx(summary["tuned_auc"] - summary["baseline_auc"])
     assert (summary["auc_lift"] >= 0).all()
     assert (summary["baseline_auc"] > 0.72).all()
@@ -111,8 +115,8 @@ def test_the_training_job_searches_every_grid(spark, small_dir, tmp_path):
     reports = {folder.name: read_report(folder) for folder in (tmp_path / "train/reports").iterdir()}
     assert reports["cv_summary"]["tuned_auc"].tolist() == summary["tuned_auc"].tolist()
     fits = reports[f"{BOOSTING.name}_candidates"].sort_values("candidate")["mean_train_auc"].to_numpy()
-    for rate_depth_or_size in (1, 2, 3):
-        assert (np.diff(fits.reshape(2, 3, 3, 3, 2), axis=rate_depth_or_size) > -1e-4).all()
+    for depth_or_size in (0, 1):
+        assert (np.diff(fits.reshape(2, 3), axis=depth_or_size) > 0).all()
 
     counts, comparison = reports["split_class_counts"].set_index("stage"), reports["imbalance_comparison"]
     assert set(comparison["n_oversampled"]) == {2 * counts["n_positive"]["train"]}
@@ -158,9 +162,10 @@ def test_learning_curve_sizes():
 
 
 def test_learning_curves_are_null_while_a_class_is_missing(spark):
-    rows = literal_table(spark, [(f"id{no:02}", no % 2, no % 2 + no / 99) for no in range(11)], "id string, label int, x double")
-    chosen = [(LOGISTIC, LOGISTIC.baseline), *((each, each.baseline._replace(n_trees=2)) for each in (FOREST, BOOSTING))]
-    curves = to_pandas(selection.learning_curve(rows, "id", ["x"], chosen)).set_index(["step_no", "model_name"]).sort_index()
+    values = [(f"id{no:02}", no % 2, no % 2 + no / 99) for no in range(11)]
+    rows = literal_table(spark, values, "id string, label int, x double")
+    curves = selection.learning_curve(rows, "id", ["x"], [(family, family.baseline) for family in TINY_FAMILIES])
+    curves = to_pandas(curves).set_index(["step_no", "model_name"]).sort_index()
     assert curves["n_rows"].unique().tolist() == [0, 1, 2, 3, 4, 5, 6, 8]
     assert curves.loc[:2].drop(columns="n_rows").isna().all(axis=None)
     assert curves.loc[8].notna().all(axis=None)

@@ -9,7 +9,7 @@ from creditloom.plans.scoring import write_predictions
 from creditloom.plans.workflow import STAGES, Workflow
 from creditloom.sources.storage import MissingInputError
 from tests.awkward_data import HEADER, SOUND_LINE
-from tests.support import deliver, exact_logistic, read_report, run_sql
+from tests.support import TINY_FAMILIES, deliver, exact_logistic, read_report, run_sql
 
 
 @pytest.fixture
@@ -36,6 +36,7 @@ def test_a_stopped_workflow_resumes_where_it_was(spark, landing, tmp_path, monke
     before = workflow.finished_stages()
     assert list(before) == ["ingest"]
 
+    monkeypatch.setattr(cli, "QUICK_FAMILIES", TINY_FAMILIES)
     cli.main(["workflow", "--landing", landing, "--output", str(work), "--quick"])
     after = workflow.finished_stages()
     assert (tuple(after), after["ingest"]) == (STAGES, before["ingest"])
