@@ -11,12 +11,12 @@ from creditloom.plans import cleaning, evaluation, exploration, features, ingest
 from creditloom.plans.workflow import STAGES, Workflow
 from creditloom.session import start_session
 from creditloom.sources.deliveries import stream_deliveries
-from creditloom.sources.tables import read_applications, stream_parquet
+from creditloom.sources.tables import read_stored_applications, stream_parquet
 from creditloom.streaming import intake, live_scoring, monitoring, upsert
 
 OPTIONS = {
     "landing": {"required": True, "help": "folder with delivered CSV files in train/ and test/"},
-    "data": {"required": True, "help": "folder with the Parquet tables"},
+    "data": {"required": True, "help": "folder with the Parquet tables, as written by the ingest command"},
     "clean": {"required": True, "help": "folder written by the clean command"},
     "features": {"required": True, "help": "folder written by the features command"},
     "models": {"required": True, "help": "the models folder written by the train command"},
@@ -75,7 +75,7 @@ def _explore(spark, args):
 @command("data")
 def _clean(spark, args):
     """Fill gaps and encode the raw applications."""
-    cleaning.write_clean_tables(read_applications(spark, args.data), args.output)
+    cleaning.write_clean_tables(read_stored_applications(spark, args.data), args.output)
 
 
 @command("clean")

@@ -34,7 +34,7 @@ from creditloom.models.training_sets import BinEdges, TrainingSets, scored_schem
 from creditloom.operators.arrow_tasks import PARCELS, sum_over_partitions
 from creditloom.operators.sampling import boosting_weights
 from creditloom.session import run_together
-from creditloom.sources.storage import checkpoint
+from creditloom.sources.storage import cached, checkpoint
 
 MAX_DEPTH = 10
 LEAF_PENALTY = 1.0
@@ -68,7 +68,7 @@ class BoostedModels:
         if depths[0] < 1 or depths[-1] > MAX_DEPTH:
             raise ValueError(f"Boosted trees need a depth from 1 to {MAX_DEPTH}")
         edges, weights = sets.bin_edges(MAX_BINS), sets.class_weights(boosting_weights)
-        blocks = checkpoint(sets.binned_blocks(edges).mapInArrow(partial(prepare_blocks, edges), PARCELS))
+        blocks = sets.binned_blocks(edges).mapInArrow(partial(prepare_blocks, edges), PARCELS)
 
         def boost_to(depth: int) -> list[_Cohort]:
             members = [settings for settings in candidates if settings.max_depth == depth]
@@ -177,14 +177,15 @@ def _any_length(settings: BoostingSettings) -> BoostingSettings:
 
 def _run_passes(blocks: DataFrame, partitions: int, cohorts: list[_Cohort]) -> None:
     """Grow one cohort per training set. Margins are checkpointed now and then; tasks add the trees since."""
-    last_checkpoint = 0
-    for pass_no in range(cohorts[0].n_passes):
-        if pass_no == last_checkpoint + PASSES_PER_CHECKPOINT:
-            work = [cohort.work(pass_no, last_checkpoint) for cohort in cohorts]
-            blocks, last_checkpoint = checkpoint(blocks.mapInArrow(partial(store_margins, work), PARCELS)), pass_no
-        work = [cohort.work(pass_no, last_checkpoint) for cohort in cohorts]
-        for set_no, left_sums in sum_over_partitions(blocks, partitions, partial(sum_gradients, work)).items():
-            cohorts[set_no].extend(work[set_no], left_sums)
+    n_passes = cohorts[0].n_passes
+    for first_pass in range(0, n_passes, PASSES_PER_CHECKPOINT):
+        settled = [cohort.work(first_pass, first_pass - PASSES_PER_CHECKPOINT) for cohort in cohorts]
+        blocks = checkpoint(blocks.mapInArrow(partial(store_margins, settled), PARCELS))
+        with cached(blocks):
+            for pass_no in range(first_pass, min(first_pass + PASSES_PER_CHECKPOINT, n_passes)):
+                work = [cohort.work(pass_no, first_pass) for cohort in cohorts]
+                for set_no, left_sums in sum_over_partitions(blocks, partitions, partial(sum_gradients, work)).items():
+                    cohorts[set_no].extend(work[set_no], left_sums)
 
 
 def _best_cuts(left: np.ndarray, is_offered: np.ndarray) -> np.ndarray:

@@ -23,7 +23,7 @@ from creditloom.models.forest_nodes import (
     tree_chunks,
 )
 from creditloom.operators.arrow_tasks import PARCELS, pack_records, unpack, unpack_records
-from creditloom.session import task_slots
+from creditloom.session import task_slots, whole_waves
 from creditloom.sources.storage import checkpoint
 
 MIN_CROWN_DEPTH = 2
@@ -129,6 +129,6 @@ def _grow_plots(blocks: DataFrame, n_features: int, crown: Crown, growth: Growth
         grown = grow_subtrees(roots, records["root"], records["bins"].copy(), records["tag"].copy(), growth)
         return pa.Table.from_batches([pack_records(np.full(len(grown), plot), grown)])
 
-    tasks = max(task_slots(blocks.sparkSession), int(crown.plot.max()) // PLOTS_PER_TASK)
+    tasks = whole_waves(blocks.sparkSession, crown.plot.max() / PLOTS_PER_TASK)
     in_plots = with_sql(blocks.mapInArrow(send, PARCELS), {"plot": "int(address)"}).repartitionById(tasks, "plot")
     return checkpoint(in_plots.groupBy("plot").applyInArrow(grow, PARCELS))

@@ -256,14 +256,19 @@ class Walker:
             for earlier, stop in zip(self.prunings, stops):
                 if earlier.max_depth <= pruning.max_depth and earlier.min_split_rows >= pruning.min_split_rows:
                     np.maximum(node, stop, out=node)
-            moving = np.flatnonzero(passes_on.take(node))
-            here, first_bin = node.take(moving), row.take(moving) * bins.shape[1]
-            while len(moving):
-                turn = self.turns.take(here)
-                here = (turn["left"] + (bins.take(first_bin + turn["feature"]) > turn["bin"])).astype(np.intp)
-                node[moving] = here
-                going_on = np.flatnonzero(passes_on.take(here))
-                if len(going_on) < len(moving):
-                    moving, here, first_bin = moving.take(going_on), here.take(going_on), first_bin.take(going_on)
+            for first in range(0, len(node), PAIRS_AT_ONCE):
+                some = slice(first, first + PAIRS_AT_ONCE)
+                self._advance(node[some], passes_on, bins, row[some])
             stops.append(node)
         return stops
+
+    def _advance(self, node: np.ndarray, passes_on: np.ndarray, bins: np.ndarray, row: np.ndarray) -> None:
+        moving = np.flatnonzero(passes_on.take(node))
+        here, first_bin = node.take(moving), row.take(moving) * bins.shape[1]
+        while len(moving):
+            turn = self.turns.take(here)
+            here = (turn["left"] + (bins.take(first_bin + turn["feature"]) > turn["bin"])).astype(np.intp)
+            node[moving] = here
+            going_on = np.flatnonzero(passes_on.take(here))
+            if len(going_on) < len(moving):
+                moving, here, first_bin = moving.take(going_on), here.take(going_on), first_bin.take(going_on)

@@ -19,7 +19,7 @@ from creditloom.operators.arrow_tasks import (
     pack_records,
     unpack_records,
 )
-from creditloom.session import task_slots
+from creditloom.session import whole_waves
 from creditloom.sources.storage import checkpoint
 
 VISITS_PER_GROUP = 1_500_000
@@ -70,7 +70,7 @@ def score_by_shuffle(
     voting = _Voting(features, edges, ballot, spark.sparkContext.broadcast(tuple(crown)))
     # Stored, because the numbers must be the same on the way out and on the way back.
     numbered = checkpoint(with_sql(rows, {"row_no": "monotonically_increasing_id()"}))
-    tasks = max(task_slots(spark), numbered.count() * len(edges) * ballot.trees_per_set // VISITS_PER_TASK)
+    tasks = whole_waves(spark, numbered.count() * len(edges) * ballot.trees_per_set / VISITS_PER_TASK)
 
     travellers = numbered.select("row_no", *features)
     loads = checkpoint(travellers.mapInArrow(voting.count_visits, "address long, load long"))

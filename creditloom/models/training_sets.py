@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from creditloom.functions.draws import SEED, fraction_of, random_bits
 from creditloom.functions.sql import double_literal, quote
 from creditloom.operators.arrow_tasks import PARCELS, Batch, column_matrix, list_array, pack, unpack
+from creditloom.operators.quantiles import equal_frequency_edges
 from creditloom.session import partition_count, task_slots
 from creditloom.sources.storage import checkpoint
 
@@ -21,7 +22,7 @@ MIN_ROWS_PER_PARTITION = 4_000
 ROWS_PER_FULL_PARTITION = 100_000
 MAX_ROWS_PER_PARTITION = 4_000_000
 MAX_ROWS_PER_BLOCK = 16_384
-PROBES_FOR_BIN_EDGES = 20_000
+PROBES_FOR_BIN_EDGES = 10_000
 
 # For each feature, the ascending values that separate its bins.
 BinEdges = list[np.ndarray]
@@ -82,17 +83,15 @@ class TrainingSets:
         return np.array([(1, 1) if no in self.unweighted else rule(*self.class_sizes[no]) for no in range(len(self))])
 
     def bin_edges(self, max_bins: int) -> list[BinEdges]:
-        """Edges of equally filled bins for each set, placed by a bounded number of that set's own rows."""
-        features = self.features
+        """Edges of equally filled bins for each set, placed by a bounded number of that set's own rows.
+
+        Only the edges come from these probes; every row is then binned and fitted on.
+        """
         shares = _per_set(PROBES_FOR_BIN_EDGES / np.maximum(np.sum(self.class_sizes, axis=1), 1))
         probes = self.rows.where(f"{fraction_of(random_bits('draw', 'bin edges'))} < {shares}")
-
-        def edges_of_set(table):
-            edges = [_edges(values, max_bins) for values in column_matrix(table, features)]
-            return pa.Table.from_batches([pack(table["set_no"][0].as_py(), edges)])
-
-        found = dict(unpack([probes.groupBy("set_no").applyInArrow(edges_of_set, PARCELS).toArrow()]))
-        return [found.get(no, [np.empty(0)] * len(features)) for no in range(len(self))]
+        found = equal_frequency_edges(probes, self.features, max_bins, ["set_no"]).toArrow().to_pylist()
+        edges = {(row["set_no"], row["column_name"]): row["edges"] for row in found}
+        return [[np.array(edges.get((no, name), [])) for name in self.features] for no in range(len(self))]
 
     def binned_blocks(self, edges: Sequence[BinEdges]) -> DataFrame:
         """The blocks with ``bins`` in place of their values."""
@@ -140,15 +139,6 @@ def _pack_blocks(features: Sequence[str], batches: Iterator[pa.RecordBatch]) ->
             yield pack(set_nos[start], block)
 
 
-def _edges(values: np.ndarray, max_bins: int) -> np.ndarray:
-    distinct, counts = np.unique(values, return_counts=True)
-    midpoints = distinct[:-1] / 2 + distinct[1:] / 2
-    if len(distinct) <= max_bins:
-        return midpoints
-    last_in_bin = np.searchsorted(np.cumsum(counts), np.arange(1, max_bins) * len(values) / max_bins)
-    return midpoints[np.unique(np.minimum(last_in_bin, len(midpoints) - 1))]
-
-
 def to_bins(values: np.ndarray, edges: BinEdges) -> np.ndarray:
     """The bin of each value in a matrix with one row per feature."""
     return np.array([np.searchsorted(between, row) for between, row in zip(edges, values)], dtype=np.uint8)

@@ -1,6 +1,7 @@
 """Moving NumPy arrays through Spark: into tasks, across shuffles, and back as sums."""
 
 import gc
+import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
@@ -77,7 +78,7 @@ def sum_over_partitions(
 
     sums = table.mapInArrow(summarise_partition, PARCELS)
     while partitions > SUM_FAN_IN:
-        partitions = -(-partitions // SUM_FAN_IN)
+        partitions = math.ceil(partitions / SUM_FAN_IN)
         in_lanes = with_sql(sums, {"lane": f"spark_partition_id() % {partitions}"}).repartitionById(partitions, "lane")
         sums = in_lanes.groupBy("lane", "address").applyInArrow(add_group, PARCELS)
     return _add_parcels(sums.toArrow())
@@ -108,10 +109,8 @@ def cogroup_in_lanes(
     each with a copy of the hosts. The lane counts are broadcast, so callers must bound the addresses.
     """
     lanes = F.broadcast(loads.groupBy("address").agg(*named(lanes=f"int(ceil(sum(load) / {lane_load}))")))
-    salted = with_sql(visitors.join(lanes, "address"), {"lane": f"pmod(hash({spread_by}), lanes)"})
-    copies = hosts.join(lanes, "address").selectExpr("*", "explode(sequence(0, lanes - 1)) AS lane")
-    left, right = (
-        side.drop("lanes").toDF(*side.drop("lanes").columns).repartition(partitions, "address", "lane")
-        for side in (salted, copies)
-    )
+    salted = with_sql(visitors.join(lanes, "address"), {"lane": f"pmod(hash({spread_by}), lanes)"}).drop("lanes")
+    copies = with_sql(hosts.join(lanes, "address"), {"lane": "explode(sequence(0, lanes - 1))"}).drop("lanes")
+    # Both sides may stem from one table; naming their columns anew keeps them apart.
+    left, right = (side.toDF(*side.columns).repartition(partitions, "address", "lane") for side in (salted, copies))
     return left.groupBy("address", "lane").cogroup(right.groupBy("address", "lane"))

@@ -23,12 +23,11 @@ from creditloom.operators.versions import latest_versions
 from creditloom.sources.csv_tables import write_csv, write_csv_tables
 from creditloom.sources.storage import new_folder
 from creditloom.sources.tables import (
-    DATASET_TABLES,
     literal_table,
     read_applications,
     read_decided,
+    read_stored_applications,
     read_table,
-    table_path,
 )
 
 PREVIEW_ROWS = 5
@@ -60,7 +59,7 @@ def _overview(table: DataFrame) -> DataFrame:
 
 def table_overview(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The size, columns and stored types of both raw tables. The first applications are written as a preview."""
-    tables = {dataset: spark.read.parquet(table_path(data_dir, name)) for dataset, name in DATASET_TABLES.items()}
+    tables = read_stored_applications(spark, data_dir)
     write_csv(tables[TRAIN].orderBy(KEY).limit(PREVIEW_ROWS), f"{output_dir or new_folder(spark, 'overview')}/preview")
     return stack_tables({dataset: _overview(table) for dataset, table in tables.items()})
 

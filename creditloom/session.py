@@ -1,5 +1,6 @@
 """Starting a Spark session, and submitting independent jobs to it side by side."""
 
+import math
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -38,6 +39,12 @@ def task_slots(spark: SparkSession) -> int:
     return max(2, spark.sparkContext.defaultParallelism)
 
 
+def whole_waves(spark: SparkSession, tasks: float) -> int:
+    """A number of equal tasks rounded up so that no wave of them leaves slots idle."""
+    slots = task_slots(spark)
+    return slots * max(1, math.ceil(tasks / slots))
+
+
 def partition_count(table: DataFrame) -> int:
     """Into how many tasks a scanned or stored table is divided."""
     return table.rdd.getNumPartitions()

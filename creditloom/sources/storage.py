@@ -7,6 +7,8 @@ import json
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +48,15 @@ def checkpoint(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+@contextmanager
+def cached(table: DataFrame) -> Iterator[DataFrame]:
+    """Keep a table on the executors while a block of code reads it repeatedly."""
+    try:
+        yield table.persist()
+    finally:
+        table.unpersist()
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

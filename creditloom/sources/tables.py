@@ -1,6 +1,7 @@
 """The lender's Parquet tables, each stored as ``<data_dir>/<name>.parquet`` (a file or a folder)."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from creditloom.loans import APPLICATION_SCHEMA, EVENT_SCHEMA, SCORE_LOG_SCHEMA, TEST, TRAIN
+from creditloom.session import run_together
 
 DATASET_TABLES = {TRAIN: "loan_train", TEST: "loan_test"}
 TABLE_SCHEMAS = {
@@ -41,6 +43,17 @@ def read_applications(spark: SparkSession, data_dir: str) -> dict[str, DataFrame
     return {dataset: read_table(spark, data_dir, name) for dataset, name in DATASET_TABLES.items()}
 
 
+def read_stored_applications(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Like ``read_applications``, but with the files' own types and the identifiers that ingestion adds."""
+    paths = {dataset: table_path(data_dir, name) for dataset, name in DATASET_TABLES.items()}
+    return {dataset: spark.read.parquet(path).drop("dataset") for dataset, path in paths.items()}
+
+
+def write_parquet_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> None:
+    """Write tables, given by path, side by side, replacing earlier output."""
+    run_together(spark, *(partial(rows.write.parquet, path, mode="overwrite") for path, rows in tables.items()))
+
+
 def stream_parquet(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:

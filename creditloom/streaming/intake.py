@@ -6,9 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 from creditloom.functions.lending import LABEL
 from creditloom.functions.numbers import is_infinite
 from creditloom.functions.sql import named, with_sql
-from creditloom.loans import APPLICATION_SCHEMA, KEY, NUMERIC_PREDICTORS, PREDICTORS, STATUS
+from creditloom.loans import KEY, NUMERIC_PREDICTORS, PREDICTORS, STATUS
 from creditloom.operators.validation import missing_cells
-from creditloom.plans.ingestion import parse_applications
+from creditloom.plans.ingestion import accepted_rows, parse_applications, rejected_lines
 from creditloom.sources.storage import new_folder
 from creditloom.streaming.feed import once_per_event, stream_feed
 from creditloom.streaming.sinks import append_to_tables, read_output
@@ -26,15 +26,14 @@ def start_file_ingestion(lines: DataFrame, output_dir: str, interval: str | None
     """Append delivered lines to ``applications`` or ``rejected``, and their counts per file to ``tallies``."""
 
     def route(parsed: DataFrame) -> dict[str, DataFrame]:
-        accepted, rejected = parsed.where("outcome = 'accepted'"), parsed.where("outcome = 'rejected'")
         tallies = named(
             n_lines="count(1)",
             **{f"n_{outcome}": f"count_if(outcome = '{outcome}')" for outcome in ("skipped", "rejected", "accepted")},
             n_missing=f"sum(if(outcome = 'accepted', {missing_cells(parsed, PREDICTORS)}, 0))",
         )
         return {
-            "applications": accepted.select("file_name", "dataset", *APPLICATION_SCHEMA.names),
-            "rejected": rejected.select("file_name", "position", "line_text", "reason"),
+            "applications": accepted_rows(parsed).drop("position"),
+            "rejected": rejected_lines(parsed),
             "tallies": parsed.groupBy("file_name").agg(*tallies),
         }
 

@@ -5,6 +5,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from creditloom.sources.storage import cached
+
 
 def for_each_batch(
     stream: DataFrame,
@@ -28,12 +30,9 @@ def append_to_tables(
     """Append each batch, as divided by ``route``, to named Parquet tables with one partition per batch."""
 
     def write(batch: DataFrame, batch_no: int) -> None:
-        batch.persist()
-        try:
+        with cached(batch):
             for name, rows in route(batch).items():
                 rows.write.parquet(f"{output_dir}/{name}/batch_no={batch_no}", mode="overwrite")
-        finally:
-            batch.unpersist()
 
     return for_each_batch(stream, write, output_dir, interval)
 

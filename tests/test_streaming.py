@@ -93,7 +93,7 @@ def test_file_ingestion_survives_a_restart(spark, tmp_path):
     assert tallies == [("a.csv", 6 + len(FAULTY_LINES), 2, len(FAULTY_LINES), 4, 17), ("b.csv", 1, 1, 0, 0, 0)]
     in_one_batch = ingestion.ingest_deliveries(spark, str(landing), f"{tmp_path}/batch")
     assert_same_rows(read_output(spark, str(output), "applications"), in_one_batch)
-    rejected = ingestion.read_rejected_lines(spark, f"{tmp_path}/batch")
+    rejected = spark.read.parquet(f"{tmp_path}/batch/rejected_lines.parquet")
     assert_same_rows(read_output(spark, str(output), "rejected"), rejected)
 
 
