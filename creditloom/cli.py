@@ -103,7 +103,7 @@ def _predict(spark, args):
 
 
 @command("data")
-def _judge_runs(spark, args):
+def _report_runs(spark, args):
     """Write the reports on logged model runs."""
     run_reports.write_run_reports(spark, args.data, args.output)
 

@@ -25,6 +25,7 @@ from creditloom.models.forest_voting import Ballot, score_by_broadcast, score_by
 from creditloom.models.training_sets import BinEdges, TrainingSets
 from creditloom.operators.arrow_tasks import PARCELS, list_array, pack_records, unpack_records
 from creditloom.operators.sampling import balanced_weights
+from creditloom.sources.storage import checkpoint, write_table
 
 MAX_BROADCAST_BYTES = 128 << 20
 NODES_PER_PARCEL = 100_000
@@ -115,7 +116,7 @@ class ForestModels:
         crown = np.empty(len(self.crown.nodes), _STORED_CROWN)
         crown["nodes"], crown["plot"], crown["root"] = self.crown
         for name, parcels in (("crown", _as_parcels(spark, crown)), ("subtrees", self.subtrees)):
-            parcels.write.options(**_PARCEL_WRITING).parquet(f"{folder}/{name}", mode="overwrite")
+            write_table(parcels, f"{folder}/{name}", **_PARCEL_WRITING)
         edges = [[between.tolist() for between in of_set] for of_set in self.edges]
         return {"edges": edges, "candidates": self.candidates}
 
@@ -129,7 +130,8 @@ class ForestModels:
             [[np.array(between) for between in of_set] for of_set in state["edges"]],
             [ForestSettings(*settings) for settings in state["candidates"]],
             Crown(*(crown[name].copy() for name in Crown._fields)),
-            spark.read.schema(PARCELS).parquet(f"{folder}/subtrees"),
+            # Copied, so that a running job keeps its trees when a newer model is saved in their place.
+            checkpoint(spark.read.schema(PARCELS).parquet(f"{folder}/subtrees")),
         )
 
 

@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.functions.sql import double_literal, quote, with_sql
-from creditloom.models.training_sets import TrainingSets
-from creditloom.operators.arrow_tasks import sum_over_partitions, unpack
+from creditloom.models.training_sets import TrainingSets, scored_schema, with_scores
+from creditloom.operators.arrow_tasks import column_matrix, sum_over_partitions, unpack
 from creditloom.operators.sampling import balanced_weights
 from creditloom.operators.scaling import scaling_constants
 
@@ -51,15 +51,21 @@ class LogisticModels:
         return cls(sets.features, *per_model, np.concatenate(coefficients))
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Replace the features by ``scores``. This is a plain expression, so streams can use it."""
-        probabilities = []
-        for centers, scales, (*slopes, intercept) in zip(self.centers, self.scales, self.coefficients):
-            terms = [
-                f"({quote(name)} - {double_literal(center)}) * {double_literal(slope / scale)}"
-                for name, center, scale, slope in zip(self.features, centers, scales, slopes)
-            ]
-            probabilities.append(f"1 / (1 + exp(-({double_literal(intercept)} + {' + '.join(terms)})))")
-        return with_sql(rows, {"scores": f"array({', '.join(probabilities)})"}).drop(*self.features)
+        """Replace the features by ``scores``.
+
+        One model is a plain expression. The dozens of a search would outgrow generated code, and go through Arrow.
+        """
+        slopes, intercepts = self.coefficients[:, :-1] / self.scales, self.coefficients[:, -1]
+        if len(intercepts) > 1:
+            scoring = partial(_score_rows, self.features, self.centers, slopes, intercepts)
+            return rows.mapInArrow(scoring, scored_schema(rows, self.features))
+
+        terms = [
+            f"({quote(name)} - {double_literal(center)}) * {double_literal(slope)}"
+            for name, center, slope in zip(self.features, self.centers[0], slopes[0])
+        ]
+        log_odds = " + ".join([double_literal(intercepts[0]), *terms])
+        return with_sql(rows, {"scores": f"array(1 / (1 + exp(-({log_odds}))))"}).drop(*self.features)
 
     def terms(self) -> list[tuple[str, float, float, float]]:
         """The first model as rows of term, center, scale and coefficient."""
@@ -76,6 +82,20 @@ class LogisticModels:
         return cls(features, **{name: np.array(values) for name, values in state.items()})
 
 
+def _score_rows(
+    features: Sequence[str],
+    centers: np.ndarray,
+    slopes: np.ndarray,
+    intercepts: np.ndarray,
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """Terms are added one by one, as a matrix product may round equal rows differently and break their tie."""
+    for batch in batches:
+        columns = zip(column_matrix(batch, features), centers.T, slopes.T)
+        log_odds = sum(((values[:, None] - center) * slope for values, center, slope in columns), intercepts)
+        yield with_scores(batch, features, np.exp(-np.logaddexp(0, -log_odds)))
+
+
 def _minimise(sets: TrainingSets, centers: np.ndarray, scales: np.ndarray, c: np.ndarray) -> np.ndarray:
     """Coefficients by set and candidate. A step that raises the objective is halved and tried again."""
     is_penalised = np.append(np.ones(len(sets.features)), 0.0)

@@ -1,9 +1,10 @@
 """Training rows laid out for repeated passes, and the bins in which trees see them."""
 
 from collections.abc import Callable, Collection, Iterator, Sequence
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, field
+from functools import cached_property, partial
 from itertools import pairwise
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ ROWS_PER_FULL_PARTITION = 100_000
 MAX_ROWS_PER_PARTITION = 4_000_000
 MAX_ROWS_PER_BLOCK = 16_384
 PROBES_FOR_BIN_EDGES = 10_000
+FINEST_BINS = 256
 
 # For each feature, the ascending values that separate its bins.
 BinEdges = list[np.ndarray]
@@ -44,6 +46,7 @@ class TrainingSets:
     class_sizes: tuple[tuple[int, int], ...]
     unweighted: Collection[int]
     seed: int
+    _finding_edges: Lock = field(default_factory=Lock, repr=False)
 
     @classmethod
     def of(
@@ -83,13 +86,16 @@ class TrainingSets:
         return np.array([(1, 1) if no in self.unweighted else rule(*self.class_sizes[no]) for no in range(len(self))])
 
     def bin_edges(self, max_bins: int) -> list[BinEdges]:
-        """Edges of equally filled bins for each set, placed by a bounded number of that set's own rows.
+        """For each set, the edges of at most ``max_bins`` similarly filled bins per feature."""
+        with self._finding_edges:
+            return [[_thin_out(between, max_bins - 1) for between in of_set] for of_set in self._finest_edges]
 
-        Only the edges come from these probes; every row is then binned and fitted on.
-        """
+    @cached_property
+    def _finest_edges(self) -> list[BinEdges]:
+        """Placed by a bounded number of each set's own rows. Every row is then binned and fitted on."""
         shares = _per_set(PROBES_FOR_BIN_EDGES / np.maximum(np.sum(self.class_sizes, axis=1), 1))
         probes = self.rows.where(f"{fraction_of(random_bits('draw', 'bin edges'))} < {shares}")
-        found = equal_frequency_edges(probes, self.features, max_bins, ["set_no"]).toArrow().to_pylist()
+        found = equal_frequency_edges(probes, self.features, FINEST_BINS, ["set_no"]).toArrow().to_pylist()
         edges = {(row["set_no"], row["column_name"]): row["edges"] for row in found}
         return [[np.array(edges.get((no, name), [])) for name in self.features] for no in range(len(self))]
 
@@ -139,6 +145,10 @@ def _pack_blocks(features: Sequence[str], batches: Iterator[pa.RecordBatch]) ->
             yield pack(set_nos[start], block)
 
 
+def _thin_out(edges: np.ndarray, at_most: int) -> np.ndarray:
+    return edges if len(edges) <= at_most else edges[np.linspace(0, len(edges) - 1, at_most).round().astype(int)]
+
+
 def to_bins(values: np.ndarray, edges: BinEdges) -> np.ndarray:
     """The bin of each value in a matrix with one row per feature."""
     return np.array([np.searchsorted(between, row) for between, row in zip(edges, values)], dtype=np.uint8)

@@ -32,7 +32,7 @@ from creditloom.operators.validation import missing_report, require_complete
 from creditloom.plans.stage_tables import identifiers
 from creditloom.session import run_together
 from creditloom.sources.csv_tables import write_csv_tables
-from creditloom.sources.storage import MissingInputError, checkpoint, new_folder, read_json, write_json
+from creditloom.sources.storage import MissingInputError, checkpoint, new_folder, read_json, write_json, write_table
 from creditloom.sources.tables import literal_table, read_applications, read_decided
 
 
@@ -201,7 +201,7 @@ def align_columns(spark: SparkSession, data_dir: str, output_dir: str | None = N
     tables = read_applications(spark, data_dir)
     levels = checkpoint(encoding.learn_levels(tables[TRAIN], MANY_VALUED))
     conformed = encoding.with_indicators(tables[TEST].select(KEY, *MANY_VALUED), encoding.indicator_columns(levels))
-    conformed.drop(*MANY_VALUED).write.parquet(f"{output_dir or new_folder(spark, 'aligned')}/{TEST}", mode="overwrite")
+    write_table(conformed.drop(*MANY_VALUED), f"{output_dir or new_folder(spark, 'aligned')}/{TEST}")
 
     in_test = imputation.value_counts(tables[TEST], MANY_VALUED).where("value IS NOT NULL")
     both = levels.join(in_test.withColumnRenamed("n_rows", "n_test"), ["column_name", "value"], "full")

@@ -1,4 +1,4 @@
-"""Judging models that ran elsewhere, from the scores that they logged and the register of their runs.
+"""Reports on models that ran elsewhere, from the scores that they logged and the register of their runs.
 
 Only logged rows with a known outcome and a probability count, repeats included.
 """

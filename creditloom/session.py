@@ -12,8 +12,6 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Fitting runs many short Python tasks, each of which would otherwise wait on a TCP acknowledgement.
-    "spark.python.unix.domain.socket.enabled": "true",
     # Tasks already fill the cores, so NumPy's own threads would only compete with them.
     "spark.executorEnv.OMP_NUM_THREADS": "1",
     # Boosting checkpoints its margins repeatedly; Spark then drops the superseded copies.
@@ -24,14 +22,19 @@ RECOMMENDED_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+
+# Small local fits are many short Python tasks, each of which would otherwise wait on a TCP acknowledgement.
+LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true"}
+
 MAX_CONCURRENT_JOBS = 8
 
 
 def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings; without ``master``, spark-submit's choice applies."""
-    builder = SparkSession.builder.appName("creditloom")
-    builder = builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("creditloom").config(map=RECOMMENDED_SETTINGS)
+    if master:
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if master.startswith("local") else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()
 
 
 def task_slots(spark: SparkSession) -> int:

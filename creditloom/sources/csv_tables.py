@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from creditloom.functions.sql import quote, with_sql
 from creditloom.session import run_together
+from creditloom.sources.storage import write_table
 
 # Quotes are doubled, backslashes are ordinary and nothing is trimmed. Left to its defaults, the
 # parser would rewrite line breaks inside a field and lose NUL characters beside quotes.
@@ -28,8 +29,7 @@ def write_csv(table: DataFrame, path: str) -> None:
     """Write a table in parallel, replacing earlier output. Null, NaN and empty text become empty fields."""
     floats = [name for name, data_type in table.dtypes if data_type in ("double", "float")]
     without_nan = with_sql(table, {name: f"nanvl({quote(name)}, null)" for name in floats})
-    writer = without_nan.write.options(**DIALECT, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE)
-    writer.csv(path, mode="overwrite")
+    write_table(without_nan, path, "csv", **DIALECT, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE)
 
 
 def write_csv_tables(

@@ -68,6 +68,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def write_table(table: DataFrame, path: str, file_format: str = "parquet", **options: Any) -> None:
+    """Write a table. An earlier job's output there, whole or half-written, is replaced; anything else is refused."""
+    spark = table.sparkSession
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location) and not exists(spark, f"{path}/_SUCCESS"):
+        names = [status.getPath().getName() for status in file_system.listStatus(location)]
+        if not all(name.startswith(("part-", ".part-", "_temporary")) for name in names):
+            raise FileExistsError(f"{path} holds files that no job wrote; choose another output folder")
+    table.write.options(**options).save(path, file_format, mode="overwrite")
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     file_system, location = _locate(spark, pattern)

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from creditloom.loans import APPLICATION_SCHEMA, EVENT_SCHEMA, SCORE_LOG_SCHEMA, TEST, TRAIN
 from creditloom.session import run_together
+from creditloom.sources.storage import write_table
 
 DATASET_TABLES = {TRAIN: "loan_train", TEST: "loan_test"}
 TABLE_SCHEMAS = {
@@ -51,7 +52,7 @@ def read_stored_applications(spark: SparkSession, data_dir: str) -> dict[str, Da
 
 def write_parquet_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> None:
     """Write tables, given by path, side by side, replacing earlier output."""
-    run_together(spark, *(partial(rows.write.parquet, path, mode="overwrite") for path, rows in tables.items()))
+    run_together(spark, *(partial(write_table, rows, path) for path, rows in tables.items()))
 
 
 def stream_parquet(

@@ -61,5 +61,5 @@ def stream_validate_applications(spark: SparkSession, data_dir: str, output_dir:
     """Validate the feed until caught up, and return the verdict on every event."""
     folder = output_dir or new_folder(spark, "validation")
     start_validation(stream_feed(spark, data_dir), folder).awaitTermination()
-    judged = read_output(spark, folder, "accepted").unionByName(read_output(spark, folder, "quarantine"))
-    return judged.select("event_id", KEY, "verdict", "n_missing")
+    checked = read_output(spark, folder, "accepted").unionByName(read_output(spark, folder, "quarantine"))
+    return checked.select("event_id", KEY, "verdict", "n_missing")

@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from creditloom.sources.storage import cached
+from creditloom.sources.storage import cached, write_table
 
 
 def for_each_batch(
@@ -32,7 +32,7 @@ def append_to_tables(
     def write(batch: DataFrame, batch_no: int) -> None:
         with cached(batch):
             for name, rows in route(batch).items():
-                rows.write.parquet(f"{output_dir}/{name}/batch_no={batch_no}", mode="overwrite")
+                write_table(rows, f"{output_dir}/{name}/batch_no={batch_no}")
 
     return for_each_batch(stream, write, output_dir, interval)
 
@@ -41,7 +41,7 @@ def keep_current(totals: DataFrame, name: str, output_dir: str, interval: str |
     """Rewrite a small table of running totals, such as one per day or model run, after every batch."""
 
     def write(current: DataFrame, _: int) -> None:
-        current.write.parquet(f"{output_dir}/{name}", mode="overwrite")
+        write_table(current, f"{output_dir}/{name}")
 
     return for_each_batch(totals, write, output_dir, interval, "complete")
 

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from creditloom.functions.sql import with_sql
 from creditloom.loans import APPLICATION_SCHEMA, KEY, STATUS
 from creditloom.operators.versions import latest_versions
-from creditloom.sources.storage import matching_paths, stored_bytes
+from creditloom.sources.storage import matching_paths, stored_bytes, write_table
 from creditloom.streaming.sinks import for_each_batch
 
 COLUMNS = (*APPLICATION_SCHEMA.names, "event_id", "event_time", "change_kind")
@@ -59,7 +59,7 @@ class ApplicationTable:
         return latest_versions(versions, KEY, _VERSION_ORDER, change_kind=change_kind)
 
     def _write(self, rows: DataFrame, part: str, batch_no: int) -> None:
-        rows.select(*COLUMNS).write.parquet(f"{self.folder}/{part}/{batch_no}", mode="overwrite")
+        write_table(rows.select(*COLUMNS), f"{self.folder}/{part}/{batch_no}")
 
     def _finished(self, part: str) -> list[int]:
         return [int(path.split("/")[-2]) for path in matching_paths(self.spark, f"{self.folder}/{part}/*/_SUCCESS")]

@@ -1,4 +1,4 @@
-"""Fitting, tuning and evaluating on the sample tables, judged by held-out accuracy."""
+"""Fitting, tuning and evaluating on the sample tables, measured by held-out accuracy."""
 
 import json
 

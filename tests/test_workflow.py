@@ -70,5 +70,5 @@ def test_a_failed_validation_stops_the_later_stages(spark, tmp_path):
 
 
 def test_the_reporting_command_writes_every_report(spark, small_dir, tmp_path):
-    cli.main(["judge-runs", "--data", small_dir, "--output", str(tmp_path)])
+    cli.main(["report-runs", "--data", small_dir, "--output", str(tmp_path)])
     assert [len(read_report(folder)) > 0 for folder in tmp_path.iterdir()] == [True] * 12
