@@ -1,4 +1,4 @@
-"""The lender's own formulas: the label, approval rates and what a household can afford."""
+"""The lender's own formulas: the label, and what a household can afford."""
 
 from pyspark.sql import DataFrame
 

@@ -31,7 +31,9 @@ def literal(value: str | int | float | None) -> str:
     """A fitted constant as SQL."""
     if isinstance(value, str):
         return text_literal(value)
-    return double_literal(value) if isinstance(value, float) else "null" if value is None else str(value)
+    if isinstance(value, float):
+        return double_literal(value)
+    return "null" if value is None else str(value)
 
 
 def named(**fragments: str) -> list[Column]:

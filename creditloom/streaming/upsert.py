@@ -33,7 +33,7 @@ class ApplicationTable:
     folder: str
 
     def create(self, undecided: DataFrame) -> None:
-        """Write the starting rows, unless the table already exists."""
+        """Write the starting rows, unless the table already exists. Merging keeps one row of a repeated id."""
         if not self._finished("snapshots"):
             blanks = {STATUS: "string(null)", "event_id": "bigint(null)", "event_time": "timestamp(null)"}
             self._write(with_sql(undecided, blanks | {"change_kind": "'unchanged'"}), "snapshots", _BEFORE_ANY_BATCH)

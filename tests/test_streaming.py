@@ -138,3 +138,9 @@ def test_a_query_with_an_interval_keeps_running(spark, awkward_dir, tmp_path):
         query.stop()
     rates = read_output(spark, f"{tmp_path}/output", "approval_rates")
     assert_same_rows(rates, run_sql(monitoring_sql.DAILY_APPROVAL_RATES, awkward_dir))
+
+
+def test_a_table_stored_as_a_folder_streams_too(spark, awkward_dir, tmp_path):
+    read_table(spark, awkward_dir, "loan_feed").repartition(3).write.parquet(f"{tmp_path}/loan_feed.parquet")
+    verdicts = intake.stream_validate_applications(spark, str(tmp_path))
+    assert_same_rows(verdicts, run_sql(intake_sql.EVENT_VERDICTS, awkward_dir))

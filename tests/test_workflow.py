@@ -1,5 +1,7 @@
 """The staged workflow and the command line, from real CSV files to predictions."""
 
+import shutil
+
 import pytest
 
 from creditloom import cli
@@ -8,6 +10,7 @@ from creditloom.plans import cleaning
 from creditloom.plans.scoring import write_predictions
 from creditloom.plans.workflow import STAGES, Workflow
 from creditloom.sources.storage import MissingInputError
+from creditloom.streaming.upsert import ApplicationTable
 from tests.awkward_data import HEADER, SOUND_LINE
 from tests.support import TINY_FAMILIES, deliver, exact_logistic, read_report, run_sql
 
@@ -72,3 +75,28 @@ def test_a_failed_validation_stops_the_later_stages(spark, tmp_path):
 def test_the_reporting_command_writes_every_report(spark, small_dir, tmp_path):
     cli.main(["report-runs", "--data", small_dir, "--output", str(tmp_path)])
     assert [len(read_report(folder)) > 0 for folder in tmp_path.iterdir()] == [True] * 12
+
+
+def test_single_commands_build_on_each_other(spark, landing, small_dir, tmp_path, monkeypatch):
+    def run(command, **folders):
+        options = [f"--{option}={tmp_path / folder}" for option, folder in (folders | {"output": command}).items()]
+        cli.main([command, *options])
+
+    for name in ("loan_feed", "model_scores"):
+        (tmp_path / name).mkdir()
+        shutil.copy(f"{small_dir}/{name}.parquet", tmp_path / name)
+    monkeypatch.setattr(cli, "FAMILIES", TINY_FAMILIES[:1])
+    run("ingest", landing="landing")
+    run("clean", data="ingest")
+    run("features", clean="clean")
+    run("train", features="features")
+    run("predict", features="features", models="train/models")
+    run("stream-score", source="loan_feed", features="features", models="train/models")
+    run("stream-upsert", source="loan_feed", start="ingest/loan_test.parquet")
+    run("stream-metrics", source="model_scores")
+
+    assert len(read_report(tmp_path / "predict/predictions")) == len(read_report(tmp_path / "features/test"))
+    for table in ("stream-score/predictions", "stream-metrics/threshold_metrics"):
+        assert not spark.read.parquet(f"{tmp_path}/{table}").isEmpty()
+    ids = [row.loan_id for row in ApplicationTable(spark, f"{tmp_path}/stream-upsert").read().collect()]
+    assert ids.count("LN1") == 1
