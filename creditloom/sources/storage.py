@@ -7,13 +7,18 @@ import json
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Small row groups let a stored table be read by many more tasks than wrote it.
+STORED_TABLE_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 << 20}
+
+Store = Callable[[DataFrame], DataFrame]
 
 _choosing_folder = threading.Lock()
 
@@ -48,6 +53,33 @@ def checkpoint(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def stored(table: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as compressed Parquet of known size; the shuffle files behind it are freed."""
+    return _store_at(table, new_folder(table.sparkSession, "table"))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """A function like ``stored`` whose tables lie in a new folder, which is removed when the block ends."""
+    folder = new_folder(spark, "scratch")
+    try:
+        yield lambda table: _store_at(table, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)
+
+
+def _store_at(table: DataFrame, path: str) -> DataFrame:
+    spark = table.sparkSession
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        table.write.options(**STORED_TABLE_OPTIONS).parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+    return spark.read.schema(table.schema).parquet(path)
+
+
 @contextmanager
 def cached(table: DataFrame) -> Iterator[DataFrame]:
     """Keep a table on the executors while a block of code reads it repeatedly."""
@@ -68,6 +100,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and authority, so that it means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not yet taken."""
+    file_system, location = _locate(spark, path)
+    if exists(spark, new_path) or not file_system.rename(location, _locate(spark, new_path)[1]):
+        raise FileExistsError(f"{path} cannot be renamed to {new_path}")
+
+
 def write_table(table: DataFrame, path: str, file_format: str = "parquet", **options: Any) -> None:
     """Write a table. An earlier job's output there, whole or half-written, is replaced; anything else is refused."""
     spark = table.sparkSession
