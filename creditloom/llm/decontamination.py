@@ -97,7 +97,8 @@ def find_contamination(
 
 
 def _words(text_column: str) -> Column:
-    return F.transform(F.regexp_extract_all(F.lower(text_of(text_column)), F.lit(WORD), 0), lambda word: F.xxhash64(word))
+    words = F.regexp_extract_all(F.lower(text_of(text_column)), F.lit(WORD), 0)
+    return F.transform(words, lambda word: F.xxhash64(word))
 
 
 def _with_seeds(texts: DataFrame, family: SeedFamily) -> DataFrame:

@@ -131,7 +131,10 @@ def _with_targets(sources: DataFrame, total_share: float, max_epochs: int) -> Da
     while True:
         is_capped = (weight > 0) & (cap <= weight * level)
         capped_now, total, capped_size, free_weight = sources.agg(
-            F.count_if(is_capped), F.sum("source_size"), F.sum(F.when(is_capped, cap)), F.sum(F.when(~is_capped, weight))
+            F.count_if(is_capped),
+            F.sum("source_size"),
+            F.sum(F.when(is_capped, cap)),
+            F.sum(F.when(~is_capped, weight)),
         ).first()
         if capped_now <= n_capped or not free_weight:
             break

@@ -99,8 +99,10 @@ def search(
     file_tiles = files.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
     query_tiles = asked.withColumn("block", _block_of_row(n_blocks))
     query_tiles = query_tiles.withColumn("file", F.explode(F.sequence(F.lit(0), F.lit(n_files - 1))))
-    left, right = (side.repartition(n_tasks, "file", "block").groupBy("file", "block") for side in (file_tiles, query_tiles))
-    schema = StructType().add("query_id", asked.schema["id"].dataType).add("id", files.schema["ids"].dataType.elementType)
+    tile = ["file", "block"]
+    left, right = (side.repartition(n_tasks, *tile).groupBy(*tile) for side in (file_tiles, query_tiles))
+    id_type = files.schema["ids"].dataType.elementType
+    schema = StructType().add("query_id", asked.schema["id"].dataType).add("id", id_type)
     best_by_file = left.cogroup(right).applyInArrow(search_tile, schema.add("score", "long"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return best_by_file.select("query_id", rank.alias("rank"), "id", "score").where(F.col("rank") <= k)

@@ -37,6 +37,7 @@ URL_BYTES_IN_SORT_KEY = 256
 PROBES_PER_RANGE = 16
 # With these, at most about 70 MB of sort keys reach the driver; beyond 16 TB, ranges grow and hold more files.
 MAX_RANGES = 16_384
+ROWS_PER_STEP = 64
 BYTES_PER_BATCH = 8 << 20
 
 
@@ -75,7 +76,8 @@ def write_archive(
     location, schema = qualified(spark, folder), to_arrow_schema(StructType.fromDDL(MANIFEST))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ordered = (row for batch in batches for at in range(0, len(batch), 64) for row in batch[at : at + 64].to_pylist())
+        slices = (batch[at : at + ROWS_PER_STEP] for batch in batches for at in range(0, len(batch), ROWS_PER_STEP))
+        ordered = (row for some in slices for row in some.to_pylist())
         for number, members in groupby(ordered, itemgetter("range")):
             entries = _write_range(_encode_pages(members, layout.date), number, location, layout)
             yield pa.RecordBatch.from_pylist(entries, schema)
@@ -191,7 +193,8 @@ def _write_range(records: Iterator[tuple[str, bytes]], number: int, location: st
     while waiting:
         name = f"part-{number:05d}-{len(entries):05d}.warc.gz"
         info = _info_record(name, layout.date)
-        entry, checksum = {"file": name, "n_records": 0, "n_bytes": len(info), "first_url": waiting[0]}, hashlib.sha256(info)
+        entry = {"file": name, "n_records": 0, "n_bytes": len(info), "first_url": waiting[0]}
+        checksum = hashlib.sha256(info)
         temporary = f"{folder}/.{name}.{uuid.uuid4().hex}.tmp"
         with file_system.open_output_stream(temporary, compression=None, buffer_size=1 << 20) as stream:
             stream.write(info)
@@ -199,7 +202,7 @@ def _write_range(records: Iterator[tuple[str, bytes]], number: int, location: st
                 url, record = waiting
                 stream.write(record)
                 checksum.update(record)
-                entry |= {"n_records": entry["n_records"] + 1, "n_bytes": entry["n_bytes"] + len(record), "last_url": url}
+                entry.update(n_records=entry["n_records"] + 1, n_bytes=entry["n_bytes"] + len(record), last_url=url)
                 waiting = next(records, None)
         file_system.move(temporary, f"{folder}/{name}")
         entries.append(entry | {"sha256": checksum.hexdigest()})

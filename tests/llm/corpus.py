@@ -22,7 +22,8 @@ def prose(seed: int, n_words: int) -> str:
     draw = random.Random(seed)
     words = []
     for _ in range(n_words):
-        word = draw.choice(COMMON_WORDS) if draw.random() < 0.25 else "".join(draw.choices(SYLLABLES, k=draw.randint(2, 3)))
+        is_common = draw.random() < 0.25
+        word = draw.choice(COMMON_WORDS) if is_common else "".join(draw.choices(SYLLABLES, k=draw.randint(2, 3)))
         words.append(word + draw.choice([""] * 10 + [",", "."]))
     return " ".join(words)
 

@@ -50,7 +50,8 @@ def test_all_placements_of_substitutions_and_odd_rows(spark, max_broadcast_words
     items.append((None, corpus.prose(14, 15)))
     texts = [f"before {substituted(exact, places)} after" for places in combinations(range(13), 2)]
     texts += [substituted(exact, (0, 1, 12)), substituted(exact, (3, 6, 9)), exact.split(" ", 1)[1], "la " * 30]
-    texts += [long.upper().replace(" ", " -\n"), substituted(long, range(18, 26)), f"{exact} {corpus.prose(15, 30)} {long}"]
+    texts += [long.upper().replace(" ", " -\n"), substituted(long, range(18, 26))]
+    texts += [f"{exact} {corpus.prose(15, 30)} {long}"]
     texts += [f"a {short}", substituted(short, [7]), "too short", corpus.prose(14, 15)]
     rows = [*enumerate(texts), *corpus.odd_rows(), (None, long), (None, long)]
 

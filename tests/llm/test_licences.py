@@ -25,7 +25,8 @@ def assert_report_matches(spark, data_dir):
     found = queries.licence_report(spark, data_dir).collect()
     expected = [plain_report(*row) for row in corpus.read_rows(data_dir, "documents", "doc_id", "text")]
     assert sorted((row[:6] for row in found), key=repr) == sorted(expected, key=repr)
-    assert all(set(row.base_labels.split(",")) - {""} <= set(row.labels.split(",")) and 0 <= row.score <= 1 for row in found)
+    assert all(set(row.base_labels.split(",")) - {""} <= set(row.labels.split(",")) for row in found)
+    assert all(0 <= row.score <= 1 for row in found)
 
 
 @pytest.mark.parametrize(
@@ -34,7 +35,7 @@ def assert_report_matches(spark, data_dir):
         ("mit", "mit", 0.1),
         ("mit or gpl-2.0+ and agpl-3.0-only", "mit gpl-2.0+ agpl-3.0-only and or", 0.1),
         ("(mit or gpl-2.0+) and agpl-3.0-only", "mit gpl-2.0+ or agpl-3.0-only and", 0.7),
-        ("mit and gpl-2.0-only with classpath-exception-2.0", "mit gpl-2.0-only classpath-exception-2.0 with and", 0.45),
+        ("mit and gpl-2.0 with classpath-exception-2.0", "mit gpl-2.0 classpath-exception-2.0 with and", 0.45),
         ("cc-by-nc-sa-4.0 or licenseref-own. or mit", "cc-by-nc-sa-4.0 licenseref-own or", 0.8),
         ("apache-2.0) */", "apache-2.0", 0.1),
         ("mpl-2.0\nor mit", "mpl-2.0", 0.4),
@@ -47,7 +48,9 @@ def test_expressions(text, postfix, restriction):
     assert evaluate(expression.postfix, Policy().restriction_of) == pytest.approx(restriction)
 
 
-@pytest.mark.parametrize("text", ["", "or mit", "mit and", "(mit", "()", "(a or b) with c", "a with (b)", "a with b with c"])
+@pytest.mark.parametrize(
+    "text", ["", "or mit", "mit and", "(mit", "()", "(a or b) with c", "a with (b)", "a with b with c"]
+)
 def test_malformed_expressions(text):
     assert parse_expression(text) is None
 

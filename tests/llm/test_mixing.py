@@ -44,16 +44,20 @@ def assert_sound_mix(rows: list[tuple], share: Fraction = Fraction(3, 2)) -> Non
 
 
 def mixed(spark, rows, share=1.5, **options):
-    return mix_sources(corpus.documents(spark, rows, SIZED), F.col("words"), repeating_weights([3, 1, 2]), share, **options)
+    table = corpus.documents(spark, rows, SIZED)
+    return mix_sources(table, F.col("words"), repeating_weights([3, 1, 2]), share, **options)
 
 
-@pytest.mark.parametrize("pair", [((10, 0.3), (10, 0.4)), ((5, 0.9), (70, 0.6)), ((900, 0.2), (3, 0.5)), ((4, 0.5), (4, 0.5))])
+@pytest.mark.parametrize(
+    "pair", [((10, 0.3), (10, 0.4)), ((5, 0.9), (70, 0.6)), ((900, 0.2), (3, 0.5)), ((4, 0.5), (4, 0.5))]
+)
 def test_a_pivot_settles_one_unit_and_keeps_the_mass_and_both_expectations(pair):
     first, second = (Unit(b"", 0, 0, mass, 1, 0, fraction) for mass, fraction in pair)
     draws = (np.arange(10_000) + 0.5) / 10_000
-    fractions = np.array([[unit.fraction for unit in sorted(pivot(first, second._replace(node=1), draw))] for draw in draws])
+    outcomes = [sorted(pivot(first, second._replace(node=1), draw)) for draw in draws]
+    fractions = np.array([[unit.fraction for unit in outcome] for outcome in outcomes])
     assert np.isin(fractions, (0, 1)).any(axis=1).all()
-    assert fractions @ [first.mass, second.mass] == pytest.approx(first.mass * first.fraction + second.mass * second.fraction)
+    assert fractions @ [first.mass, second.mass] == pytest.approx(sum(mass * fraction for mass, fraction in pair))
     assert fractions.mean(axis=0) == pytest.approx([first.fraction, second.fraction], abs=1e-3)
 
 
@@ -77,18 +81,21 @@ def test_odd_rows(spark, share):
     found = result.collect()
     assert Counter(row[:3] for row in found) == Counter(rows)
     assert_sound_mix(found, share)
-    assert Counter(map(tuple, repeat_rows(result).collect())) == Counter((*row, n) for row in found for n in range(row.copies))
+    repeated = repeat_rows(result).collect()
+    assert Counter(map(tuple, repeated)) == Counter((*row, n) for row in found for n in range(row.copies))
 
 
 def test_empty_table_and_clashing_columns(spark):
     assert mixed(spark, []).collect() == []
     table = corpus.with_clashing_columns(corpus.documents(spark, [(1, "a")], "doc_id long, source string"))
-    corpus.assert_clashing_columns_pass_through(mix_sources(table, F.lit(1), F.lit(1)), "source_size", "target", "copies")
+    result = mix_sources(table, F.lit(1), F.lit(1))
+    corpus.assert_clashing_columns_pass_through(result, "source_size", "target", "copies")
 
 
 def test_mix_on_the_sample(spark, medium_dir):
     rows = {doc_id: rest for doc_id, *rest in corpus.read_rows(medium_dir, "documents", "doc_id", "source", "text")}
     found = queries.source_mix(spark, medium_dir).collect()
-    assert sorted(row[:2] for row in found) == sorted((key, len(text.encode().split())) for key, (_, text) in rows.items())
+    sizes = [(doc_id, len(text.encode().split())) for doc_id, (_, text) in rows.items()]
+    assert sorted(row[:2] for row in found) == sorted(sizes)
     assert all(row.taken == row.size * row.copies for row in found)
-    assert_sound_mix([(row.doc_id, rows[row.doc_id][0], row.size, row.source_size, row.target, row.copies) for row in found])
+    assert_sound_mix([(row.doc_id, rows[row.doc_id][0], *row[1:4], row.copies) for row in found])

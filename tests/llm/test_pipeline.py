@@ -19,7 +19,8 @@ def test_every_stage_removes_its_planted_cases_and_keeps_clean_documents(spark,
     fresh = [" ".join(reversed(text.split())) for text in good[40:42]]
     # Junk, a copy, a near copy, a leak and a clean text, made up for the test.
     planted = ["!! ".join(good[50].upper().split()), good[-1], good[-1] + " end", f"{fresh[0]} {passage}", fresh[1]]
-    docs = corpus.documents(spark, rows + [(doc_id, text, "src1") for doc_id, text in enumerate(planted, 5000)], COLUMNS)
+    rows += [(doc_id, text, "src1") for doc_id, text in enumerate(planted, 5000)]
+    docs = corpus.documents(spark, rows, COLUMNS)
 
     left = []
     for _, stage in corpus_pipeline.STAGES[:3]:

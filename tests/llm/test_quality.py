@@ -74,7 +74,8 @@ def test_odd_rows_and_labels_with_a_bounded_sample(spark):
 @pytest.mark.parametrize(("labels", "expected"), [([], 0.5), ([(1, 1), (2, 1)], 0.75)])
 def test_without_both_labels_every_text_gets_the_smoothed_share(spark, labels, expected):
     table = corpus.documents(spark, [(1, "some words"), (2, "more words")])
-    model = fit_quality_model(table if labels else table.limit(0), corpus.documents(spark, labels, LABELS), indexing=SMALL)
+    known = table if labels else table.limit(0)
+    model = fit_quality_model(known, corpus.documents(spark, labels, LABELS), indexing=SMALL)
     assert [row.score for row in model.score(table).collect()] == pytest.approx([expected] * 2)
     assert model.score(table.limit(0)).collect() == []
 
@@ -86,7 +87,7 @@ def test_held_out_accuracy_on_the_sample_and_no_use_of_held_out_labels(spark, me
     assert all(row.predicted == (row.score >= 0.7) for row in scores.values())
     labels = corpus.read_rows(medium_dir, "labels", "doc_id", "quality")
     for wanted in (0, 1):
-        decisions = [scores[doc_id].predicted for doc_id, label in labels if label == wanted and scores[doc_id].held_out]
+        decisions = [scores[key].predicted for key, label in labels if label == wanted and scores[key].held_out]
         assert decisions.count(wanted) >= 0.9 * len(decisions)
 
     flipped = corpus.documents(spark, [(doc_id, label ^ scores[doc_id].held_out) for doc_id, label in labels], LABELS)

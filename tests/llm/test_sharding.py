@@ -24,7 +24,7 @@ def least_largest_shard(sizes: list[int], n_shards: int) -> int:
     ends = np.cumsum([0, *sizes])
     best = ends
     for _ in range(n_shards - 1):
-        best = np.array([np.maximum(best[: stop + 1], ends[stop] - ends[: stop + 1]).min() for stop in range(len(ends))])
+        best = np.array([np.maximum(best[: at + 1], end - ends[: at + 1]).min() for at, end in enumerate(ends)])
     return best[-1]
 
 
@@ -38,7 +38,8 @@ def checked_loads(rows: list[tuple], n_shards: int) -> list[int]:
     in_order = sorted(groups)
     assert len({order for order, _ in in_order}) == len(in_order)
     assert [shard for _, shard in in_order] == sorted(shard for _, shard in in_order)
-    assert set(slots) <= set(range(n_shards)) and all(sorted(taken) == list(range(len(taken))) for taken in slots.values())
+    assert set(slots) <= set(range(n_shards))
+    assert all(sorted(taken) == list(range(len(taken))) for taken in slots.values())
     assert max(loads.values()) == least_largest_shard([groups[group] for group in in_order], n_shards)
     return sorted(loads.values())
 
@@ -79,7 +80,8 @@ def test_empty_table_and_clashing_columns(spark):
 def test_written_shards_hold_their_rows(spark, tmp_path):
     assigned = sharded(spark, [(n, str(n), 1) for n in range(40)], 4)
     write_shards(assigned, str(tmp_path / "shards"))
-    assert sorted(spark.read.parquet(str(tmp_path / "shards")).select(assigned.columns).collect()) == sorted(assigned.collect())
+    written = spark.read.parquet(str(tmp_path / "shards")).select(assigned.columns)
+    assert sorted(written.collect()) == sorted(assigned.collect())
 
 
 def test_assignments_on_the_sample(spark, medium_dir):

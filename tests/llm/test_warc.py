@@ -28,7 +28,8 @@ def archives(folder) -> dict[str, bytes]:
 def test_files_are_sorted_rolled_listed_and_the_same_on_every_run(spark, tmp_path):
     manifest = write_archive(corpus.documents(spark, ROWS, PAGES), str(tmp_path / "one é"), SMALL).collect()
     files = archives(tmp_path / "one é")
-    assert {row.file: row.sha256 for row in manifest} == {name: hashlib.sha256(data).hexdigest() for name, data in files.items()}
+    checksums = {name: hashlib.sha256(data).hexdigest() for name, data in files.items()}
+    assert {row.file: row.sha256 for row in manifest} == checksums
     assert sum(row.n_records for row in manifest) == len(ROWS) and not list((tmp_path / "one é").glob("*.tmp"))
     assert len({name.split("-")[1] for name in files}) == 3
     assert max(map(len, files.values())) <= 4000 and sorted(map(len, files.values()))[3] > 3000
@@ -47,14 +48,16 @@ def test_odd_rows_round_trip(spark, tmp_path):
     # A payload and a URL that imitate record headers, made up for the test.
     tricky = "\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n"
     rows = [(doc_id, None, text) for doc_id, text in corpus.odd_rows()]
-    rows += [(1, "http://example.org/é \r\nWARC-Type: x", tricky), (10, "", tricky), (2, "u" * 9000, "ab"), (3, "u", "ab")]
+    rows += [(1, "http://example.org/é \r\nWARC-Type: x", tricky), (10, "", tricky)]
+    rows += [(2, "u" * 9000, "ab"), (3, "u", "ab")]
     table = corpus.with_clashing_columns(corpus.documents(spark, rows, PAGES))
     write_archive(table, str(tmp_path), Layout(max_file_bytes=4000, min_ranges=2, min_revisit_bytes=3))
     found = read_archive(spark, str(tmp_path)).collect()
 
     expected = [(key and str(key), len((html or "").encode()), digest(html)) for key, _, html in rows]
     assert Counter((row.page_id, row.payload_bytes, row.payload_digest) for row in found) == Counter(expected)
-    assert [(row.page_id, row.refers_to, row.payload) for row in found if row.record_type == "revisit"] == [("1", "10", None)]
+    (revisit,) = (row for row in found if row.record_type == "revisit")
+    assert (revisit.page_id, revisit.refers_to, revisit.payload) == ("1", "10", None)
     assert all(digest(bytes(row.payload).decode()) == row.payload_digest for row in found if row.page_id != "1")
     assert len({row.record_id for row in found}) == len(rows)
 
@@ -86,7 +89,8 @@ def test_listing_of_archived_pages(spark, small_dir, tmp_path, with_copies):
     pages = sorted((page_id, html or "") for page_id, html in corpus.read_rows(data_dir, "pages", "page_id", "html"))
     last = {html: page_id for page_id, html in pages}
     expected = [
-        (page_id, len(html.encode()), digest(html), *(("response", None) if last[html] == page_id else ("revisit", last[html])))
+        (page_id, len(html.encode()), digest(html))
+        + (("response", None) if last[html] == page_id else ("revisit", last[html]))
         for page_id, html in pages
     ]
     assert sorted(map(tuple, queries.archived_pages(spark, data_dir).collect())) == expected
