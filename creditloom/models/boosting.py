@@ -1,45 +1,42 @@
 """Gradient-boosted trees for log loss, with second-order splits and leaf values.
 
-In each pass, tasks sum the gradients of their rows per node and bin, Spark adds the sums up, and
-the best cut of every node follows from the totals. Two things keep the number of passes low:
-
-* Equally deep candidates share their passes across all training sets, and candidates that differ
-  only in their number of trees share the trees.
-* Consecutive trees overlap: a pass adds one level to each of several trees, so that one tree is
-  finished per pass. A tree's upper cuts are thus chosen a few trees ahead of its turn, whereas its
-  last cuts and its leaf values always follow from all the trees before it.
+A pass adds one level to a tree: tasks sum the current gradients of their rows per node and bin, Spark adds the
+sums up, and the best cut of every node follows from the totals. Only the lighter of two sibling nodes is counted,
+as the other is their parent minus it. All candidates and training sets share each pass, and candidates that
+differ only in their number of trees share the trees.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import chain, product
+from itertools import batched, product
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from creditloom.functions.sql import with_sql
+from creditloom.models.binning import BinEdges
 from creditloom.models.boosting_tasks import (
-    MAX_BINS,
+    STATE,
     TreeSequence,
     Work,
+    advance_state,
     bin_counts,
-    prepare_blocks,
-    reachable_nodes,
     score_rows,
-    store_margins,
+    start_state,
     sum_gradients,
 )
-from creditloom.models.training_sets import BinEdges, TrainingSets, scored_schema
-from creditloom.operators.arrow_tasks import PARCELS, sum_over_partitions
+from creditloom.models.training_sets import TrainingSets, scored_schema
+from creditloom.operators.arrow_tasks import sum_over_partitions
 from creditloom.operators.sampling import boosting_weights
-from creditloom.session import run_together
-from creditloom.sources.storage import cached, checkpoint
+from creditloom.sources.storage import checkpoint
 
-MAX_DEPTH = 10
 LEAF_PENALTY = 1.0
 MIN_CHILD_CURVATURE = 1.0
-PASSES_PER_CHECKPOINT = 15
+# Sums that agree this closely count as equal, so that the order in which rows were added decides nothing.
+SUMMING_TOLERANCE = 1e-9
+PASSES_PER_CHECKPOINT = 21
 
 
 class BoostingSettings(NamedTuple):
@@ -62,25 +59,28 @@ class BoostedModels:
     models: list[tuple[int, int]]
 
     @classmethod
-    def fit(cls, sets: TrainingSets, candidates: Sequence[BoostingSettings], overlap: bool = True) -> "BoostedModels":
-        """Fit every candidate on every set. Without ``overlap``, each tree takes ``max_depth`` passes."""
+    def fit(
+        cls, sets: TrainingSets, candidates: Sequence[BoostingSettings], overlap: bool = False, max_bins: int = 32
+    ) -> "BoostedModels":
+        """Fit every candidate on every set, in ``max_depth`` passes per tree.
+
+        ``overlap`` is an approximation that finishes one tree per pass. It chooses a tree's upper cuts up to
+        ``max_depth - 1`` trees ahead of its turn; its last cuts and leaf values still follow from all trees before.
+        """
         depths = sorted({settings.max_depth for settings in candidates})
-        if depths[0] < 1 or depths[-1] > MAX_DEPTH:
-            raise ValueError(f"Boosted trees need a depth from 1 to {MAX_DEPTH}")
-        edges, weights = sets.bin_edges(MAX_BINS), sets.class_weights(boosting_weights)
-        blocks = sets.binned_blocks(edges).mapInArrow(partial(prepare_blocks, edges), PARCELS)
-
-        def boost_to(depth: int) -> list[_Cohort]:
-            members = [settings for settings in candidates if settings.max_depth == depth]
-            cohorts = [_Cohort(no, edges[no], weights[no], members, overlap, sets.seed) for no in range(len(sets))]
-            _run_passes(blocks, sets.partitions, cohorts)
-            return cohorts
-
-        grown = run_together(blocks.sparkSession, *(partial(boost_to, depth) for depth in depths))
+        if depths[0] < 1:
+            raise ValueError("Boosted trees need a depth of at least 1")
+        edges, cohorts = sets.bin_edges(max_bins), []
+        for depth in depths:
+            equally_deep = [settings for settings in candidates if settings.max_depth == depth]
+            first_column = cohorts[-1].columns.stop if cohorts else 0
+            cohorts.append(_Cohort(sets, bin_counts(edges), equally_deep, overlap, first_column))
+        _run_passes(sets, edges, cohorts)
+
         sequences = {
-            (cohort.set_no, member): TreeSequence(cohort.set_no, cohort.cuts[:, place], cohort.leaves[:, place])
-            for cohort in chain(*grown)
-            for place, member in enumerate(cohort.members)
+            (set_no, settings): TreeSequence(set_no, cohort.cuts[:, place], cohort.leaves[:, place])
+            for cohort in cohorts
+            for place, (set_no, settings) in enumerate(cohort.members)
         }
         numbers = {identity: number for number, identity in enumerate(sequences)}
         models = [(numbers[no, _any_length(each)], each.n_trees) for no, each in product(range(len(sets)), candidates)]
@@ -110,90 +110,109 @@ class BoostedModels:
         return cls(
             features,
             [[np.array(between) for between in of_set] for of_set in state["edges"]],
-            [TreeSequence(no, np.array(cuts), np.array(leaves, np.float32)) for no, cuts, leaves in state["sequences"]],
+            [TreeSequence(no, np.array(cuts), np.array(leaves)) for no, cuts, leaves in state["sequences"]],
             [tuple(model) for model in state["models"]],
         )
 
 
+class _Frontier(NamedTuple):
+    """The nodes of a tree's next level that are to be counted, numbered across the models, and their parents' sums."""
+
+    nodes: np.ndarray
+    parent_sums: np.ndarray | None = None
+
+
 class _Cohort:
-    """The equally deep models of one training set, whose trees are grown as one array."""
+    """The equally deep models of all training sets, grown as one array. Their margins start at ``column``."""
 
     def __init__(
-        self,
-        set_no: int,
-        edges: BinEdges,
-        class_weights: np.ndarray,
-        candidates: list[BoostingSettings],
-        overlap: bool,
-        seed: int,
+        self, sets: TrainingSets, n_bins: np.ndarray, candidates: list[BoostingSettings], overlap: bool, column: int
     ):
-        self.set_no, self.bin_counts, self.class_weights = set_no, bin_counts(edges), class_weights
-        self.members = sorted({_any_length(settings) for settings in candidates})
-        self.by_member = BoostingSettings(*map(np.array, zip(*self.members)))
-        self.depth = candidates[0].max_depth
-        n_trees = max(settings.n_trees for settings in candidates)
-
-        self.first_passes = np.arange(n_trees) * (1 if overlap else self.depth)
+        self.members = list(product(range(len(sets)), sorted({_any_length(settings) for settings in candidates})))
+        self.columns = slice(column, column + len(self.members))
+        set_nos, settings = zip(*self.members)
+        self.set_nos, self.by_member = np.array(set_nos), BoostingSettings(*map(np.array, zip(*settings)))
+        self.class_weights, self.n_bins = sets.class_weights(boosting_weights)[self.set_nos], n_bins
+        self.depth, n_trees = candidates[0].max_depth, max(settings.n_trees for settings in candidates)
+
+        self.overlap, self.first_passes = overlap, np.arange(n_trees) * (1 if overlap else self.depth)
         self.n_passes = self.first_passes[-1] + self.depth
-        self.feature_ranks = np.random.default_rng(seed).random((n_trees, len(edges))).argsort(axis=1)
-        self.cuts = np.zeros((n_trees, len(self.members), 2**self.depth - 1), np.min_scalar_type(self.bin_counts.sum()))
-        self.leaves = np.zeros((n_trees, len(self.members), 2**self.depth), np.float32)
+        self.feature_ranks = np.random.default_rng(sets.seed).random((n_trees, len(n_bins))).argsort(axis=1)
+        self.cuts = np.zeros((n_trees, len(self.members), 2**self.depth - 1), np.min_scalar_type(n_bins.sum()))
+        self.leaves = np.zeros((n_trees, len(self.members), 2**self.depth))
+        self.frontiers = dict.fromkeys(range(n_trees), _Frontier(np.arange(len(self.members))))
 
     def work(self, pass_no: int, last_checkpoint: int) -> Work:
-        """The trees finished since the stored margins, and the known cuts of the trees still growing."""
+        """The trees finished since the stored margins, and what is to be counted for the trees still growing."""
         stored, finished = np.searchsorted(self.first_passes + self.depth, [last_checkpoint, pass_no], side="right")
-        growing = range(finished, np.searchsorted(self.first_passes, pass_no, side="right"))
-        return Work(
-            pass_no,
-            self.bin_counts,
-            self.class_weights,
-            self.by_member.row_share,
-            self.cuts[stored:finished],
-            self.leaves[stored:finished],
-            {tree: self.cuts[tree, :, : 2 ** (pass_no - self.first_passes[tree]) - 1] for tree in growing},
-        )
-
-    def extend(self, work: Work, left_sums: np.ndarray) -> None:
-        """Add a level to each growing tree, given the gradient and curvature left of every node's cuts."""
-        for tree, known in work.growing.items():
-            width = known.shape[1] + 1
-            member, node = np.divmod(np.flatnonzero(reachable_nodes(known)), width)
-            left, left_sums = np.split(left_sums, [len(node)], axis=2)
-            best = _best_cuts(left, self._offered_cuts(tree).take(member, axis=1))
-            self.cuts[tree, member, width - 1 + node] = best
-            if 2 * width == 2**self.depth:
-                rates, chosen = self.by_member.learning_rate[member], left[:, best, np.arange(len(node))]
-                for side, (gradient, curvature) in enumerate((chosen, left[:, 0] - chosen)):
-                    self.leaves[tree, member, 2 * node + side] = -rates * gradient / (curvature + LEAF_PENALTY)
+        growing = {}
+        for tree in range(finished, np.searchsorted(self.first_passes, pass_no, side="right")):
+            if tree in self.frontiers:
+                width = 2 ** (pass_no - self.first_passes[tree])
+                is_counted = np.zeros(len(self.members) * width, bool)
+                is_counted[self.frontiers[tree].nodes] = True
+                growing[tree] = self.cuts[tree, :, : width - 1], is_counted
+        recent = self.cuts[stored:finished], self.leaves[stored:finished]
+        return Work(self.columns, self.set_nos, self.class_weights, self.by_member.row_share, *recent, growing)
+
+    def extend(self, work: Work, sums: np.ndarray) -> None:
+        """Add a level to each growing tree, given the gradient and curvature left of the counted nodes' cuts."""
+        sums = sums.reshape(2, 1 + (self.n_bins - 1).sum(), -1)
+        for tree, (known, _) in work.growing.items():
+            nodes, parent_sums = self.frontiers.pop(tree)
+            left, sums = np.split(sums, [len(nodes)], axis=2)
+            if parent_sums is not None:
+                nodes, left = np.append(nodes, nodes ^ 1), np.concatenate([left, parent_sums - left], axis=2)
+            self._split(tree, known.shape[1] + 1, nodes, left)
+
+    def _split(self, tree: int, width: int, nodes: np.ndarray, left: np.ndarray) -> None:
+        member, place = np.divmod(nodes, width)
+        best = _best_cuts(left, self._offered_cuts(tree).take(member, axis=1))
+        self.cuts[tree, member, width - 1 + place] = best
+
+        # Until a child is split in turn, its rows end in the leftmost leaf below it.
+        chosen, leaves_per_child = left[:, best, np.arange(len(nodes))], 2**self.depth // (2 * width)
+        gradients, curvatures = np.stack([chosen, left[:, 0] - chosen], axis=1)
+        values = -self.by_member.learning_rate[member] * gradients / (curvatures + LEAF_PENALTY)
+        for side in (0, 1):
+            self.leaves[tree, member, (2 * place + side) * leaves_per_child] = values[side]
+
+        may_split = (best > 0) & (curvatures.max(axis=0) >= 2 * (MIN_CHILD_CURVATURE - SUMMING_TOLERANCE))
+        if leaves_per_child > 1 and self.overlap:
+            # The gradients change before the next level, so every node that holds rows is counted afresh.
+            self.frontiers[tree] = _Frontier(np.sort(np.append(2 * nodes, 2 * nodes[best > 0] + 1)))
+        elif leaves_per_child > 1 and may_split.any():
+            going_on = np.flatnonzero(may_split)[np.argsort(nodes[may_split])]
+            lighter = 2 * nodes + curvatures.argmin(axis=0)
+            self.frontiers[tree] = _Frontier(lighter[going_on], left.take(going_on, axis=2))
 
     def _offered_cuts(self, tree: int) -> np.ndarray:
-        n_offered = np.maximum(1, (self.by_member.feature_share * len(self.bin_counts)).astype(int))
-        return np.append(0, np.repeat(self.feature_ranks[tree], self.bin_counts - 1))[:, None] < n_offered
+        n_offered = np.maximum(1, (self.by_member.feature_share * len(self.n_bins)).astype(int))
+        return np.append(0, np.repeat(self.feature_ranks[tree], self.n_bins - 1))[:, None] < n_offered
 
 
 def _any_length(settings: BoostingSettings) -> BoostingSettings:
     return settings._replace(n_trees=0)
 
 
-def _run_passes(blocks: DataFrame, partitions: int, cohorts: list[_Cohort]) -> None:
-    """Grow one cohort per training set. Margins are checkpointed now and then; tasks add the trees since."""
-    n_passes = cohorts[0].n_passes
-    for first_pass in range(0, n_passes, PASSES_PER_CHECKPOINT):
-        settled = [cohort.work(first_pass, first_pass - PASSES_PER_CHECKPOINT) for cohort in cohorts]
-        blocks = checkpoint(blocks.mapInArrow(partial(store_margins, settled), PARCELS))
-        with cached(blocks):
-            for pass_no in range(first_pass, min(first_pass + PASSES_PER_CHECKPOINT, n_passes)):
-                work = [cohort.work(pass_no, first_pass) for cohort in cohorts]
-                for set_no, left_sums in sum_over_partitions(blocks, partitions, partial(sum_gradients, work)).items():
-                    cohorts[set_no].extend(work[set_no], left_sums)
+def _run_passes(sets: TrainingSets, edges: list[BinEdges], cohorts: list[_Cohort]) -> None:
+    """Grow all cohorts, one job per pass. Margins are checkpointed now and then; tasks add the trees since."""
+    n_bins, rows = bin_counts(edges), with_sql(sets.table, {"label": "int(label)"})
+    state = rows.mapInArrow(partial(start_state, sets.features, edges, cohorts[-1].columns.stop), STATE)
+    for passes in batched(range(max(cohort.n_passes for cohort in cohorts)), PASSES_PER_CHECKPOINT):
+        settled = [cohort.work(passes[0], passes[0] - PASSES_PER_CHECKPOINT) for cohort in cohorts]
+        state = checkpoint(state.mapInArrow(partial(advance_state, n_bins, settled), STATE))
+        for pass_no in passes:
+            work = {no: own for no, cohort in enumerate(cohorts) if (own := cohort.work(pass_no, passes[0])).growing}
+            sums = sum_over_partitions(state, sets.partitions, partial(sum_gradients, n_bins, work)) if work else {}
+            for no, left_sums in sums.items():
+                cohorts[no].extend(work[no], left_sums)
 
 
 def _best_cuts(left: np.ndarray, is_offered: np.ndarray) -> np.ndarray:
-    """The cut of each node that lowers the penalised loss most, or 0 if none does."""
+    """The first cut of each node among those that lower the penalised loss most, or 0 if none lowers it."""
     right = left[:, :1] - left
-    gain = left[0] ** 2 / (left[1] + LEAF_PENALTY) + right[0] ** 2 / (np.abs(right[1]) + LEAF_PENALTY)
-    # The sums travel as single floats, so a sliver of a huge node is no more than rounding error.
-    lightest = np.maximum(MIN_CHILD_CURVATURE, 1e-5 * left[1, 0])
-    is_allowed = is_offered & (np.minimum(left[1], right[1]) >= lightest)
-    is_allowed[0] = True
-    return (gain * is_allowed).argmax(axis=0)
+    gain = left[0] ** 2 / (left[1] + LEAF_PENALTY) + right[0] ** 2 / (right[1] + LEAF_PENALTY)
+    gain[1:] *= (is_offered & (np.minimum(left[1], right[1]) >= MIN_CHILD_CURVATURE - SUMMING_TOLERANCE))[1:]
+    highest = gain.max(axis=0)
+    return (gain >= highest - SUMMING_TOLERANCE * (1 + highest)).argmax(axis=0)

@@ -1,4 +1,4 @@
-"""What a task does with its rows in boosting: sum gradients, update margins and score.
+"""What a task does with its rows in boosting: bin them, update their margins, sum their gradients and score.
 
 A tree is an array of cut numbers, level after level, and an array of leaf values. Cuts are numbered
 feature by feature from 1. Cut 0 sends every row to the left, which is how a node stays unsplit.
@@ -10,15 +10,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from creditloom.models.training_sets import MAX_ROWS_PER_BLOCK, BinEdges, redraw, to_bins, with_scores
-from creditloom.operators.arrow_tasks import column_matrix, pack, unpack
+from creditloom.models.binning import BinEdges, to_bins
+from creditloom.models.training_sets import redraw, with_scores
+from creditloom.operators.arrow_tasks import column_matrix, list_array, list_matrix
 
-MAX_BINS = 32
-TREES_APPLIED_AT_ONCE = 12
-DERIVATIVE_STEPS = 4_096
-
-# Above any block's summed curvature, yet low enough for a double to hold both sums exactly.
-_GRADIENT_PLACE = 2.0 * DERIVATIVE_STEPS * MAX_ROWS_PER_BLOCK
+# A row's bins are listed by training set and then by feature, and its margins by model.
+STATE = "member_of array<boolean>, label int, draw long, bins array<byte>, margins array<double>"
+PAIRS_AT_ONCE = 200_000
 
 
 class TreeSequence(NamedTuple):
@@ -30,64 +28,100 @@ class TreeSequence(NamedTuple):
 
 
 class Work(NamedTuple):
-    """What tasks need to know about one training set's models in one pass.
+    """What tasks need to know about equally deep models in one pass.
 
-    The recent trees are indexed by tree and then by model; ``growing`` has the known cuts by tree number.
+    The recent trees, finished since the margins were stored, are indexed by tree and then by model. ``growing``
+    has, by tree number, the known cuts and which of the nodes below them are to be counted.
     """
 
-    pass_no: int
-    bin_counts: np.ndarray
+    columns: slice
+    set_nos: np.ndarray
     class_weights: np.ndarray
     row_shares: np.ndarray
     recent_cuts: np.ndarray
     recent_leaves: np.ndarray
-    growing: dict[int, np.ndarray]
-
-
-def bin_counts(edges: BinEdges) -> np.ndarray:
-    """How many bins each feature has."""
-    return np.array([len(between) + 1 for between in edges])
-
-
-def reachable_nodes(cuts: np.ndarray) -> np.ndarray:
-    """Which nodes below the given levels can hold rows: all but those to the right of an unsplit node."""
-    reachable = np.ones(len(cuts), bool)
-    for level in _levels(cuts):
-        reachable = np.repeat(reachable, 2)
-        reachable[1::2] &= level.ravel() > 0
-    return reachable
+    growing: dict[int, tuple[np.ndarray, np.ndarray]]
+
+
+class BinnedRows:
+    """The bins of some rows, by training set, feature and row."""
+
+    def __init__(self, bins: np.ndarray, n_bins: np.ndarray):
+        self.bins, self.n_bins = np.ascontiguousarray(bins), n_bins
+        feature, last_left_bin = np.nonzero(np.arange(n_bins.max()) < n_bins[:, None] - 1)
+        self.cut_feature, self.cut_bin = np.append(0, feature), np.append(255, last_left_bin).astype(np.uint8)
+
+    def descend(self, cuts: np.ndarray, set_nos: np.ndarray) -> np.ndarray:
+        """The node below the given levels that each model's tree leads each row to, numbered across the models."""
+        _, n_features, n_rows = self.bins.shape
+        nodes, rows = np.repeat(np.arange(len(cuts)), n_rows).reshape(-1, n_rows), np.arange(n_rows)
+        for depth in range(cuts.shape[1].bit_length()):
+            level = cuts[:, 2**depth - 1 : 2 ** (depth + 1) - 1]
+            places = ((set_nos[:, None] * n_features + self.cut_feature[level]) * n_rows).take(nodes)
+            places += rows
+            goes_right = self.bins.take(places) > self.cut_bin[level].take(nodes)
+            nodes += nodes
+            nodes += goes_right
+        return nodes
+
+    def left_sums(self, set_no: np.ndarray, row: np.ndarray, slot: np.ndarray, n_slots: int, amounts) -> np.ndarray:
+        """Each kind of amount summed left of every cut, by slot. Entry i is a ``row`` of a set, in a ``slot``."""
+        _, n_features, n_rows = self.bins.shape
+        sums, first_cut = np.empty((len(amounts), len(self.cut_bin), n_slots)), 1
+        places = set_no * (n_features * n_rows) + row
+        for feature, n_bins in enumerate(self.n_bins):
+            cells = self.bins.ravel()[feature * n_rows :].take(places) * np.intp(n_slots) + slot
+            for left, amount in zip(sums, amounts):
+                running = np.bincount(cells, amount, n_bins * n_slots).reshape(n_bins, n_slots).cumsum(axis=0)
+                left[0], left[first_cut : first_cut + n_bins - 1] = running[-1], running[:-1]
+            first_cut += n_bins - 1
+        return sums
+
+
+def bin_counts(edges: Sequence[BinEdges]) -> np.ndarray:
+    """The most bins that each feature has in any training set."""
+    return np.max([[len(between) + 1 for between in of_set] for of_set in edges], axis=0)
+
+
+def start_state(
+    features: Sequence[str], edges: Sequence[BinEdges], n_models: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Training rows as STATE before the first tree."""
+    for batch in _in_slices(batches, n_models):
+        bins = _bins_by_set(batch, features, edges).reshape(-1, len(batch)).T.view(np.int8)
+        state = batch.select(["member_of", "label", "draw"]).append_column("bins", list_array(bins))
+        yield state.append_column("margins", list_array(np.zeros((len(batch), n_models))))
 
 
-def prepare_blocks(edges: Sequence[BinEdges], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each block's bins by the two forms in which passes read them: turns and histogram cells."""
-    for set_no, block in unpack(batches):
-        bins, counts = block.pop("bins"), bin_counts(edges[set_no])
-        digits = _bundle(counts)
-        cells = np.zeros((max(digit.bundle for digit in digits) + 1, bins.shape[1]), np.uint8)
-        for digit, row in zip(digits, bins):
-            cells[digit.bundle] += digit.place_value * row
-        yield pack(set_no, block | {"turns": _right_turns(bins, counts), "cells": cells, "margins": 0.0})
+def advance_state(n_bins: np.ndarray, work: Sequence[Work], batches: Iterator[pa.RecordBatch]) -> Iterator:
+    """The state with the recent trees added to its margins."""
+    for batch in _in_slices(batches, work[-1].columns.stop):
+        rows = _stored_bins(batch, n_bins)
+        margins = np.concatenate([_current_margins(batch, rows, own) for own in work])
+        yield batch.drop_columns("margins").append_column("margins", list_array(margins.T))
 
 
-def sum_gradients(work: Sequence[Work], batches: Iterator[pa.RecordBatch]) -> dict[int, np.ndarray]:
-    """For each training set, the gradient and curvature to the left of each cut, by reachable open node."""
+def sum_gradients(n_bins: np.ndarray, work: dict[int, Work], batches: Iterator[pa.RecordBatch]) -> dict:
+    """For each piece of work, the gradient and the curvature to the left of each cut, by counted node."""
     sums = {}
-    for set_no, block in unpack(batches):
-        own = work[set_no]
-        derivatives = _packed_derivatives(block, own, _sigmoid(_current_margins(block, own)))
-        histograms = []
-        for tree, known in own.growing.items():
-            is_drawn = redraw(block["draw"], tree, 32) < (own.row_shares[:, None] * 2**32).astype(np.int64)
-            histograms.append(_histograms(block, known, derivatives if is_drawn.all() else derivatives * is_drawn))
-        left_sums = _unpack_derivatives(_left_of_cuts(np.concatenate(histograms, axis=2), own.bin_counts), own)
-        sums[set_no] = np.add(sums[set_no], left_sums, dtype=np.float64) if set_no in sums else left_sums
-    return {set_no: total.astype(np.float32, copy=False) for set_no, total in sums.items()}
-
-
-def store_margins(work: Sequence[Work], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The blocks with the recent trees added to their margins."""
-    for set_no, block in unpack(batches):
-        yield pack(set_no, block | {"margins": _current_margins(block, work[set_no])})
+    for batch in _in_slices(batches, max(len(own.set_nos) for own in work.values())):
+        rows, member_of = _stored_bins(batch, n_bins), list_matrix(batch, "member_of").T
+        labels, draws = batch["label"].to_numpy(), batch["draw"].to_numpy().view(np.uint64)
+        for key, own in work.items():
+            margins, by_tree = _current_margins(batch, rows, own), []
+            for tree, (known, is_counted) in own.growing.items():
+                is_drawn = redraw(draws, tree, 32) < own.row_shares[:, None] * 2**32
+                nodes = rows.descend(known, own.set_nos)
+                pairs = np.flatnonzero(is_counted.take(nodes) & member_of[own.set_nos] & is_drawn)
+                model, row = np.divmod(pairs, len(batch))
+
+                label, probability = labels.take(row), _sigmoid(margins.take(pairs))
+                weight = own.class_weights.take(2 * model + label)
+                derivatives = weight * (probability - label), weight * probability * (1 - probability)
+                slot = (np.cumsum(is_counted) - 1).take(nodes.take(pairs))
+                by_tree.append(rows.left_sums(own.set_nos.take(model), row, slot, is_counted.sum(), derivatives))
+            sums[key] = sums.get(key, 0) + np.concatenate(by_tree, axis=2)
+    return sums
 
 
 def score_rows(
@@ -99,117 +133,38 @@ def score_rows(
 ) -> Iterator[pa.RecordBatch]:
     """Replace the features by every model's probability. Models that share a sequence share the walk through it."""
     for batch in batches:
-        values, margins = column_matrix(batch, features), np.empty((len(models), batch.num_rows))
-        turns = [_right_turns(to_bins(values, of_set), bin_counts(of_set)) for of_set in edges]
-        reached = {}
+        rows = BinnedRows(_bins_by_set(batch, features, edges), bin_counts(edges))
+        margins, reached, step = np.empty((len(models), len(batch))), {}, 1 + PAIRS_AT_ONCE // (4 * len(batch))
         for (sequence_no, n_trees), model_no in sorted(zip(models, range(len(models)))):
             set_no, cuts, leaves = sequences[sequence_no]
             applied, margin = reached.get(sequence_no, (0, 0.0))
-            further = _sum_trees(cuts[applied:n_trees, None], leaves[applied:n_trees, None], turns[set_no], len(batch))
-            margins[model_no] = margin + further[0]
+            for first in range(applied, n_trees, step):
+                some = slice(first, min(first + step, n_trees))
+                margin = sum(leaves[some].take(rows.descend(cuts[some], np.array([set_no]))), margin)
+            margins[model_no] = margin
             reached[sequence_no] = n_trees, margins[model_no]
         yield with_scores(batch, features, _sigmoid(margins).T)
 
 
-def _current_margins(block: dict, work: Work) -> np.ndarray:
-    return block["margins"] + _sum_trees(work.recent_cuts, work.recent_leaves, block["turns"], len(block["label"]))
-
-
-def _sum_trees(cuts: np.ndarray, leaves: np.ndarray, turns: np.ndarray, n_rows: int) -> np.ndarray:
-    """Per model and row, the summed leaf values of trees that are indexed by tree and then by model."""
-    n_trees, n_models, n_cuts = cuts.shape
-    total, step = np.zeros((n_models, n_rows), np.float32), max(1, TREES_APPLIED_AT_ONCE // n_models)
-    for first in range(0, n_trees, step):
-        nodes = _descend(cuts[first : first + step].reshape(-1, n_cuts), turns, n_rows)
-        for values in leaves[first : first + step].take(nodes).reshape(-1, n_models, n_rows):
-            total += values
-    return total
-
-
-def _packed_derivatives(block: dict, work: Work, probability: np.ndarray) -> np.ndarray:
-    """Each row's gradient and curvature as two whole numbers within one double, which halves the summing.
-
-    They are rounded up or down at random, so their sums stay unbiased (Shi et al., 2022).
-    """
-    steps = (work.class_weights * DERIVATIVE_STEPS / work.class_weights.max()).astype(np.float32)[block["label"]]
-    dither = redraw(~block["draw"], work.pass_no, 10).astype(np.float32) / 2**10
-    gradient = np.floor(steps * (probability - block["label"]) + dither)
-    curvature = np.floor(4 * steps * probability * (1 - probability) + dither)
-    return gradient.astype(np.float64) * _GRADIENT_PLACE + curvature
-
-
-def _unpack_derivatives(sums: np.ndarray, work: Work) -> np.ndarray:
-    step, gradient = work.class_weights.max() / DERIVATIVE_STEPS, np.floor(sums * (1 / _GRADIENT_PLACE))
-    both = np.empty((2, *sums.shape), np.float32)
-    both[0], both[1] = gradient * step, (sums - gradient * _GRADIENT_PLACE) * (step / 4)
-    return both
-
-
-def _histograms(block: dict, known: np.ndarray, amounts: np.ndarray) -> np.ndarray:
-    """Amounts, given by model and row, summed by bundle, cell and reachable node."""
-    slots = np.cumsum(reachable_nodes(known)) - 1
-    slot, n_slots = slots.take(_descend(known, block["turns"], len(block["label"]))), slots[-1] + 1
-    sums, index = np.empty((len(block["cells"]), MAX_BINS * n_slots)), np.empty_like(slot)
-    for bundle, cell in enumerate(block["cells"]):
-        np.add(slot, cell * n_slots, out=index)
-        sums[bundle] = np.bincount(index.ravel(), amounts.ravel(), sums.shape[1])
-    return sums.reshape(-1, MAX_BINS, n_slots)
-
-
-class _Digit(NamedTuple):
-    bundle: int
-    place_value: int
-    n_bins: int
+def _in_slices(batches: Iterator[pa.RecordBatch], n_models: int) -> Iterator[pa.RecordBatch]:
+    step = 1 + PAIRS_AT_ONCE // n_models
+    return (batch[start : start + step] for batch in batches for start in range(0, len(batch), step))
 
 
-def _bundle(counts: np.ndarray) -> list[_Digit]:
-    """Let features with few bins, such as indicators, share one histogram, as digits of its cell number."""
-    digits, bundle, used = {}, 0, 1
-    for n_bins, feature in sorted(zip(counts.tolist(), range(len(counts)))):
-        if used * n_bins > MAX_BINS:
-            bundle, used = bundle + 1, 1
-        digits[feature] = _Digit(bundle, used, n_bins)
-        used *= n_bins
-    return [digit for _, digit in sorted(digits.items())]
+def _bins_by_set(batch: pa.RecordBatch, features: Sequence[str], edges: Sequence[BinEdges]) -> np.ndarray:
+    values = column_matrix(batch, features)
+    return np.array([to_bins(values, of_set) for of_set in edges])
 
 
-def _left_of_cuts(histograms: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Histograms as the sums to the left of each cut, by node."""
-    left = [histograms[0].sum(axis=0, keepdims=True)]
-    for bundle, place_value, n_bins in _bundle(counts):
-        repeats = MAX_BINS // (place_value * n_bins)
-        by_digit = histograms[bundle, : repeats * n_bins * place_value].reshape(repeats, n_bins, place_value, -1)
-        left.append(by_digit[:, :-1].sum(axis=(0, 2)).cumsum(axis=0))
-    return np.concatenate(left)
+def _stored_bins(batch: pa.RecordBatch, n_bins: np.ndarray) -> BinnedRows:
+    return BinnedRows(list_matrix(batch, "bins").view(np.uint8).T.reshape(-1, len(n_bins), len(batch)), n_bins)
 
 
-def _right_turns(bins: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """For each cut, one bit per row that says whether the row goes to the right."""
-    feature, last_left_bin = np.nonzero(np.arange(MAX_BINS) < counts[:, None] - 1)
-    goes_right = bins[feature] > last_left_bin.astype(np.uint8)[:, None]
-    return np.pad(np.packbits(goes_right, axis=1), [(1, 0), (0, 0)])
-
-
-def _levels(cuts: np.ndarray) -> Iterator[np.ndarray]:
-    for level in range(cuts.shape[1].bit_length()):
-        yield cuts[:, 2**level - 1 : 2 ** (level + 1) - 1]
-
-
-def _descend(cuts: np.ndarray, turns: np.ndarray, n_rows: int) -> np.ndarray:
-    """The node below the given levels that each tree leads each row to, numbered across the trees.
-
-    A node's rows are a bit mask, so a level costs a few operations per eight rows instead of a lookup per row.
-    """
-    members = np.full((len(cuts), 1, turns.shape[1]), 255, np.uint8)
-    trees = np.arange(len(cuts), dtype=np.min_scalar_type(cuts.size + len(cuts)))
-    nodes = np.repeat(trees, n_rows).reshape(len(cuts), n_rows)
-    for level in _levels(cuts):
-        children = np.empty((*level.shape, 2, turns.shape[1]), np.uint8)
-        going_right = np.bitwise_and(members, turns.take(level, axis=0), out=children[:, :, 1])
-        np.bitwise_xor(members, going_right, out=children[:, :, 0])
-        members = children.reshape(len(cuts), -1, turns.shape[1])
-        nodes += nodes + np.unpackbits(np.bitwise_or.reduce(going_right, axis=1), axis=1, count=n_rows)
-    return nodes
+def _current_margins(batch: pa.RecordBatch, rows: BinnedRows, work: Work) -> np.ndarray:
+    margins = list_matrix(batch, "margins")[:, work.columns].T.copy()
+    for cuts, leaves in zip(work.recent_cuts, work.recent_leaves):
+        margins += leaves.take(rows.descend(cuts, work.set_nos))
+    return margins
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:

@@ -1,8 +1,9 @@
 """The model families, with their default settings and search grids."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from itertools import product
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -35,19 +36,31 @@ class Model:
 
 @dataclass(frozen=True)
 class Family:
-    """A kind of model: its untuned settings, those for comparing imbalance strategies, and its search grid."""
+    """A kind of model: its untuned settings, those for comparing imbalance strategies, and its search grid.
+
+    ``options`` go to every fit alike, such as ``max_bins`` for trees or ``overlap`` for boosting.
+    """
 
     name: str
     models: type[Models]
     baseline: Settings
     for_comparison: Settings
     grid: tuple[Settings, ...]
+    options: Mapping[str, Any] = field(default_factory=dict)
+
+    def fit_all(self, sets: TrainingSets, candidates: Sequence[Settings]) -> Models:
+        """Fit every candidate on every training set."""
+        return self.models.fit(sets, candidates, **self.options)
 
     def fit(self, rows: TrainingSets, settings: Settings | None = None) -> Model:
         """Fit one model on one training set; fails unless both classes occur."""
         rows.require_both_classes()
         settings = settings or self.baseline
-        return Model(self.name, settings, self.models.fit(rows, [settings]))
+        return Model(self.name, settings, self.fit_all(rows, [settings]))
+
+    def using(self, **options: Any) -> "Family":
+        """The family with further options."""
+        return replace(self, options={**self.options, **options})
 
     def narrowed(self, **allowed: Sequence) -> "Family":
         """The family with only those candidates whose named settings have one of the allowed values."""

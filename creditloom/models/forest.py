@@ -1,17 +1,18 @@
 """Class-balanced random forests of any depth, grown in two tiers (after Panda et al., 2009).
 
-The *crown* holds the nodes that are too large for one task. It grows level by level from a Spark
-aggregation of cell counts. The rows under its leaves are then shuffled to *plots*, groups of
-leaves with a bounded number of rows, where the subtrees are grown out. Unlimited trees grow with
-the data, so the subtrees stay in a table.
+The *crown* holds the nodes that are too large for one task, and all nodes of shallow trees. It grows level by
+level from a Spark aggregation of cell counts. The rows under its leaves are then shuffled to *plots*, groups of
+leaves with a bounded number of rows, where the subtrees are grown out. Unlimited trees grow with the data, so
+they are grown and applied in *waves* of as many as fit a budget, and all nodes are kept in tables.
 
 A node's random draws depend only on its place in its tree. A candidate with less depth, a higher
 split minimum or fewer trees is therefore an exact part of the largest one, and all share one fit.
 """
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -19,24 +20,33 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.functions.sql import named, text_array, with_sql
-from creditloom.models.forest_growth import ROWS_PER_PLOT, grow_forest
-from creditloom.models.forest_nodes import MAX_BINS, MAX_DEPTH, NODE, Crown, Growth, Pruning, draw_offers
-from creditloom.models.forest_voting import Ballot, score_by_broadcast, score_by_shuffle
-from creditloom.models.training_sets import BinEdges, TrainingSets
-from creditloom.operators.arrow_tasks import PARCELS, list_array, pack_records, unpack_records
+from creditloom.models.binning import FINEST_BINS, BinEdges
+from creditloom.models.forest_growth import Budget, grow_waves
+from creditloom.models.forest_nodes import (
+    MAX_DEPTH,
+    NODE,
+    NODE_ARRAYS,
+    Crown,
+    Growth,
+    Pruning,
+    draw_offers,
+    from_node_arrays,
+    to_node_arrays,
+)
+from creditloom.models.forest_voting import Ballot, Voting, graft, vote_by_shuffle
+from creditloom.models.training_sets import TrainingSets
+from creditloom.operators.arrow_tasks import flattened, list_array
 from creditloom.operators.sampling import balanced_weights
-from creditloom.sources.storage import checkpoint, write_table
+from creditloom.sources.storage import STORED_TABLE_OPTIONS, checkpoint, write_table
+from creditloom.sources.tables import literal_table
 
 MAX_BROADCAST_BYTES = 128 << 20
-NODES_PER_PARCEL = 100_000
+NODES_PER_ROW = 100_000
 
 # How many of n features are offered to each node.
 OFFER_SIZES = {"sqrt": math.sqrt, "log2": math.log2}
 
-_STORED_CROWN = np.dtype([("nodes", NODE), ("plot", "<i4"), ("root", "<i4")])
-
-# Parcels of nodes are megabytes long, so Parquet must check a row group's size after every one.
-_PARCEL_WRITING = {"parquet.page.size.row.check.min": 1, "parquet.block.size": 32 << 20}
+_WAVE_TABLES = {"crown": NODE_ARRAYS, "plots": "leaves array<long>, bounds array<long>", "subtrees": NODE_ARRAYS}
 
 
 class ForestSettings(NamedTuple):
@@ -56,19 +66,49 @@ def _ballot(candidates: Sequence[ForestSettings], n_features: int) -> Ballot:
     )
 
 
+class Wave(NamedTuple):
+    """Consecutive trees as tables: their crown's nodes, which of those continue in which plot, and the subtrees."""
+
+    n_trees: int
+    n_subtree_nodes: int
+    crown: DataFrame
+    plots: DataFrame
+    subtrees: DataFrame
+
+    @classmethod
+    def of(cls, spark: SparkSession, crown: Crown, subtrees: DataFrame | None) -> "Wave":
+        """Move a grown crown into shared storage."""
+        subtrees = literal_table(spark, [], NODE_ARRAYS) if subtrees is None else subtrees
+        nodes = to_node_arrays(np.arange(len(crown.nodes)) // NODES_PER_ROW, crown.nodes)
+        plots = pa.table({"leaves": list_array(crown.leaves[None]), "bounds": list_array(crown.bounds[None])})
+        (n_subtree_nodes,) = subtrees.selectExpr("coalesce(sum(size(depth)), 0)").first()
+        tables = (checkpoint(spark.createDataFrame(table)) for table in (nodes, plots))
+        return cls(int((crown.nodes["depth"] == 0).sum()), n_subtree_nodes, *tables, subtrees)
+
+    def load(self, with_subtrees: bool) -> Crown:
+        """The crown, whose size is within the budget that it was grown under, or else the whole trees."""
+        nodes, plots = from_node_arrays(self.crown.toArrow().sort_by("address")), self.plots.toArrow()
+        crown = Crown(nodes, flattened(plots, "leaves"), flattened(plots, "bounds"))
+        return graft(crown, self.subtrees.toArrow()) if with_subtrees else crown
+
+
 @dataclass(frozen=True)
 class ForestModels:
-    """Fitted models. ``subtrees`` holds one parcel of nodes per plot."""
+    """Fitted models, whose trees are spread over one or more waves."""
 
     features: tuple[str, ...]
     edges: list[BinEdges]
     candidates: list[ForestSettings]
-    crown: Crown
-    subtrees: DataFrame
+    waves: list[Wave]
+    _votings: dict[tuple[int, bool], Voting] = field(default_factory=dict, init=False, repr=False)
 
     @classmethod
     def fit(
-        cls, sets: TrainingSets, candidates: Sequence[ForestSettings], rows_per_plot: int = ROWS_PER_PLOT
+        cls,
+        sets: TrainingSets,
+        candidates: Sequence[ForestSettings],
+        max_bins: int = FINEST_BINS,
+        budget: Budget = Budget(),
     ) -> "ForestModels":
         """Fit every candidate on every set."""
         ballot, weights = _ballot(candidates, len(sets.features)), sets.class_weights(balanced_weights)
@@ -79,62 +119,76 @@ class ForestModels:
             positive_weights=np.repeat(weights[:, 1] / weights[:, 0], ballot.trees_per_set),
             limits=Pruning(max(depths), min(minima)),
         )
-        edges = sets.bin_edges(MAX_BINS)
-        crown, subtrees = grow_forest(sets.binned_blocks(edges), len(sets.features), growth, rows_per_plot)
-        return cls(sets.features, edges, list(candidates), crown, subtrees)
+        edges = sets.bin_edges(max_bins)
+        waves = [Wave.of(sets.table.sparkSession, *grown) for grown in grow_waves(sets, edges, growth, budget)]
+        return cls(sets.features, edges, list(candidates), waves)
 
     def score(self, rows: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
         """Replace the features by ``scores``: each model's mean over its trees' probabilities.
 
-        Subtrees that are measured to be small are broadcast. Otherwise the rows travel to them.
+        A wave's subtrees are broadcast if they are small, and only once however often rows are scored.
+        Otherwise the rows travel to them.
         """
-        (size,) = self.subtrees.selectExpr("coalesce(sum(length(content)), 0)").first()
-        score_rows = score_by_broadcast if size <= max_broadcast_bytes else score_by_shuffle
-        ballot = _ballot(self.candidates, len(self.features))
-        return score_rows(rows, self.features, self.edges, ballot, self.crown, self.subtrees)
+        voted = with_sql(rows, {"scores": "cast(array(0D) AS array<double>)"})
+        for number, wave in enumerate(self.waves):
+            is_small = wave.n_subtree_nodes * NODE.itemsize <= max_broadcast_bytes
+            voting = self._voting(number, is_small)
+            if is_small:
+                voted = (checkpoint(voted) if number else voted).mapInArrow(voting.vote_in_crown, voted.schema)
+            else:
+                voted = vote_by_shuffle(voted, voting, wave.subtrees, wave.n_trees)
+        n_trees = f"array({', '.join(str(settings.n_trees) for settings in self.candidates)})"
+        means = f"transform(scores, (total, model_no) -> total / {n_trees}[model_no % {len(self.candidates)}])"
+        return with_sql(voted, {"scores": means}).drop(*self.features)
+
+    def _voting(self, number: int, with_subtrees: bool) -> Voting:
+        if (number, with_subtrees) not in self._votings:
+            wave, ballot = self.waves[number], _ballot(self.candidates, len(self.features))
+            shared = wave.crown.sparkSession.sparkContext.broadcast(tuple(wave.load(with_subtrees)))
+            self._votings[number, with_subtrees] = Voting(self.features, self.edges, ballot, shared)
+        return self._votings[number, with_subtrees]
 
     def importances(self) -> DataFrame:
         """Each ``feature``'s share of a tree's decrease in Gini impurity, averaged as its ``importance``."""
         n_features = len(self.features)
 
-        def sum_gains(batches):
-            for parcels in batches:
-                nodes = unpack_records(parcels, NODE)
-                trees, place = np.unique(nodes["tree"], return_inverse=True)
-                sums = np.bincount(place * n_features + nodes["feature"], nodes["gain"], len(trees) * n_features)
+        def sum_gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                tree, feature, gain = (flattened(batch, name) for name in batch.column_names)
+                trees, place = np.unique(tree, return_inverse=True)
+                sums = np.bincount(place * n_features + feature, gain, len(trees) * n_features)
                 yield pa.record_batch([pa.array(trees), list_array(sums.reshape(-1, n_features))], ["tree", "gains"])
 
-        all_nodes = self.subtrees.unionByName(_as_parcels(self.subtrees.sparkSession, self.crown.nodes))
-        gains = all_nodes.mapInArrow(sum_gains, "tree int, gains array<double>").selectExpr("tree", "posexplode(gains)")
-        feature = f"{text_array(self.features)}[pos]"
-        per_tree = gains.groupBy("tree", *named(feature=feature)).agg(*named(gain="sum(col)"))
+        all_nodes = reduce(DataFrame.unionByName, (wave.crown.unionByName(wave.subtrees) for wave in self.waves))
+        gains = all_nodes.select("tree", "feature", "gain").mapInArrow(sum_gains, "tree int, gains array<double>")
+        feature = named(feature=f"{text_array(self.features)}[pos]")
+        per_tree = gains.selectExpr("tree", "posexplode(gains)").groupBy("tree", *feature).agg(*named(gain="sum(col)"))
         shares = with_sql(per_tree, {"share": "try_divide(gain, sum(gain) OVER (PARTITION BY tree))"})
         return shares.groupBy("feature").agg(*named(importance="coalesce(avg(share), 0D)"))
 
     def export(self, spark: SparkSession, folder: str) -> dict:
         """Write the nodes as tables in ``folder``, and return the rest of what ``restore`` needs."""
-        crown = np.empty(len(self.crown.nodes), _STORED_CROWN)
-        crown["nodes"], crown["plot"], crown["root"] = self.crown
-        for name, parcels in (("crown", _as_parcels(spark, crown)), ("subtrees", self.subtrees)):
-            write_table(parcels, f"{folder}/{name}", **_PARCEL_WRITING)
-        edges = [[between.tolist() for between in of_set] for of_set in self.edges]
-        return {"edges": edges, "candidates": self.candidates}
+        for name in _WAVE_TABLES:
+            parts = (getattr(wave, name).selectExpr(f"{no} AS wave", "*") for no, wave in enumerate(self.waves))
+            write_table(reduce(DataFrame.unionByName, parts), f"{folder}/{name}", **STORED_TABLE_OPTIONS)
+        return {
+            "edges": [[between.tolist() for between in of_set] for of_set in self.edges],
+            "candidates": self.candidates,
+            "waves": [(wave.n_trees, wave.n_subtree_nodes) for wave in self.waves],
+        }
 
     @classmethod
     def restore(cls, spark: SparkSession, folder: str, features: tuple[str, ...], state: dict) -> "ForestModels":
         """The models that ``export`` wrote."""
-        stored = spark.read.schema(PARCELS).parquet(f"{folder}/crown").toArrow().sort_by("address")
-        crown = unpack_records(stored, _STORED_CROWN)
+
+        def copy(name: str, wave_no: int) -> DataFrame:
+            """With a copy, a running job keeps its trees when a newer model is saved in their place."""
+            saved = spark.read.schema(f"wave int, {_WAVE_TABLES[name]}").parquet(f"{folder}/{name}")
+            return checkpoint(saved.where(f"wave = {wave_no}").drop("wave"))
+
         return cls(
             features,
             [[np.array(between) for between in of_set] for of_set in state["edges"]],
             [ForestSettings(*settings) for settings in state["candidates"]],
-            Crown(*(crown[name].copy() for name in Crown._fields)),
-            # Copied, so that a running job keeps its trees when a newer model is saved in their place.
-            checkpoint(spark.read.schema(PARCELS).parquet(f"{folder}/subtrees")),
+            [Wave(*sizes, *(copy(name, no) for name in _WAVE_TABLES)) for no, sizes in enumerate(state["waves"])],
         )
-
-
-def _as_parcels(spark: SparkSession, records: np.ndarray) -> DataFrame:
-    parcels = pack_records(np.arange(len(records)) // NODES_PER_PARCEL, records)
-    return spark.createDataFrame(pa.Table.from_batches([parcels]), PARCELS)

@@ -1,15 +1,18 @@
-"""The Spark jobs that grow a forest: aggregations for the crown, then one shuffle to the plots."""
+"""The Spark jobs that grow a forest, wave by wave: aggregations for the crown, then one shuffle to the plots."""
 
+import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from creditloom.functions.sql import named, with_sql
+from creditloom.functions.sql import with_sql
+from creditloom.models.binning import FINEST_BINS, BinEdges, to_bins
 from creditloom.models.forest_nodes import (
-    MAX_BINS,
     NODE,
+    NODE_ARRAYS,
     SPLIT,
     Crown,
     Growth,
@@ -17,86 +20,144 @@ from creditloom.models.forest_nodes import (
     bootstrap_counts,
     branch,
     choose_splits,
-    count_cells,
     grow_subtrees,
     new_roots,
+    to_node_arrays,
     tree_chunks,
+    trees_by_set,
 )
-from creditloom.operators.arrow_tasks import PARCELS, pack_records, unpack, unpack_records
+from creditloom.models.training_sets import TrainingSets
+from creditloom.operators.arrow_tasks import column_matrix, flattened, gather_by_address, list_matrix
 from creditloom.session import task_slots, whole_waves
-from creditloom.sources.storage import checkpoint
+from creditloom.sources.storage import stored
 
 MIN_CROWN_DEPTH = 2
-MAX_CROWN_BYTES = 512 << 20
-ROWS_PER_PLOT = 400_000
 PLOTS_PER_TASK = 16
 NODES_PER_GROUP = 256
+# A task holds three 32-bit counters for each cell of the nodes that a pass splits.
+CELLS_PER_PASS = 1 << 24
 
 _COUNTS = ("negatives", "positives", "n_rows")
-
-
-def grow_forest(blocks: DataFrame, n_features: int, growth: Growth, rows_per_plot: int) -> tuple[Crown, DataFrame]:
-    """The crown, and a stored table with the subtrees of each plot."""
-    blocks = checkpoint(blocks)
-    nodes, is_open = _grow_crown(blocks, growth, rows_per_plot)
-    crown = _assign_plots(nodes, np.flatnonzero(is_open), rows_per_plot, task_slots(blocks.sparkSession))
-    return crown, _grow_plots(blocks, n_features, crown, growth)
-
-
-def _in_bag_rows(
-    nodes: np.ndarray, is_wanted: np.ndarray, growth: Growth, batches: Iterator[pa.RecordBatch]
-) -> Iterator[tuple]:
-    """The bootstrap samples' rows that end in wanted crown nodes, as ``count_cells`` takes them."""
-    walker = Walker(nodes, [growth.limits])
-    for set_no, block in unpack(batches):
-        bins = np.ascontiguousarray(block["bins"].T)
-        for trees in tree_chunks(set_no, growth.trees_per_set, len(bins)):
-            counts = bootstrap_counts(block["draw"], trees % growth.trees_per_forest)
-            place, row = np.nonzero(counts > 0)
-            (node,) = walker.stops(trees.take(place), bins, row)
-            tag = 2 * counts.take(place * len(bins) + row) + block["label"].take(row)
-            wanted = np.flatnonzero(is_wanted.take(node))
-            if len(wanted):
-                yield node.take(wanted), bins, row.take(wanted), tag.take(wanted)
-
-
-def _grow_crown(blocks: DataFrame, growth: Growth, rows_per_plot: int) -> tuple[np.ndarray, np.ndarray]:
+_CELL_COUNTS = "address long, cell array<int>, negatives array<int>, positives array<int>, n_rows array<int>"
+_SPLITS = "address long, " + ", ".join(f"{name} array<long>" for name in SPLIT.names)
+_PLOT_ROWS = "address long, root array<int>, tag array<byte>, bins array<byte>"
+
+
+class Budget(NamedTuple):
+    """Bounds on how the work of growing is divided. None of them has any effect on the trees.
+
+    Trees of up to ``max_aggregated_depth`` are all crown, so their rows are never shuffled. A wave of deeper ones
+    shuffles about ``rows_per_slot`` rows for each task slot, or those of one tree. Should even one tree's crown
+    outgrow ``max_crown_bytes``, which takes trillions of rows, it stops there and its plots are larger.
+    """
+
+    rows_per_plot: int = 400_000
+    max_aggregated_depth: int = 8
+    max_crown_bytes: int = 256 << 20
+    rows_per_slot: int = 4_000_000
+
+
+class _Sampler(NamedTuple):
+    """Finds the rows of the trees' bootstrap samples in the stored training rows."""
+
+    features: tuple[str, ...]
+    edges: list[BinEdges]
+    growth: Growth
+
+    def rows_in(self, nodes: np.ndarray, is_wanted: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        """For the in-bag rows that end in wanted nodes: the node, a matrix of bins, the row in it, and its tag."""
+        walker, wanted_trees = Walker(nodes, [self.growth.limits]), np.unique(nodes["tree"][is_wanted])
+        for batch in batches:
+            member_of = list_matrix(batch, "member_of")
+            for set_no, of_set in trees_by_set(wanted_trees, self.growth.trees_per_set):
+                members = batch.drop_columns("member_of").filter(member_of[:, set_no])
+                bins = np.ascontiguousarray(to_bins(column_matrix(members, self.features), self.edges[set_no]).T)
+                labels, draws = members["label"].to_numpy().astype(np.uint8), members["draw"].to_numpy().view(np.uint64)
+                for trees in tree_chunks(of_set, len(bins)):
+                    counts = bootstrap_counts(draws, trees % self.growth.trees_per_forest)
+                    place, row = np.nonzero(counts)
+                    (node,) = walker.stops(trees.take(place) - nodes["tree"][0], bins, row)
+                    tag = 2 * counts.take(place * len(bins) + row) + labels.take(row)
+                    wanted = np.flatnonzero(is_wanted.take(node))
+                    if len(wanted):
+                        yield node.take(wanted), bins, row.take(wanted), tag.take(wanted)
+
+
+def grow_waves(
+    sets: TrainingSets, edges: list[BinEdges], growth: Growth, budget: Budget
+) -> Iterator[tuple[Crown, DataFrame | None]]:
+    """Each wave's crown and, if it has plots, their stored subtrees. A wave's shuffle is freed before the next."""
+    sampler, slots = _Sampler(sets.features, edges, growth), task_slots(sets.table.sparkSession)
+    is_shallow = growth.limits.max_depth <= budget.max_aggregated_depth
+    n_rows = np.repeat(np.sum(sets.class_sizes, axis=1), growth.trees_per_set)
+    crown_depth = growth.limits.max_depth if is_shallow else MIN_CROWN_DEPTH
+    # Splits are uneven, so a crown has several times the nodes that even ones would need.
+    crown_nodes = 2 ** (crown_depth + 1) + 8 * n_rows / budget.rows_per_plot
+    crown_nodes = np.minimum(crown_nodes, 2 ** (growth.limits.max_depth + 1))
+    n_waves = max(
+        crown_nodes.sum() * NODE.itemsize / budget.max_crown_bytes,
+        0 if is_shallow else n_rows.sum() / (budget.rows_per_slot * slots),
+    )
+    for trees in np.array_split(np.arange(len(n_rows)), min(math.ceil(n_waves), len(n_rows))):
+        nodes, is_open = _grow_crown(sets.table, sampler, trees, crown_depth, budget)
+        crown = _assign_plots(nodes, np.flatnonzero(is_open), budget.rows_per_plot, slots)
+        yield crown, _grow_plots(sets.table, sampler, crown) if is_open.any() else None
+
+
+def _grow_crown(
+    rows: DataFrame, sampler: _Sampler, trees: np.ndarray, min_depth: int, budget: Budget
+) -> tuple[np.ndarray, np.ndarray]:
     """Split nodes until each fits a plot, and say which may split further. No tree is left to one task."""
-    nodes = new_roots(len(growth.positive_weights))
+    nodes, growth = new_roots(trees), sampler.growth
     frontier, is_open = np.arange(len(nodes)), np.zeros(len(nodes), bool)
     while len(frontier):
-        if nodes.nbytes + 2 * len(frontier) * NODE.itemsize > MAX_CROWN_BYTES:
-            raise ValueError("The tops of these trees are too large to broadcast; limit max_depth or n_trees")
-        children = branch(nodes, _split_frontier(blocks, nodes, frontier, growth), growth, len(nodes))
+        n_passes = math.ceil(len(frontier) * growth.width * FINEST_BINS / CELLS_PER_PASS)
+        splits = [_split_frontier(rows, sampler, nodes, part) for part in np.array_split(frontier, n_passes)]
+        children = branch(nodes, np.concatenate(splits), growth, len(nodes))
         may_split = growth.limits.allows(children)
-        is_large = (children["rows"] > rows_per_plot) | (children["depth"] < MIN_CROWN_DEPTH)
-        frontier = len(nodes) + np.flatnonzero(may_split & is_large)
-        nodes, is_open = np.concatenate([nodes, children]), np.append(is_open, may_split & ~is_large)
+        stays = may_split & ((children["rows"] > budget.rows_per_plot) | (children["depth"] < min_depth))
+        stays &= (len(nodes) + len(children) + 2 * stays.sum()) * NODE.itemsize <= budget.max_crown_bytes
+        frontier = len(nodes) + np.flatnonzero(stays)
+        nodes, is_open = np.concatenate([nodes, children]), np.append(is_open, may_split & ~stays)
     return nodes, is_open
 
 
-def _split_frontier(blocks: DataFrame, nodes: np.ndarray, frontier: np.ndarray, growth: Growth) -> np.ndarray:
-    """One pass: tasks count cells, Spark sums them, and groups of nodes choose their splits."""
-    positive_weights = growth.positive_weights[nodes["tree"][frontier]]
+def _split_frontier(rows: DataFrame, sampler: _Sampler, nodes: np.ndarray, frontier: np.ndarray) -> np.ndarray:
+    """One pass: tasks count cells, and groups of nodes add up their counts and choose their splits."""
+    width, positive_weights = sampler.growth.width, sampler.growth.positive_weights[nodes["tree"][frontier]]
+    cells_per_group = NODES_PER_GROUP * width * FINEST_BINS
 
-    def count(batches):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = np.full(len(nodes), -1)
         place[frontier] = np.arange(len(frontier))
-        offered = growth.offered_features(nodes[frontier])
-        for node, bins, row, tag in _in_bag_rows(nodes, place >= 0, growth, batches):
-            cells, counts = count_cells(offered, place.take(node), bins, row, tag)
-            yield pa.record_batch([cells, *counts], ["cell", *_COUNTS])
-
-    def choose(totals):
-        totals = totals.sort_by("cell")
-        counts = np.array([totals[name].to_numpy() for name in _COUNTS])
-        splits = choose_splits(totals["cell"].to_numpy(), counts, growth.width, positive_weights)
-        return pa.Table.from_batches([pack_records(np.zeros(len(splits), np.int64), splits)])
-
-    counted = blocks.mapInArrow(count, ", ".join(f"{name} long" for name in ("cell", *_COUNTS)))
-    totals = counted.groupBy("cell").agg(*named(**{name: f"sum({name})" for name in _COUNTS}))
-    grouped = with_sql(totals, {"group_no": f"cell DIV {NODES_PER_GROUP * growth.width * MAX_BINS}"})
-    chosen = unpack_records(grouped.groupBy("group_no").applyInArrow(choose, PARCELS).toArrow(), SPLIT)
+        offered = sampler.growth.offered_features(nodes[frontier])
+        counts = np.zeros((len(_COUNTS), len(frontier) * width * FINEST_BINS), np.int32)
+        for node, bins, row, tag in sampler.rows_in(nodes, place >= 0, batches):
+            at, drawn, own_class = place.take(node), (tag >> 1).astype(np.int32), (tag & 1) * np.intp(counts.shape[1])
+            for slot, features in enumerate(offered):
+                cells = (at * width + slot) * FINEST_BINS + bins.take(row * bins.shape[1] + features.take(at))
+                np.add.at(counts.ravel(), own_class + cells, drawn)
+                np.add.at(counts[2], cells, np.int32(1))
+        occupied = np.flatnonzero(counts[2])
+        group, cell = np.divmod(occupied, cells_per_group)
+        yield gather_by_address(group, {"cell": cell.astype(np.int32), **dict(zip(_COUNTS, counts[:, occupied]))})
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros((len(_COUNTS), cells_per_group), np.int64)
+        for batch in batches:
+            first_cell = batch["address"][0].as_py() * cells_per_group
+            for total, name in zip(totals, _COUNTS):
+                np.add.at(total, flattened(batch, "cell"), flattened(batch, name).astype(np.int64))
+        occupied = np.flatnonzero(totals[2])
+        splits = choose_splits(first_cell + occupied, totals[:, occupied], width, positive_weights)
+        yield gather_by_address(np.zeros(len(splits), np.int64), {name: splits[name] for name in SPLIT.names})
+
+    n_tasks = min(task_slots(rows.sparkSession), math.ceil(len(frontier) / NODES_PER_GROUP))
+    counted = with_sql(rows.mapInArrow(count, _CELL_COUNTS), {"group_no": "int(address)"})
+    found = counted.repartitionById(n_tasks, "group_no").groupBy("group_no").applyInArrow(choose, _SPLITS).toArrow()
+    chosen = np.empty(len(flattened(found, "node")), SPLIT)
+    for name in SPLIT.names:
+        chosen[name] = flattened(found, name).reshape(chosen[name].shape)
     chosen["node"] = frontier[chosen["node"]]
     return chosen.take(np.argsort(chosen["node"]))
 
@@ -106,29 +167,26 @@ def _assign_plots(nodes: np.ndarray, leaves: np.ndarray, rows_per_plot: int, slo
     leaves = leaves[np.argsort(nodes["path"][leaves], kind="stable")]
     sizes = nodes["rows"][leaves].astype(np.int64)
     plot_size = min(rows_per_plot, sizes.sum() // (2 * slots) + 1)
-    _, firsts, plots = np.unique((np.cumsum(sizes) - sizes) // plot_size, return_index=True, return_inverse=True)
-
-    crown = Crown(nodes, np.full(len(nodes), -1, np.int32), np.zeros(len(nodes), np.int32))
-    crown.plot[leaves], crown.root[leaves] = plots, np.arange(len(leaves)) - firsts[plots]
-    return crown
+    _, firsts = np.unique((np.cumsum(sizes) - sizes) // plot_size, return_index=True)
+    return Crown(nodes, leaves, np.append(firsts, len(leaves)))
 
 
-def _grow_plots(blocks: DataFrame, n_features: int, crown: Crown, growth: Growth) -> DataFrame:
+def _grow_plots(rows: DataFrame, sampler: _Sampler, crown: Crown) -> DataFrame:
     """Shuffle each tree's rows to their plots and grow the subtrees there."""
-    record_type = np.dtype([("root", "<i4"), ("tag", "u1"), ("bins", "u1", (n_features,))])
 
-    def send(batches):
-        for node, bins, row, tag in _in_bag_rows(crown.nodes, crown.plot >= 0, growth, batches):
-            records = np.empty(len(node), record_type)
-            records["root"], records["tag"], records["bins"] = crown.root.take(node), tag, bins.take(row, axis=0)
-            yield pack_records(crown.plot.take(node), records)
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        plot, root = crown.continuations()
+        for node, bins, row, tag in sampler.rows_in(crown.nodes, plot >= 0, batches):
+            sent = {"root": root.take(node), "tag": tag.view(np.int8), "bins": bins.take(row, axis=0).view(np.int8)}
+            yield gather_by_address(plot.take(node), sent)
 
-    def grow(parcels):
-        plot, records = parcels["address"][0].as_py(), unpack_records(parcels, record_type)
+    def grow(arrived: pa.Table) -> pa.Table:
+        plot, root = arrived["address"][0].as_py(), flattened(arrived, "root")
+        bins, tag = (flattened(arrived, name).view(np.uint8) for name in ("bins", "tag"))
         roots = crown.nodes[crown.leaves_of(plot)]
-        grown = grow_subtrees(roots, records["root"], records["bins"].copy(), records["tag"].copy(), growth)
-        return pa.Table.from_batches([pack_records(np.full(len(grown), plot), grown)])
+        grown = grow_subtrees(roots, root, bins.reshape(len(root), -1), tag, sampler.growth)
+        return to_node_arrays(np.full(len(grown), plot), grown)
 
-    tasks = whole_waves(blocks.sparkSession, crown.plot.max() / PLOTS_PER_TASK)
-    in_plots = with_sql(blocks.mapInArrow(send, PARCELS), {"plot": "int(address)"}).repartitionById(tasks, "plot")
-    return checkpoint(in_plots.groupBy("plot").applyInArrow(grow, PARCELS))
+    tasks = whole_waves(rows.sparkSession, len(crown.bounds) / PLOTS_PER_TASK)
+    in_plots = with_sql(rows.mapInArrow(send, _PLOT_ROWS), {"plot": "int(address)"}).repartitionById(tasks, "plot")
+    return stored(in_plots.groupBy("plot").applyInArrow(grow, NODE_ARRAYS))

@@ -5,13 +5,16 @@ the rows in cells, then choose each node's best split from its cells.
 """
 
 import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
+from creditloom.models.binning import FINEST_BINS
 from creditloom.models.training_sets import redraw
+from creditloom.operators.arrow_tasks import flattened, gather_by_address
 
-MAX_BINS = 256
 MAX_DEPTH = 30
 OFFER_BITS = 14
 PAIRS_AT_ONCE = 50_000
@@ -28,11 +31,15 @@ NODE = np.dtype(
         ("probability", "<f4"),
         ("gain", "<f4"),
         ("feature", "<i2"),
-        ("bin", "u1"),
-        ("depth", "u1"),
+        ("bin", "<i2"),
+        ("depth", "<i4"),
     ]
 )
 
+# Stored nodes: one row per group of nodes, with an array for each field.
+NODE_ARRAYS = """address long, tree array<int>, path array<int>, rows array<int>, left array<int>,
+    probability array<float>, gain array<float>, feature array<short>, bin array<short>, depth array<int>"""
+
 # A node's best split. ``slot`` is -1 if no offered feature varies. The counts are those of negatives,
 # positives and distinct rows, in the whole node and on its left side.
 SPLIT = np.dtype([("node", "i8"), ("slot", "i8"), ("bin", "i8"), ("total", "i8", (3,)), ("left", "i8", (3,))])
@@ -43,9 +50,6 @@ _TURN = np.dtype([(name, NODE[name]) for name in ("left", "feature", "bin")], al
 # Probabilities are multiples of this step, so their sums are exact in whatever order they are taken.
 PROBABILITY_STEP = 2.0**-24
 
-# Three counters share one integer while cells are counted, which suffices for a million rows per node.
-COUNTER_BITS = 21
-
 # A row's tag is twice its bootstrap count plus its label. It rides below the cell number in a sort key.
 _TAGS = 32
 
@@ -63,16 +67,35 @@ class Pruning(NamedTuple):
 
 
 class Crown(NamedTuple):
-    """The top nodes of all trees. Node i continues as root ``root[i]`` of ``plot[i]``, unless that is -1."""
+    """The top nodes of some consecutive trees, roots first.
+
+    The ``leaves`` from ``bounds[p]`` up to ``bounds[p + 1]`` continue, in that order, as the roots of plot p.
+    """
 
     nodes: np.ndarray
-    plot: np.ndarray
-    root: np.ndarray
+    leaves: np.ndarray = np.zeros(0, np.int64)
+    bounds: np.ndarray = np.zeros(1, np.int64)
 
     def leaves_of(self, plot: int) -> np.ndarray:
         """The nodes that continue in a plot, in the order of its roots."""
-        leaves = np.flatnonzero(self.plot == plot)
-        return leaves[np.argsort(self.root[leaves])]
+        return self.leaves[self.bounds[plot] : self.bounds[plot + 1]]
+
+    def continuations(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each node, the plot in which it continues, or -1, and its place among that plot's roots."""
+        plot, root = np.full(len(self.nodes), -1, np.int32), np.zeros(len(self.nodes), np.int32)
+        plot[self.leaves] = np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
+        root[self.leaves] = np.arange(len(self.leaves)) - self.bounds[plot[self.leaves]]
+        return plot, root
+
+
+def to_node_arrays(addresses: np.ndarray, nodes: np.ndarray) -> pa.Table:
+    """Nodes as NODE_ARRAYS, grouped by their addresses."""
+    return pa.Table.from_batches([gather_by_address(addresses, {name: nodes[name] for name in NODE.names})])
+
+
+def from_node_arrays(rows: pa.Table) -> np.ndarray:
+    """The nodes of rows of NODE_ARRAYS, one row after the other."""
+    return np.rec.fromarrays([flattened(rows, name) for name in NODE.names], NODE).view(NODE, np.ndarray)
 
 
 class Growth(NamedTuple):
@@ -113,16 +136,21 @@ def bootstrap_counts(draws: np.ndarray, trees: np.ndarray) -> np.ndarray:
     return count_of.take(redraw(draws, trees[:, None], 16))
 
 
-def tree_chunks(set_no: int, trees_per_set: int, n_rows: int) -> list[np.ndarray]:
-    """A training set's trees in groups small enough to be paired with ``n_rows`` rows at once."""
-    trees = np.arange(trees_per_set) + set_no * trees_per_set
-    return np.array_split(trees, min(trees_per_set, trees_per_set * n_rows // PAIRS_AT_ONCE + 1))
+def trees_by_set(trees: np.ndarray, trees_per_set: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each training set that some of the trees learn from, with those trees."""
+    set_nos = trees // trees_per_set
+    return ((set_no, trees[set_nos == set_no]) for set_no in np.unique(set_nos))
+
+
+def tree_chunks(trees: np.ndarray, n_rows: int) -> list[np.ndarray]:
+    """Trees in groups small enough to be paired with ``n_rows`` rows at once."""
+    return np.array_split(trees, min(len(trees), len(trees) * n_rows // PAIRS_AT_ONCE + 1))
 
 
-def new_roots(n_trees: int) -> np.ndarray:
+def new_roots(trees: np.ndarray) -> np.ndarray:
     """Roots that have not been counted yet."""
-    roots = np.zeros(n_trees, NODE)
-    roots["tree"], roots["path"], roots["probability"] = np.arange(n_trees), 1, 0.5
+    roots = np.zeros(len(trees), NODE)
+    roots["tree"], roots["path"], roots["probability"] = trees, 1, 0.5
     return roots
 
 
@@ -135,21 +163,19 @@ def count_cells(
     order, and their negatives, positives and distinct rows.
     """
     width = len(offered)
-    key_type = np.uint32 if offered.size * MAX_BINS * _TAGS < 2**32 else np.uint64
-    shared, first_bin = (node * (width * MAX_BINS * _TAGS) + tag).astype(key_type), row * bins.shape[1]
+    key_type = np.uint32 if offered.size * FINEST_BINS * _TAGS < 2**32 else np.uint64
+    shared, first_bin = (node * (width * FINEST_BINS * _TAGS) + tag).astype(key_type), row * bins.shape[1]
     keys = np.empty((width, len(node)), key_type)
     for slot, features in enumerate(offered):
-        keys[slot] = (bins.take(first_bin + features.take(node)).astype(key_type) + slot * MAX_BINS) * _TAGS + shared
+        keys[slot] = (bins.take(first_bin + features.take(node)).astype(key_type) + slot * FINEST_BINS) * _TAGS + shared
     keys = keys.ravel()
     keys.sort()
 
     cells = keys // _TAGS
     ends = np.flatnonzero(np.append(cells[1:] != cells[:-1], len(cells) > 0))
-    count, label = np.divmod(np.arange(_TAGS), 2)
-    counters = (count << (COUNTER_BITS * label)) + (1 << 2 * COUNTER_BITS)
-    packed = np.diff(np.cumsum(counters.take(keys & (_TAGS - 1))).take(ends), prepend=0)
-    counts = packed >> (COUNTER_BITS * np.arange(3)[:, None]) & (2**COUNTER_BITS - 1)
-    return cells.take(ends).astype(np.int64), counts
+    count, label = (keys & (_TAGS - 1)) >> 1, keys & 1
+    drawn, positives = (np.cumsum(amounts, dtype=np.int64).take(ends) for amounts in (count, count * label))
+    return cells.take(ends).astype(np.int64), np.diff([drawn - positives, positives, ends + 1], prepend=0)
 
 
 def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -160,8 +186,8 @@ def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def choose_splits(cells: np.ndarray, counts: np.ndarray, width: int, positive_weights: np.ndarray) -> np.ndarray:
     """Each counted node's SPLIT with the least weighted Gini impurity, given each node's positive weight."""
     # A run holds the cells of one node and slot. Every cell but a run's last is a possible left side's end.
-    starts, lengths = _runs(cells // MAX_BINS)
-    ends, node = starts + lengths - 1, cells[starts] // (width * MAX_BINS)
+    starts, lengths = _runs(cells // FINEST_BINS)
+    ends, node = starts + lengths - 1, cells[starts] // (width * FINEST_BINS)
     running = np.cumsum(counts, axis=1)
     before = running[:, starts] - counts[:, starts]
     left = (running[:2] - np.repeat(before[:2], lengths, axis=1)).astype(np.float64)
@@ -178,8 +204,8 @@ def choose_splits(cells: np.ndarray, counts: np.ndarray, width: int, positive_we
 
     splits = np.empty(len(best), SPLIT)
     splits["node"] = node[run]
-    splits["slot"] = np.where(np.isfinite(cost[best]), cells[best] // MAX_BINS % width, -1)
-    splits["bin"] = (cells[best] + cells[np.minimum(best + 1, len(cells) - 1)] - 1) // 2 % MAX_BINS
+    splits["slot"] = np.where(np.isfinite(cost[best]), cells[best] // FINEST_BINS % width, -1)
+    splits["bin"] = (cells[best] + cells[np.minimum(best + 1, len(cells) - 1)] - 1) // 2 % FINEST_BINS
     splits["total"] = (running[:, ends[run]] - before[:, run]).T
     splits["left"] = (running[:, best] - before[:, run]).T
     return splits

@@ -1,4 +1,4 @@
-"""Scoring rows with a forest. Both ways, broadcasting the trees or shuffling the rows, give equal scores."""
+"""Counting a wave of trees' votes on rows. Both ways, broadcasting the trees or shuffling the rows, count alike."""
 
 from collections.abc import Iterator, Sequence
 from functools import cached_property
@@ -8,16 +8,25 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from creditloom.functions.sql import with_sql
-from creditloom.models.forest_nodes import MAX_DEPTH, NODE, Crown, Pruning, Walker, tree_chunks
-from creditloom.models.training_sets import BinEdges, scored_schema, to_bins, with_scores
+from creditloom.functions.sql import quote, with_sql
+from creditloom.models.binning import BinEdges, to_bins
+from creditloom.models.forest_nodes import (
+    MAX_DEPTH,
+    Crown,
+    Pruning,
+    Walker,
+    from_node_arrays,
+    tree_chunks,
+    trees_by_set,
+)
 from creditloom.operators.arrow_tasks import (
-    PARCELS,
     Batch,
     cogroup_in_lanes,
     column_matrix,
-    pack_records,
-    unpack_records,
+    flattened,
+    gather_by_address,
+    list_array,
+    list_matrix,
 )
 from creditloom.session import whole_waves
 from creditloom.sources.storage import checkpoint
@@ -26,6 +35,9 @@ VISITS_PER_GROUP = 1_500_000
 VISITS_PER_TASK = 6_000_000
 ROWS_PER_GROUP = 1_024
 
+_VISITS = "address long, row_no array<long>, root array<int>, bins array<byte>"
+_VOTES = "address long, place array<long>, stretch array<long>, votes array<double>"
+
 
 class Ballot:
     """Which trees vote in which model, given each candidate's offer size, number of trees and pruning.
@@ -48,68 +60,59 @@ class Ballot:
         forest, tree = np.divmod(trees, self.sizes[-1])
         return forest * len(self.sizes) + np.searchsorted(self.sizes, tree, side="right")
 
-    def scores(self, votes: np.ndarray) -> np.ndarray:
-        """Votes by stretch, pruning and row as scores by row and model."""
-        totals = votes.reshape(-1, len(self.offer_sizes), len(self.sizes), *votes.shape[1:]).cumsum(axis=2)
-        return np.array([of_set[at] / self.sizes[at[1]] for of_set in totals for at in self.readings]).T
-
+    def totals(self, votes: np.ndarray) -> np.ndarray:
+        """Votes by stretch, pruning and row as their sums by row and model."""
+        running = votes.reshape(-1, len(self.offer_sizes), len(self.sizes), *votes.shape[1:]).cumsum(axis=2)
+        return np.array([of_set[at] for of_set in running for at in self.readings]).T
 
-def score_by_broadcast(
-    rows: DataFrame, features: Sequence[str], edges: list[BinEdges], ballot: Ballot, crown: Crown, subtrees: DataFrame
-) -> DataFrame:
-    """Graft small subtrees onto the crown, and score without a shuffle."""
-    whole = rows.sparkSession.sparkContext.broadcast(tuple(graft(crown, subtrees.toArrow())))
-    return rows.mapInArrow(_Voting(features, edges, ballot, whole).score_in_crown, scored_schema(rows, features))
 
-
-def score_by_shuffle(
-    rows: DataFrame, features: Sequence[str], edges: list[BinEdges], ballot: Ballot, crown: Crown, subtrees: DataFrame
-) -> DataFrame:
-    """Send each row to the plots that the crown leads it to, and bring the plots' votes back to the row."""
-    spark = rows.sparkSession
-    voting = _Voting(features, edges, ballot, spark.sparkContext.broadcast(tuple(crown)))
+def vote_by_shuffle(rows: DataFrame, voting: "Voting", subtrees: DataFrame, n_trees: int) -> DataFrame:
+    """Send each row to the plots that the crown leads it to, and add the votes that come back to its ``scores``."""
     # Stored, because the numbers must be the same on the way out and on the way back.
     numbered = checkpoint(with_sql(rows, {"row_no": "monotonically_increasing_id()"}))
-    tasks = whole_waves(spark, numbered.count() * len(edges) * ballot.trees_per_set / VISITS_PER_TASK)
+    tasks = whole_waves(rows.sparkSession, numbered.count() * n_trees / VISITS_PER_TASK)
 
-    travellers = numbered.select("row_no", *features)
+    travellers = numbered.select("row_no", *map(quote, voting.features))
     loads = checkpoint(travellers.mapInArrow(voting.count_visits, "address long, load long"))
-    visits = travellers.mapInArrow(voting.send_to_plots, PARCELS)
-    first_row_no = "substr(content, 1, 8)"
-    meetings = cogroup_in_lanes(visits, subtrees, loads, first_row_no, VISITS_PER_GROUP, tasks)
-    votes = meetings.applyInArrow(lambda arrived, plot: voting.vote_in_plot(arrived, plot), PARCELS)
+    visits = travellers.mapInArrow(voting.send_to_plots, _VISITS)
+    meetings = cogroup_in_lanes(visits, subtrees, loads, "row_no[0]", VISITS_PER_GROUP, tasks)
+    votes = meetings.applyInArrow(lambda arrived, plot: voting.vote_in_plot(arrived, plot), _VOTES)
 
     homes = with_sql(numbered, {"address": f"row_no DIV {ROWS_PER_GROUP}"})
     left, right = (side.repartition(tasks, "address").groupBy("address") for side in (homes, votes))
-    return left.cogroup(right).applyInArrow(
-        lambda home, returned: voting.score_with_votes(home, returned), scored_schema(rows, features)
-    )
+    return left.cogroup(right).applyInArrow(lambda home, returned: voting.add_votes(home, returned), rows.schema)
 
 
 def graft(crown: Crown, subtrees: pa.Table) -> Crown:
-    """The whole forest as one crown that continues nowhere."""
+    """A whole wave as one crown that continues nowhere."""
     parts, length = [crown.nodes.copy()], len(crown.nodes)
     for at, plot in enumerate(subtrees["address"].to_pylist()):
-        grown, leaves = unpack_records(subtrees.slice(at, 1), NODE), crown.leaves_of(plot)
+        grown, leaves = from_node_arrays(subtrees.slice(at, 1)), crown.leaves_of(plot)
         grown["left"] += (grown["left"] > 0) * np.int32(length - len(leaves))
         parts[0][leaves] = grown[: len(leaves)]
         parts.append(grown[len(leaves) :])
         length += len(parts[-1])
-    return Crown(np.concatenate(parts), np.full(length, -1, np.int8), np.zeros(length, np.int8))
+    return Crown(np.concatenate(parts))
 
 
-class _Voting:
-    """The task side of scoring."""
+class Voting:
+    """The task side of scoring with one broadcast crown."""
 
     def __init__(self, features: Sequence[str], edges: list[BinEdges], ballot: Ballot, crown: Broadcast):
         self.features, self.edges, self.ballot, self.shared_crown = features, edges, ballot, crown
-        self.visit_type = np.dtype([("row_no", "<i8"), ("root", "<i4"), ("bins", "u1", (len(features),))])
-        self.vote_type = np.dtype([("place", "<i4"), ("stretch", "<i4"), ("votes", "<f8", (len(ballot.prunings),))])
 
     @cached_property
     def crown(self) -> Crown:
         return Crown(*self.shared_crown.value)
 
+    @cached_property
+    def continuations(self) -> tuple[np.ndarray, np.ndarray]:
+        return self.crown.continuations()
+
+    @cached_property
+    def trees(self) -> np.ndarray:
+        return self.crown.nodes["tree"][self.crown.nodes["depth"] == 0]
+
     @cached_property
     def walker(self) -> Walker:
         return Walker(self.crown.nodes, self.ballot.prunings)
@@ -117,60 +120,68 @@ class _Voting:
     @cached_property
     def crown_votes(self) -> list[np.ndarray]:
         """Under each pruning, the vote of a row that stops at each node; 0 where a plot will vote instead."""
-        nodes, continues = self.crown.nodes, self.crown.plot >= 0
-        if not continues.any():
+        nodes = self.crown.nodes
+        if not len(self.crown.leaves):
             return [nodes["probability"].copy()] * len(self.ballot.prunings)
+        continues = self.continuations[0] >= 0
         return [nodes["probability"] * ~(continues & pruning.allows(nodes)) for pruning in self.ballot.prunings]
 
-    def score_in_crown(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def vote_in_crown(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add the votes of a crown that continues nowhere to each row's ``scores``."""
         for batch in batches:
-            yield with_scores(batch, self.features, self.ballot.scores(self._votes_in_crown(batch)))
+            yield self._with_votes(batch, self._votes_in_crown(batch))
 
     def count_visits(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        loads = np.zeros(self.crown.plot.max() + 1, np.int64)
+        """How many visits each plot is to get."""
+        loads = np.zeros(len(self.crown.bounds), np.int64)
         for *_, node in self._visits(batches):
-            np.add.at(loads, self.crown.plot.take(node), 1)
+            np.add.at(loads, self.continuations[0].take(node), 1)
         yield pa.record_batch([np.flatnonzero(loads), loads[loads > 0]], ["address", "load"])
 
     def send_to_plots(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The visits, addressed to their plots."""
+        plot, root = self.continuations
         for batch, bins, row, node in self._visits(batches):
-            visits = np.empty(len(row), self.visit_type)
-            visits["row_no"], visits["bins"] = batch["row_no"].to_numpy().take(row), bins.take(row, axis=0)
-            visits["root"] = self.crown.root.take(node)
-            yield pack_records(self.crown.plot.take(node), visits)
+            visits = {"row_no": batch["row_no"].to_numpy().take(row), "root": root.take(node)}
+            yield gather_by_address(plot.take(node), visits | {"bins": bins.take(row, axis=0).view(np.int8)})
 
     def vote_in_plot(self, arrived: pa.Table, plot: pa.Table) -> pa.Table:
         """The plot's votes, summed per row and stretch and addressed to the row's group."""
-        visits, nodes = unpack_records(arrived, self.visit_type), unpack_records(plot, NODE)
-        root = visits["root"].astype(np.intp)
-        row_nos, row = np.unique(visits["row_no"], return_inverse=True)
-        stretch = self.ballot.stretch_of(nodes["tree"]).take(root)
-        tallies, tally = np.unique(stretch * len(row_nos) + row, return_inverse=True)
-
-        returned = np.empty(len(tallies), self.vote_type)
-        stops = Walker(nodes, self.ballot.prunings).stops(root, visits["bins"].copy(), np.arange(len(visits)))
-        for pruning_no, (pruning, stop) in enumerate(zip(self.ballot.prunings, stops)):
-            votes = nodes["probability"].take(stop) * pruning.allows(nodes).take(root)
-            returned["votes"][:, pruning_no] = np.bincount(tally, votes, len(tallies))
-        returned["stretch"], row = np.divmod(tallies, len(row_nos))
-        addresses, returned["place"] = np.divmod(row_nos[row], ROWS_PER_GROUP)
-        return pa.Table.from_batches([pack_records(addresses, returned)])
-
-    def score_with_votes(self, home: pa.Table, parcels: pa.Table) -> pa.Table:
+        nodes, root = from_node_arrays(plot), flattened(arrived, "root").astype(np.intp)
+        bins = flattened(arrived, "bins").view(np.uint8).reshape(-1, len(self.features))
+        row_nos, row = np.unique(flattened(arrived, "row_no"), return_inverse=True)
+        tallies, tally = np.unique(self.ballot.stretch_of(nodes["tree"]).take(root) * len(row_nos) + row, False, True)
+
+        stops = Walker(nodes, self.ballot.prunings).stops(root, bins, np.arange(len(root)))
+        votes = [
+            np.bincount(tally, nodes["probability"].take(stop) * pruning.allows(nodes).take(root), len(tallies))
+            for pruning, stop in zip(self.ballot.prunings, stops)
+        ]
+        stretch, row = np.divmod(tallies, len(row_nos))
+        addresses, place = np.divmod(row_nos[row], ROWS_PER_GROUP)
+        returned = {"place": place, "stretch": stretch, "votes": np.array(votes, np.float64).T}
+        return pa.Table.from_batches([gather_by_address(addresses, returned)])
+
+    def add_votes(self, home: pa.Table, returned: pa.Table) -> pa.Table:
+        """Add the votes of the crown, and those that the plots returned, to a group of rows' ``scores``."""
         home = home.sort_by("row_no").drop_columns(["row_no", "address"])
-        votes, returned = self._votes_in_crown(home), unpack_records(parcels, self.vote_type)
-        tally = returned["stretch"].astype(np.intp) * home.num_rows + returned["place"]
-        for pruning_no, cast in enumerate(returned["votes"].T):
+        votes = self._votes_in_crown(home)
+        tally = flattened(returned, "stretch") * home.num_rows + flattened(returned, "place")
+        for pruning_no, cast in enumerate(flattened(returned, "votes").reshape(-1, votes.shape[1]).T):
             votes[:, pruning_no] += np.bincount(tally, cast, len(votes) * home.num_rows).reshape(len(votes), -1)
-        return with_scores(home, self.features, self.ballot.scores(votes))
+        return self._with_votes(home, votes)
+
+    def _with_votes(self, batch: Batch, votes: np.ndarray) -> Batch:
+        totals = list_matrix(batch, "scores") + self.ballot.totals(votes)
+        return batch.drop_columns("scores").append_column("scores", list_array(totals))
 
     def _walks(self, batch: Batch, walker: Walker) -> Iterator[tuple]:
         values = column_matrix(batch, self.features)
-        for set_no, edges in enumerate(self.edges):
-            bins = np.ascontiguousarray(to_bins(values, edges).T)
-            for trees in tree_chunks(set_no, self.ballot.trees_per_set, len(bins)):
+        for set_no, of_set in trees_by_set(self.trees, self.ballot.trees_per_set):
+            bins = np.ascontiguousarray(to_bins(values, self.edges[set_no]).T)
+            for trees in tree_chunks(of_set, len(bins)):
                 row = np.tile(np.arange(len(bins)), len(trees))
-                yield trees, bins, row, walker.stops(np.repeat(trees, len(bins)), bins, row)
+                yield trees, bins, row, walker.stops(np.repeat(trees - self.trees[0], len(bins)), bins, row)
 
     def _votes_in_crown(self, batch: Batch) -> np.ndarray:
         votes = np.zeros((len(self.edges) * self.ballot.stretches_per_set, len(self.ballot.prunings), batch.num_rows))
@@ -186,6 +197,6 @@ class _Voting:
         walker = Walker(self.crown.nodes, [Pruning(MAX_DEPTH, 0)])
         for batch in batches:
             for _, bins, row, (node,) in self._walks(batch, walker):
-                going_on = np.flatnonzero(self.crown.plot.take(node) >= 0)
+                going_on = np.flatnonzero(self.continuations[0].take(node) >= 0)
                 if len(going_on):
                     yield batch, bins, row.take(going_on), node.take(going_on)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.functions.sql import double_literal, quote, with_sql
 from creditloom.models.training_sets import TrainingSets, scored_schema, with_scores
-from creditloom.operators.arrow_tasks import column_matrix, sum_over_partitions, unpack
+from creditloom.operators.arrow_tasks import column_matrix, list_matrix, sum_over_partitions
 from creditloom.operators.sampling import balanced_weights
 from creditloom.operators.scaling import scaling_constants
 
@@ -103,13 +103,14 @@ def _minimise(sets: TrainingSets, centers: np.ndarray, scales: np.ndarray, c: np
     accepted = np.zeros((len(sets), len(c), len(is_penalised)))
     trial, lowest = accepted.copy(), np.full((len(sets), len(c)), np.inf)
     unfinished = {no for no, sizes in enumerate(sets.class_sizes) if all(sizes)}
-    summarise = partial(_derivatives, centers, scales, sets.class_weights(balanced_weights))
+    summarise = partial(_derivatives, sets.features, centers, scales, sets.class_weights(balanced_weights))
 
     for _ in range(MAX_ITERATIONS):
         if not unfinished:
             break
         at_trial = partial(summarise, {no: trial[no] for no in unfinished})
-        for no, derivatives in sum_over_partitions(sets.blocks, sets.partitions, at_trial).items():
+        for no, sums in sum_over_partitions(sets.table, sets.partitions, at_trial).items():
+            derivatives = sums.reshape(len(c), -1, len(is_penalised))
             objective = derivatives[:, 0, 0] + (penalty * trial[no] ** 2).sum(axis=1) / 2
             gradient = derivatives[:, 1] + penalty * trial[no]
             hessian = derivatives[:, 2:] + penalty[:, :, None] * np.eye(len(is_penalised))
@@ -124,6 +125,7 @@ def _minimise(sets: TrainingSets, centers: np.ndarray, scales: np.ndarray, c: np
 
 
 def _derivatives(
+    features: Sequence[str],
     centers: np.ndarray,
     scales: np.ndarray,
     class_weights: np.ndarray,
@@ -132,16 +134,17 @@ def _derivatives(
 ) -> dict[int, np.ndarray]:
     """Per set and candidate, the rows' loss at [0, 0], its gradient in row 1 and its Hessian below."""
     sums = {}
-    for no, block in unpack(batches):
-        if no not in coefficients:
-            continue
-        scaled, label = (block["values"] - centers[no][:, None]) / scales[no][:, None], block["label"]
-        design, weight = np.vstack([scaled, np.ones(len(label))]), class_weights[no][label]
-        totals = sums.setdefault(no, np.zeros((len(coefficients[no]), len(design) + 2, len(design))))
-        for total, log_odds in zip(totals, coefficients[no] @ design):
-            log_normaliser = np.logaddexp(0, log_odds)
-            probability = np.exp(log_odds - log_normaliser)
-            total[0, 0] += weight @ (log_normaliser - label * log_odds)
-            total[1] += design @ (weight * (probability - label))
-            total[2:] += (design * (weight * probability * (1 - probability))) @ design.T
+    for batch in batches:
+        values, member_of = column_matrix(batch, features), list_matrix(batch, "member_of")
+        for no, of_set in coefficients.items():
+            inside = member_of[:, no]
+            scaled, label = (values[:, inside].T - centers[no]) / scales[no], batch["label"].to_numpy()[inside]
+            design, weight = np.vstack([scaled.T, np.ones(len(label))]), class_weights[no][label]
+            totals = sums.setdefault(no, np.zeros((len(of_set), len(design) + 2, len(design))))
+            for total, log_odds in zip(totals, of_set @ design):
+                log_normaliser = np.logaddexp(0, log_odds)
+                probability = np.exp(log_odds - log_normaliser)
+                total[0, 0] += weight @ (log_normaliser - label * log_odds)
+                total[1] += design @ (weight * (probability - label))
+                total[2:] += (design * (weight * probability * (1 - probability))) @ design.T
     return sums

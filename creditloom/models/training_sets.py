@@ -1,46 +1,36 @@
-"""Training rows laid out for repeated passes, and the bins in which trees see them."""
+"""Training rows, stored once for repeated passes however many training sets they belong to."""
 
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property, partial
-from itertools import pairwise
+from functools import cached_property
 from threading import Lock
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from creditloom.functions.draws import SEED, fraction_of, random_bits
-from creditloom.functions.sql import double_literal, quote
-from creditloom.operators.arrow_tasks import PARCELS, Batch, column_matrix, list_array, pack, unpack
-from creditloom.operators.quantiles import equal_frequency_edges
+from creditloom.functions.draws import SEED, random_bits
+from creditloom.functions.sql import quote
+from creditloom.models.binning import FINEST_BINS, BinEdges, Cells, summarise_features
+from creditloom.operators.arrow_tasks import Batch, list_array
 from creditloom.session import partition_count, task_slots
 from creditloom.sources.storage import checkpoint
 
-MIN_ROWS_PER_PARTITION = 4_000
+# A row counts once for each set that it is in.
+MIN_ROWS_PER_PARTITION = 6_000
 ROWS_PER_FULL_PARTITION = 100_000
 MAX_ROWS_PER_PARTITION = 4_000_000
-MAX_ROWS_PER_BLOCK = 16_384
-PROBES_FOR_BIN_EDGES = 10_000
-FINEST_BINS = 256
-
-# For each feature, the ascending values that separate its bins.
-BinEdges = list[np.ndarray]
 
 
 @dataclass(frozen=True)
 class TrainingSets:
     """Sets of labelled rows, such as the five complements of five folds, that are fitted side by side.
 
-    ``rows`` has ``set_no``, ``label``, ``draw`` and the features. ``draw`` holds random bits from the
-    row's key, from which bootstrap counts and row samples follow. ``blocks`` stores the same rows as
-    parcels addressed by set, each with the arrays ``values``, ``label`` and ``draw``.
+    The stored ``table`` has ``member_of``, one flag per set, then ``label``, ``draw`` and the features. ``draw``
+    holds random bits from the row's key, from which bootstrap counts and row samples follow.
     """
 
-    rows: DataFrame
-    blocks: DataFrame
+    table: DataFrame
     partitions: int
     features: tuple[str, ...]
     class_sizes: tuple[tuple[int, int], ...]
@@ -54,27 +44,34 @@ class TrainingSets:
         rows: DataFrame,
         key: str,
         features: Sequence[str],
-        set_no: str = "0",
+        is_member: str = "true",
         n_sets: int = 1,
         unweighted: Collection[int] = (),
         seed: int = SEED,
     ) -> "TrainingSets":
-        """Lay out rows. ``set_no`` is an expression or a generator giving the sets that a row belongs to.
+        """Lay out rows. The condition ``is_member`` says whether a row belongs to the set numbered ``set_no``.
 
         The sets listed in ``unweighted`` are fitted without class weights.
         """
-        draw = random_bits(quote(key), "fitting", seed)
-        members = rows.selectExpr(f"{set_no} AS set_no", "label", f"{draw} AS draw", *map(quote, features))
-        counts = {row[:2]: row[2] for row in members.groupBy("set_no", "label").count().collect()}
+        flagged = rows.selectExpr(
+            f"transform(sequence(0, {n_sets - 1}), set_no -> {is_member}) AS member_of",
+            "label",
+            f"{random_bits(quote(key), 'fitting', seed)} AS draw",
+            *map(quote, features),
+        )
+        counts = {row[:2]: row[2] for row in _by_set(flagged).groupBy("set_no", "label").count().collect()}
         class_sizes = tuple((counts.get((no, 0), 0), counts.get((no, 1), 0)) for no in range(n_sets))
-        placed, partitions = _place(members, np.sum(class_sizes, axis=1))
-        in_order = placed.sortWithinPartitions("set_no") if n_sets > 1 else placed
-        blocks = checkpoint(in_order.mapInArrow(partial(_pack_blocks, features), PARCELS))
-        return cls(members, blocks, partitions, tuple(features), class_sizes, unweighted, seed)
+        placed, partitions = _place(flagged, sum(counts.values()))
+        return cls(checkpoint(placed), partitions, tuple(features), class_sizes, unweighted, seed)
 
     def __len__(self) -> int:
         return len(self.class_sizes)
 
+    @property
+    def rows(self) -> DataFrame:
+        """A view with each row once per set that it is in, for aggregating by ``set_no``."""
+        return _by_set(self.table)
+
     def require_both_classes(self) -> None:
         """Raise unless every set has rows of both labels."""
         for n_negative, n_positive in self.class_sizes:
@@ -86,72 +83,33 @@ class TrainingSets:
         return np.array([(1, 1) if no in self.unweighted else rule(*self.class_sizes[no]) for no in range(len(self))])
 
     def bin_edges(self, max_bins: int) -> list[BinEdges]:
-        """For each set, the edges of at most ``max_bins`` similarly filled bins per feature."""
+        """For each set, the edges of at most ``max_bins`` similarly filled bins per feature, from all its rows."""
+        if not 2 <= max_bins <= FINEST_BINS:
+            raise ValueError(f"A feature needs from 2 to {FINEST_BINS} bins")
         with self._finding_edges:
-            return [[_thin_out(between, max_bins - 1) for between in of_set] for of_set in self._finest_edges]
+            edges = {key: cells.edges(max_bins) for key, cells in self._summaries.items()}
+        return [[edges.get((no, at), np.zeros(0)) for at in range(len(self.features))] for no in range(len(self))]
 
     @cached_property
-    def _finest_edges(self) -> list[BinEdges]:
-        """Placed by a bounded number of each set's own rows. Every row is then binned and fitted on."""
-        shares = _per_set(PROBES_FOR_BIN_EDGES / np.maximum(np.sum(self.class_sizes, axis=1), 1))
-        probes = self.rows.where(f"{fraction_of(random_bits('draw', 'bin edges'))} < {shares}")
-        found = equal_frequency_edges(probes, self.features, FINEST_BINS, ["set_no"]).toArrow().to_pylist()
-        edges = {(row["set_no"], row["column_name"]): row["edges"] for row in found}
-        return [[np.array(edges.get((no, name), [])) for name in self.features] for no in range(len(self))]
-
-    def binned_blocks(self, edges: Sequence[BinEdges]) -> DataFrame:
-        """The blocks with ``bins`` in place of their values."""
-
-        def bin_blocks(batches):
-            for set_no, block in unpack(batches):
-                block["bins"] = to_bins(block.pop("values"), edges[set_no])
-                yield pack(set_no, block)
-
-        return self.blocks.mapInArrow(bin_blocks, PARCELS)
+    def _summaries(self) -> dict[tuple[int, int], Cells]:
+        return summarise_features(self.table, self.features, len(self))
 
 
-def _per_set(numbers: Sequence[float]) -> str:
-    return f"array({', '.join(map(double_literal, numbers))})[set_no]"
+def _by_set(flagged: DataFrame) -> DataFrame:
+    listed = flagged.selectExpr("posexplode(member_of) AS (set_no, is_member)", "*")
+    return listed.where("is_member").drop("is_member", "member_of")
 
 
-def _place(members: DataFrame, set_sizes: np.ndarray) -> tuple[DataFrame, int]:
-    """The rows in partitions that are worth a task in every pass, and the number of those.
+def _place(rows: DataFrame, n_memberships: int) -> tuple[DataFrame, int]:
+    """The rows in partitions that are worth a task in every pass, at least two, and the number of those.
 
-    Large inputs already have such partitions and are not shuffled. Otherwise the sets are laid end to
-    end over the partitions, none on a single one: loads are equal, and each task reports on few sets.
+    Large inputs already have such partitions and are not shuffled.
     """
-    slots, n_rows = task_slots(members.sparkSession), int(set_sizes.sum())
-    if slots <= partition_count(members) <= n_rows // ROWS_PER_FULL_PARTITION:
-        return members, partition_count(members)
-
-    partitions = max(2, min(slots, n_rows // MIN_ROWS_PER_PARTITION), n_rows // MAX_ROWS_PER_PARTITION)
-    widths = set_sizes * partitions / max(n_rows, 1)
-    starts, widths = np.cumsum(widths) - widths, np.maximum(widths, 1.5)
-    home = f"int({_per_set(starts)} + {fraction_of('draw')} * {_per_set(widths)}) % {partitions}"
-    return members.repartitionById(partitions, F.expr(home)), partitions
-
-
-def _pack_blocks(features: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        set_nos = batch["set_no"].to_numpy()
-        starts = np.union1d(np.flatnonzero(np.diff(set_nos)) + 1, np.arange(0, len(set_nos), MAX_ROWS_PER_BLOCK))
-        for start, end in pairwise([*starts, len(set_nos)]):
-            rows = batch[start:end]
-            block = {
-                "values": column_matrix(rows, features),
-                "label": rows["label"].to_numpy().astype(np.uint8),
-                "draw": rows["draw"].to_numpy().view(np.uint64),
-            }
-            yield pack(set_nos[start], block)
-
-
-def _thin_out(edges: np.ndarray, at_most: int) -> np.ndarray:
-    return edges if len(edges) <= at_most else edges[np.linspace(0, len(edges) - 1, at_most).round().astype(int)]
-
-
-def to_bins(values: np.ndarray, edges: BinEdges) -> np.ndarray:
-    """The bin of each value in a matrix with one row per feature."""
-    return np.array([np.searchsorted(between, row) for between, row in zip(edges, values)], dtype=np.uint8)
+    slots, present = task_slots(rows.sparkSession), partition_count(rows)
+    if slots <= present <= n_memberships // ROWS_PER_FULL_PARTITION:
+        return rows, present
+    partitions = max(2, min(slots, n_memberships // MIN_ROWS_PER_PARTITION), n_memberships // MAX_ROWS_PER_PARTITION)
+    return rows.repartition(partitions, "draw"), partitions
 
 
 def scored_schema(rows: DataFrame, features: Sequence[str]) -> StructType:

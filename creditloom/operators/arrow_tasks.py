@@ -1,24 +1,20 @@
-"""Moving NumPy arrays through Spark: into tasks, across shuffles, and back as sums."""
+"""Moving NumPy arrays through Spark as typed columns: into tasks, across shuffles, and back as sums."""
 
-import gc
 import math
-import pickle
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from typing import Any
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
-from pyspark.sql.types import BinaryType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from creditloom.functions.sql import named, with_sql
 
-# A parcel is a run of bytes, and the address by which Spark groups it with others.
-PARCELS = StructType([StructField("address", LongType()), StructField("content", BinaryType())])
+SUMS = StructType([StructField("key", LongType()), StructField("sums", ArrayType(DoubleType()))])
 SUM_FAN_IN = 32
-OBJECTS_WORTH_FREEZING = 50_000
 
 Batch = pa.RecordBatch | pa.Table
 
@@ -34,69 +30,57 @@ def list_array(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
-def pack(address: int, content: Any) -> pa.RecordBatch:
-    """One parcel holding arrays, for use within the same Spark application."""
-    return pa.record_batch([pa.array([address], pa.int64()), pa.array([pickle.dumps(content)])], PARCELS.names)
+def flattened(batch: Batch, column: str) -> np.ndarray:
+    """All elements of an array column, row after row."""
+    return pc.list_flatten(batch[column]).to_numpy(zero_copy_only=False)
 
 
-def unpack(batches: Iterable[Batch]) -> Iterator[tuple[int, Any]]:
-    """The address and content of parcels made by ``pack``."""
-    for batch in batches:
-        for address, content in zip(batch["address"], batch["content"]):
-            yield address.as_py(), pickle.loads(content.as_buffer())
+def list_matrix(batch: Batch, column: str) -> np.ndarray:
+    """A column of equally long arrays as the rows of a matrix."""
+    return flattened(batch, column).reshape(batch.num_rows, -1)
 
 
-def pack_records(addresses: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
-    """Fixed-width records as one parcel per address, so that a shuffle moves runs instead of rows."""
+def gather_by_address(addresses: np.ndarray, columns: Mapping[str, np.ndarray]) -> pa.RecordBatch:
+    """One row per ``address``, with an array of each column's values: a shuffle then moves runs instead of rows."""
     order = np.argsort(addresses, kind="stable")
     starts = np.flatnonzero(np.diff(addresses[order], prepend=-1))
-    offsets = (np.append(starts, len(order)) * records.itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(records.take(order).view(np.uint8))]
-    contents = pa.Array.from_buffers(pa.binary(), len(starts), buffers)
-    return pa.record_batch([pa.array(addresses[order[starts]], pa.int64()), contents], PARCELS.names)
-
-
-def unpack_records(parcels: Batch, record_type: np.dtype) -> np.ndarray:
-    """All records in parcels made by ``pack_records``."""
-    return np.frombuffer(bytearray().join(parcels["content"].to_pylist()), record_type)
+    bounds = np.append(starts, len(order)).astype(np.int32)
+    arrays = {
+        name: pa.ListArray.from_arrays(bounds * math.prod(values.shape[1:]), values.take(order, axis=0).ravel())
+        for name, values in columns.items()
+    }
+    return pa.record_batch({"address": pa.array(addresses[order[starts]], pa.int64()), **arrays})
 
 
 def sum_over_partitions(
     table: DataFrame, partitions: int, summarise: Callable[[Iterator[pa.RecordBatch]], dict[int, np.ndarray]]
 ) -> dict[int, np.ndarray]:
-    """Add up, key by key, the fixed-size arrays that ``summarise`` makes of each partition.
+    """Add up, key by key, the fixed-size arrays that ``summarise`` makes of each partition; the sums are flat.
 
     Many partitions are added in stages, so no task and no collect sees over SUM_FAN_IN arrays per key.
     """
 
-    def summarise_partition(batches):
-        _freeze_loaded_modules()
-        return (pack(key, array) for key, array in summarise(batches).items())
+    def as_rows(sums: Mapping[int, np.ndarray]) -> list[pa.RecordBatch]:
+        return [
+            pa.record_batch([pa.array([key], pa.int64()), list_array(np.float64(array).reshape(1, -1))], SUMS.names)
+            for key, array in sums.items()
+        ]
 
-    def add_group(parcels):
-        return pa.Table.from_batches([pack(key, array) for key, array in _add_parcels(parcels).items()])
+    def add_group(rows: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(as_rows(_add_by_key(rows)))
 
-    sums = table.mapInArrow(summarise_partition, PARCELS)
+    sums = table.mapInArrow(lambda batches: iter(as_rows(summarise(batches))), SUMS)
     while partitions > SUM_FAN_IN:
         partitions = math.ceil(partitions / SUM_FAN_IN)
         in_lanes = with_sql(sums, {"lane": f"spark_partition_id() % {partitions}"}).repartitionById(partitions, "lane")
-        sums = in_lanes.groupBy("lane", "address").applyInArrow(add_group, PARCELS)
-    return _add_parcels(sums.toArrow())
-
-
-def _freeze_loaded_modules() -> None:
-    """Keep long-lived objects out of the full garbage collection with which a Python worker ends each task.
-
-    Scanning NumPy, pandas and PySpark takes longer than a short task, and fitting runs thousands of those.
-    """
-    if len(gc.get_objects()) > OBJECTS_WORTH_FREEZING:
-        gc.freeze()
+        sums = in_lanes.groupBy("lane", "key").applyInArrow(add_group, SUMS)
+    return _add_by_key(sums.toArrow())
 
 
-def _add_parcels(parcels: pa.Table) -> dict[int, np.ndarray]:
+def _add_by_key(rows: pa.Table) -> dict[int, np.ndarray]:
     totals = {}
-    for key, array in unpack([parcels]):
-        totals[key] = totals[key] + array if key in totals else array
+    for key, sums in zip(rows["key"].to_pylist(), rows["sums"]):
+        totals[key] = totals.get(key, 0) + sums.values.to_numpy()
     return totals
 
 

@@ -75,22 +75,6 @@ def sketched_quantiles(
     return _finite_values(table, columns, by).groupBy(*by, "column_name").agg(*figures)
 
 
-def equal_frequency_edges(table: DataFrame, columns: Sequence[str], bins: int, by: Sequence[str] = ()) -> DataFrame:
-    """Ascending ``edges`` that cut each varying column into at most ``bins`` bins of similar size.
-
-    An edge lies midway between two neighbouring values, in the gap nearest to a quantile. Each column
-    of each group is sorted on its own, so this is meant for a sample of bounded size.
-    """
-    keys = [*by, "column_name"]
-    column = f"PARTITION BY {', '.join(keys)}"
-    counts = _finite_values(table, columns, by).groupBy(*keys, "value").agg(*named(n="count(1)"))
-    middle_rank = f"(sum(n) OVER ({column} ORDER BY value) - n / 2) / sum(n) OVER ({column})"
-    bin_no = f"if(count(1) OVER ({column}) <= {bins}, value, floor({bins} * {middle_rank}))"
-    following = {f"next_{name}": f"lead({name}) OVER ({column} ORDER BY value)" for name in ("value", "bin_no")}
-    gaps = with_sql(with_sql(counts, {"bin_no": bin_no}), following).where("bin_no < next_bin_no")
-    return gaps.groupBy(*keys).agg(*named(edges="array_sort(collect_list(value / 2 + next_value / 2))"))
-
-
 def _finite_values(table: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
     doubles = with_sql(table, {name: f"double({quote(name)})" for name in columns})
     return to_long(doubles, columns, by).where(is_finite("value"))

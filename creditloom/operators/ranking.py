@@ -20,8 +20,10 @@ from creditloom.functions.sql import named, quote, text_literal, with_sql
 from creditloom.session import task_slots
 
 MAX_BUCKET_BITS = 16
+MIN_RANDOM_BUCKETS = 256
 ROWS_PER_BUCKET = 250_000
 PROBES_PER_BUCKET = 16
+CROWDING = 64
 
 PartSizes = Callable[[dict[int, int]], Mapping[int, Sequence[int]]]
 
@@ -43,6 +45,12 @@ def range_edges(table: DataFrame, column: str) -> list:
     return [probes[step * len(probes) // buckets] for step in range(1, buckets)] if probes else []
 
 
+def probability_edges(n_rows: int) -> list[float]:
+    """Even edges from 0 to 1 for groups of ``n_rows`` probabilities, so many that crowded ones still spread."""
+    buckets = 1 << _bucket_bits(CROWDING * n_rows // ROWS_PER_BUCKET + 1)
+    return [step / buckets for step in range(1, buckets)]
+
+
 def with_range_bucket(table: DataFrame, column: str, edges: list | None = None) -> DataFrame:
     """Add a ``bucket`` that never falls as ``column`` rises, by binary search in ``range_edges``."""
     edges = range_edges(table, column) if edges is None else edges
@@ -56,7 +64,7 @@ def with_range_bucket(table: DataFrame, column: str, edges: list | None = None)
 
 def with_random_order(table: DataFrame, key: str, purpose: str, seed: int = SEED) -> DataFrame:
     """Add a pseudo-random ``sort_key`` drawn from ``key``, and the ``bucket`` that follows it."""
-    bits = _bucket_bits(32 * task_slots(table.sparkSession))
+    bits = _bucket_bits(max(MIN_RANDOM_BUCKETS, table.count() // ROWS_PER_BUCKET))
     drawn = with_sql(table, {"sort_key": random_bits(quote(key), purpose, seed)})
     return with_sql(drawn, {"bucket": f"int(shiftright(sort_key, {64 - bits}))"})
 

@@ -1,8 +1,10 @@
 """Starting a Spark session, and submitting independent jobs to it side by side."""
 
 import math
-from collections.abc import Callable, Mapping
+import threading
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -28,6 +30,10 @@ LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true"}
 
 MAX_CONCURRENT_JOBS = 8
 
+# By session and name, how many blocks currently need a setting switched on, and its value before the first.
+_switched: dict[tuple[SparkSession, str], tuple[int, str]] = {}
+_switching = threading.Lock()
+
 
 def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings; without ``master``, spark-submit's choice applies."""
@@ -37,6 +43,24 @@ def start_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+@contextmanager
+def switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
+    """Turn a setting on for a block. It gets its earlier value back once no thread is in such a block."""
+    with _switching:
+        users, earlier = _switched.get((spark, setting), (0, spark.conf.get(setting)))
+        _switched[spark, setting] = users + 1, earlier
+        spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        with _switching:
+            users, earlier = _switched.pop((spark, setting))
+            if users > 1:
+                _switched[spark, setting] = users - 1, earlier
+            else:
+                spark.conf.set(setting, earlier)
+
+
 def task_slots(spark: SparkSession) -> int:
     """How many tasks can run at once; at least two, so that work is always divided."""
     return max(2, spark.sparkContext.defaultParallelism)

@@ -13,10 +13,13 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from creditloom.session import switched_on
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-# Small row groups let a stored table be read by many more tasks than wrote it.
-STORED_TABLE_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 << 20}
+# Small row groups let a stored table be read by many more tasks than wrote it. A row may be megabytes
+# long, so Parquet must be free to check a row group's size after every one.
+STORED_TABLE_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -30,6 +33,26 @@ class MissingInputError(FileNotFoundError):
         super().__init__(f"{what} is missing from {where}; run the '{stage}' stage first")
 
 
+class OwnFolders:
+    """Keeps track of the folders that a job makes in this run, which are the only ones that it may remove."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self._made = spark, set()
+
+    def claim(self, path: str) -> str:
+        """Note that the job is about to write to a path. It is the job's own only if nothing is there yet."""
+        if not exists(self.spark, path):
+            self._made.add(path)
+        return path
+
+    def remove(self, path: str) -> None:
+        """Remove a folder if it is the job's own, and otherwise leave it."""
+        if path in self._made:
+            file_system, location = _locate(self.spark, path)
+            file_system.delete(location, True)
+            self._made.remove(path)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without the setting."""
     context = spark.sparkContext
@@ -61,22 +84,18 @@ def stored(table: DataFrame) -> DataFrame:
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     """A function like ``stored`` whose tables lie in a new folder, which is removed when the block ends."""
-    folder = new_folder(spark, "scratch")
+    own = OwnFolders(spark)
+    folder = own.claim(new_folder(spark, "scratch"))
     try:
         yield lambda table: _store_at(table, f"{folder}/{uuid.uuid4().hex}")
     finally:
-        file_system, location = _locate(spark, folder)
-        file_system.delete(location, True)
+        own.remove(folder)
 
 
 def _store_at(table: DataFrame, path: str) -> DataFrame:
     spark = table.sparkSession
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
+    with switched_on(spark, SHUFFLE_CLEANUP_SETTING):
         table.write.options(**STORED_TABLE_OPTIONS).parquet(path)
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
     return spark.read.schema(table.schema).parquet(path)
 
 
@@ -119,9 +138,11 @@ def write_table(table: DataFrame, path: str, file_format: str = "parquet", **opt
     file_system, location = _locate(spark, path)
     if file_system.exists(location) and not exists(spark, f"{path}/_SUCCESS"):
         names = [status.getPath().getName() for status in file_system.listStatus(location)]
-        if not all(name.startswith(("part-", ".part-", "_temporary")) for name in names):
+        partitions = [f"{options['partitionBy']}="] if "partitionBy" in options else []
+        written = ("part-", ".part-", "_temporary", *partitions)
+        if not all(name.startswith(written) for name in names):
             raise FileExistsError(f"{path} holds files that no job wrote; choose another output folder")
-    table.write.options(**options).save(path, file_format, mode="overwrite")
+    table.write.save(path, file_format, "overwrite", **options)
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:

@@ -1,6 +1,6 @@
 """Comparing Spark results with DuckDB's, and brute-force versions of a few computations."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import contextmanager, redirect_stdout
 from dataclasses import replace
 from io import StringIO
@@ -99,15 +99,17 @@ def session_setting(spark, name: str, value: str):
         spark.conf.set(name, earlier)
 
 
-def exact_logistic(labelled: pd.DataFrame, c: float = 1.0) -> Callable[[pd.DataFrame], pd.Series]:
+def exact_logistic(
+    labelled: pd.DataFrame, c: float = 1.0, features: Sequence[str] = FEATURES
+) -> Callable[[pd.DataFrame], pd.Series]:
     """The scoring function of the scaled, balanced, penalised logistic model, solved in memory."""
-    values, label = labelled[list(FEATURES)].astype(float), labelled["label"].to_numpy(int)
+    values, label = labelled[list(features)].astype(float), labelled["label"].to_numpy(int)
     weight = (len(label) / (2 * np.bincount(label)))[label]
 
     def design(rows: pd.DataFrame) -> pd.DataFrame:
-        return ((rows[list(FEATURES)] - values.mean()) / values.std(ddof=0).replace(0, 1)).assign(intercept=1.0)
+        return ((rows[list(features)] - values.mean()) / values.std(ddof=0).replace(0, 1)).assign(intercept=1.0)
 
-    inputs, penalty = design(labelled).to_numpy(), np.diag([1 / c] * len(FEATURES) + [0])
+    inputs, penalty = design(labelled).to_numpy(), np.diag([1 / c] * len(features) + [0])
     coefficients = np.zeros(len(penalty))
     for _ in range(80):
         probability = 1 / (1 + np.exp(-inputs @ coefficients))

@@ -7,15 +7,16 @@ import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 
-from creditloom.models import training_sets
+from creditloom.models import forest_growth, training_sets
+from creditloom.models.binning import to_bins
 from creditloom.models.boosting import BoostedModels, BoostingSettings
 from creditloom.models.families import BOOSTING, FAMILIES, FOREST, LOGISTIC, combinations
-from creditloom.models.forest import ForestModels, ForestSettings
+from creditloom.models.forest import ForestModels, ForestSettings, Wave
+from creditloom.models.forest_growth import Budget
 from creditloom.models.forest_nodes import Growth, Pruning, bootstrap_counts, draw_offers
-from creditloom.models.forest_voting import graft
 from creditloom.models.logistic import LogisticModels, LogisticSettings
 from creditloom.models.store import load_model, load_models, save_model
-from creditloom.models.training_sets import TrainingSets, to_bins
+from creditloom.models.training_sets import TrainingSets
 from creditloom.operators.arrow_tasks import sum_over_partitions
 from creditloom.operators.sampling import balanced_weights, boosting_weights
 from creditloom.session import partition_count, task_slots
@@ -69,15 +70,38 @@ def test_sums_over_many_partitions_are_taken_in_stages(spark):
     assert {parity: total.tolist() for parity, total in sums.items()} == {0: [500, 249_500], 1: [500, 250_000]}
 
 
-def test_no_training_set_lies_in_a_single_task(rows):
-    many = TrainingSets.of(rows, "id", FEATURES, "explode(sequence(0, 11))", 12)
-    spans = many.blocks.selectExpr("address", "spark_partition_id()").distinct().groupBy("address").count()
+def test_rows_are_stored_once_and_no_training_set_lies_in_a_single_task(rows):
+    many = TrainingSets.of(rows, "id", FEATURES, "true", 12)
+    spans = many.rows.selectExpr("set_no", "spark_partition_id()").distinct().groupBy("set_no").count()
     assert [row["count"] > 1 for row in spans.collect()] == [True] * 12
+    assert many.table.count() == rows.count()
+
+
+def test_bins_are_the_exact_values_where_few_and_evenly_filled_elsewhere(spark):
+    spread = np.random.default_rng(0).lognormal(0, 3, 40_000)
+    few = np.append(np.zeros(39_996), [-1e300, 1e-9, 2e-9, 7])
+    frame = pd.DataFrame({"spread": spread, "offset": 1e12 + spread.argsort(), "few": few, "label": np.int32(0)})
+    sets = TrainingSets.of(as_table(spark, frame.assign(id=frame.index)), "id", ["spread", "offset", "few"])
+    for max_bins in (5, 64):
+        *many_valued, exact = sets.bin_edges(max_bins)[0]
+        assert exact.tolist() == pytest.approx([-5e299, 5e-10, 1.5e-9, 3.5])
+        for bins in to_bins(frame[["spread", "offset"]].to_numpy().T, many_valued):
+            assert np.bincount(bins).tolist() == pytest.approx([len(frame) / max_bins] * max_bins, rel=0.13)
+
+
+def test_a_flag_of_fifty_rows_in_a_million_is_split_on(spark):
+    flags = [f"int(id % 20000 = {no}) AS flag_{no}" for no in range(8)]
+    table = spark.range(1_000_000).selectExpr("id", "int(id % 20000 < 8) AS label", *flags)
+    sets = TrainingSets.of(table, "id", table.columns[2:])
+    assert [edges.tolist() for edges in sets.bin_edges(32)[0]] == [[0.5]] * 8
+    (tree,) = BoostedModels.fit(sets, [BoostingSettings(max_depth=11, n_trees=1)]).sequences[0].cuts
+    assert set(tree.tolist()) == set(range(9))
 
 
 @pytest.mark.parametrize("family, settings", SMALL_SETTINGS, ids=["logistic", "forest", "boosting"])
 def test_well_partitioned_rows_give_the_same_models_without_a_shuffle(rows, monkeypatch, family, settings):
-    stored, membership = checkpoint(rows.drop("copy").repartition(task_slots(rows.sparkSession) + 1)), "int(id % 2)"
+    stored = checkpoint(rows.drop("copy").repartition(task_slots(rows.sparkSession) + 1))
+    membership = "set_no = id % 2"
     shuffled = TrainingSets.of(stored, "id", FEATURES[:8], membership, 2)
     monkeypatch.setattr(training_sets, "ROWS_PER_FULL_PARTITION", 1)
     in_place = TrainingSets.of(stored, "id", FEATURES[:8], membership, 2)
@@ -110,8 +134,8 @@ def test_logistic_fit_converges_on_separable_rows(spark):
 
 
 def test_every_forest_split_is_the_best_among_its_offered_features(sets):
-    fitted = ForestModels.fit(sets, [ForestSettings(n_trees=2)], rows_per_plot=100)
-    nodes, frame = graft(fitted.crown, fitted.subtrees.toArrow()).nodes, to_pandas(sets.rows)
+    fitted = ForestModels.fit(sets, [ForestSettings(n_trees=2)], budget=Budget(rows_per_plot=100))
+    nodes, frame = fitted.waves[0].load(with_subtrees=True).nodes, to_pandas(sets.rows)
     bins, label = to_bins(frame[FEATURES].to_numpy(float).T, fitted.edges[0]), frame["label"].to_numpy()
     offered = Growth(2, draw_offers(len(FEATURES), [3], sets.seed), np.ones(2), Pruning(30, 2)).offered_features(nodes)
 
@@ -142,14 +166,36 @@ def test_every_forest_split_is_the_best_among_its_offered_features(sets):
 
 def test_a_forest_is_the_same_however_its_work_is_divided(sets, rows):
     candidates = combinations(ForestSettings, max_depth=[1, 4, None], min_split_rows=[2, 90], n_trees=[3, 7])
-    usual, deep_crown = ForestModels.fit(sets, candidates), ForestModels.fit(sets, candidates, rows_per_plot=120)
-    assert len(deep_crown.crown.nodes) > 2 * len(usual.crown.nodes)
+    budgets = Budget(), Budget(rows_per_plot=120), Budget(rows_per_plot=120, max_crown_bytes=100)
+    usual, deep_crown, tiny_crowns = (ForestModels.fit(sets, candidates, budget=budget) for budget in budgets)
+    usual_size, deep_size, tiny_size = (len(fit.waves[0].load(False).nodes) for fit in (usual, deep_crown, tiny_crowns))
+    assert deep_size > 2 * usual_size and (len(tiny_crowns.waves), tiny_size) == (7, 3)
     expected = scores_of(usual, rows)
+    np.testing.assert_array_equal(scores_of(tiny_crowns, rows), expected)
     np.testing.assert_array_equal(scores_of(deep_crown, rows), expected)
     np.testing.assert_array_equal(scores_of(deep_crown, rows.coalesce(1), max_broadcast_bytes=0), expected)
     np.testing.assert_array_equal(scores_of(usual, rows, max_broadcast_bytes=0), expected)
 
 
+def test_shallow_forests_shuffle_no_rows(sets, rows, monkeypatch):
+    candidates = [ForestSettings(max_depth=8, n_trees=5)]
+    in_plots = ForestModels.fit(sets, candidates, budget=Budget(max_aggregated_depth=0))
+    monkeypatch.delattr(forest_growth, "_grow_plots")
+    np.testing.assert_array_equal(scores_of(ForestModels.fit(sets, candidates), rows), scores_of(in_plots, rows))
+
+
+def test_a_forest_of_several_waves_is_saved_whole_and_broadcast_once(spark, sets, rows, tmp_path, monkeypatch):
+    settings, budget = ForestSettings(n_trees=4), Budget(rows_per_slot=4000 // task_slots(spark))
+    save_model(spark, FOREST.using(budget=budget).fit(sets, settings), str(tmp_path))
+    loaded, expected = load_model(spark, str(tmp_path), FOREST.name).fitted, FOREST.fit(sets, settings).fitted
+    assert len(loaded.waves) == 2
+    assert dict(loaded.importances().collect()) == pytest.approx(dict(expected.importances().collect()))
+    scores = scores_of(expected, rows)
+    np.testing.assert_array_equal(scores_of(loaded, rows, max_broadcast_bytes=0), scores)
+    monkeypatch.delattr(Wave, "load")
+    np.testing.assert_array_equal(scores_of(expected, rows), scores)
+
+
 def test_forest_importance_finds_the_signal(sets):
     importances = dict(ForestModels.fit(sets, [ForestSettings(n_trees=20)]).importances().collect())
     assert sum(importances.values()) == pytest.approx(1)
@@ -157,9 +203,9 @@ def test_forest_importance_finds_the_signal(sets):
     assert importances["constant"] == 0
 
 
-@pytest.mark.parametrize("overlap", [False, True])
-def test_boosted_trees_follow_the_gradients_of_the_trees_before(sets, rows, overlap):
-    fitted = BoostedModels.fit(sets, [BoostingSettings(max_depth=2, n_trees=18)], overlap)
+@pytest.mark.parametrize("depth, options", [(4, {}), (2, {"overlap": True})], ids=["default", "overlapping"])
+def test_boosted_trees_follow_the_gradients_of_the_trees_before(sets, rows, depth, options):
+    fitted = BOOSTING.using(**options).fit(sets, BoostingSettings(max_depth=depth, n_trees=24)).fitted
     frame = to_pandas(rows).sort_values("id")
     label = frame["label"].to_numpy()
     weight = np.array(boosting_weights(*sets.class_sizes[0]))[label]
@@ -173,14 +219,21 @@ def test_boosted_trees_follow_the_gradients_of_the_trees_before(sets, rows, over
         for at, cut in enumerate(cuts):
             sides = np.array([goes_right & (node == at), ~goes_right & (node == at)])
             gains = ((sides @ gradient) ** 2 / (sides @ curvature + 1)).sum(axis=0)
-            if at > 0 or not overlap:
-                assert gains[cut] >= 0.99 * gains[(sides @ curvature > 1.01).all(axis=0)].max(initial=0)
+            if at > 0 or not options:
+                is_allowed = (sides @ curvature >= 1).all(axis=0) | (np.arange(len(gains)) == 0)
+                assert gains[cut] == pytest.approx(gains[is_allowed].max(), abs=1e-7)
             node = np.where(node == at, 2 * at + 1 + goes_right[cut], node)
         leaf = node - len(cuts)
         newton_steps = -np.bincount(leaf, gradient, len(leaves)) / (np.bincount(leaf, curvature, len(leaves)) + 1)
-        np.testing.assert_allclose(leaves, 0.3 * newton_steps, atol=5e-4)
+        np.testing.assert_allclose(leaves, 0.3 * newton_steps, atol=1e-10)
         margin += leaves[leaf]
-    np.testing.assert_allclose(scores_of(fitted, rows)[:, 0], 1 / (1 + np.exp(-margin)), atol=1e-6)
+    np.testing.assert_allclose(scores_of(fitted, rows)[:, 0], 1 / (1 + np.exp(-margin)), atol=1e-12)
+
+
+def test_the_seed_has_no_effect_on_boosting_with_all_rows_and_features(spark, sets, rows):
+    unseen, reseeded = as_table(spark, make_rows(1000, seed=5)), TrainingSets.of(rows, "id", FEATURES, seed=7)
+    first, second = (BoostedModels.fit(each, [BoostingSettings(n_trees=8)]) for each in (sets, reseeded))
+    np.testing.assert_allclose(scores_of(first, unseen), scores_of(second, unseen), rtol=1e-10)
 
 
 def test_overlapping_trees_costs_no_accuracy(spark, sets):
@@ -202,7 +255,7 @@ def test_overlapping_trees_costs_no_accuracy(spark, sets):
 )
 def test_sharing_passes_leaks_nothing_between_models(rows, family, candidates):
     features, scored = FEATURES[:8], rows.drop("copy")
-    all_and_odd = TrainingSets.of(rows, "id", features, "explode(sequence(0, int(id % 2)))", 2)
+    all_and_odd = TrainingSets.of(rows, "id", features, "set_no <= id % 2", 2)
     together = family.models.fit(all_and_odd, candidates)
     alone = family.models.fit(TrainingSets.of(rows.where("id % 2 = 1").repartition(3), "id", features), candidates[-1:])
     np.testing.assert_allclose(scores_of(together, scored)[:, -1], scores_of(alone, scored)[:, 0], atol=1e-6)

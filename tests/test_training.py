@@ -12,7 +12,6 @@ from creditloom.models.store import load_model, load_models
 from creditloom.operators.sampling import with_shuffled_folds
 from creditloom.plans import evaluation, features, fitting, scoring, training
 from creditloom.plans.features_sql import FEATURE_TABLES
-from creditloom.sources.csv_tables import write_csv
 from creditloom.sources.tables import literal_table
 from tests.support import TINY_FAMILIES, exact_logistic, pairwise_auc, read_report, run_sql, to_pandas
 
@@ -91,9 +90,10 @@ def test_logistic_tuning_equals_a_plain_cross_validation(spark, small_dir, tmp_p
     assert load_model(spark, f"{tmp_path}/models", LOGISTIC.name).settings.c == best.c
 
 
-def test_forest_tuning_searches_the_whole_grid(spark, small_dir, tmp_path):
-    results = to_pandas(training.tune_random_forest(spark, small_dir, str(tmp_path)))
+def test_forest_tuning_searches_the_whole_grid(spark, medium_dir, logistic_auc, tmp_path):
+    results = to_pandas(training.tune_random_forest(spark, medium_dir, str(tmp_path)))
     results = results.set_index("candidate").sort_index()
+    assert results["mean_auc"].tolist() == pytest.approx([logistic_auc] * 72, abs=0.08)
     best = results["mean_auc"].idxmax()
     assert results.index[results["is_best"]].tolist() == [best]
     assert load_model(spark, f"{tmp_path}/models", FOREST.name).settings == FOREST.grid[best - 1]
@@ -101,10 +101,54 @@ def test_forest_tuning_searches_the_whole_grid(spark, small_dir, tmp_path):
     assert (np.diff(by_depth, axis=0) > 0).all()
 
 
-def test_the_training_job_saves_each_winner_and_writes_its_reports(spark, small_dir, tmp_path):
-    write_csv(features.labelled_features(spark, small_dir), f"{tmp_path}/features/train")
-    summary = training.train_models(spark, f"{tmp_path}/features", f"{tmp_path}/train", TINY_FAMILIES)
-    summary = to_pandas(summary).set_index("model_name")
+def test_boosting_tuning_ranks_a_part_of_the_grid(spark, medium_dir, logistic_auc, tmp_path):
+    family = BOOSTING.narrowed(learning_rate=[0.01, 0.1], max_depth=[3, 5], n_trees=[100])
+    family = family.narrowed(feature_share=[0.8], row_share=[0.8])
+    results = to_pandas(training.tune_boosted_trees(spark, medium_dir, str(tmp_path), family.using(overlap=True)))
+    results = results.set_index("candidate").sort_index()
+    assert results["mean_auc"].tolist() == pytest.approx([logistic_auc] * 4, abs=0.08)
+    assert (np.diff(results["mean_train_auc"].to_numpy().reshape(2, 2)) > 0).all()
+    best = results["mean_auc"].idxmax()
+    assert results.index[results["is_best"]].tolist() == [best]
+    assert load_model(spark, f"{tmp_path}/models", BOOSTING.name).settings == family.grid[best - 1]
+
+
+def test_both_ways_of_balancing_stay_close_to_the_logistic_model(spark, medium_dir, labelled, logistic_auc, tmp_path):
+    results = to_pandas(training.compare_imbalance_strategies(spark, medium_dir, str(tmp_path)))
+    assert results["n_validation"].tolist() == [-(-len(labelled) // 5)] * 3
+    np.testing.assert_allclose(results[["class_weight_auc", "smote_auc"]], logistic_auc, atol=0.08)
+    np.testing.assert_allclose(results["auc_diff"], results["smote_auc"] - results["class_weight_auc"], atol=1.01e-4)
+    assert len(read_report(tmp_path / "reports/imbalance_comparison")) == 3
+
+
+def test_reloaded_models_score_alike_and_like_the_logistic_model(spark, medium_dir, feature_rows, exact_scores):
+    scores = to_pandas(fitting.save_and_reload_models(spark, medium_dir)).set_index("loan_id")
+    assert len(scores) == 3 * (feature_rows["dataset"] == "test").sum() and scores["score_before"].between(0, 1).all()
+    np.testing.assert_allclose(scores["score_after"], scores["score_before"], rtol=0, atol=1e-12)
+    assert all(own["score_after"].corr(exact_scores) >= 0.7 for _, own in scores.groupby("model_name"))
+
+
+def test_learning_curves_take_the_settings_of_the_tuned_models(spark, medium_dir, logistic_auc, trained):
+    summary, folder = trained
+    curves = to_pandas(training.learning_curves(spark, medium_dir, models_dir=f"{folder}/train/models"))
+    last = curves[curves["step_no"] == 8].set_index("model_name").loc[summary.index]
+    assert len(curves) == 24 and last["n_rows"].tolist() == pytest.approx(0.8 * summary["n_train"], abs=1)
+    assert last["validation_mean"].tolist() == pytest.approx([logistic_auc] * 3, abs=0.08)
+    assert last["validation_mean"].tolist() == pytest.approx(summary["tuned_auc"].tolist(), abs=0.01)
+    assert (last["validation_mean"] <= last["train_mean"] + 0.01).all()
+
+
+@pytest.fixture(scope="module")
+def trained(spark, medium_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("trained")
+    summary = training.train_and_tune_models(spark, medium_dir, str(folder), TINY_FAMILIES)
+    return to_pandas(summary).set_index("model_name"), folder
+
+
+def test_the_training_job_saves_each_winner_and_writes_its_reports(spark, logistic_auc, trained):
+    summary, tmp_path = trained
+    assert summary["n_train"].min() >= 8000
+    assert summary[["baseline_auc", "tuned_auc"]].to_numpy() == pytest.approx(np.full((3, 2), logistic_auc), abs=0.08)
     assert summary["n_candidates"].tolist() == [4, 4, 6]
     assert summary["auc_lift"].tolist() == pytest.approx(summary["tuned_auc"] - summary["baseline_auc"])
     assert (summary["auc_lift"] >= 0).all()
