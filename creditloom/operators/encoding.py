@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from creditloom.functions.sql import named, quote, text_array, text_literal, with_sql
 from creditloom.operators.columns import to_long
 from creditloom.operators.imputation import value_counts
+from creditloom.operators.lookup import join_spreading_hot_keys
 from creditloom.operators.ranking import MAX_BUCKET_BITS, with_range_bucket, with_row_number
 from creditloom.session import task_slots
 from creditloom.sources.storage import checkpoint
 
-MAX_INDICATOR_COLUMNS = 10_000
 MAX_BROADCAST_BYTES = 32 << 20
 BYTES_PER_LEVEL = 64
 
@@ -37,11 +37,6 @@ def indicator(value: str, level: str) -> str:
     return f"int({value} <=> {text_literal(level)})"
 
 
-def with_indicators(table: DataFrame, indicators: Mapping[str, tuple[str, str]]) -> DataFrame:
-    """Add indicators, given as ``name: (column, level)``."""
-    return with_sql(table, {name: indicator(quote(column), level) for name, (column, level) in indicators.items()})
-
-
 def learn_levels(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Every non-null level as ``column_name, value, n_rows, indicator, indicator_no``.
 
@@ -56,22 +51,16 @@ def learn_levels(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     return with_sql(numbered, {"indicator": "concat(column_name, '_', value)", "indicator_no": "int(indicator_no)"})
 
 
-def indicator_columns(levels: DataFrame) -> dict[str, tuple[str, str]]:
-    """Learned levels in the form that ``with_indicators`` takes.
+def indicator_flags(table: DataFrame, columns: Sequence[str], levels: DataFrame, key: str) -> DataFrame:
+    """Each row's ``key`` and ``flags``: 0 or 1 for every indicator, in the order of ``indicator_no``.
 
-    Column names are not case-sensitive, so a name that repeats another but for case gets its number added.
+    An array takes any number of levels and, unlike columns, names that differ only in case.
     """
-    rows = levels.orderBy("indicator_no").limit(MAX_INDICATOR_COLUMNS + 1).collect()
-    if len(rows) > MAX_INDICATOR_COLUMNS:
-        raise ValueError(f"More than {MAX_INDICATOR_COLUMNS} levels cannot be columns; use indicator_rows")
-    indicators, taken = {}, set()
-    for row in rows:
-        name = row.indicator
-        while name.casefold() in taken:
-            name += f"_{row.indicator_no}"
-        taken.add(name.casefold())
-        indicators[name] = row.column_name, row.value
-    return indicators
+    cells = to_long(table, columns, [key]).selectExpr(key, "to_json(array(column_name, value)) AS level")
+    numbers = levels.selectExpr("to_json(array(column_name, value)) AS level", "indicator_no")
+    raised = join_spreading_hot_keys(cells, numbers, "level").groupBy(key).agg(*named(ones="collect_set(indicator_no)"))
+    flags = f"transform(array_repeat(0, {levels.count()}), (zero, at) -> if(array_contains(ones, at + 1), 1, zero))"
+    return table.select(key).join(raised, key, "left").select(key, *named(flags=flags))
 
 
 def indicator_rows(

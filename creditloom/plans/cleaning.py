@@ -197,11 +197,14 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def align_columns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the undecided applications with the training indicators; report which are kept, added or dropped."""
-    tables = read_applications(spark, data_dir)
+    """Write the undecided applications with the training indicators; report which are kept, added or dropped.
+
+    The table ``test`` holds the flags as an array, and ``indicators`` the exact name of each place in it.
+    """
+    tables, folder = read_applications(spark, data_dir), output_dir or new_folder(spark, "aligned")
     levels = checkpoint(encoding.learn_levels(tables[TRAIN], MANY_VALUED))
-    conformed = encoding.with_indicators(tables[TEST].select(KEY, *MANY_VALUED), encoding.indicator_columns(levels))
-    write_table(conformed.drop(*MANY_VALUED), f"{output_dir or new_folder(spark, 'aligned')}/{TEST}")
+    write_table(encoding.indicator_flags(tables[TEST], MANY_VALUED, levels, KEY), f"{folder}/{TEST}")
+    write_table(levels.select("indicator_no", "indicator"), f"{folder}/indicators")
 
     in_test = imputation.value_counts(tables[TEST], MANY_VALUED).where("value IS NOT NULL")
     both = levels.join(in_test.withColumnRenamed("n_rows", "n_test"), ["column_name", "value"], "full")

@@ -93,17 +93,20 @@ def test_new_applications_need_a_saved_recipe_and_keep_their_rejections(spark, a
     assert set(read_report(tmp_path / "rejected")["reason"]) == {"outside_log_range"}
 
 
-def test_the_aligned_table_has_exactly_the_training_indicators(spark, tmp_path):
+@pytest.mark.parametrize("n_more_areas", [0, 10_001])
+def test_the_aligned_table_has_exactly_the_training_indicators(spark, tmp_path, n_more_areas):
+    areas = ["Rural", "Urban", "urban", *(f"zone {no:05}" for no in range(n_more_areas))]
     data_dir = write_tables(
         tmp_path,
-        loan_train=applications(property_area=["urban", "Urban", "Rural"], dependents=["3+", "3+", None]),
+        loan_train=applications(property_area=areas[::-1], dependents=[None] + ["3+"] * (len(areas) - 1)),
         loan_test=applications(property_area=["Urban", "Coastal"], dependents=["3+", None]),
     )
-    cleaning.align_columns(spark, data_dir, f"{tmp_path}/out")
-    aligned = spark.read.parquet(f"{tmp_path}/out/test")
-    areas = ["property_area_Rural", "property_area_Urban", "property_area_urban_3"]
-    assert aligned.columns == ["loan_id", *areas, "dependents_3+"]
-    assert sorted(map(tuple, aligned.collect())) == [("A0", 0, 1, 0, 1), ("A1", 0, 0, 0, 0)]
+    report = cleaning.align_columns(spark, data_dir, f"{tmp_path}/out").where("outcome != 'dropped'")
+    names = list(enumerate([*(f"property_area_{area}" for area in areas), "dependents_3+"], start=1))
+    for table in (report, spark.read.parquet(f"{tmp_path}/out/indicators")):
+        assert sorted(map(tuple, table.select("indicator_no", "indicator").collect())) == names
+    aligned, zeros = spark.read.parquet(f"{tmp_path}/out/test"), [0] * n_more_areas
+    assert sorted(map(tuple, aligned.collect())) == [("A0", [0, 1, 0, *zeros, 1]), ("A1", [0, 0, 0, *zeros, 0])]
 
 
 def test_levels_too_large_to_broadcast_give_the_same_flags(spark, awkward_dir):
