@@ -5,14 +5,27 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from creditloom.loans import EVENT_SCHEMA, SCORE_LOG_SCHEMA
-from creditloom.models.families import FAMILIES, FAMILY_NAMES, LOGISTIC, QUICK_FAMILIES
-from creditloom.plans import cleaning, evaluation, exploration, features, ingestion, run_reports, scoring, training
+from creditloom.loans import EVENT_SCHEMA, SCORE_LOG_SCHEMA, TRAIN
+from creditloom.models.families import BOOSTING, FAMILIES, FAMILY_NAMES, FOREST, LOGISTIC, QUICK_FAMILIES
+from creditloom.plans import (
+    cleaning,
+    evaluation,
+    exploration,
+    features,
+    ingestion,
+    later_decisions,
+    learned_cleaning,
+    learned_training,
+    run_reports,
+    scoring,
+    training,
+    undeclared,
+)
 from creditloom.plans.workflow import STAGES, Workflow
 from creditloom.session import start_session
-from creditloom.sources.deliveries import stream_deliveries
+from creditloom.sources.deliveries import read_deliveries, stream_deliveries
 from creditloom.sources.tables import read_stored_applications, stream_parquet
-from creditloom.streaming import intake, live_scoring, monitoring, upsert
+from creditloom.streaming import feed, intake, live_scoring, monitoring, upsert
 
 OPTIONS = {
     "landing": {"required": True, "help": "folder with delivered CSV files in train/ and test/"},
@@ -26,6 +39,10 @@ OPTIONS = {
     "stage": {"choices": STAGES, "help": "run only this stage, even if it is finished"},
     "model": {"choices": FAMILY_NAMES, "default": LOGISTIC.name, "help": "the model that decides"},
     "quick": {"action": "store_true", "help": "search only the cheap corner of each grid"},
+    "overlap": {"action": "store_true", "help": "approximate boosting with one pass per tree instead of one per level"},
+    "bins": {"type": int, "help": "bins per feature in trees, up to 256; by default 256 in forests and 32 in boosting"},
+    "dataset": {"default": TRAIN, "help": "the subfolder of the landing folder to read"},
+    "storms": {"action": "store_true", "help": "thin out copies before the shuffle, if one event may come very often"},
     "interval": {"help": "keep running with a batch this often, such as '1 minute'; by default stop when caught up"},
 }
 
@@ -43,14 +60,18 @@ def command(*options: str) -> Callable:
 
 
 def _families(args: argparse.Namespace):
-    return QUICK_FAMILIES if args.quick else FAMILIES
+    families = QUICK_FAMILIES if getattr(args, "quick", False) else FAMILIES
+    bins = {"max_bins": args.bins} if args.bins else {}
+    options = {FOREST.name: bins, BOOSTING.name: bins | {"overlap": args.overlap}}
+    return [family.using(**options.get(family.name, {})) for family in families]
 
 
 def _events(spark: SparkSession, args: argparse.Namespace):
-    return stream_parquet(spark, args.source, EVENT_SCHEMA)
+    events = stream_parquet(spark, args.source, EVENT_SCHEMA)
+    return feed.thin_out_copies(events) if args.storms else events
 
 
-@command("landing", "stage", "model", "quick")
+@command("landing", "stage", "model", "quick", "overlap", "bins")
 def _workflow(spark, args):
     """Run, or resume, all stages from delivered files to predictions."""
     workflow = Workflow(spark, args.landing, args.output, _families(args), args.model)
@@ -84,7 +105,7 @@ def _features(spark, args):
     features.write_feature_tables(spark, args.clean, args.output)
 
 
-@command("features", "quick")
+@command("features", "quick", "overlap", "bins")
 def _train(spark, args):
     """Tune and save the three models."""
     training.train_models(spark, args.features, args.output, _families(args)).show(truncate=False)
@@ -102,6 +123,31 @@ def _predict(spark, args):
     scoring.write_predictions(spark, args.features, args.models, args.output, args.model)
 
 
+@command("source", "features", "models", "model")
+def _evaluate_in_use(spark, args):
+    """Measure a saved model, week by week, against the decisions that followed its scores."""
+    events = spark.read.schema(EVENT_SCHEMA).parquet(args.source)
+    later_decisions.write_weekly_quality(events, args.features, args.models, args.output, args.model).show()
+
+
+@command("landing", "dataset")
+def _read_undeclared(spark, args):
+    """Read CSV files without a declared schema into a typed table, matching their columns by name."""
+    undeclared.read_dataset(read_deliveries(spark, args.landing), args.dataset, args.output)
+
+
+@command("landing")
+def _clean_undeclared(spark, args):
+    """Fill gaps and encode whatever columns and levels the delivered files have."""
+    learned_cleaning.write_clean_tables(read_deliveries(spark, args.landing), args.output)
+
+
+@command("clean", "overlap", "bins")
+def _train_undeclared(spark, args):
+    """Fit and save the three models on the tables written by clean-undeclared, and predict with the best."""
+    learned_training.train_and_score(spark, args.clean, args.output, _families(args))
+
+
 @command("data")
 def _report_runs(spark, args):
     """Write the reports on logged model runs."""
@@ -114,13 +160,13 @@ def _stream_ingest(spark, args):
     intake.start_file_ingestion(stream_deliveries(spark, args.landing), args.output, args.interval).awaitTermination()
 
 
-@command("source", "interval")
+@command("source", "storms", "interval")
 def _stream_validate(spark, args):
     """Accept or quarantine arriving events."""
     intake.start_validation(_events(spark, args), args.output, args.interval).awaitTermination()
 
 
-@command("source", "features", "models", "model", "interval")
+@command("source", "features", "models", "model", "storms", "interval")
 def _stream_score(spark, args):
     """Score arriving events."""
     events = _events(spark, args)
@@ -128,13 +174,13 @@ def _stream_score(spark, args):
     query.awaitTermination()
 
 
-@command("source", "interval")
+@command("source", "storms", "interval")
 def _stream_gaps(spark, args):
     """Keep the daily share of missing values current."""
     monitoring.start_missing_profile(_events(spark, args), args.output, args.interval).awaitTermination()
 
 
-@command("source", "interval")
+@command("source", "storms", "interval")
 def _stream_approvals(spark, args):
     """Keep the daily approval rates current."""
     monitoring.start_daily_approval_rates(_events(spark, args), args.output, args.interval).awaitTermination()
@@ -147,7 +193,7 @@ def _stream_metrics(spark, args):
     monitoring.start_threshold_metrics(score_log, args.output, args.interval).awaitTermination()
 
 
-@command("source", "start", "interval")
+@command("source", "start", "storms", "interval")
 def _stream_upsert(spark, args):
     """Merge arriving events into the table of applications."""
     undecided = spark.read.parquet(args.start)

@@ -6,3 +6,8 @@ SECONDS_PER_DAY = 86_400
 def utc_date(timestamp: str) -> str:
     """The UTC date of an instant, whatever the session's time zone."""
     return f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / {SECONDS_PER_DAY})))"
+
+
+def utc_week(timestamp: str) -> str:
+    """The Monday that starts the UTC week of an instant."""
+    return f"date_sub({utc_date(timestamp)}, weekday({utc_date(timestamp)}))"

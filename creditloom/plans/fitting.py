@@ -46,6 +46,13 @@ def predict_with_each(models: Sequence[Model], rows: DataFrame, keep: Sequence[s
     return stack_tables(scored, "model_name")
 
 
+def save_logistic_scorer(spark: SparkSession, data_dir: str, folder: str) -> None:
+    """Save the recipe in ``folder`` and, under ``models``, the logistic model of all decided applications."""
+    tables, recipe = prepare_features(spark, data_dir)
+    recipe.save(spark, folder)
+    save_model(spark, LOGISTIC.fit(as_training_set(tables[TRAIN])), f"{folder}/models")
+
+
 def fit_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scaling constants and coefficient of each term of the logistic model on all decided applications."""
     model = LOGISTIC.fit(as_training_set(labelled_features(spark, data_dir)))

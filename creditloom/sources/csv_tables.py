@@ -1,13 +1,13 @@
 """Tables and reports as folders of UTF-8 CSV files with a header."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from creditloom.functions.sql import quote, with_sql
-from creditloom.session import run_together
+from creditloom.session import run_together, switched_on
 from creditloom.sources.storage import write_table
 
 # Quotes are doubled, backslashes are ordinary and nothing is trimmed. Left to its defaults, the
@@ -50,6 +50,18 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return reader.csv(path, multiLine=True, enforceSchema=False, mode="FAILFAST")
 
 
+def write_csv_as(table: DataFrame, path: str, header: Sequence[str]) -> None:
+    """Write a table under other column names, which may differ from each other only in case."""
+    with switched_on(table.sparkSession, "spark.sql.caseSensitive"):
+        write_csv(table.toDF(*header), path)
+
+
+def read_csv_by_position(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """Read what ``write_csv_as`` wrote into these columns, each a name and a type, whatever the header says."""
+    reader = spark.read.schema(", ".join(columns)).options(**DIALECT)
+    return reader.csv(path, multiLine=True, mode="FAILFAST", maxColumns=len(columns) + 1)
+
+
 def csv_columns(spark: SparkSession, path: str) -> list[str]:
     """The column names in a CSV folder's header."""
     return spark.read.options(**DIALECT).csv(path).columns

@@ -1,16 +1,17 @@
-"""The lender's Parquet tables, each stored as ``<data_dir>/<name>.parquet`` (a file or a folder)."""
+"""The lender's Parquet tables, each stored as ``<data_dir>/<name>.parquet`` (a file or a folder).
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import partial
+The ingestion job instead writes its tables in one go, as the partitions ``<data_dir>/ingested/table=<name>``.
+"""
+
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from creditloom.loans import APPLICATION_SCHEMA, EVENT_SCHEMA, SCORE_LOG_SCHEMA, TEST, TRAIN
-from creditloom.session import run_together
-from creditloom.sources.storage import write_table
+from creditloom.loans import APPLICATION_SCHEMA, EVENT_SCHEMA, SCORE_LOG_SCHEMA, STATUS, TEST, TRAIN
+from creditloom.sources.storage import exists
 
 DATASET_TABLES = {TRAIN: "loan_train", TEST: "loan_test"}
 TABLE_SCHEMAS = {
@@ -18,9 +19,19 @@ TABLE_SCHEMAS = {
     "loan_test": APPLICATION_SCHEMA[:-1],
     "loan_feed": EVENT_SCHEMA,
     "loan_csv_lines": "file_name string, line_no long, dataset string, line_text string",
+    "broker_csv_lines": "file_id long, line_no long, dataset string, line_text string",
     "model_scores": SCORE_LOG_SCHEMA,
     "model_runs": "run_id long, study_id long, model_name string, run_kind string, strategy string, candidate int",
 }
+INGESTED = "ingested"
+REJECTED_LINES = "rejected_lines"
+INGESTED_SCHEMA = StructType(
+    [
+        *(StructField(name, StringType()) for name in ("file_name", "dataset", "position", "line_text", "reason")),
+        *APPLICATION_SCHEMA.fields,
+        StructField("table", StringType()),
+    ]
+)
 FILES_PER_BATCH = 1_000
 
 
@@ -31,9 +42,16 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder, with its declared schema."""
+    if name in DATASET_TABLES.values() and exists(spark, f"{data_dir}/{INGESTED}"):
+        return read_ingested(spark, data_dir).where(f"table = '{name}'").select(TABLE_SCHEMAS[name].names)
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_ingested(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All lines that the ingestion job accepted or rejected, each with the ``table`` that it went to."""
+    return spark.read.schema(INGESTED_SCHEMA).parquet(f"{data_dir}/{INGESTED}")
+
+
 def read_decided(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw applications that carry a decision."""
     return read_table(spark, data_dir, DATASET_TABLES[TRAIN])
@@ -46,13 +64,13 @@ def read_applications(spark: SparkSession, data_dir: str) -> dict[str, DataFrame
 
 def read_stored_applications(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """Like ``read_applications``, but with the files' own types and the identifiers that ingestion adds."""
-    paths = {dataset: table_path(data_dir, name) for dataset, name in DATASET_TABLES.items()}
-    return {dataset: spark.read.parquet(path).drop("dataset") for dataset, path in paths.items()}
-
-
-def write_parquet_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> None:
-    """Write tables, given by path, side by side, replacing earlier output."""
-    run_together(spark, *(partial(write_table, rows, path) for path, rows in tables.items()))
+    if not exists(spark, f"{data_dir}/{INGESTED}"):
+        return {dataset: spark.read.parquet(table_path(data_dir, name)) for dataset, name in DATASET_TABLES.items()}
+    decided, undecided = (
+        read_ingested(spark, data_dir).where(f"table = '{name}'").drop("dataset", "line_text", "reason", "table")
+        for name in DATASET_TABLES.values()
+    )
+    return {TRAIN: decided, TEST: undecided.drop(STATUS)}
 
 
 def stream_parquet(

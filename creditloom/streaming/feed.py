@@ -20,11 +20,18 @@ def once_per_event(events: DataFrame) -> DataFrame:
     Events and their copies may arrive any time later, and a watermark would discard such events.
     So there is none, and the state is one id per event, spread evenly by that id.
     """
-    return events.mapInArrow(_thin_out_copies, events.schema).dropDuplicates(["event_id"])
+    return events.dropDuplicates(["event_id"])
 
 
-def _thin_out_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Streams deduplicate only after the shuffle, where a storm of one event's copies would meet in one task."""
-    for batch in batches:
-        _, firsts = np.unique(batch["event_id"].to_numpy(), return_index=True)
-        yield batch.take(firsts)
+def thin_out_copies(events: DataFrame) -> DataFrame:
+    """Drop copies that lie close together, for a feed in which one event may be redelivered millions of times.
+
+    Streams deduplicate only after the shuffle, where such a storm would meet in one task. Apply this to the
+    events before starting a query on them; it changes no result, and costs a pass through Python.
+    """
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["event_id"].to_numpy(), return_index=True)[1])
+
+    return events.mapInArrow(first_copies, events.schema)

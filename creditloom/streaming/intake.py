@@ -9,6 +9,7 @@ from creditloom.functions.sql import named, with_sql
 from creditloom.loans import KEY, NUMERIC_PREDICTORS, PREDICTORS, STATUS
 from creditloom.operators.validation import missing_cells
 from creditloom.plans.ingestion import accepted_rows, parse_applications, rejected_lines
+from creditloom.sources.deliveries import number_lines
 from creditloom.sources.storage import new_folder
 from creditloom.streaming.feed import once_per_event, stream_feed
 from creditloom.streaming.sinks import append_to_tables, read_output
@@ -22,7 +23,7 @@ FAULTS = {
 }
 
 
-def start_file_ingestion(lines: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
+def start_file_ingestion(text: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
     """Append delivered lines to ``applications`` or ``rejected``, and their counts per file to ``tallies``."""
 
     def route(parsed: DataFrame) -> dict[str, DataFrame]:
@@ -37,7 +38,7 @@ def start_file_ingestion(lines: DataFrame, output_dir: str, interval: str | None
             "tallies": parsed.groupBy("file_name").agg(*tallies),
         }
 
-    return append_to_tables(parse_applications(lines), route, output_dir, interval)
+    return append_to_tables(text, route, output_dir, interval, lambda batch: parse_applications(number_lines(batch)))
 
 
 def file_tallies(spark: SparkSession, output_dir: str) -> DataFrame:

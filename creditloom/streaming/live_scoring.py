@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from creditloom.functions.sql import named
-from creditloom.loans import KEY, PREDICTORS, TRAIN
+from creditloom.loans import KEY, PREDICTORS
 from creditloom.models.families import LOGISTIC
-from creditloom.models.store import load_model, save_model
+from creditloom.models.store import load_model
 from creditloom.operators.columns import conform
-from creditloom.plans.features import FeatureRecipe, prepare_features
-from creditloom.plans.fitting import as_training_set
+from creditloom.plans.features import FeatureRecipe
+from creditloom.plans.fitting import save_logistic_scorer
 from creditloom.plans.scoring import DECISION, REPORTED_PROBABILITY
 from creditloom.sources.storage import new_folder
 from creditloom.streaming.feed import once_per_event, stream_feed
@@ -43,8 +43,6 @@ def start_scoring(
 def stream_score_applications(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the recipe and the logistic model, score the feed with them until caught up, and return the predictions."""
     folder = output_dir or new_folder(spark, "scoring")
-    tables, recipe = prepare_features(spark, data_dir)
-    recipe.save(spark, folder)
-    save_model(spark, LOGISTIC.fit(as_training_set(tables[TRAIN])), f"{folder}/models")
+    save_logistic_scorer(spark, data_dir, folder)
     start_scoring(stream_feed(spark, data_dir), folder, f"{folder}/models", folder).awaitTermination()
     return read_output(spark, folder, "predictions")

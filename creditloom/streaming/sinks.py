@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from creditloom.sources.storage import cached, write_table
+from creditloom.streaming.editions import Editions
 
 
 def for_each_batch(
@@ -26,26 +27,35 @@ def append_to_tables(
     route: Callable[[DataFrame], Mapping[str, DataFrame]],
     output_dir: str,
     interval: str | None = None,
+    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> StreamingQuery:
-    """Append each batch, as divided by ``route``, to named Parquet tables with one partition per batch."""
+    """Append each batch, prepared once and divided by ``route``, to Parquet tables with one partition per batch."""
 
     def write(batch: DataFrame, batch_no: int) -> None:
-        with cached(batch):
-            for name, rows in route(batch).items():
+        with cached(prepare(batch)) as prepared:
+            for name, rows in route(prepared).items():
                 write_table(rows, f"{output_dir}/{name}/batch_no={batch_no}")
 
     return for_each_batch(stream, write, output_dir, interval)
 
 
 def keep_current(totals: DataFrame, name: str, output_dir: str, interval: str | None = None) -> StreamingQuery:
-    """Rewrite a small table of running totals, such as one per day or model run, after every batch."""
+    """Publish a small table of running totals, such as one per day or model run, anew after every batch.
 
-    def write(current: DataFrame, _: int) -> None:
-        write_table(current, f"{output_dir}/{name}")
+    The edition before the newest is kept for readers that are still busy with it.
+    """
+    editions = Editions(totals.sparkSession, f"{output_dir}/{name}")
 
-    return for_each_batch(totals, write, output_dir, interval, "complete")
+    def publish(current: DataFrame, _: int) -> None:
+        previous = max(editions.finished(), default=0)
+        editions.write(current, previous + 1)
+        editions.discard_before(previous)
+
+    return for_each_batch(totals, publish, output_dir, interval, "complete")
 
 
 def read_output(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
-    """A table that one of these sinks has written."""
-    return spark.read.parquet(f"{output_dir}/{name}").drop("batch_no")
+    """A table that one of these sinks has written; of running totals, the newest complete edition."""
+    editions = Editions(spark, f"{output_dir}/{name}")
+    published = editions.finished()
+    return spark.read.parquet(editions.path(published[-1]) if published else editions.folder).drop("batch_no")

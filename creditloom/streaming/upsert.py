@@ -3,17 +3,17 @@
 Ids in a batch are scattered over the whole table, so rewriting it per batch would cost far more
 than the batch. A batch only adds its winning versions under ``changes``. They are folded into a
 new snapshot once they amount to a fair share of it, and reading merges in any that are still apart.
+The snapshot before the newest stays, with its changes, for readers that are still busy with it.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from creditloom.functions.sql import with_sql
 from creditloom.loans import APPLICATION_SCHEMA, KEY, STATUS
 from creditloom.operators.versions import latest_versions
-from creditloom.sources.storage import matching_paths, stored_bytes, write_table
+from creditloom.sources.storage import stored_bytes
+from creditloom.streaming.editions import Editions
 from creditloom.streaming.sinks import for_each_batch
 
 COLUMNS = (*APPLICATION_SCHEMA.names, "event_id", "event_time", "change_kind")
@@ -25,50 +25,47 @@ _VERSION_ORDER = ("event_time", "event_id")
 _BEFORE_ANY_BATCH = -1
 
 
-@dataclass(frozen=True)
 class ApplicationTable:
     """The stored applications, one row per id, each marked 'unchanged', 'inserted' or 'updated'."""
 
-    spark: SparkSession
-    folder: str
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.snapshots, self.changes = Editions(spark, f"{folder}/snapshots"), Editions(spark, f"{folder}/changes")
 
     def create(self, undecided: DataFrame) -> None:
         """Write the starting rows, unless the table already exists. Merging keeps one row of a repeated id."""
-        if not self._finished("snapshots"):
+        if not self.snapshots.finished():
             blanks = {STATUS: "string(null)", "event_id": "bigint(null)", "event_time": "timestamp(null)"}
-            self._write(with_sql(undecided, blanks | {"change_kind": "'unchanged'"}), "snapshots", _BEFORE_ANY_BATCH)
+            starting = with_sql(undecided, blanks | {"change_kind": "'unchanged'"})
+            self.snapshots.write(starting.select(*COLUMNS), _BEFORE_ANY_BATCH)
 
     def merge(self, events: DataFrame, batch_no: int) -> None:
         """Merge one batch of events. Copies, older versions and a repeated batch change nothing."""
-        if batch_no in self._finished("changes"):
+        folded_up_to = self.snapshots.finished()[-1]
+        if batch_no <= folded_up_to or batch_no in self.changes.finished():
             return
         identified = with_sql(events.where(f"{KEY} IS NOT NULL"), {"change_kind": "'inserted'"}).select(*COLUMNS)
-        self._write(latest_versions(identified, KEY, _VERSION_ORDER), "changes", batch_no)
+        self.changes.write(latest_versions(identified, KEY, _VERSION_ORDER), batch_no)
 
         snapshot_size, *change_sizes = (stored_bytes(self.spark, path) for path in self._current_paths())
         if sum(change_sizes) > MAX_CHANGE_SHARE * snapshot_size or len(change_sizes) >= MAX_CHANGE_BATCHES:
-            self._write(self.read(), "snapshots", batch_no)
+            self.snapshots.write(self.read(), batch_no)
+            self.snapshots.discard_before(folded_up_to)
+            self.changes.discard_before(folded_up_to + 1)
 
     def read(self) -> DataFrame:
         """The current rows."""
         paths = self._current_paths()
-        versions = self.spark.read.parquet(*paths)
+        versions = self.spark.read.parquet(*paths).select(*COLUMNS)
         if len(paths) == 1:
             return versions
         change_kind = "if(min(change_kind) = max(change_kind), min(change_kind), 'updated')"
         return latest_versions(versions, KEY, _VERSION_ORDER, change_kind=change_kind)
 
-    def _write(self, rows: DataFrame, part: str, batch_no: int) -> None:
-        write_table(rows.select(*COLUMNS), f"{self.folder}/{part}/{batch_no}")
-
-    def _finished(self, part: str) -> list[int]:
-        return [int(path.split("/")[-2]) for path in matching_paths(self.spark, f"{self.folder}/{part}/*/_SUCCESS")]
-
     def _current_paths(self) -> list[str]:
         """The newest complete snapshot, followed by the changes made since."""
-        newest = max(self._finished("snapshots"))
-        changes = [f"{self.folder}/changes/{batch_no}" for batch_no in self._finished("changes") if batch_no > newest]
-        return [f"{self.folder}/snapshots/{newest}", *changes]
+        newest = self.snapshots.finished()[-1]
+        return [self.snapshots.path(newest), *(self.changes.path(no) for no in self.changes.finished() if no > newest)]
 
 
 def start_upserts(

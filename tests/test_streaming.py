@@ -3,6 +3,7 @@
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from creditloom.loans import EVENT_SCHEMA
 from creditloom.models.families import FOREST
@@ -11,8 +12,8 @@ from creditloom.plans import features, features_sql, fitting, ingestion, run_rep
 from creditloom.sources.deliveries import stream_deliveries
 from creditloom.sources.storage import MissingInputError
 from creditloom.sources.tables import TABLE_SCHEMAS, read_table, stream_parquet
-from creditloom.streaming import intake, intake_sql, live_scoring, monitoring, monitoring_sql, upsert
-from creditloom.streaming.feed import stream_feed
+from creditloom.streaming import editions, intake, intake_sql, live_scoring, monitoring, monitoring_sql, upsert
+from creditloom.streaming.feed import stream_feed, thin_out_copies
 from creditloom.streaming.sinks import read_output
 from tests.awkward_data import FAULTY_LINES, HEADER, SOUND_LINE, UNUSUAL_SOUND_LINES
 from tests.support import assert_same_rows, deliver, exact_logistic, run_sql, to_pandas
@@ -80,6 +81,48 @@ def test_upserts_survive_a_restart(spark, awkward_dir, tmp_path, monkeypatch, ch
     assert {row.loan_id: (row.event_id, row.gender, row.change_kind) for row in stored} == starting | latest
 
 
+def test_twenty_upserts_leave_few_files_and_spare_those_of_earlier_runs(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(upsert, "MAX_CHANGE_BATCHES", 3)
+    feed, undecided = (read_table(spark, awkward_dir, name) for name in ("loan_feed", "loan_test"))
+    upsert.ApplicationTable(spark, f"{tmp_path}/many").create(undecided)
+    table, in_one_batch = (upsert.ApplicationTable(spark, f"{tmp_path}/{name}") for name in ("many", "one"))
+    for batch_no in range(20):
+        table.merge(feed.where(f"pmod(event_id, 20) = {batch_no}"), batch_no)
+        assert len(list(tmp_path.glob("many/*/*"))) <= 9
+    assert table.snapshots.finished()[0] == -1
+    in_one_batch.create(undecided)
+    in_one_batch.merge(feed, 0)
+    assert_same_rows(table.read(), in_one_batch.read())
+
+
+def test_a_report_keeps_two_editions_and_outlasts_an_interrupted_write(spark, awkward_dir, tmp_path, monkeypatch):
+    def run():
+        arriving = stream_parquet(spark, f"{tmp_path}/inbox", TABLE_SCHEMAS["model_scores"], 1)
+        monitoring.start_threshold_metrics(arriving, str(tmp_path)).awaitTermination()
+
+    def write_half_and_stop(rows, path):
+        rows.limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+        raise InterruptedError
+
+    scores = read_table(spark, awkward_dir, "model_scores")
+    scores.repartition(4).write.parquet(f"{tmp_path}/inbox")
+    run()
+    assert len(list(tmp_path.glob("threshold_metrics/*"))) == 2
+    scores.write.mode("append").parquet(f"{tmp_path}/inbox")
+    monkeypatch.setattr(editions, "write_table", write_half_and_stop)
+    with pytest.raises(StreamingQueryException):
+        run()
+    expected = run_sql(run_reports_sql.THRESHOLD_METRICS, awkward_dir)
+    assert_same_rows(read_output(spark, str(tmp_path), "threshold_metrics"), expected)
+
+
+def test_thinning_out_copies_changes_no_result(spark, awkward_dir, tmp_path):
+    thinned = thin_out_copies(stream_feed(spark, awkward_dir))
+    monitoring.start_daily_approval_rates(thinned, str(tmp_path)).awaitTermination()
+    rates = read_output(spark, str(tmp_path), "approval_rates")
+    assert_same_rows(rates, run_sql(monitoring_sql.DAILY_APPROVAL_RATES, awkward_dir))
+
+
 def test_file_ingestion_survives_a_restart(spark, tmp_path):
     landing, output = tmp_path / "landing", tmp_path / "output"
     deliver(landing / "train/a.csv", [HEADER, SOUND_LINE, "", *FAULTY_LINES])
@@ -93,7 +136,7 @@ def test_file_ingestion_survives_a_restart(spark, tmp_path):
     assert tallies == [("a.csv", 6 + len(FAULTY_LINES), 2, len(FAULTY_LINES), 4, 17), ("b.csv", 1, 1, 0, 0, 0)]
     in_one_batch = ingestion.ingest_deliveries(spark, str(landing), f"{tmp_path}/batch")
     assert_same_rows(read_output(spark, str(output), "applications"), in_one_batch)
-    rejected = spark.read.parquet(f"{tmp_path}/batch/rejected_lines.parquet")
+    rejected = ingestion.read_rejected_lines(spark, f"{tmp_path}/batch")
     assert_same_rows(read_output(spark, str(output), "rejected"), rejected)
 
 

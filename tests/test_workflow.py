@@ -12,14 +12,18 @@ from creditloom.plans.workflow import STAGES, Workflow
 from creditloom.sources.storage import MissingInputError
 from creditloom.streaming.upsert import ApplicationTable
 from tests.awkward_data import HEADER, SOUND_LINE
-from tests.support import TINY_FAMILIES, deliver, exact_logistic, read_report, run_sql
+from tests.support import TINY_FAMILIES, deliver, exact_logistic, read_report, run_sql, session_setting
+
+
+def deliver_archive(data_dir, folder):
+    files = "SELECT dataset, file_name, list(line_text ORDER BY line_no) AS lines FROM loan_csv_lines GROUP BY ALL"
+    for file in run_sql(files, data_dir).to_pylist():
+        deliver(folder / file["dataset"] / file["file_name"], file["lines"])
 
 
 @pytest.fixture
 def landing(small_dir, tmp_path):
-    files = "SELECT dataset, file_name, list(line_text ORDER BY line_no) AS lines FROM loan_csv_lines GROUP BY ALL"
-    for file in run_sql(files, small_dir).to_pylist():
-        deliver(tmp_path / "landing" / file["dataset"] / file["file_name"], file["lines"])
+    deliver_archive(small_dir, tmp_path / "landing")
     deliver(tmp_path / "landing/train/copies.csv", [HEADER, *[SOUND_LINE] * 20])
     deliver(tmp_path / "landing/test/copies.csv", [HEADER, *[SOUND_LINE[:-2]] * 3])
     return f"{tmp_path}/landing"
@@ -58,6 +62,22 @@ def test_a_stopped_workflow_resumes_where_it_was(spark, landing, tmp_path, monke
         write_predictions(spark, f"{tmp_path}/nowhere", f"{work}/train/models", f"{tmp_path}/out")
 
 
+def test_predictions_ignore_how_files_are_divided_and_stay_near_the_untuned_model(spark, medium_dir, tmp_path):
+    deliver_archive(medium_dir, tmp_path / "landing")
+    runs = []
+    for split_bytes in ("128m", "40k"):
+        with session_setting(spark, "spark.sql.files.maxPartitionBytes", split_bytes):
+            predictions = Workflow(spark, f"{tmp_path}/landing", f"{tmp_path}/{split_bytes}", TINY_FAMILIES[:1]).run()
+            runs.append(predictions.toPandas().sort_values(["file_name", "loan_id", "prob_y"], ignore_index=True))
+    assert runs[0].equals(runs[1])
+    first, second = (read_report(folder) for folder in tmp_path.glob("*/evaluate/reports/metrics"))
+    assert first.equals(second)
+
+    labelled, undecided = (read_report(tmp_path / "40k/features" / dataset) for dataset in ("train", "test"))
+    untuned = exact_logistic(labelled)(undecided.sort_values(["file_name", "loan_id"], ignore_index=True))
+    assert len(labelled) >= 2000 and (untuned - runs[0]["prob_y"]).abs().mean() <= 0.1
+
+
 def test_a_stage_names_what_to_run_first(spark, landing, tmp_path):
     workflow = Workflow(spark, landing, f"{tmp_path}/work")
     workflow.run_stage("ingest")
@@ -92,7 +112,7 @@ def test_single_commands_build_on_each_other(spark, landing, small_dir, tmp_path
     run("train", features="features")
     run("predict", features="features", models="train/models")
     run("stream-score", source="loan_feed", features="features", models="train/models")
-    run("stream-upsert", source="loan_feed", start="ingest/loan_test.parquet")
+    run("stream-upsert", source="loan_feed", start="ingest/ingested/table=loan_test")
     run("stream-metrics", source="model_scores")
 
     assert len(read_report(tmp_path / "predict/predictions")) == len(read_report(tmp_path / "features/test"))
