@@ -1,6 +1,7 @@
 """Fitting, tuning and evaluating on the sample tables, measured by held-out accuracy."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pytest
@@ -15,6 +16,10 @@ from creditloom.plans.features_sql import FEATURE_TABLES
 from creditloom.sources.tables import literal_table
 from tests.support import TINY_FAMILIES, exact_logistic, pairwise_auc, read_report, run_sql, to_pandas
 
+SOME_BOOSTING = BOOSTING.narrowed(
+    feature_share=[0.8], learning_rate=[0.01, 0.1], max_depth=[3, 7], n_trees=[100], row_share=[0.8]
+)
+
 
 @pytest.fixture(scope="module")
 def feature_rows(medium_dir):
@@ -36,6 +41,26 @@ def logistic_auc(labelled, exact_scores):
     return pairwise_auc(labelled["label"], exact_scores[labelled.index])
 
 
+@pytest.fixture(scope="module")
+def outcome(spark, medium_dir, tmp_path_factory):
+    """A job's rows and output folder. The jobs run side by side, because their many short passes leave cores idle."""
+    writing = {
+        training.compare_imbalance_strategies: {},
+        training.tune_boosted_trees: {"family": SOME_BOOSTING},
+        training.tune_random_forest: {},
+        training.train_and_tune_models: {"families": TINY_FAMILIES},
+        evaluation.evaluate_saved_models: {},
+        fitting.save_and_reload_models: {},
+    }
+    reading = [fitting.fit_random_forest, fitting.fit_boosted_trees, fitting.boosting_loss_by_round]
+    folders = {job: tmp_path_factory.mktemp(job.__name__) for job in writing}
+    calls = {job: options | {"output_dir": str(folders[job])} for job, options in writing.items()}
+    calls |= {job: {} for job in (*reading, training.baseline_cross_validation)}
+    with ThreadPoolExecutor(len(calls)) as pool:
+        rows = {job: pool.submit(lambda run: to_pandas(run(spark, medium_dir, **calls[run])), job) for job in calls}
+    return lambda job: (rows[job].result(), folders.get(job))
+
+
 def test_logistic_terms_and_scores_are_those_of_the_exact_minimum(spark, medium_dir, feature_rows, exact_scores):
     terms = to_pandas(fitting.fit_logistic_regression(spark, medium_dir)).set_index("term")
     scaled = (feature_rows.assign(intercept=1)[terms.index] - terms["center"]) / terms["scale"]
@@ -47,8 +72,8 @@ def test_logistic_terms_and_scores_are_those_of_the_exact_minimum(spark, medium_
 
 
 @pytest.mark.parametrize("query", [fitting.fit_random_forest, fitting.fit_boosted_trees])
-def test_trees_beat_the_credit_history_on_held_out_rows(spark, medium_dir, labelled, query):
-    scored = to_pandas(query(spark, medium_dir)).join(labelled[list(FEATURES)], "loan_id")
+def test_trees_beat_the_credit_history_on_held_out_rows(outcome, labelled, query):
+    scored = outcome(query)[0].join(labelled[list(FEATURES)], "loan_id")
     fitted, held_out = (scored[scored["split"] == side] for side in ("train", "validation"))
     assert len(scored) == len(labelled)
     assert scored.groupby(list(FEATURES))["score"].nunique().max() == 1
@@ -56,8 +81,8 @@ def test_trees_beat_the_credit_history_on_held_out_rows(spark, medium_dir, label
     assert by_history + 0.05 <= by_model < pairwise_auc(fitted["label"], fitted["score"])
 
 
-def test_boosting_loss_falls_and_then_overfits(spark, medium_dir):
-    trace = to_pandas(fitting.boosting_loss_by_round(spark, medium_dir)).set_index("round_no").sort_index()
+def test_boosting_loss_falls_and_then_overfits(outcome):
+    trace = outcome(fitting.boosting_loss_by_round)[0].set_index("round_no").sort_index()
     assert trace.index.tolist() == list(range(1, 101))
     assert trace["train_loss"].is_monotonic_decreasing
     assert trace.index[trace["is_best"]].tolist() == [trace["validation_loss"].idxmin()]
@@ -90,39 +115,37 @@ def test_logistic_tuning_equals_a_plain_cross_validation(spark, small_dir, tmp_p
     assert load_model(spark, f"{tmp_path}/models", LOGISTIC.name).settings.c == best.c
 
 
-def test_forest_tuning_searches_the_whole_grid(spark, medium_dir, logistic_auc, tmp_path):
-    results = to_pandas(training.tune_random_forest(spark, medium_dir, str(tmp_path)))
+def test_forest_tuning_searches_the_whole_grid(spark, outcome, logistic_auc):
+    results, folder = outcome(training.tune_random_forest)
     results = results.set_index("candidate").sort_index()
     assert results["mean_auc"].tolist() == pytest.approx([logistic_auc] * 72, abs=0.08)
     best = results["mean_auc"].idxmax()
     assert results.index[results["is_best"]].tolist() == [best]
-    assert load_model(spark, f"{tmp_path}/models", FOREST.name).settings == FOREST.grid[best - 1]
+    assert load_model(spark, f"{folder}/models", FOREST.name).settings == FOREST.grid[best - 1]
     by_depth = results["mean_train_auc"].to_numpy().reshape(4, 18)
     assert (np.diff(by_depth, axis=0) > 0).all()
 
 
-def test_boosting_tuning_ranks_a_part_of_the_grid(spark, medium_dir, logistic_auc, tmp_path):
-    family = BOOSTING.narrowed(learning_rate=[0.01, 0.1], max_depth=[3, 5], n_trees=[100])
-    family = family.narrowed(feature_share=[0.8], row_share=[0.8])
-    results = to_pandas(training.tune_boosted_trees(spark, medium_dir, str(tmp_path), family.using(overlap=True)))
+def test_boosting_tuning_ranks_a_part_of_the_grid(spark, outcome, logistic_auc):
+    results, folder = outcome(training.tune_boosted_trees)
     results = results.set_index("candidate").sort_index()
     assert results["mean_auc"].tolist() == pytest.approx([logistic_auc] * 4, abs=0.08)
     assert (np.diff(results["mean_train_auc"].to_numpy().reshape(2, 2)) > 0).all()
     best = results["mean_auc"].idxmax()
     assert results.index[results["is_best"]].tolist() == [best]
-    assert load_model(spark, f"{tmp_path}/models", BOOSTING.name).settings == family.grid[best - 1]
+    assert load_model(spark, f"{folder}/models", BOOSTING.name).settings == SOME_BOOSTING.grid[best - 1]
 
 
-def test_both_ways_of_balancing_stay_close_to_the_logistic_model(spark, medium_dir, labelled, logistic_auc, tmp_path):
-    results = to_pandas(training.compare_imbalance_strategies(spark, medium_dir, str(tmp_path)))
+def test_both_ways_of_balancing_stay_close_to_the_logistic_model(outcome, labelled, logistic_auc):
+    results, folder = outcome(training.compare_imbalance_strategies)
     assert results["n_validation"].tolist() == [-(-len(labelled) // 5)] * 3
     np.testing.assert_allclose(results[["class_weight_auc", "smote_auc"]], logistic_auc, atol=0.08)
     np.testing.assert_allclose(results["auc_diff"], results["smote_auc"] - results["class_weight_auc"], atol=1.01e-4)
-    assert len(read_report(tmp_path / "reports/imbalance_comparison")) == 3
+    assert len(read_report(folder / "reports/imbalance_comparison")) == 3
 
 
-def test_reloaded_models_score_alike_and_like_the_logistic_model(spark, medium_dir, feature_rows, exact_scores):
-    scores = to_pandas(fitting.save_and_reload_models(spark, medium_dir)).set_index("loan_id")
+def test_reloaded_models_score_alike_and_like_the_logistic_model(outcome, feature_rows, exact_scores):
+    scores = outcome(fitting.save_and_reload_models)[0].set_index("loan_id")
     assert len(scores) == 3 * (feature_rows["dataset"] == "test").sum() and scores["score_before"].between(0, 1).all()
     np.testing.assert_allclose(scores["score_after"], scores["score_before"], rtol=0, atol=1e-12)
     assert all(own["score_after"].corr(exact_scores) >= 0.7 for _, own in scores.groupby("model_name"))
@@ -139,24 +162,23 @@ def test_learning_curves_take_the_settings_of_the_tuned_models(spark, medium_dir
 
 
 @pytest.fixture(scope="module")
-def trained(spark, medium_dir, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("trained")
-    summary = training.train_and_tune_models(spark, medium_dir, str(folder), TINY_FAMILIES)
-    return to_pandas(summary).set_index("model_name"), folder
+def trained(outcome):
+    summary, folder = outcome(training.train_and_tune_models)
+    return summary.set_index("model_name"), folder
 
 
 def test_the_training_job_saves_each_winner_and_writes_its_reports(spark, logistic_auc, trained):
-    summary, tmp_path = trained
+    summary, output = trained
     assert summary["n_train"].min() >= 8000
     assert summary[["baseline_auc", "tuned_auc"]].to_numpy() == pytest.approx(np.full((3, 2), logistic_auc), abs=0.08)
     assert summary["n_candidates"].tolist() == [4, 4, 6]
     assert summary["auc_lift"].tolist() == pytest.approx(summary["tuned_auc"] - summary["baseline_auc"])
     assert (summary["auc_lift"] >= 0).all()
     assert (summary["baseline_auc"] > 0.72).all()
-    for model in load_models(spark, f"{tmp_path}/train/models"):
+    for model in load_models(spark, f"{output}/train/models"):
         assert model.settings._asdict() == json.loads(summary["best_params"][model.name])
 
-    reports = {folder.name: read_report(folder) for folder in (tmp_path / "train/reports").iterdir()}
+    reports = {folder.name: read_report(folder) for folder in (output / "train/reports").iterdir()}
     assert reports["cv_summary"]["tuned_auc"].tolist() == summary["tuned_auc"].tolist()
     fits = reports[f"{BOOSTING.name}_candidates"].sort_values("candidate")["mean_train_auc"].to_numpy()
     for depth_or_size in (0, 1):
@@ -170,8 +192,8 @@ def test_the_training_job_saves_each_winner_and_writes_its_reports(spark, logist
     assert set(comparison["best_strategy"]) == {"smote" if smote_wins else "class_weight"}
 
 
-def test_baselines_are_close_to_the_logistic_model(spark, medium_dir, logistic_auc):
-    results = to_pandas(training.baseline_cross_validation(spark, medium_dir))
+def test_baselines_are_close_to_the_logistic_model(outcome, logistic_auc):
+    results, _ = outcome(training.baseline_cross_validation)
     assert len(results) == 15
     assert results["n_rows"].max() - results["n_rows"].min() <= 1
     for _, folds in results.groupby("model_name"):
@@ -180,12 +202,13 @@ def test_baselines_are_close_to_the_logistic_model(spark, medium_dir, logistic_a
         assert folds["fold_auc"].mean() == pytest.approx(logistic_auc, abs=0.06)
 
 
-def test_the_evaluation_job_writes_consistent_reports(spark, medium_dir, feature_rows, logistic_auc, tmp_path):
-    report = to_pandas(evaluation.evaluate_saved_models(spark, medium_dir, str(tmp_path))).set_index("model_name")
+def test_the_evaluation_job_writes_consistent_reports(outcome, feature_rows, logistic_auc):
+    report, output = outcome(evaluation.evaluate_saved_models)
+    report = report.set_index("model_name")
     assert report["roc_auc"].tolist() == pytest.approx([logistic_auc] * 3, abs=0.04)
     assert report.index[report["is_best"]].tolist() == [report["roc_auc"].idxmax()]
 
-    written = {folder.name: read_report(folder) for folder in (tmp_path / "evaluate/reports").iterdir()}
+    written = {folder.name: read_report(folder) for folder in (output / "evaluate/reports").iterdir()}
     sizes = {"metrics": 3, "metrics_long": 15, "per_class_report": 12, "confusion_cells": 12, "learning_curves": 24}
     assert {name: len(written[name]) for name in sizes} == sizes
     for name, points in written["roc_points"].sort_values(["fp", "tp"]).groupby("model_name"):
@@ -198,7 +221,7 @@ def test_the_evaluation_job_writes_consistent_reports(spark, medium_dir, feature
     assert (gaps[1] > gaps[8]).all()
     assert (gaps[8] > 0).all()
     assert curves["validation_mean"][8].tolist() == pytest.approx([logistic_auc] * 3, abs=0.04)
-    assert len(read_report(tmp_path / "evaluate/predictions")) == (feature_rows["dataset"] == "test").sum()
+    assert len(read_report(output / "evaluate/predictions")) == (feature_rows["dataset"] == "test").sum()
 
 
 def test_learning_curve_sizes():
