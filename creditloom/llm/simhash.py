@@ -28,6 +28,9 @@ SHINGLES_PER_STEP = 1 << 15
 ROWS_PER_STEP = 1 << 14
 BLOCK_SIZE = 2048
 
+_PAIRS_OF_BLOCKS = """transform(array_remove(sequence(0L, n_blocks - 1), block),
+    other -> xxhash64(signature, least(block, other), greatest(block, other)))"""
+
 
 def fingerprint(content: bytes, shingle_words: int) -> int:
     """The signed 64-bit SimHash of a text: a bit is set if it is set in over half of its shingles' XXH64 hashes.
@@ -105,26 +108,28 @@ def link_close_fingerprints(fingerprints: DataFrame, max_distance: int, block_si
     """Links (node, parent) that connect distinct fingerprints exactly as all close pairs would.
 
     This is a sort-merge self-join on signatures whose verified matches go straight into a spanning forest, so
-    a large group of near copies yields about one link per member. A signature shared by more than two blocks
-    of fingerprints is salted: each pair of its blocks becomes a bucket of its own.
+    a large group of near copies yields about one link per member.
+
+    A signature is crowded if more than two blocks of fingerprints share it. It is first narrowed by each of
+    ``max_distance + 1`` disjoint sets of further bits, in one of which close fingerprints must agree. What is still
+    crowded then is salted, with a bucket for each pair of its blocks. Neither step loses a link.
     """
     variants = spread(fingerprints, "fingerprint").withColumn("signature", F.explode(signatures(max_distance)))
-    sizes = variants.groupBy("signature").agg(*named(n_blocks=f"ceil(count(*) / {block_size})"))
-    blocks = with_sql(
-        variants.join(store(sizes.where("n_blocks > 2")), "signature", "left"),
-        {"block": "pmod(xxhash64(fingerprint), n_blocks)"},
-    )
-    buckets = blocks.selectExpr(
-        "fingerprint",
-        """explode(if(n_blocks IS NULL, array(signature), transform(array_remove(sequence(0L, n_blocks - 1), block),
-            other -> xxhash64(signature, least(block, other), greatest(block, other))))) AS bucket""",
-    )
+    for finer_signatures in (_with_further_bits(max_distance), _PAIRS_OF_BLOCKS):
+        sizes = variants.groupBy("signature").agg(*named(n_rows="count(*)", n_blocks=f"ceil(count(*) / {block_size})"))
+        crowded = store(sizes.where("n_blocks > 2"))
+        if crowded.isEmpty():
+            break
+        marked = join_groups(variants, crowded, "signature", F.xxhash64("fingerprint"), "left")
+        variants = with_sql(marked, {"block": "pmod(xxhash64(fingerprint), n_blocks)"}).selectExpr(
+            "fingerprint", f"explode(if(n_blocks IS NULL, array(signature), {finer_signatures})) AS signature"
+        )
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_groups(batches, "bucket", ROWS_PER_STEP):
-            yield _verify_matches(batch["bucket"].to_numpy(), batch["fingerprint"].to_numpy(), max_distance)
+        for batch in whole_groups(batches, "signature", ROWS_PER_STEP):
+            yield _verify_matches(batch["signature"].to_numpy(), batch["fingerprint"].to_numpy(), max_distance)
 
-    return buckets.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(link, LINKS)
+    return variants.repartition("signature").sortWithinPartitions("signature").mapInArrow(link, LINKS)
 
 
 def signatures(max_distance: int) -> Column:
@@ -133,11 +138,19 @@ def signatures(max_distance: int) -> Column:
     variants = []
     for low, high in pairwise(BITS * segment // n_segments for segment in range(n_segments + 1)):
         for wildcard in range(low, high):
-            mask = np.uint64((1 << high) - (1 << low) - (1 << wildcard)).astype(np.int64)
-            variants.append(f"xxhash64({wildcard}, fingerprint & {mask}L)")
+            variants.append(f"xxhash64({wildcard}, {_masked((1 << high) - (1 << low) - (1 << wildcard))})")
     return F.expr(f"array({', '.join(variants)})")
 
 
+def _with_further_bits(max_distance: int) -> str:
+    masks = [sum(1 << bit for bit in range(first, BITS, max_distance + 1)) for first in range(max_distance + 1)]
+    return f"array({', '.join(f'xxhash64(signature, {no}, {_masked(mask)})' for no, mask in enumerate(masks))})"
+
+
+def _masked(mask: int) -> str:
+    return f"fingerprint & {np.uint64(mask).astype(np.int64)}L"
+
+
 def _verify_matches(buckets: np.ndarray, fingerprints: np.ndarray, max_distance: int) -> pa.RecordBatch:
     """Compare every row with the later rows of its bucket, all buckets at once, and connect the close ones."""
     forest, bits = Forest(fingerprints), fingerprints.view(np.uint64)
