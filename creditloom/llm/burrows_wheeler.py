@@ -49,9 +49,9 @@ def repeated_windows(strings: Sequence[bytes], copies: np.ndarray, length: int)
     """The string and offset, in that order, of every ``length`` bytes that occur more than once.
 
     String i stands for ``copies[i]`` equal ones, so each of its rows is an interval of that many suffixes.
-    The merge starts from the rows just behind full windows. After h rounds, the rows of a block have a
+    The merge starts from the rows just behind full windows. After h passes, the rows of a block have a
     common prefix of h bytes; a row alone in its block is settled and takes no further part. The blocks
-    left after ``length`` rounds are the repeated intervals of the merged suffix array.
+    left after ``length`` passes are the repeated intervals of the merged suffix array.
     """
     shards = transform_shards(strings, max(2, sum(map(len, strings)) // SHARD_BYTES))
     interleave = np.flatnonzero(shards.offset >= length)

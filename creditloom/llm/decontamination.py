@@ -77,7 +77,7 @@ def find_contamination(
         listed = benchmark.select(column(item_column).alias("id"), _words(item_text_column).alias("words"))
         distinct = listed.groupBy("words").agg(*named(ids="collect_set(id)"))
         items = store(distinct.withColumn("item", digest_of(F.col("words").cast("string"))))
-        is_small = (items.agg(F.sum(F.size("words"))).first()[0] or 0) <= max_broadcast_words
+        is_small = (items.agg(F.sum(F.size("words") + F.size("ids"))).first()[0] or 0) <= max_broadcast_words
 
         item_seeds = _with_seeds(items, family).where("position + reach < size(words)")
         item_seeds = item_seeds.selectExpr("seed", "item", "position AS item_position")

@@ -49,7 +49,7 @@ def fit_quality_model(
     """Learn word vectors from all documents, and the network from those that ``labels`` marks 0 or 1.
 
     The network sees at most ``max_training_rows`` labelled documents, chosen by a hash of their ids; only their
-    pooled features reach the driver. Null ids, other labels and ids with conflicting labels are left out, and
+    pooled features are collected. Null ids, other labels and ids with conflicting labels are left out, and
     an id that several documents share counts once, with its least text. Without both labels, every text with
     words gets the smoothed share of good ones, which is 0.5 if there are no labels at all.
     """

@@ -1,6 +1,6 @@
 """Exact removal of repeated passages, from the repeated intervals of merged Burrows-Wheeler transforms.
 
-One transform of a whole corpus would need a shuffle of every byte for every round of its merge. Instead,
+One transform of a whole corpus would need a shuffle of every byte for every pass of its merge. Instead,
 the suffixes are first partitioned by content, so that no repeated interval spans two tasks:
 
 1. Texts are cut into pieces by anchor. A piece whose anchor occurs nowhere else cannot hold a repeat.

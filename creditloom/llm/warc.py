@@ -35,7 +35,7 @@ RECORDS = """page_id string, url string, record_type string, record_id string, r
     payload_bytes long, payload_digest string, file string, payload binary"""
 URL_BYTES_IN_SORT_KEY = 256
 PROBES_PER_RANGE = 16
-# With these, at most about 70 MB of sort keys reach the driver; beyond 16 TB, ranges grow and hold more files.
+# With these, at most about 70 MB of sort keys are collected; beyond 16 TB, ranges grow and hold more files.
 MAX_RANGES = 16_384
 ROWS_PER_STEP = 64
 BYTES_PER_BATCH = 8 << 20
