@@ -126,12 +126,12 @@ class ForestModels:
     def score(self, rows: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
         """Replace the features by ``scores``: each model's mean over its trees' probabilities.
 
-        A wave's subtrees are broadcast if they are small, and only once however often rows are scored.
+        The subtrees are broadcast if together they are small, and only once however often rows are scored.
         Otherwise the rows travel to them.
         """
         voted = with_sql(rows, {"scores": "cast(array(0D) AS array<double>)"})
+        is_small = sum(wave.n_subtree_nodes for wave in self.waves) * NODE.itemsize <= max_broadcast_bytes
         for number, wave in enumerate(self.waves):
-            is_small = wave.n_subtree_nodes * NODE.itemsize <= max_broadcast_bytes
             voting = self._voting(number, is_small)
             if is_small:
                 voted = (checkpoint(voted) if number else voted).mapInArrow(voting.vote_in_crown, voted.schema)
