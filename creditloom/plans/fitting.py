@@ -104,17 +104,20 @@ def boosting_loss_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
     return trace.selectExpr("*", f"round_no = {best} AS is_best")
 
 
-def save_and_reload_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def save_and_reload_models(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, families: Sequence[Family] = FAMILIES
+) -> DataFrame:
     """Fit and save all three models, then score the undecided applications before saving and after loading."""
     models_dir = f"{output_dir or new_folder(spark, 'saved')}/models"
     tables, _ = prepare_features(spark, data_dir)
     rows, undecided = as_training_set(tables[TRAIN]), checkpoint(spread(tables[TEST], KEY))
-    fitted = run_together(spark, *(partial(family.fit, rows) for family in FAMILIES))
+    fitted = run_together(spark, *(partial(family.fit, rows) for family in families))
     for model in fitted:
         save_model(spark, model, models_dir)
+    loaded = load_models(spark, models_dir, [family.name for family in families])
 
     before, after = (
         predict_with_each(models, undecided, [KEY]).selectExpr("model_name", KEY, f"score AS {name}")
-        for name, models in (("score_before", fitted), ("score_after", load_models(spark, models_dir)))
+        for name, models in (("score_before", fitted), ("score_after", loaded))
     )
     return before.join(after, ["model_name", KEY])

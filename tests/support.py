@@ -29,6 +29,9 @@ TINY_FAMILIES = (
     _on_grid(BOOSTING, combinations(BoostingSettings, max_depth=[2, 3], n_trees=[4, 6, 8])),
 )
 
+# The real settings, with boosting in a sixth of its passes.
+OVERLAPPING_FAMILIES = (LOGISTIC, FOREST, BOOSTING.using(overlap=True))
+
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """A statement's result over the Parquet tables of a folder."""

@@ -14,11 +14,19 @@ from creditloom.operators.sampling import with_shuffled_folds
 from creditloom.plans import evaluation, features, fitting, scoring, training
 from creditloom.plans.features_sql import FEATURE_TABLES
 from creditloom.sources.tables import literal_table
-from tests.support import TINY_FAMILIES, exact_logistic, pairwise_auc, read_report, run_sql, to_pandas
+from tests.support import (
+    OVERLAPPING_FAMILIES,
+    TINY_FAMILIES,
+    exact_logistic,
+    pairwise_auc,
+    read_report,
+    run_sql,
+    to_pandas,
+)
 
 SOME_BOOSTING = BOOSTING.narrowed(
     feature_share=[0.8], learning_rate=[0.01, 0.1], max_depth=[3, 7], n_trees=[100], row_share=[0.8]
-)
+).using(overlap=True)
 
 
 @pytest.fixture(scope="module")
@@ -45,18 +53,18 @@ def logistic_auc(labelled, exact_scores):
 def outcome(spark, medium_dir, tmp_path_factory):
     """A job's rows and output folder. The jobs run side by side, because their many short passes leave cores idle."""
     writing = {
-        training.compare_imbalance_strategies: {},
+        training.compare_imbalance_strategies: {"families": OVERLAPPING_FAMILIES},
         training.tune_boosted_trees: {"family": SOME_BOOSTING},
         training.tune_random_forest: {},
         training.train_and_tune_models: {"families": TINY_FAMILIES},
         evaluation.evaluate_saved_models: {},
-        fitting.save_and_reload_models: {},
+        fitting.save_and_reload_models: {"families": OVERLAPPING_FAMILIES},
     }
     reading = [fitting.fit_random_forest, fitting.fit_boosted_trees, fitting.boosting_loss_by_round]
     folders = {job: tmp_path_factory.mktemp(job.__name__) for job in writing}
-    calls = {job: options | {"output_dir": str(folders[job])} for job, options in writing.items()}
-    calls |= {job: {} for job in (*reading, training.baseline_cross_validation)}
-    with ThreadPoolExecutor(len(calls)) as pool:
+    calls = {job: {} for job in (training.baseline_cross_validation, *reading)}
+    calls |= {job: options | {"output_dir": str(folders[job])} for job, options in writing.items()}
+    with ThreadPoolExecutor(4) as pool:
         rows = {job: pool.submit(lambda run: to_pandas(run(spark, medium_dir, **calls[run])), job) for job in calls}
     return lambda job: (rows[job].result(), folders.get(job))
 
