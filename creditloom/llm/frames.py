@@ -9,6 +9,7 @@ DIGEST_BYTES = 16
 ROWS_PER_LANE = 64
 MAX_LANES = 4096
 MAX_SALTED_KEYS = 10_000
+LANES_PER_MINIMUM = 512
 
 
 def column(name: str) -> Column:
@@ -62,7 +63,7 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, spread_by: Column,
 
 def with_group_minimum(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
     """Add the least ``value`` among the rows with the same non-null key, without gathering them in one task."""
-    salted = rows.withColumn("lane", F.pmod(F.xxhash64(value), F.lit(MAX_LANES)))
+    salted = rows.withColumn("lane", F.pmod(F.xxhash64(value), F.lit(LANES_PER_MINIMUM)))
     by_lane = salted.groupBy(key, "lane").agg(F.min(value).alias(name))
     minima = by_lane.withColumn(name, F.min(name).over(Window.partitionBy(key)))
     return salted.join(minima, [key, "lane"]).drop("lane")
