@@ -69,7 +69,7 @@ def search(
     id_column: str = "vec_id",
     vector_column: str = "vector",
     skip_own_id: bool = True,
-    queries_per_block: int = 512,
+    queries_per_block: int = 8192,
 ) -> DataFrame:
     """Each query's ``k`` highest inner products, or all if there are fewer: query_id, rank (from 1), id, score.
 
