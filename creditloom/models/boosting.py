@@ -37,6 +37,8 @@ MIN_CHILD_CURVATURE = 1.0
 # Sums that agree this closely count as equal, so that the order in which rows were added decides nothing.
 SUMMING_TOLERANCE = 1e-9
 PASSES_PER_CHECKPOINT = 21
+# With fewer pairs of a row and a model, starting a task takes longer than its counting.
+MIN_PAIRS_PER_TASK = 25_000
 
 
 class BoostingSettings(NamedTuple):
@@ -198,13 +200,16 @@ def _any_length(settings: BoostingSettings) -> BoostingSettings:
 def _run_passes(sets: TrainingSets, edges: list[BinEdges], cohorts: list[_Cohort]) -> None:
     """Grow all cohorts, one job per pass. Margins are checkpointed now and then; tasks add the trees since."""
     n_bins, rows = bin_counts(edges), with_sql(sets.table, {"label": "int(label)"})
-    state = rows.mapInArrow(partial(start_state, sets.features, edges, cohorts[-1].columns.stop), STATE)
+    n_models = cohorts[-1].columns.stop
+    n_pairs = sum(map(sum, sets.class_sizes)) * n_models // len(sets)
+    partitions = min(sets.partitions, max(2, n_pairs // MIN_PAIRS_PER_TASK))
+    state = rows.coalesce(partitions).mapInArrow(partial(start_state, sets.features, edges, n_models), STATE)
     for passes in batched(range(max(cohort.n_passes for cohort in cohorts)), PASSES_PER_CHECKPOINT):
         settled = [cohort.work(passes[0], passes[0] - PASSES_PER_CHECKPOINT) for cohort in cohorts]
         state = checkpoint(state.mapInArrow(partial(advance_state, n_bins, settled), STATE))
         for pass_no in passes:
             work = {no: own for no, cohort in enumerate(cohorts) if (own := cohort.work(pass_no, passes[0])).growing}
-            sums = sum_over_partitions(state, sets.partitions, partial(sum_gradients, n_bins, work)) if work else {}
+            sums = sum_over_partitions(state, partitions, partial(sum_gradients, n_bins, work)) if work else {}
             for no, left_sums in sums.items():
                 cohorts[no].extend(work[no], left_sums)
 

@@ -14,8 +14,9 @@ from creditloom.models.binning import BinEdges, to_bins
 from creditloom.models.training_sets import redraw, with_scores
 from creditloom.operators.arrow_tasks import column_matrix, list_array, list_matrix
 
-# A row's bins are listed by training set and then by feature, and its margins by model.
-STATE = "member_of array<boolean>, label int, draw long, bins array<byte>, margins array<double>"
+# A block of training rows, which a pass reads as one. Flags are listed by training set, bins (a byte each) by set
+# and feature, and margins by model; within those, all values are in the order of the rows.
+STATE = "member_of array<boolean>, labels array<int>, draws array<long>, bins binary, margins array<double>"
 PAIRS_AT_ONCE = 200_000
 
 
@@ -88,32 +89,36 @@ def start_state(
 ) -> Iterator[pa.RecordBatch]:
     """Training rows as STATE before the first tree."""
     for batch in _in_slices(batches, n_models):
-        bins = _bins_by_set(batch, features, edges).reshape(-1, len(batch)).T.view(np.int8)
-        state = batch.select(["member_of", "label", "draw"]).append_column("bins", list_array(bins))
-        yield state.append_column("margins", list_array(np.zeros((len(batch), n_models))))
+        yield pa.record_batch(
+            {
+                "member_of": _as_one_list(list_matrix(batch, "member_of").T),
+                "labels": _as_one_list(batch["label"].to_numpy()),
+                "draws": _as_one_list(batch["draw"].to_numpy()),
+                "bins": pa.array([_bins_by_set(batch, features, edges).tobytes()]),
+                "margins": _as_one_list(np.zeros((n_models, len(batch)))),
+            }
+        )
 
 
 def advance_state(n_bins: np.ndarray, work: Sequence[Work], batches: Iterator[pa.RecordBatch]) -> Iterator:
     """The state with the recent trees added to its margins."""
-    for batch in _in_slices(batches, work[-1].columns.stop):
-        rows = _stored_bins(batch, n_bins)
-        margins = np.concatenate([_current_margins(batch, rows, own) for own in work])
-        yield batch.drop_columns("margins").append_column("margins", list_array(margins.T))
+    for block, rows in _blocks(batches, n_bins):
+        margins = np.concatenate([_current_margins(block, rows, own) for own in work])
+        yield block.drop_columns("margins").append_column("margins", _as_one_list(margins))
 
 
 def sum_gradients(n_bins: np.ndarray, work: dict[int, Work], batches: Iterator[pa.RecordBatch]) -> dict:
     """For each piece of work, the gradient and the curvature to the left of each cut, by counted node."""
     sums = {}
-    for batch in _in_slices(batches, max(len(own.set_nos) for own in work.values())):
-        rows, member_of = _stored_bins(batch, n_bins), list_matrix(batch, "member_of").T
-        labels, draws = batch["label"].to_numpy(), batch["draw"].to_numpy().view(np.uint64)
+    for block, rows in _blocks(batches, n_bins):
+        member_of, (labels,), (draws,) = (_by_row(block, name) for name in ("member_of", "labels", "draws"))
         for key, own in work.items():
-            margins, by_tree = _current_margins(batch, rows, own), []
+            margins, by_tree = _current_margins(block, rows, own), []
             for tree, (known, is_counted) in own.growing.items():
-                is_drawn = redraw(draws, tree, 32) < own.row_shares[:, None] * 2**32
+                is_drawn = redraw(draws.view(np.uint64), tree, 32) < own.row_shares[:, None] * 2**32
                 nodes = rows.descend(known, own.set_nos)
                 pairs = np.flatnonzero(is_counted.take(nodes) & member_of[own.set_nos] & is_drawn)
-                model, row = np.divmod(pairs, len(batch))
+                model, row = np.divmod(pairs, len(labels))
 
                 label, probability = labels.take(row), _sigmoid(margins.take(pairs))
                 weight = own.class_weights.take(2 * model + label)
@@ -156,12 +161,23 @@ def _bins_by_set(batch: pa.RecordBatch, features: Sequence[str], edges: Sequence
     return np.array([to_bins(values, of_set) for of_set in edges])
 
 
-def _stored_bins(batch: pa.RecordBatch, n_bins: np.ndarray) -> BinnedRows:
-    return BinnedRows(list_matrix(batch, "bins").view(np.uint8).T.reshape(-1, len(n_bins), len(batch)), n_bins)
+def _as_one_list(values: np.ndarray) -> pa.ListArray:
+    return list_array(values.reshape(1, -1))
 
 
-def _current_margins(batch: pa.RecordBatch, rows: BinnedRows, work: Work) -> np.ndarray:
-    margins = list_matrix(batch, "margins")[:, work.columns].T.copy()
+def _blocks(batches: Iterator[pa.RecordBatch], n_bins: np.ndarray) -> Iterator[tuple[pa.RecordBatch, BinnedRows]]:
+    for block in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
+        bins = np.frombuffer(block["bins"][0].as_buffer(), np.uint8)
+        yield block, BinnedRows(bins.reshape(-1, len(n_bins), len(block["labels"][0])), n_bins)
+
+
+def _by_row(block: pa.RecordBatch, column: str) -> np.ndarray:
+    """One of a block's lists as a matrix with a column for each training row."""
+    return block[column][0].values.to_numpy(zero_copy_only=False).reshape(-1, len(block["labels"][0]))
+
+
+def _current_margins(block: pa.RecordBatch, rows: BinnedRows, work: Work) -> np.ndarray:
+    margins = _by_row(block, "margins")[work.columns].copy()
     for cuts, leaves in zip(work.recent_cuts, work.recent_leaves):
         margins += leaves.take(rows.descend(cuts, work.set_nos))
     return margins
