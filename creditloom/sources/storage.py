@@ -21,6 +21,9 @@ SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabl
 # long, so Parquet must be free to check a row group's size after every one.
 STORED_TABLE_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
 
+# Spark's readers skip a folder whose name starts with an underscore.
+REPLACED = "_replaced"
+
 Store = Callable[[DataFrame], DataFrame]
 
 _choosing_folder = threading.Lock()
@@ -133,16 +136,29 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
 
 
 def write_table(table: DataFrame, path: str, file_format: str = "parquet", **options: Any) -> None:
-    """Write a table. An earlier job's output there, whole or half-written, is replaced; anything else is refused."""
+    """Write a table without deleting anything.
+
+    An earlier job's output there, whole or half-written, is kept in the folder REPLACED beside it. A folder
+    with any other files is refused.
+    """
     spark = table.sparkSession
     file_system, location = _locate(spark, path)
-    if file_system.exists(location) and not exists(spark, f"{path}/_SUCCESS"):
-        names = [status.getPath().getName() for status in file_system.listStatus(location)]
+    if exists(spark, f"{path}/_SUCCESS"):
+        _set_aside(spark, path)
+    elif file_system.exists(location) and (present := list(file_system.listStatus(location))):
         partitions = [f"{options['partitionBy']}="] if "partitionBy" in options else []
         written = ("part-", ".part-", "_temporary", *partitions)
-        if not all(name.startswith(written) for name in names):
+        if not all(status.getPath().getName().startswith(written) for status in present):
             raise FileExistsError(f"{path} holds files that no job wrote; choose another output folder")
-    table.write.save(path, file_format, "overwrite", **options)
+        _set_aside(spark, path)
+    table.write.save(path, file_format, "append", **options)
+
+
+def _set_aside(spark: SparkSession, path: str) -> None:
+    file_system, location = _locate(spark, path)
+    kept = f"{file_system.makeQualified(location).getParent().toString().rstrip('/')}/{REPLACED}"
+    file_system.mkdirs(_locate(spark, kept)[1])
+    rename(spark, path, f"{kept}/{location.getName()}-{uuid.uuid4().hex}")
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
