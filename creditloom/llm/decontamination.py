@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.sql import named, with_sql
-from creditloom.llm.frames import bytes_of, carry, column, digest_of, restore, text_of
+from creditloom.llm.frames import bytes_of, carry, column, digest_of, join_groups, restore, text_of
 from creditloom.llm.spans import AS_STRUCTS, fuse_spans
 from creditloom.sources.storage import scratch_tables, stored
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
+LANES_PER_SEED = 64
 
 
 @dataclass(frozen=True)
@@ -65,7 +66,7 @@ def find_contamination(
     without an id contaminates but is not listed.
 
     A benchmark of up to ``max_broadcast_words`` words is broadcast, and only verified overlaps are shuffled.
-    A larger one is joined by shuffling the seeds, with the same result.
+    A larger one gives the same result by shuffling the seeds, salted against passages that many texts share.
     """
     rows = carry(documents, salt=F.xxhash64(column(id_column)), digest=digest_of(bytes_of(text_column)))
     texts = documents.select(
@@ -86,8 +87,9 @@ def find_contamination(
             hits = _with_seeds(texts, family).join(F.broadcast(item_seeds), "seed")
             hits = hits.join(F.broadcast(item_words), "item")
         else:
-            hits = store(_with_seeds(texts, family).drop("words").join(item_seeds, "seed"))
-            by_text = store(hits.join(item_words, "item")).groupBy("salt", "digest")
+            hits = store(_join_in_lanes(_with_seeds(texts, family).drop("words"), item_seeds))
+            hit_items = store(hits.groupBy("item").agg(*named(n_rows="count(*)")).join(item_words, "item"))
+            by_text = store(join_groups(hits, hit_items, "item", _place_hash())).groupBy("salt", "digest")
             gathered = by_text.agg(*named(hits="collect_list(struct(position, item_position, item_words, ids))"))
             hits = texts.join(gathered, ["salt", "digest"]).selectExpr("salt", "digest", "words", "inline(hits)")
         overlaps = stored(_gather_overlaps(_verified_windows(hits, family)))
@@ -113,6 +115,17 @@ def _with_seeds(texts: DataFrame, family: SeedFamily) -> DataFrame:
     return positions.selectExpr("*", f"inline(array({', '.join(seeds)}))")
 
 
+def _place_hash() -> Column:
+    return F.xxhash64("salt", "digest", "position")
+
+
+def _join_in_lanes(seeds: DataFrame, item_seeds: DataFrame) -> DataFrame:
+    """Join on ``seed``. Each seed's places in the corpus are dealt over lanes, and every lane gets its items."""
+    dealt = seeds.withColumn("lane", F.pmod(_place_hash(), F.lit(LANES_PER_SEED)))
+    copies = with_sql(item_seeds, {"lane": f"explode(sequence(0L, {LANES_PER_SEED - 1}))"})
+    return dealt.join(copies.hint("merge"), ["seed", "lane"]).drop("lane")
+
+
 def _verified_windows(hits: DataFrame, family: SeedFamily) -> DataFrame:
     """The aligned windows around each hit that have few enough substitutions, by ``start`` and ``length``."""
     around = hits.selectExpr("*", f"explode(sequence(0, {family.window - family.shortest})) AS lead")

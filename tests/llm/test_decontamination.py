@@ -79,3 +79,12 @@ def test_report_on_the_sample(spark, small_dir):
         expected.append((doc_id, contaminated, len(ids), sum(end - start for start, end in spans)))
     assert any(row[1] for row in expected)
     assert sorted(map(tuple, queries.contamination_report(spark, small_dir).collect())) == sorted(expected)
+
+
+def test_a_passage_in_a_third_of_all_texts_is_found_in_each_without_a_broadcast(spark):
+    passage = corpus.prose(-1, 15)
+    rows = [(no, f"{corpus.prose(no, no % 7)} {passage if no % 3 == 0 else ''}") for no in range(300)]
+    benchmark = corpus.documents(spark, [(1, passage)], ITEMS)
+    found = find_contamination(corpus.documents(spark, rows), benchmark, max_broadcast_words=0).collect()
+    expected = [(no, [(no % 7, no % 7 + 15)] if no % 3 == 0 else []) for no in range(300)]
+    assert sorted((row.doc_id, list(map(tuple, row.spans))) for row in found) == expected
