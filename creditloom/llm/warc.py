@@ -108,7 +108,7 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_archive(spark: SparkSession, folder: str, with_payloads: bool = True) -> DataFrame:
-    """One row per response or revisit in the files that the manifest lists; a damaged file raises an error.
+    """One row per response or revisit in the files that the manifest lists; an altered file raises an error.
 
     ``payload_bytes`` and ``payload_digest`` (base32 SHA-1) are those of the full payload, which only a response
     holds. ``refers_to`` is the ``page_id`` of the response that a revisit repeats.
@@ -220,11 +220,24 @@ def _info_record(name: str, date: str) -> bytes:
     return warc_records.encode_record(headers, b"software: creditloom\r\nformat: WARC File Format 1.1\r\n")
 
 
+class _HashingReader:
+    """A stream that keeps the SHA-256 of everything read from it."""
+
+    def __init__(self, stream: pa.NativeFile):
+        self.stream, self.checksum = stream, hashlib.sha256()
+
+    def read(self, n_bytes: int) -> bytes:
+        data = self.stream.read(n_bytes)
+        self.checksum.update(data)
+        return data
+
+
 def _read_file(location: str, entry: dict) -> Iterator[dict]:
     file_system, folder = FileSystem.from_uri(location)
     n_records = 0
     with file_system.open_input_stream(f"{folder}/{entry['file']}", compression=None) as stream:
-        for headers, block in warc_records.decode_records(stream):
+        reader = _HashingReader(stream)
+        for headers, block in warc_records.decode_records(reader):
             if headers["WARC-Type"] == "warcinfo":
                 continue
             head, _, payload = block.partition(warc_records.BLANK_LINE)
@@ -245,3 +258,5 @@ def _read_file(location: str, entry: dict) -> Iterator[dict]:
             }
     if n_records != entry["n_records"]:
         raise DamagedArchiveError(f"{entry['file']} holds {n_records} of its {entry['n_records']} records")
+    if reader.checksum.hexdigest() != entry["sha256"]:
+        raise DamagedArchiveError(f"{entry['file']} is not the file that the manifest lists")

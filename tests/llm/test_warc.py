@@ -94,3 +94,12 @@ def test_listing_of_archived_pages(spark, small_dir, tmp_path, with_copies):
         for page_id, html in pages
     ]
     assert sorted(map(tuple, queries.archived_pages(spark, data_dir).collect())) == expected
+
+
+def test_a_sound_file_from_another_archive_is_noticed(spark, tmp_path):
+    for name in ("first", "second"):
+        pages = corpus.documents(spark, [(1, "http://example.org/", name)], PAGES)
+        file = write_archive(pages, str(tmp_path / name), Layout(min_ranges=1)).first().file
+    (tmp_path / "first" / file).write_bytes((tmp_path / "second" / file).read_bytes())
+    with pytest.raises(Exception, match="not the file that the manifest lists"):
+        read_archive(spark, str(tmp_path / "first")).collect()
