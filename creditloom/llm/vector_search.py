@@ -18,8 +18,11 @@ from creditloom.llm.frames import column
 from creditloom.session import task_slots
 from creditloom.sources.storage import stored
 
-FILE_COLUMNS = "file int, width int, cells binary, lowest array<long>, highest array<long>, vectors array<long>"
+FILE_COLUMNS = """file int, width int, cells binary, lowest array<long>, highest array<long>,
+    vectors array<long>, copies array<long>"""
 LONG = np.iinfo(np.int64)
+# A file, like a block of queries, takes about 32 MB at most as a matrix, however long the vectors are.
+COMPONENTS_PER_BLOCK = 1 << 22
 QUERIES_PER_SCAN = 128
 TILES_PER_TASK = 64
 MAX_TASKS = 1 << 20
@@ -40,26 +43,29 @@ def build_approximation_files(
 ) -> DataFrame:
     """A stored table with one row per file, which together hold every row with an id and an integer vector.
 
-    Rows with a null id, vector or component are left out. Each file has its own equally filled cells.
+    Rows with a null id, vector or component are left out. A repeated row is stored once with its count, and
+    vectors that share an id spread over the files like any others. Each file has its own equally filled cells.
+    Files of long vectors get fewer than ``rows_per_file`` rows.
     """
     if not 1 <= cell_bits <= 8:
         raise ValueError("cell_bits must be from 1 to 8")
     rows = _usable(table, id_column, vector_column)
-    n_files = max(1, math.ceil(table.count() / rows_per_file))
+    n_files = _count_blocks(rows, rows_per_file)
+    distinct = rows.groupBy("id", "vector").agg(F.count("*").alias("copies"))
 
     def build(block: pa.Table) -> pa.Table:
         block = block.sort_by("id")
         vectors = _matrix(block["vector"])
         cells, lowest, highest = quantise(vectors, cell_bits)
         whole = {"lowest": lowest.ravel(), "highest": highest.ravel(), "vectors": vectors.ravel()}
-        whole["ids"] = block["id"].combine_chunks()
+        whole |= {"copies": block["copies"].combine_chunks(), "ids": block["id"].combine_chunks()}
         return pa.table(
             {"file": block["file"][:1], "width": pa.array([vectors.shape[1]], pa.int32()), "cells": [cells.tobytes()]}
             | {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in whole.items()}
         )
 
     schema = StructType.fromDDL(FILE_COLUMNS).add("ids", ArrayType(rows.schema["id"].dataType))
-    return stored(rows.withColumn("file", _block_of_row(n_files)).groupBy("file").applyInArrow(build, schema))
+    return stored(distinct.withColumn("file", _block_of_row(n_files)).groupBy("file").applyInArrow(build, schema))
 
 
 def search(
@@ -80,19 +86,22 @@ def search(
     """
     if k < 1:
         raise ValueError("k must be positive")
-    n_files = (files.agg(F.max("file")).first()[0] or 0) + 1
-    n_blocks = max(1, math.ceil(queries.count() / queries_per_block))
-    asked = _usable(queries, id_column, vector_column).groupBy("id").agg(F.min("vector").alias("vector"))
+    last_file, width = (figure or 0 for figure in files.agg(F.max("file"), F.max("width")).first())
+    usable = _usable(queries, id_column, vector_column)
+    n_files, n_blocks = last_file + 1, _count_blocks(usable, queries_per_block, width)
+    asked = usable.groupBy("id").agg(F.min("vector").alias("vector"))
 
     def search_tile(file: pa.Table, block: pa.Table) -> pa.Table:
-        ids = file["ids"].combine_chunks().flatten()
+        ids, copies = (file[name].combine_chunks().flatten() for name in ("ids", "copies"))
         found = [np.zeros((3, 0), np.int64)]
         if file.num_rows and block.num_rows:
             sorted_ids, own_ids = ids.to_numpy(zero_copy_only=False), block["id"].to_numpy()
             own = [np.searchsorted(sorted_ids, own_ids, side) for side in ("left", "right")] if skip_own_id else None
             found += ApproximationFile(file).nearest(block["vector"], k, own)
         query, row, score = np.concatenate(found, axis=1)
-        return pa.table({"query_id": block["id"].take(query), "id": ids.take(row), "score": score})
+        return pa.table(
+            {"query_id": block["id"].take(query), "id": ids.take(row), "score": score, "copies": copies.take(row)}
+        )
 
     n_tiles = n_files * n_blocks
     n_tasks = min(n_tiles, max(task_slots(files.sparkSession), n_tiles // TILES_PER_TASK), MAX_TASKS)
@@ -103,9 +112,8 @@ def search(
     left, right = (side.repartition(n_tasks, *tile).groupBy(*tile) for side in (file_tiles, query_tiles))
     id_type = files.schema["ids"].dataType.elementType
     schema = StructType().add("query_id", asked.schema["id"].dataType).add("id", id_type)
-    best_by_file = left.cogroup(right).applyInArrow(search_tile, schema.add("score", "long"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-    return best_by_file.select("query_id", rank.alias("rank"), "id", "score").where(F.col("rank") <= k)
+    best_by_file = left.cogroup(right).applyInArrow(search_tile, schema.add("score", "long").add("copies", "long"))
+    return _merge_results(best_by_file, k)
 
 
 def quantise(vectors: np.ndarray, cell_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -179,8 +187,25 @@ def _usable(table: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     return rows.where("id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
 
 
+def _count_blocks(rows: DataFrame, max_rows: int, padded_to: int = 0) -> int:
+    """Into how many blocks rows must go to keep both ``max_rows`` and COMPONENTS_PER_BLOCK."""
+    n_rows, longest = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
+    fitting = COMPONENTS_PER_BLOCK // max(longest or 1, padded_to)
+    return max(1, math.ceil(n_rows / max(1, min(max_rows, fitting))))
+
+
 def _block_of_row(n_blocks: int) -> Column:
-    return F.pmod(F.xxhash64("id"), F.lit(n_blocks)).cast("int")
+    return F.pmod(F.xxhash64("id", "vector"), F.lit(n_blocks)).cast("int")
+
+
+def _merge_results(found: DataFrame, k: int) -> DataFrame:
+    """Each query's first ``k`` ranks over all files, of which a row takes as many as it has copies."""
+    in_order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+    best = found.withColumn("place", F.row_number().over(in_order)).where(F.col("place") <= k)
+    last_rank = F.sum("copies").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    reached = best.withColumn("last_rank", last_rank).where(f"last_rank - copies < {k}")
+    ranks = f"sequence(int(last_rank - copies + 1), int(least(last_rank, {k})))"
+    return reached.selectExpr("query_id", f"explode({ranks}) AS rank", "id", "score")
 
 
 def _matrix(vectors: pa.ChunkedArray, width: int | None = None) -> np.ndarray:

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from creditloom.llm import queries, queries_sql
+from creditloom.llm import queries, queries_sql, vector_search
 from creditloom.llm.vector_search import ApproximationFile, build_approximation_files, search
 from tests.llm import corpus
 from tests.support import assert_same_rows, run_sql
@@ -48,6 +48,24 @@ def test_odd_vectors_and_clashing_columns(spark, k, rows_per_file):
     assert sorted(map(tuple, found.collect())) == brute_force(rows, rows, k)
 
 
+def test_neither_a_hot_id_nor_a_much_repeated_row_fills_a_file(spark):
+    vectors = np.random.default_rng(1).integers(-50, 50, (600, 4)).tolist()
+    rows = [*enumerate(vectors[:300]), *((7, vector) for vector in vectors[300:]), *[(8, [40, 40, 0, 0])] * 300]
+    files = build_approximation_files(corpus.documents(spark, rows, VECTORS), rows_per_file=100)
+    assert max(len(file.ids) for file in files.collect()) <= 100
+    found = search(files, corpus.documents(spark, rows[:40], VECTORS), 25)
+    assert sorted(map(tuple, found.collect())) == brute_force(rows, rows[:40], 25)
+
+
+def test_long_vectors_make_shorter_files(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "COMPONENTS_PER_BLOCK", 2000)
+    rows = list(enumerate(np.random.default_rng(2).integers(-9, 9, (200, 50)).tolist()))
+    table = corpus.documents(spark, rows, VECTORS)
+    files = build_approximation_files(table)
+    assert files.count() == 5
+    assert sorted(map(tuple, search(files, table, 3).collect())) == brute_force(rows, rows, 3)
+
+
 def test_empty_tables(spark):
     table = corpus.documents(spark, [(1, [1]), (2, [2])], VECTORS)
     assert search(build_approximation_files(table.limit(0)), table, 3).collect() == []
