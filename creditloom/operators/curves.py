@@ -45,12 +45,14 @@ def _score_counts(scores: DataFrame, by: Sequence[str], edges: list[float] | Non
     return with_sql(with_range_bucket(counts, "score", edges), {"bucket": "-bucket", "descent": "-score"})
 
 
-def threshold_steps(scores: DataFrame, by: Sequence[str], look_ahead: bool = False) -> DataFrame:
+def threshold_steps(
+    scores: DataFrame, by: Sequence[str], look_ahead: bool = False, edges: list[float] | None = None
+) -> DataFrame:
     """One row per group and distinct score: the input of both curves.
 
     ``positives`` and ``negatives`` count the rows at that score, ``tp`` and ``fp`` those at or above it.
     """
-    steps = running_totals(_score_counts(scores, by, None), by, ["descent"], list(_CLASS_COUNTS), look_ahead)
+    steps = running_totals(_score_counts(scores, by, edges), by, ["descent"], list(_CLASS_COUNTS), look_ahead)
     return steps.withColumnsRenamed({"running_positives": "tp", "running_negatives": "fp"}).drop("bucket", "descent")
 
 

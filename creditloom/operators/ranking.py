@@ -32,13 +32,14 @@ def _bucket_bits(buckets: int) -> int:
     return min((buckets - 1).bit_length(), MAX_BUCKET_BITS)
 
 
-def range_edges(table: DataFrame, column: str) -> list:
+def range_edges(table: DataFrame, column: str, max_rows: int | None = None) -> list:
     """Values that cut a column into ranges of similar size, estimated from a bounded number of probes.
 
-    The edges only balance the work; no result depends on where they fall.
+    The edges only balance the work; no result depends on where they fall. ``max_rows`` is any upper bound on
+    the number of rows, such as the size of a Parquet table before its filters, and spares a scan to count them.
     """
     values = table.select(column).dropna()
-    n_rows = values.count()
+    n_rows = values.count() if max_rows is None else max_rows
     buckets = 1 << _bucket_bits(max(2 * task_slots(table.sparkSession), n_rows // ROWS_PER_BUCKET))
     share = min(1.0, PROBES_PER_BUCKET * buckets / max(n_rows, 1))
     probes = sorted(values.sample(share, SEED).toArrow().column(0).to_pylist())

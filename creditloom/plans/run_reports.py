@@ -31,8 +31,14 @@ def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.usable_scores(read_table(spark, data_dir, "model_scores"))
 
 
-def _steps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return curves.threshold_steps(_scores(spark, data_dir), _BY_RUN)
+def _edges(scores: DataFrame, data_dir: str) -> list[float]:
+    """Score ranges from a single scan: counting the whole log reads none of its columns."""
+    return range_edges(scores, "score", read_table(scores.sparkSession, data_dir, "model_scores").count())
+
+
+def _steps(spark: SparkSession, data_dir: str, look_ahead: bool = False) -> DataFrame:
+    scores = _scores(spark, data_dir)
+    return curves.threshold_steps(scores, _BY_RUN, look_ahead, _edges(scores, data_dir))
 
 
 def _confusion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +52,7 @@ def _measured_runs(spark: SparkSession, data_dir: str, condition: str) -> DataFr
     """
     runs = read_table(spark, data_dir, "model_runs").where(condition)
     wanted = narrowed_to(_scores(spark, data_dir), runs.select("run_id"))
-    return runs.join(curves.measure_ranking(wanted, _BY_RUN), "run_id", "left")
+    return runs.join(curves.measure_ranking(wanted, _BY_RUN, _edges(wanted, data_dir)), "run_id", "left")
 
 
 def _written(report: DataFrame, name: str, output_dir: str | None) -> DataFrame:
@@ -77,7 +83,7 @@ def prediction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact ROC curve of every run, without redundant points."""
-    return curves.roc_curve(curves.threshold_steps(_scores(spark, data_dir), _BY_RUN, look_ahead=True), _BY_RUN)
+    return curves.roc_curve(_steps(spark, data_dir, look_ahead=True), _BY_RUN)
 
 
 def pr_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +93,8 @@ def pr_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact area under every run's ROC curve, ties counting half."""
-    measured = curves.measure_ranking(_scores(spark, data_dir), _BY_RUN)
+    scores = _scores(spark, data_dir)
+    measured = curves.measure_ranking(scores, _BY_RUN, _edges(scores, data_dir))
     return measured.select("run_id", "n_positive", "n_negative", "roc_auc")
 
 
@@ -175,7 +182,7 @@ def metrics_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = _scores(spark, data_dir)
     known = read_decided(spark, data_dir).where(f"{is_finite('credit_history')} AND property_area IS NOT NULL")
     segmented = join_spreading_hot_keys(scores, known.select(KEY, *SEGMENT), KEY)
-    measured = curves.measure_ranking(segmented, [*_BY_RUN, *SEGMENT], range_edges(scores, "score"))
+    measured = curves.measure_ranking(segmented, [*_BY_RUN, *SEGMENT], _edges(scores, data_dir))
     n_rows = "(n_positive + n_negative)"
     rates = named(n_rows=n_rows, actual_rate=f"n_positive / {n_rows}", predicted_rate=f"(tp + fp) / {n_rows}")
     return measured.select(*_BY_RUN, *SEGMENT, *rates, "accuracy", "roc_auc")

@@ -4,6 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from creditloom.operators import lookup, ranking
 from creditloom.plans import balancing, cleaning, exploration, features, run_reports
 from creditloom.sources.storage import checkpoint, new_folder, shared_folder
 from tests.support import physical_plan
@@ -39,6 +40,21 @@ def test_sorting_and_searching_use_no_single_partition_and_no_cross_join(spark,
     assert not any(operator in plan for operator in ("SinglePartition", "CartesianProduct", "NestedLoop"))
 
 
+def test_a_hot_key_gets_as_many_salts_as_the_size_of_the_log_calls_for(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "ROWS_PER_SALT", 30)
+    log = spark.range(30_000).selectExpr("id", "string(if(id % 3 = 0, 0, id)) AS key")
+    joined = lookup.join_spreading_hot_keys(log, spark.range(3).selectExpr("string(id) AS key"), "key")
+    assert "% 1000" in physical_plan(joined)
+    assert sorted(row.id for row in joined.collect()) == sorted([1, 2, *range(0, 30_000, 3)])
+
+
+def test_ranges_stay_small_when_only_a_bound_on_the_rows_is_known(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "ROWS_PER_BUCKET", 500)
+    scores = spark.range(20_000).selectExpr("pow(id / 20000, 9) AS score")
+    ranged = ranking.with_range_bucket(scores, "score", ranking.range_edges(scores, "score", max_rows=64_000))
+    assert max(row["count"] for row in ranged.groupBy("bucket").count().collect()) < 1000
+
+
 def test_checkpoints_and_default_outputs_go_to_the_configured_folder(spark):
     configured = spark.conf.get("spark.checkpoint.dir")
     assert checkpoint(spark.range(3)).count() == 3
