@@ -62,8 +62,11 @@ def group_near_duplicates(
     zero and link like any other. Repeated rows share their component. A null id never names a component,
     unless the component has no other. ``block_size`` bounds a task's work and has no effect on the result.
     """
-    grouped = _with_components(documents, shingle_words, max_distance, id_column, text_column, block_size)
-    return restore(grouped, documents, "fingerprint", "component_id")
+    with scratch_tables(documents.sparkSession) as store:
+        texts = _label_texts(documents, shingle_words, max_distance, id_column, text_column, block_size, store)
+        groups = stored(texts.selectExpr("digest", "fingerprint", "component_id", "n_copies AS n_rows"))
+    rows = carry(documents, id=column(id_column), digest=digest_of(bytes_of(text_column)))
+    return restore(join_groups(rows, groups, "digest", F.xxhash64("id")), documents, "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -73,35 +76,52 @@ def drop_near_duplicates(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Keep one unchanged row of each component: that with the least id, ties going by a digest of the text."""
-    grouped = _with_components(documents, shingle_words, max_distance, id_column, text_column, BLOCK_SIZE)
-    place = F.row_number().over(Window.partitionBy("root").orderBy("digest"))
-    return restore(grouped.where("id <=> component_id").withColumn("place", place).where("place = 1"), documents)
+    """Keep one unchanged row of each component of ``group_near_duplicates``: that with the least id.
+
+    Rows with the same id, or all without one, go by a digest of the text and then by a hash of their other
+    columns, so the survivor never depends on the order of the rows. Survivors are chosen on ids and digests
+    alone; the texts themselves are shuffled once.
+    """
+    with scratch_tables(documents.sparkSession) as store:
+        texts = _label_texts(documents, shingle_words, max_distance, id_column, text_column, BLOCK_SIZE, store)
+        firsts = store(texts.where("first_id <=> component_id").selectExpr("root", "first_id AS id", "digest"))
+        chosen = with_group_minimum(firsts, "root", "digest", "first_digest").where("digest = first_digest")
+        survivors = stored(chosen.select(F.struct("id", "digest").alias("identity")))
 
+    # Unlike plain keys, structs are equal in a join even where they hold nulls.
+    identity = F.struct(column(id_column).alias("id"), digest_of(bytes_of(text_column)).alias("digest"))
+    others = F.struct(*(column(name) for name in documents.columns if name != text_column))
+    rows = carry(documents, identity=identity, others=F.xxhash64(F.to_json(others)))
+    place = F.row_number().over(Window.partitionBy("identity").orderBy("others"))
+    unrepeated = rows.withColumn("place", place).where("place = 1")
+    return restore(unrepeated.join(survivors.hint("merge"), "identity"), documents)
 
-def _with_components(
-    documents: DataFrame, shingle_words: int, max_distance: int, id_column: str, text_column: str, block_size: int
+
+def _label_texts(
+    documents: DataFrame,
+    shingle_words: int,
+    max_distance: int,
+    id_column: str,
+    text_column: str,
+    block_size: int,
+    store: Store,
 ) -> DataFrame:
-    """The carried rows with their fingerprint, their component's least fingerprint ``root``, and its least id."""
+    """Per distinct text: digest, fingerprint, first_id, n_copies, and its component's ``root`` and id."""
     if shingle_words < 1 or not 0 <= max_distance <= BITS:
         raise ValueError(f"shingle_words must be positive and max_distance from 0 to {BITS}")
     content = bytes_of(text_column)
-    rows = carry(documents, id=column(id_column), digest=digest_of(content))
     hashed = documents.select(
         column(id_column).alias("id"),
         digest_of(content).alias("digest"),
         for_each_text(partial(fingerprint, shingle_words=shingle_words), "long", content).alias("fingerprint"),
     )
-    with scratch_tables(documents.sparkSession) as store:
-        texts = store(hashed.groupBy("digest", "fingerprint").agg(*named(first_id="min(id)", n_copies="count(*)")))
-        distinct = store(texts.groupBy("fingerprint").agg(*named(first_id="min(first_id)", n_rows="count(*)")))
-        links = link_close_fingerprints(distinct.select("fingerprint"), max_distance, block_size, store)
-        roots = connected_components(links, store).withColumnRenamed("node", "fingerprint")
-        rooted = with_sql(distinct.join(roots, "fingerprint", "left"), {"root": "coalesce(parent, fingerprint)"})
-        labelled = store(with_group_minimum(rooted, "root", "first_id", "component_id").drop("first_id"))
-        members = join_groups(texts, labelled, "fingerprint", F.xxhash64("digest"))
-        groups = stored(members.selectExpr("digest", "fingerprint", "root", "component_id", "n_copies AS n_rows"))
-    return join_groups(rows, groups, "digest", F.xxhash64("id"))
+    texts = store(hashed.groupBy("digest", "fingerprint").agg(*named(first_id="min(id)", n_copies="count(*)")))
+    distinct = store(texts.groupBy("fingerprint").agg(*named(first_id="min(first_id)", n_rows="count(*)")))
+    links = link_close_fingerprints(distinct.select("fingerprint"), max_distance, block_size, store)
+    roots = connected_components(links, store).withColumnRenamed("node", "fingerprint")
+    rooted = with_sql(distinct.join(roots, "fingerprint", "left"), {"root": "coalesce(parent, fingerprint)"})
+    labelled = store(with_group_minimum(rooted, "root", "first_id", "component_id").drop("first_id"))
+    return join_groups(texts, labelled, "fingerprint", F.xxhash64("digest"))
 
 
 def link_close_fingerprints(fingerprints: DataFrame, max_distance: int, block_size: int, store: Store) -> DataFrame:
