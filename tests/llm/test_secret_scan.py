@@ -26,7 +26,7 @@ def assert_report_matches(spark, data_dir):
     expected = []
     for doc_id, text in corpus.read_rows(data_dir, "documents", "doc_id", "text"):
         spans = sorted(
-            (match.start(group), place, f"{kind}:{match.start(group)}:{match.end(group)}")
+            (match.start(), place, f"{kind}:{match.start()}:{match.end()}")
             for place, (kind, pattern, group, min_length) in enumerate(BASE)
             for match in re.finditer(pattern, text or "")
             if len(match[group]) >= min_length
@@ -80,6 +80,12 @@ def test_random_tokens_are_reported_and_regular_ones_are_not(spark):
     assert not any(found[n] for n in range(90, len(found)))
 
 
+def test_an_assignment_spans_its_keyword_and_its_value(spark):
+    # The key and the password are made up for the test.
+    table = corpus.documents(spark, [(1, "é api_key = '0011223344556677' password=elevenchars")])
+    assert [secret[:3] for secret in scan_secrets(table).first().secrets] == [("assign", 2, 29), ("hex", 13, 29)]
+
+
 def test_empty_table_and_clashing_columns(spark):
     assert scan_secrets(corpus.documents(spark, [])).collect() == []
     table = corpus.with_clashing_columns(corpus.documents(spark, [(1, "token=" + "a" * 20)]))
