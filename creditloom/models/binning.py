@@ -16,17 +16,37 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from creditloom.functions.sql import named
-from creditloom.operators.arrow_tasks import column_matrix, list_matrix
+from creditloom.operators.arrow_tasks import ROWS_PER_BLOCK, column_matrix, from_blocks, list_matrix
 
 # A bin is stored in one byte.
 FINEST_BINS = 256
 CELLS_PER_BIN = 2
 MIN_PARTS = 8
+# In this many levels of a tree, comparing all rows at every node is faster than looking up each row's own node.
+TOP_LEVELS = 5
+
+# A stored BinnedBlock.
+BINNED_BLOCKS = "set_no long, labels binary, draws binary, bins binary"
 
 # For each feature, the ascending values that separate its bins.
 BinEdges = list[np.ndarray]
 
 
+class BinnedBlock(NamedTuple):
+    """Some rows of one training set, with their bins by feature and row."""
+
+    set_no: int
+    labels: np.ndarray
+    draws: np.ndarray
+    bins: np.ndarray
+
+    @classmethod
+    def read(cls, batch: pa.RecordBatch, at: int) -> "BinnedBlock":
+        """One row of BINNED_BLOCKS."""
+        labels, draws, bins = (np.frombuffer(batch[name][at].as_py(), np.uint8) for name in cls._fields[1:])
+        return cls(batch["set_no"][at].as_py(), labels, draws.view(np.uint64), bins.reshape(-1, len(labels)))
+
+
 class Cells(NamedTuple):
     """The occupied cells of one feature in one set, in ascending order."""
 
@@ -49,12 +69,12 @@ class Cells(NamedTuple):
         return gaps if len(gaps) < max_bins else gaps[np.arange(1, max_bins) * (len(gaps) + 1) // max_bins - 1]
 
 
-def summarise_features(table: DataFrame, features: Sequence[str], n_sets: int) -> dict[tuple[int, int], Cells]:
-    """The cells of the finite values, by set and feature number, of a table with the flags ``member_of``."""
+def summarise_features(blocks: DataFrame, features: Sequence[str], n_sets: int) -> dict[tuple[int, int], Cells]:
+    """The cells of the finite values, by set and feature number, of blocks of rows with the flags ``member_of``."""
     summaries, cuts = {}, dict.fromkeys(product(range(n_sets), range(len(features))), np.zeros(0))
     while cuts:
         schema = "set_no long, feature long, cell long, n long, low double, high double"
-        cells = table.mapInArrow(partial(_count_cells, features, cuts), schema).groupBy("set_no", "feature", "cell")
+        cells = blocks.mapInArrow(partial(_count_cells, features, cuts), schema).groupBy("set_no", "feature", "cell")
         totals = cells.agg(*named(n="sum(n)", low="min(low)", high="max(high)")).toArrow().sort_by("cell").to_pandas()
         counted = {
             key: Cells(*(rows[name].to_numpy() for name in Cells._fields))
@@ -67,18 +87,63 @@ def summarise_features(table: DataFrame, features: Sequence[str], n_sets: int) -
 
 def to_bins(values: np.ndarray, edges: BinEdges) -> np.ndarray:
     """The bin of each value in a matrix with one row per feature."""
-    return np.array([np.searchsorted(between, row) for between, row in zip(edges, values)], dtype=np.uint8)
+    return np.array([_count_below(between, row) for between, row in zip(edges, values)], dtype=np.uint8)
+
+
+def to_binned_blocks(
+    features: Sequence[str], edges: Sequence[BinEdges], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Blocks of training rows as BINNED_BLOCKS, which hold each set's members under that set's edges."""
+    waiting = {}
+
+    def finish(set_no: int) -> pa.RecordBatch:
+        columns = ([np.concatenate(parts, axis=-1).tobytes()] for parts in zip(*waiting.pop(set_no)))
+        return pa.record_batch([[set_no], *columns], list(BinnedBlock._fields))
+
+    for batch in from_blocks(batches):
+        columns = batch["label"].to_numpy().astype(np.uint8), batch["draw"].to_numpy(), column_matrix(batch, features)
+        for set_no, is_member in enumerate(list_matrix(batch, "member_of").T):
+            if is_member.any():
+                labels, draws, values = (column.compress(is_member, axis=-1) for column in columns)
+                waiting.setdefault(set_no, []).append((labels, draws, to_bins(values, edges[set_no])))
+                if sum(len(part[0]) for part in waiting[set_no]) >= ROWS_PER_BLOCK:
+                    yield finish(set_no)
+    yield from map(finish, sorted(waiting))
+
+
+def walk_top_levels(bins: np.ndarray, features: np.ndarray, last_left_bins: np.ndarray) -> np.ndarray:
+    """By tree and row, the place reached below at most TOP_LEVELS full levels, whose nodes are listed by tree."""
+    n_levels = features.shape[1].bit_length()
+    places = np.arange(2**n_levels, dtype=np.uint8)[None, :, None]
+    for depth in reversed(range(n_levels)):
+        level, left, right = slice(2**depth - 1, 2 ** (depth + 1) - 1), places[:, ::2], places[:, 1::2]
+        places = (bins.take(features[:, level], axis=0) > last_left_bins[:, level, None]).view(np.uint8)
+        places *= right - left
+        places += left
+    return np.broadcast_to(places[:, 0], (len(features), bins.shape[1]))
+
+
+def _count_below(edges: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """What ``np.searchsorted`` gives. Halving for all values at once is faster when they come in no order."""
+    n_steps = len(edges).bit_length()
+    padded, place = np.append(edges, np.full(2**n_steps - len(edges), np.inf)), np.zeros(len(values), np.intp)
+    for step in reversed(range(n_steps)):
+        is_above = ~(values <= padded[2**step - 1 :: 2 ** (step + 1)].take(place))
+        place += place
+        place += is_above
+    return np.minimum(place, len(edges))
 
 
 def _count_cells(
     features: Sequence[str], cuts: Mapping[tuple[int, int], np.ndarray], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     cells = {key: Cells(*(np.full(len(at) + 1, start) for start in (0, np.inf, -np.inf))) for key, at in cuts.items()}
-    for batch in batches:
-        values, member_of = column_matrix(batch, features), list_matrix(batch, "member_of")
+    for batch in from_blocks(batches):
+        values, members = column_matrix(batch, features), list(map(np.flatnonzero, list_matrix(batch, "member_of").T))
         for (set_no, feature), (n, low, high) in cells.items():
-            inside = values[feature, member_of[:, set_no] & np.isfinite(values[feature])]
-            cell = np.searchsorted(cuts[set_no, feature], inside)
+            inside = values[feature].take(members[set_no])
+            inside = inside[np.isfinite(inside)]
+            cell = _count_below(cuts[set_no, feature], inside)
             n += np.bincount(cell, minlength=len(n))
             np.minimum.at(low, cell, inside)
             np.maximum.at(high, cell, inside)

@@ -16,12 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.functions.sql import double_literal, quote, with_sql
 from creditloom.models.training_sets import TrainingSets, scored_schema, with_scores
-from creditloom.operators.arrow_tasks import column_matrix, list_matrix, sum_over_partitions
+from creditloom.operators.arrow_tasks import column_matrix, from_blocks, list_matrix, sum_over_partitions
 from creditloom.operators.sampling import balanced_weights
 from creditloom.operators.scaling import scaling_constants
 
 MAX_ITERATIONS = 1_000
 TOLERANCE = 1e-9
+# Few enough for their design matrix to stay in the processor's cache.
+ROWS_AT_ONCE = 2_500
 
 
 class LogisticSettings(NamedTuple):
@@ -91,9 +93,11 @@ def _score_rows(
 ) -> Iterator[pa.RecordBatch]:
     """Terms are added one by one, as a matrix product may round equal rows differently and break their tie."""
     for batch in batches:
-        columns = zip(column_matrix(batch, features), centers.T, slopes.T)
-        log_odds = sum(((values[:, None] - center) * slope for values, center, slope in columns), intercepts)
-        yield with_scores(batch, features, np.exp(-np.logaddexp(0, -log_odds)))
+        values, scores = column_matrix(batch, features), np.empty((len(intercepts), len(batch)))
+        for no, intercept in enumerate(intercepts):
+            terms = ((column - center) * slope for column, center, slope in zip(values, centers[no], slopes[no]))
+            scores[no] = np.exp(-np.logaddexp(0, -sum(terms, intercept)))
+        yield with_scores(batch, features, scores.T)
 
 
 def _minimise(sets: TrainingSets, centers: np.ndarray, scales: np.ndarray, c: np.ndarray) -> np.ndarray:
@@ -109,7 +113,7 @@ def _minimise(sets: TrainingSets, centers: np.ndarray, scales: np.ndarray, c: np
         if not unfinished:
             break
         at_trial = partial(summarise, {no: trial[no] for no in unfinished})
-        for no, sums in sum_over_partitions(sets.table, sets.partitions, at_trial).items():
+        for no, sums in sum_over_partitions(sets.blocks, sets.partitions, at_trial).items():
             derivatives = sums.reshape(len(c), -1, len(is_penalised))
             objective = derivatives[:, 0, 0] + (penalty * trial[no] ** 2).sum(axis=1) / 2
             gradient = derivatives[:, 1] + penalty * trial[no]
@@ -134,11 +138,10 @@ def _derivatives(
 ) -> dict[int, np.ndarray]:
     """Per set and candidate, the rows' loss at [0, 0], its gradient in row 1 and its Hessian below."""
     sums = {}
-    for batch in batches:
-        values, member_of = column_matrix(batch, features), list_matrix(batch, "member_of")
+    for values, labels, member_of in _in_slices(features, batches):
         for no, of_set in coefficients.items():
-            inside = member_of[:, no]
-            scaled, label = (values[:, inside].T - centers[no]) / scales[no], batch["label"].to_numpy()[inside]
+            inside = np.flatnonzero(member_of[:, no])
+            scaled, label = (values.take(inside, axis=1).T - centers[no]) / scales[no], labels.take(inside)
             design, weight = np.vstack([scaled.T, np.ones(len(label))]), class_weights[no][label]
             totals = sums.setdefault(no, np.zeros((len(of_set), len(design) + 2, len(design))))
             for total, log_odds in zip(totals, of_set @ design):
@@ -148,3 +151,12 @@ def _derivatives(
                 total[1] += design @ (weight * (probability - label))
                 total[2:] += (design * (weight * probability * (1 - probability))) @ design.T
     return sums
+
+
+def _in_slices(features: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for rows in from_blocks(batches):
+        values, labels = column_matrix(rows, features), rows["label"].to_numpy()
+        member_of = list_matrix(rows, "member_of")
+        for first in range(0, len(rows), ROWS_AT_ONCE):
+            some = slice(first, first + ROWS_AT_ONCE)
+            yield values[:, some], labels[some], member_of[some]

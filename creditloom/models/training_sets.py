@@ -1,8 +1,9 @@
 """Training rows, stored once for repeated passes however many training sets they belong to."""
 
+import re
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, partial
 from threading import Lock
 
 import numpy as np
@@ -10,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from creditloom.functions.draws import SEED, random_bits
-from creditloom.functions.sql import quote
-from creditloom.models.binning import FINEST_BINS, BinEdges, Cells, summarise_features
-from creditloom.operators.arrow_tasks import Batch, list_array
+from creditloom.functions.sql import named, quote
+from creditloom.models.binning import BINNED_BLOCKS, FINEST_BINS, BinEdges, Cells, summarise_features, to_binned_blocks
+from creditloom.operators.arrow_tasks import BLOCKS, Batch, from_blocks, list_array, to_blocks
 from creditloom.session import partition_count, task_slots
 from creditloom.sources.storage import checkpoint
 
@@ -26,11 +27,12 @@ MAX_ROWS_PER_PARTITION = 4_000_000
 class TrainingSets:
     """Sets of labelled rows, such as the five complements of five folds, that are fitted side by side.
 
-    The stored ``table`` has ``member_of``, one flag per set, then ``label``, ``draw`` and the features. ``draw``
-    holds random bits from the row's key, from which bootstrap counts and row samples follow.
+    The rows in the stored ``blocks`` have ``member_of``, one flag per set, then ``label``, ``draw`` and the features.
+    ``draw`` holds random bits from the row's key, from which bootstrap counts and row samples follow.
     """
 
-    table: DataFrame
+    blocks: DataFrame
+    schema: StructType
     partitions: int
     features: tuple[str, ...]
     class_sizes: tuple[tuple[int, int], ...]
@@ -53,20 +55,28 @@ class TrainingSets:
 
         The sets listed in ``unweighted`` are fitted without class weights.
         """
+        flags = [re.sub(r"\bset_no\b", str(set_no), is_member) for set_no in range(n_sets)]
         flagged = rows.selectExpr(
-            f"transform(sequence(0, {n_sets - 1}), set_no -> {is_member}) AS member_of",
+            f"array({', '.join(flags)}) AS member_of",
             "label",
             f"{random_bits(quote(key), 'fitting', seed)} AS draw",
             *map(quote, features),
         )
-        counts = {row[:2]: row[2] for row in _by_set(flagged).groupBy("set_no", "label").count().collect()}
-        class_sizes = tuple((counts.get((no, 0), 0), counts.get((no, 1), 0)) for no in range(n_sets))
-        placed, partitions = _place(flagged, sum(counts.values()))
-        return cls(checkpoint(placed), partitions, tuple(features), class_sizes, unweighted, seed)
+        sizes = named(**{f"n_{no}": f"count_if(member_of[{no}])" for no in range(n_sets)})
+        counts = {row.label: row[1:] for row in flagged.groupBy("label").agg(*sizes).collect()}
+        class_sizes = tuple(zip(*(counts.get(label, [0] * n_sets) for label in (0, 1))))
+        placed, partitions = _place(flagged, sum(map(sum, counts.values())))
+        blocks = checkpoint(placed.mapInArrow(to_blocks, BLOCKS))
+        return cls(blocks, placed.schema, partitions, tuple(features), class_sizes, unweighted, seed)
 
     def __len__(self) -> int:
         return len(self.class_sizes)
 
+    @property
+    def table(self) -> DataFrame:
+        """A view with each stored row once."""
+        return self.blocks.mapInArrow(from_blocks, self.schema)
+
     @property
     def rows(self) -> DataFrame:
         """A view with each row once per set that it is in, for aggregating by ``set_no``."""
@@ -90,9 +100,13 @@ class TrainingSets:
             edges = {key: cells.edges(max_bins) for key, cells in self._summaries.items()}
         return [[edges.get((no, at), np.zeros(0)) for at in range(len(self.features))] for no in range(len(self))]
 
+    def binned(self, edges: Sequence[BinEdges]) -> DataFrame:
+        """A view of each set's rows as BINNED_BLOCKS."""
+        return self.blocks.mapInArrow(partial(to_binned_blocks, self.features, edges), BINNED_BLOCKS)
+
     @cached_property
     def _summaries(self) -> dict[tuple[int, int], Cells]:
-        return summarise_features(self.table, self.features, len(self))
+        return summarise_features(self.blocks, self.features, len(self))
 
 
 def _by_set(flagged: DataFrame) -> DataFrame:

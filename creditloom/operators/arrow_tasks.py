@@ -16,6 +16,11 @@ from creditloom.functions.sql import named, with_sql
 SUMS = StructType([StructField("key", LongType()), StructField("sums", ArrayType(DoubleType()))])
 SUM_FAN_IN = 32
 
+# Spark converts rows and arrays to Arrow value by value, but copies a binary value in one piece. Rows that tasks
+# read again and again are therefore kept as blocks, each an Arrow batch, and long arrays travel as their bytes.
+BLOCKS = "n_rows long, block binary"
+ROWS_PER_BLOCK = 30_000
+
 Batch = pa.RecordBatch | pa.Table
 
 
@@ -42,7 +47,7 @@ def list_matrix(batch: Batch, column: str) -> np.ndarray:
 
 def gather_by_address(addresses: np.ndarray, columns: Mapping[str, np.ndarray]) -> pa.RecordBatch:
     """One row per ``address``, with an array of each column's values: a shuffle then moves runs instead of rows."""
-    order = np.argsort(addresses, kind="stable")
+    order = np.argsort(addresses.astype(np.min_scalar_type(addresses.max(initial=0))), kind="stable")
     starts = np.flatnonzero(np.diff(addresses[order], prepend=-1))
     bounds = np.append(starts, len(order)).astype(np.int32)
     arrays = {
@@ -52,6 +57,46 @@ def gather_by_address(addresses: np.ndarray, columns: Mapping[str, np.ndarray])
     return pa.record_batch({"address": pa.array(addresses[order[starts]], pa.int64()), **arrays})
 
 
+def gather_bytes_by_address(addresses: np.ndarray, columns: Mapping[str, np.ndarray]) -> pa.RecordBatch:
+    """Like ``gather_by_address``, with each array as one binary value."""
+    gathered, arrays = gather_by_address(addresses, columns), {}
+    for name, values in columns.items():
+        offsets = pc.multiply_checked(gathered[name].offsets, pa.scalar(values.itemsize, pa.int32()))
+        buffers = [None, offsets.buffers()[1], gathered[name].values.buffers()[1]]
+        arrays[name] = pa.Array.from_buffers(pa.binary(), len(gathered), buffers)
+    return pa.record_batch({"address": gathered["address"], **arrays})
+
+
+def from_bytes(batch: Batch, column: str, dtype: np.dtype | type) -> np.ndarray:
+    """All numbers in a binary column, row after row."""
+    return np.frombuffer(b"".join(value.as_buffer() for value in batch[column] if value.is_valid), dtype)
+
+
+def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows as BLOCKS of at most ROWS_PER_BLOCK."""
+
+    def as_block(rows: pa.RecordBatch) -> pa.RecordBatch:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, rows.schema) as writer:
+            writer.write_batch(rows)
+        return pa.record_batch({"n_rows": [len(rows)], "block": [sink.getvalue().to_pybytes()]})
+
+    rest = []
+    for batch in batches:
+        rest = pa.concat_batches([rest, batch]) if len(rest) else batch
+        while len(rest) >= ROWS_PER_BLOCK:
+            yield as_block(rest[:ROWS_PER_BLOCK])
+            rest = rest[ROWS_PER_BLOCK:]
+    if len(rest):
+        yield as_block(rest)
+
+
+def from_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of BLOCKS."""
+    for block in (block for batch in batches for block in batch["block"] if block.is_valid):
+        yield from pa.ipc.open_stream(block.as_buffer())
+
+
 def sum_over_partitions(
     table: DataFrame, partitions: int, summarise: Callable[[Iterator[pa.RecordBatch]], dict[int, np.ndarray]]
 ) -> dict[int, np.ndarray]:
