@@ -19,12 +19,12 @@ from creditloom.functions.sql import with_sql
 from creditloom.models.binning import BinEdges
 from creditloom.models.boosting_tasks import (
     STATE,
+    CutTable,
     TreeSequence,
     Work,
     advance_state,
     bin_counts,
     score_rows,
-    start_state,
     sum_gradients,
 )
 from creditloom.models.training_sets import TrainingSets, scored_schema
@@ -125,16 +125,15 @@ class _Frontier(NamedTuple):
 
 
 class _Cohort:
-    """The equally deep models of all training sets, grown as one array. Their margins start at ``column``."""
+    """The equally deep models of all training sets, grown as one array. A set's margins start at ``column``."""
 
     def __init__(
         self, sets: TrainingSets, n_bins: np.ndarray, candidates: list[BoostingSettings], overlap: bool, column: int
     ):
         self.members = list(product(range(len(sets)), sorted({_any_length(settings) for settings in candidates})))
-        self.columns = slice(column, column + len(self.members))
-        set_nos, settings = zip(*self.members)
-        self.set_nos, self.by_member = np.array(set_nos), BoostingSettings(*map(np.array, zip(*settings)))
-        self.class_weights, self.n_bins = sets.class_weights(boosting_weights)[self.set_nos], n_bins
+        self.columns = slice(column, column + len(self.members) // len(sets))
+        self.by_member = BoostingSettings(*map(np.array, zip(*(settings for _, settings in self.members))))
+        self.class_weights, self.n_bins = sets.class_weights(boosting_weights), n_bins
         self.depth, n_trees = candidates[0].max_depth, max(settings.n_trees for settings in candidates)
 
         self.overlap, self.first_passes = overlap, np.arange(n_trees) * (1 if overlap else self.depth)
@@ -155,7 +154,7 @@ class _Cohort:
                 is_counted[self.frontiers[tree].nodes] = True
                 growing[tree] = self.cuts[tree, :, : width - 1], is_counted
         recent = self.cuts[stored:finished], self.leaves[stored:finished]
-        return Work(self.columns, self.set_nos, self.class_weights, self.by_member.row_share, *recent, growing)
+        return Work(self.columns, self.class_weights, self.by_member.row_share, *recent, growing)
 
     def extend(self, work: Work, sums: np.ndarray) -> None:
         """Add a level to each growing tree, given the gradient and curvature left of the counted nodes' cuts."""
@@ -199,17 +198,15 @@ def _any_length(settings: BoostingSettings) -> BoostingSettings:
 
 def _run_passes(sets: TrainingSets, edges: list[BinEdges], cohorts: list[_Cohort]) -> None:
     """Grow all cohorts, one job per pass. Margins are checkpointed now and then; tasks add the trees since."""
-    n_bins, rows = bin_counts(edges), with_sql(sets.table, {"label": "int(label)"})
-    n_models = cohorts[-1].columns.stop
-    n_pairs = sum(map(sum, sets.class_sizes)) * n_models // len(sets)
+    table, n_pairs = CutTable(bin_counts(edges)), sum(map(sum, sets.class_sizes)) * cohorts[-1].columns.stop
     partitions = min(sets.partitions, max(2, n_pairs // MIN_PAIRS_PER_TASK))
-    state = rows.coalesce(partitions).mapInArrow(partial(start_state, sets.features, edges, n_models), STATE)
+    state = with_sql(sets.binned(edges).coalesce(partitions), {"margins": "binary(null)"})
     for passes in batched(range(max(cohort.n_passes for cohort in cohorts)), PASSES_PER_CHECKPOINT):
         settled = [cohort.work(passes[0], passes[0] - PASSES_PER_CHECKPOINT) for cohort in cohorts]
-        state = checkpoint(state.mapInArrow(partial(advance_state, n_bins, settled), STATE))
+        state = checkpoint(state.mapInArrow(partial(advance_state, table, settled), STATE))
         for pass_no in passes:
             work = {no: own for no, cohort in enumerate(cohorts) if (own := cohort.work(pass_no, passes[0])).growing}
-            sums = sum_over_partitions(state, partitions, partial(sum_gradients, n_bins, work)) if work else {}
+            sums = sum_over_partitions(state, partitions, partial(sum_gradients, table, work)) if work else {}
             for no, left_sums in sums.items():
                 cohorts[no].extend(work[no], left_sums)
 

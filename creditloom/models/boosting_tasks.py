@@ -4,20 +4,21 @@ A tree is an array of cut numbers, level after level, and an array of leaf value
 feature by feature from 1. Cut 0 sends every row to the left, which is how a node stays unsplit.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from creditloom.models.binning import BinEdges, to_bins
+from creditloom.models.binning import BINNED_BLOCKS, TOP_LEVELS, BinEdges, BinnedBlock, to_bins, walk_top_levels
 from creditloom.models.training_sets import redraw, with_scores
-from creditloom.operators.arrow_tasks import column_matrix, list_array, list_matrix
+from creditloom.operators.arrow_tasks import column_matrix
 
-# A block of training rows, which a pass reads as one. Flags are listed by training set, bins (a byte each) by set
-# and feature, and margins by model; within those, all values are in the order of the rows.
-STATE = "member_of array<boolean>, labels array<int>, draws array<long>, bins binary, margins array<double>"
-PAIRS_AT_ONCE = 200_000
+# A block of one set's rows with the margins of that set's models, by model and row; null before the first tree.
+STATE = f"{BINNED_BLOCKS}, margins binary"
+PAIRS_AT_ONCE = 50_000
+MAX_JOINT_CELLS = 64
 
 
 class TreeSequence(NamedTuple):
@@ -36,7 +37,6 @@ class Work(NamedTuple):
     """
 
     columns: slice
-    set_nos: np.ndarray
     class_weights: np.ndarray
     row_shares: np.ndarray
     recent_cuts: np.ndarray
@@ -44,39 +44,51 @@ class Work(NamedTuple):
     growing: dict[int, tuple[np.ndarray, np.ndarray]]
 
 
-class BinnedRows:
-    """The bins of some rows, by training set, feature and row."""
+class CutTable:
+    """What each cut number means, and the cells in which rows are summed to judge the cuts.
 
-    def __init__(self, bins: np.ndarray, n_bins: np.ndarray):
-        self.bins, self.n_bins = np.ascontiguousarray(bins), n_bins
-        feature, last_left_bin = np.nonzero(np.arange(n_bins.max()) < n_bins[:, None] - 1)
-        self.cut_feature, self.cut_bin = np.append(0, feature), np.append(255, last_left_bin).astype(np.uint8)
+    Features with few bins, such as flags, are cross-tabulated in groups, so a row is added once for a whole group.
+    """
 
-    def descend(self, cuts: np.ndarray, set_nos: np.ndarray) -> np.ndarray:
-        """The node below the given levels that each model's tree leads each row to, numbered across the models."""
-        _, n_features, n_rows = self.bins.shape
-        nodes, rows = np.repeat(np.arange(len(cuts)), n_rows).reshape(-1, n_rows), np.arange(n_rows)
-        for depth in range(cuts.shape[1].bit_length()):
+    def __init__(self, n_bins: np.ndarray):
+        feature, last_left_bin = np.nonzero(np.arange(n_bins.max()) < n_bins[:, None] - 1)
+        self.feature, self.last_left_bin = np.append(0, feature), np.append(255, last_left_bin).astype(np.uint8)
+        self.n_bins, self.groups = n_bins.tolist(), []
+        for at in np.argsort(n_bins, kind="stable").tolist():
+            if not self.groups or n_bins[[*self.groups[-1], at]].prod() > MAX_JOINT_CELLS:
+                self.groups.append([])
+            self.groups[-1].append(at)
+        *self.first_cells, self.n_cells = np.cumsum([0, *(n_bins[group].prod() for group in self.groups)]).tolist()
+
+    def descend(self, cuts: np.ndarray, bins: np.ndarray) -> np.ndarray:
+        """The node below the given levels that each tree leads each row to, numbered across the trees."""
+        n_levels, n_rows, top = cuts.shape[1].bit_length(), bins.shape[1], cuts[:, : 2**TOP_LEVELS - 1]
+        first_nodes = np.arange(len(cuts))[:, None] * (top.shape[1] + 1)
+        nodes = first_nodes + walk_top_levels(bins, self.feature[top], self.last_left_bin[top])
+        for depth in range(TOP_LEVELS, n_levels):
             level = cuts[:, 2**depth - 1 : 2 ** (depth + 1) - 1]
-            places = ((set_nos[:, None] * n_features + self.cut_feature[level]) * n_rows).take(nodes)
-            places += rows
-            goes_right = self.bins.take(places) > self.cut_bin[level].take(nodes)
+            places = (self.feature[level] * n_rows).take(nodes)
+            places += np.arange(n_rows)
+            goes_right = bins.take(places) > self.last_left_bin[level].take(nodes)
             nodes += nodes
             nodes += goes_right
         return nodes
 
-    def left_sums(self, set_no: np.ndarray, row: np.ndarray, slot: np.ndarray, n_slots: int, amounts) -> np.ndarray:
-        """Each kind of amount summed left of every cut, by slot. Entry i is a ``row`` of a set, in a ``slot``."""
-        _, n_features, n_rows = self.bins.shape
-        sums, first_cut = np.empty((len(amounts), len(self.cut_bin), n_slots)), 1
-        places = set_no * (n_features * n_rows) + row
-        for feature, n_bins in enumerate(self.n_bins):
-            cells = self.bins.ravel()[feature * n_rows :].take(places) * np.intp(n_slots) + slot
-            for left, amount in zip(sums, amounts):
-                running = np.bincount(cells, amount, n_bins * n_slots).reshape(n_bins, n_slots).cumsum(axis=0)
-                left[0], left[first_cut : first_cut + n_bins - 1] = running[-1], running[:-1]
-            first_cut += n_bins - 1
-        return sums
+    def cells_of(self, bins: np.ndarray) -> list[np.ndarray]:
+        """In each group, the cell of each row."""
+        return [sum(bins[at] * stride for at, stride in self._strides(group)) for group in self.groups]
+
+    def left_sums(self, sums: np.ndarray) -> np.ndarray:
+        """Sums by node and cell as the sums left of every cut, by cut and node."""
+        left = np.empty((len(self.feature), len(sums)))
+        for group, of_group in zip(self.groups, np.split(sums.T.copy(), self.first_cells[1:])):
+            for at, stride in self._strides(group):
+                by_bin = of_group.reshape(-1, self.n_bins[at], stride, len(sums)).sum(axis=(0, 2)).cumsum(axis=0)
+                left[0], left[1:][self.feature[1:] == at] = by_bin[-1], by_bin[:-1]
+        return left
+
+    def _strides(self, group: list[int]) -> list[tuple[int, int]]:
+        return [(at, math.prod(self.n_bins[earlier] for earlier in group[:place])) for place, at in enumerate(group)]
 
 
 def bin_counts(edges: Sequence[BinEdges]) -> np.ndarray:
@@ -84,49 +96,57 @@ def bin_counts(edges: Sequence[BinEdges]) -> np.ndarray:
     return np.max([[len(between) + 1 for between in of_set] for of_set in edges], axis=0)
 
 
-def start_state(
-    features: Sequence[str], edges: Sequence[BinEdges], n_models: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Training rows as STATE before the first tree."""
-    for batch in _in_slices(batches, n_models):
-        yield pa.record_batch(
-            {
-                "member_of": _as_one_list(list_matrix(batch, "member_of").T),
-                "labels": _as_one_list(batch["label"].to_numpy()),
-                "draws": _as_one_list(batch["draw"].to_numpy()),
-                "bins": pa.array([_bins_by_set(batch, features, edges).tobytes()]),
-                "margins": _as_one_list(np.zeros((n_models, len(batch)))),
-            }
-        )
-
-
-def advance_state(n_bins: np.ndarray, work: Sequence[Work], batches: Iterator[pa.RecordBatch]) -> Iterator:
+def advance_state(table: CutTable, work: Sequence[Work], batches: Iterator[pa.RecordBatch]) -> Iterator:
     """The state with the recent trees added to its margins."""
-    for block, rows in _blocks(batches, n_bins):
-        margins = np.concatenate([_current_margins(block, rows, own) for own in work])
-        yield block.drop_columns("margins").append_column("margins", _as_one_list(margins))
+    for stored in _one_by_one(batches):
+        block, margins = BinnedBlock.read(stored, 0), _stored_margins(stored, work[-1].columns.stop)
+        advanced = [some.tobytes() for own in work for _, some in _current_margins(table, block, margins, own)]
+        yield stored.drop_columns("margins").append_column("margins", pa.array([b"".join(advanced)]))
 
 
-def sum_gradients(n_bins: np.ndarray, work: dict[int, Work], batches: Iterator[pa.RecordBatch]) -> dict:
+def sum_gradients(table: CutTable, work: dict[int, Work], batches: Iterator[pa.RecordBatch]) -> dict:
     """For each piece of work, the gradient and the curvature to the left of each cut, by counted node."""
-    sums = {}
-    for block, rows in _blocks(batches, n_bins):
-        member_of, (labels,), (draws,) = (_by_row(block, name) for name in ("member_of", "labels", "draws"))
-        for key, own in work.items():
-            margins, by_tree = _current_margins(block, rows, own), []
-            for tree, (known, is_counted) in own.growing.items():
-                is_drawn = redraw(draws.view(np.uint64), tree, 32) < own.row_shares[:, None] * 2**32
-                nodes = rows.descend(known, own.set_nos)
-                pairs = np.flatnonzero(is_counted.take(nodes) & member_of[own.set_nos] & is_drawn)
-                model, row = np.divmod(pairs, len(labels))
-
-                label, probability = labels.take(row), _sigmoid(margins.take(pairs))
-                weight = own.class_weights.take(2 * model + label)
-                derivatives = weight * (probability - label), weight * probability * (1 - probability)
-                slot = (np.cumsum(is_counted) - 1).take(nodes.take(pairs))
-                by_tree.append(rows.left_sums(own.set_nos.take(model), row, slot, is_counted.sum(), derivatives))
-            sums[key] = sums.get(key, 0) + np.concatenate(by_tree, axis=2)
-    return sums
+    tallies = {key: _Tally(table, own) for key, own in work.items()}
+    for stored in _one_by_one(batches):
+        block, margins = BinnedBlock.read(stored, 0), _stored_margins(stored)
+        cells = table.cells_of(block.bins)
+        for tally in tallies.values():
+            for models, current in _current_margins(table, block, margins, tally.work):
+                tally.add(block, cells, models, current)
+    return {key: tally.left_sums() for key, tally in tallies.items()}
+
+
+class _Tally:
+    """A task's sums by counted node and cell. Gradient and curvature are added in one go, as a complex number."""
+
+    def __init__(self, table: CutTable, work: Work):
+        self.table, self.work, self.first_cells, n_nodes = table, work, {}, 0
+        for tree, (known, is_counted) in work.growing.items():
+            self.first_cells[tree] = (n_nodes + np.cumsum(is_counted) - 1).reshape(len(known), -1) * table.n_cells
+            n_nodes += is_counted.sum()
+        self.sums = np.zeros(n_nodes * table.n_cells, np.complex128)
+
+    def add(self, block: BinnedBlock, cells: list[np.ndarray], models: slice, margins: np.ndarray) -> None:
+        n_rows, shares = len(block.labels), self.work.row_shares[models, None]
+        for tree, (known, is_counted) in self.work.growing.items():
+            nodes = self.table.descend(known[models], block.bins)
+            is_wanted = is_counted.reshape(len(known), -1)[models].take(nodes)
+            if shares.min() < 1:
+                is_wanted &= redraw(block.draws, tree, 32) < shares * 2**32
+            pairs = np.flatnonzero(is_wanted)
+            row = pairs - pairs // n_rows * n_rows
+
+            label, probability = block.labels.take(row), _sigmoid(margins.take(pairs))
+            weight, derivatives = self.work.class_weights[block.set_no].take(label), np.empty(len(row), np.complex128)
+            derivatives.real = weight * (probability - label)
+            derivatives.imag = weight * probability * (1 - probability)
+            of_node = self.first_cells[tree][models].take(nodes.take(pairs))
+            for of_group, cell in zip(self.table.first_cells, cells):
+                np.add.at(self.sums[of_group:], of_node + cell.take(row), derivatives)
+
+    def left_sums(self) -> np.ndarray:
+        sums = self.sums.reshape(-1, self.table.n_cells)
+        return np.array([self.table.left_sums(part) for part in (sums.real, sums.imag)])
 
 
 def score_rows(
@@ -137,50 +157,47 @@ def score_rows(
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """Replace the features by every model's probability. Models that share a sequence share the walk through it."""
+    table = CutTable(bin_counts(edges))
     for batch in batches:
-        rows = BinnedRows(_bins_by_set(batch, features, edges), bin_counts(edges))
-        margins, reached, step = np.empty((len(models), len(batch))), {}, 1 + PAIRS_AT_ONCE // (4 * len(batch))
+        bins = _bins_by_set(batch, features, edges)
+        margins, reached, step = np.empty((len(models), len(batch))), {}, 1 + PAIRS_AT_ONCE // len(batch)
         for (sequence_no, n_trees), model_no in sorted(zip(models, range(len(models)))):
             set_no, cuts, leaves = sequences[sequence_no]
             applied, margin = reached.get(sequence_no, (0, 0.0))
             for first in range(applied, n_trees, step):
                 some = slice(first, min(first + step, n_trees))
-                margin = sum(leaves[some].take(rows.descend(cuts[some], np.array([set_no]))), margin)
+                margin = sum(leaves[some].take(table.descend(cuts[some], bins[set_no])), margin)
             margins[model_no] = margin
             reached[sequence_no] = n_trees, margins[model_no]
         yield with_scores(batch, features, _sigmoid(margins).T)
 
 
-def _in_slices(batches: Iterator[pa.RecordBatch], n_models: int) -> Iterator[pa.RecordBatch]:
-    step = 1 + PAIRS_AT_ONCE // n_models
-    return (batch[start : start + step] for batch in batches for start in range(0, len(batch), step))
-
-
 def _bins_by_set(batch: pa.RecordBatch, features: Sequence[str], edges: Sequence[BinEdges]) -> np.ndarray:
     values = column_matrix(batch, features)
     return np.array([to_bins(values, of_set) for of_set in edges])
 
 
-def _as_one_list(values: np.ndarray) -> pa.ListArray:
-    return list_array(values.reshape(1, -1))
-
-
-def _blocks(batches: Iterator[pa.RecordBatch], n_bins: np.ndarray) -> Iterator[tuple[pa.RecordBatch, BinnedRows]]:
-    for block in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
-        bins = np.frombuffer(block["bins"][0].as_buffer(), np.uint8)
-        yield block, BinnedRows(bins.reshape(-1, len(n_bins), len(block["labels"][0])), n_bins)
+def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(at, 1) for batch in batches for at in range(len(batch)))
 
 
-def _by_row(block: pa.RecordBatch, column: str) -> np.ndarray:
-    """One of a block's lists as a matrix with a column for each training row."""
-    return block[column][0].values.to_numpy(zero_copy_only=False).reshape(-1, len(block["labels"][0]))
+def _stored_margins(stored: pa.RecordBatch, n_models: int = 0) -> np.ndarray:
+    """One block's margins by model and row. Until some are stored, they are 0 for ``n_models``."""
+    margins, n_rows = stored["margins"][0].as_py(), stored["labels"][0].as_buffer().size
+    return np.zeros((n_models, n_rows)) if margins is None else np.frombuffer(margins).reshape(-1, n_rows)
 
 
-def _current_margins(block: pa.RecordBatch, rows: BinnedRows, work: Work) -> np.ndarray:
-    margins = _by_row(block, "margins")[work.columns].copy()
-    for cuts, leaves in zip(work.recent_cuts, work.recent_leaves):
-        margins += leaves.take(rows.descend(cuts, work.set_nos))
-    return margins
+def _current_margins(
+    table: CutTable, block: BinnedBlock, stored: np.ndarray, work: Work
+) -> Iterator[tuple[slice, np.ndarray]]:
+    """A few of the block's models at a time: their places in the work, and their margins after the recent trees."""
+    stored, step = stored[work.columns], max(1, PAIRS_AT_ONCE // len(block.labels))
+    for start in range(0, len(stored), step):
+        margins, first = stored[start : start + step].copy(), block.set_no * len(stored) + start
+        models = slice(first, first + len(margins))
+        for cuts, leaves in zip(work.recent_cuts, work.recent_leaves):
+            margins += leaves[models].take(table.descend(cuts[models], block.bins))
+        yield models, margins
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
