@@ -89,7 +89,10 @@ class _Sampler(NamedTuple):
 def grow_waves(
     sets: TrainingSets, edges: list[BinEdges], growth: Growth, budget: Budget
 ) -> Iterator[tuple[Crown, DataFrame | None]]:
-    """Each wave's crown and, if it has plots, their stored subtrees. A wave's shuffle is freed before the next."""
+    """Each wave's crown and, if it has plots, their stored subtrees. A wave's shuffle is freed before the next.
+
+    The rows are binned once, and as many waves as fit the budget for crowns share the passes that grow those.
+    """
     sampler, slots, rows = _Sampler(growth), task_slots(sets.blocks.sparkSession), checkpoint(sets.binned(edges))
     is_shallow = growth.limits.max_depth <= budget.max_aggregated_depth
     n_rows = np.repeat(np.sum(sets.class_sizes, axis=1), growth.trees_per_set)
@@ -97,14 +100,18 @@ def grow_waves(
     # Splits are uneven, so a crown has several times the nodes that even ones would need.
     crown_nodes = 2 ** (crown_depth + 1) + 8 * n_rows / budget.rows_per_plot
     crown_nodes = np.minimum(crown_nodes, 2 ** (growth.limits.max_depth + 1))
-    n_waves = max(
-        crown_nodes.sum() * NODE.itemsize / budget.max_crown_bytes,
-        0 if is_shallow else n_rows.sum() / (budget.rows_per_slot * slots),
-    )
-    for trees in np.array_split(np.arange(len(n_rows)), min(math.ceil(n_waves), len(n_rows))):
+    for trees in _in_parts(np.arange(len(n_rows)), crown_nodes.sum() * NODE.itemsize / budget.max_crown_bytes):
         nodes, is_open = _grow_crown(rows, sampler, trees, crown_depth, budget)
-        crown = _assign_plots(nodes, np.flatnonzero(is_open), budget.rows_per_plot, slots)
-        yield crown, _grow_plots(rows, sampler, crown) if is_open.any() else None
+        for wave in _in_parts(trees, 1 if is_shallow else n_rows[trees].sum() / (budget.rows_per_slot * slots)):
+            in_wave = np.isin(nodes["tree"], wave)
+            own, leaves = nodes[in_wave], np.flatnonzero(is_open[in_wave])
+            own["left"] = np.where(own["left"] > 0, np.cumsum(in_wave)[own["left"]] - 1, 0)
+            crown = _assign_plots(own, leaves, budget.rows_per_plot, slots)
+            yield crown, _grow_plots(sampler.blocks_for(rows, wave), sampler, crown) if len(leaves) else None
+
+
+def _in_parts(trees: np.ndarray, n_parts: float) -> list[np.ndarray]:
+    return np.array_split(trees, min(max(1, math.ceil(n_parts)), len(trees)))
 
 
 def _grow_crown(

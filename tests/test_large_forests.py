@@ -1,9 +1,21 @@
 """How the work on a large forest is divided, shown on small ones."""
 
+from unittest.mock import Mock
+
 import numpy as np
+import pytest
 
-from creditloom.models import forest_nodes
+from creditloom.models import forest_growth, forest_nodes
+from creditloom.models.forest import ForestModels, ForestSettings
 from creditloom.models.forest_nodes import Growth, Pruning, Walker, draw_offers, grow_subtrees, new_roots
+from creditloom.models.training_sets import TrainingSets
+from creditloom.session import task_slots
+
+
+@pytest.fixture(scope="module")
+def rows(spark):
+    columns = "id", "int(pmod(hash(id), 40) < id % 37) AS label", "id % 37 AS x", "id % 11 AS y"
+    return spark.range(0, 600, numPartitions=2).selectExpr(*columns)
 
 
 def test_subtrees_are_the_same_whether_rows_are_tabulated_or_sorted(monkeypatch):
@@ -19,3 +31,11 @@ def test_subtrees_are_the_same_whether_rows_are_tabulated_or_sorted(monkeypatch)
         np.testing.assert_array_equal(nodes["rows"][leaf], np.bincount(leaf)[leaf])
         reached.append(nodes[leaf].tolist())
     assert reached[0] == reached[1] == reached[2]
+
+
+def test_waves_share_the_passes_that_grow_their_crowns(spark, rows, monkeypatch):
+    passes = Mock(wraps=forest_growth._split_frontier)
+    monkeypatch.setattr(forest_growth, "_split_frontier", passes)
+    budget = forest_growth.Budget(rows_per_slot=600 // task_slots(spark))
+    fitted = ForestModels.fit(TrainingSets.of(rows, "id", ["x", "y"]), [ForestSettings(n_trees=3)], budget=budget)
+    assert (len(fitted.waves), passes.call_count) == (3, forest_growth.MIN_CROWN_DEPTH)
