@@ -134,12 +134,13 @@ class ForestModels:
         """
         voted = with_sql(rows, {"scores": "cast(array(0D) AS array<double>)"})
         is_small = sum(wave.n_subtree_nodes for wave in self.waves) * NODE.itemsize <= max_broadcast_bytes
-        for number, wave in enumerate(self.waves):
-            voting = self._voting(number, is_small)
-            if is_small:
+        votings = [self._voting(number, is_small) for number in range(len(self.waves))]
+        if is_small:
+            for number, voting in enumerate(votings):
                 voted = (checkpoint(voted) if number else voted).mapInArrow(voting.vote_in_crown, voted.schema)
-            else:
-                voted = vote_by_shuffle(voted, voting, wave.subtrees, wave.n_trees)
+        else:
+            waves = [(voting, wave.subtrees, wave.n_trees) for voting, wave in zip(votings, self.waves)]
+            voted = vote_by_shuffle(voted, waves)
         n_trees = f"array({', '.join(str(settings.n_trees) for settings in self.candidates)})"
         means = f"transform(scores, (total, model_no) -> total / {n_trees}[model_no % {len(self.candidates)}])"
         return with_sql(voted, {"scores": means}).drop(*self.features)

@@ -1,17 +1,17 @@
 """Counting a wave of trees' votes on rows. Both ways, broadcasting the trees or shuffling the rows, count alike."""
 
-from collections.abc import Iterator, Sequence
-from functools import cached_property
+from collections.abc import Callable, Iterator, Sequence
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from creditloom.functions.sql import quote, with_sql
+from creditloom.functions.sql import with_sql
 from creditloom.models.binning import BinEdges, to_bins
 from creditloom.models.forest_nodes import (
-    MAX_DEPTH,
     Crown,
     Pruning,
     Walker,
@@ -20,23 +20,28 @@ from creditloom.models.forest_nodes import (
     trees_by_set,
 )
 from creditloom.operators.arrow_tasks import (
+    BLOCKS,
+    ROWS_PER_BLOCK,
     Batch,
     cogroup_in_lanes,
     column_matrix,
-    flattened,
-    gather_by_address,
+    from_blocks,
+    from_bytes,
+    gather_bytes_by_address,
     list_array,
     list_matrix,
+    to_blocks,
 )
 from creditloom.session import whole_waves
-from creditloom.sources.storage import checkpoint
+from creditloom.sources.storage import checkpoint, stored
 
 VISITS_PER_GROUP = 1_500_000
 VISITS_PER_TASK = 6_000_000
-ROWS_PER_GROUP = 1_024
 
-_VISITS = "address long, row_no array<long>, root array<int>, bins array<byte>"
-_VOTES = "address long, place array<long>, stretch array<long>, votes array<double>"
+# A ``tally`` stands for a stretch and a row's place in its block. Votes go to that block, listed by tally and pruning.
+_VISITS = "address long, tally binary, root binary, bins binary, block_no long"
+_VOTES = "address long, tally binary, votes binary"
+_SURVEYS = f"{_VOTES}, plots array<long>, loads array<long>"
 
 
 class Ballot:
@@ -66,21 +71,37 @@ class Ballot:
         return np.array([of_set[at] for of_set in running for at in self.readings]).T
 
 
-def vote_by_shuffle(rows: DataFrame, voting: "Voting", subtrees: DataFrame, n_trees: int) -> DataFrame:
-    """Send each row to the plots that the crown leads it to, and add the votes that come back to its ``scores``."""
-    # Stored, because the numbers must be the same on the way out and on the way back.
-    numbered = checkpoint(with_sql(rows, {"row_no": "monotonically_increasing_id()"}))
-    tasks = whole_waves(rows.sparkSession, numbered.count() * n_trees / VISITS_PER_TASK)
+def vote_by_shuffle(rows: DataFrame, waves: Sequence[tuple["Voting", DataFrame, int]]) -> DataFrame:
+    """Send each row to the plots that the crowns lead it to, and add the votes that come back to its ``scores``.
 
-    travellers = numbered.select("row_no", *map(quote, voting.features))
-    loads = checkpoint(travellers.mapInArrow(voting.count_visits, "address long, load long"))
-    visits = travellers.mapInArrow(voting.send_to_plots, _VISITS)
-    meetings = cogroup_in_lanes(visits, subtrees, loads, "row_no[0]", VISITS_PER_GROUP, tasks)
-    votes = meetings.applyInArrow(lambda arrived, plot: voting.vote_in_plot(arrived, plot), _VOTES)
+    A wave is given as its voting, its subtrees and its number of trees. The rows are stored once for all waves,
+    as their numbers must be the same on the way out and on the way back. A wave stores only its summed votes.
+    """
+    blocks = checkpoint(with_sql(rows.mapInArrow(to_blocks, BLOCKS), {"address": "monotonically_increasing_id()"}))
+    (n_rows,) = blocks.selectExpr("coalesce(sum(n_rows), 0)").first()
+    votes = [_votes_of_wave(blocks, voting, subtrees, n_rows * n_trees) for voting, subtrees, n_trees in waves]
+    together, voting = blocks.unionByName(reduce(DataFrame.unionByName, votes), allowMissingColumns=True), waves[0][0]
+    return together.groupBy("address").applyInArrow(_streamed(voting.add_votes), rows.schema)
+
+
+def _votes_of_wave(blocks: DataFrame, voting: "Voting", subtrees: DataFrame, n_visits: int) -> DataFrame:
+    tasks = whole_waves(blocks.sparkSession, n_visits / VISITS_PER_TASK)
+    surveys = checkpoint(blocks.mapInArrow(voting.survey, _SURVEYS))
+    loads = surveys.selectExpr("inline(arrays_zip(plots, loads)) AS (address, load)")
+    visits = blocks.mapInArrow(voting.send_to_plots, _VISITS)
+    meetings = cogroup_in_lanes(visits, subtrees, loads, "block_no", VISITS_PER_GROUP, tasks)
+    in_plots = meetings.applyInArrow(lambda arrived, plot: voting.vote_in_plot(arrived, plot), _VOTES)
+    votes = in_plots.unionByName(surveys.select(in_plots.columns)).repartition(tasks, "address")
+    return stored(votes.groupBy("address").applyInArrow(_streamed(voting.sum_votes), _VOTES))
+
+
+def _streamed(method: Callable) -> Callable:
+    """A plain function whose type hints make ``applyInArrow`` hand a group over batch by batch."""
 
-    homes = with_sql(numbered, {"address": f"row_no DIV {ROWS_PER_GROUP}"})
-    left, right = (side.repartition(tasks, "address").groupBy("address") for side in (homes, votes))
-    return left.cogroup(right).applyInArrow(lambda home, returned: voting.add_votes(home, returned), rows.schema)
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return method(batches)
+
+    return apply
 
 
 def graft(crown: Crown, subtrees: pa.Table) -> Crown:
@@ -131,61 +152,79 @@ class Voting:
         for batch in batches:
             yield self._with_votes(batch, self._votes_in_crown(batch))
 
-    def count_visits(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """How many visits each plot is to get."""
-        loads = np.zeros(len(self.crown.bounds), np.int64)
-        for *_, node in self._visits(batches):
-            np.add.at(loads, self.continuations[0].take(node), 1)
-        yield pa.record_batch([np.flatnonzero(loads), loads[loads > 0]], ["address", "load"])
+    def survey(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each block, the votes that the crown casts itself, and how many visits each plot is to get."""
+        for block_no, rows in _numbered_blocks(batches):
+            loads = np.zeros(len(self.crown.bounds), np.int64)
+            votes, plots = _cast_votes(block_no, self._votes_in_crown(rows, loads)), np.flatnonzero(loads)
+            yield pa.record_batch(votes | {"plots": list_array(plots[None]), "loads": list_array(loads[None, plots])})
 
     def send_to_plots(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The visits, addressed to their plots."""
         plot, root = self.continuations
-        for batch, bins, row, node in self._visits(batches):
-            visits = {"row_no": batch["row_no"].to_numpy().take(row), "root": root.take(node)}
-            yield gather_by_address(plot.take(node), visits | {"bins": bins.take(row, axis=0).view(np.int8)})
+        for block_no, rows in _numbered_blocks(batches):
+            for trees, bins, row, stops in self._walks(rows):
+                tally = np.repeat(self.ballot.stretch_of(trees) * ROWS_PER_BLOCK, len(bins)) + row
+                going_on, node = self._visits(stops)
+                sent = {"tally": tally.take(going_on).astype(np.int32), "root": root.take(node)}
+                sent["bins"] = bins.take(row.take(going_on), axis=0)
+                visits = gather_bytes_by_address(plot.take(node), sent)
+                yield visits.append_column("block_no", pa.array(np.full(len(visits), block_no)))
 
     def vote_in_plot(self, arrived: pa.Table, plot: pa.Table) -> pa.Table:
-        """The plot's votes, summed per row and stretch and addressed to the row's group."""
-        nodes, root = from_node_bytes(plot), flattened(arrived, "root").astype(np.intp)
-        bins = flattened(arrived, "bins").view(np.uint8).reshape(-1, len(self.features))
-        row_nos, row = np.unique(flattened(arrived, "row_no"), return_inverse=True)
-        tallies, tally = np.unique(self.ballot.stretch_of(nodes["tree"]).take(root) * len(row_nos) + row, False, True)
-
+        """The plot's votes, addressed to the blocks that the rows came from."""
+        nodes, root = from_node_bytes(plot), from_bytes(arrived, "root", np.int32).astype(np.intp)
+        bins = from_bytes(arrived, "bins", np.uint8).reshape(-1, len(self.features))
         stops = Walker(nodes, self.ballot.prunings).stops(root, bins, np.arange(len(root)))
         votes = [
-            np.bincount(tally, nodes["probability"].take(stop) * pruning.allows(nodes).take(root), len(tallies))
+            nodes["probability"].take(stop) * pruning.allows(nodes).take(root)
             for pruning, stop in zip(self.ballot.prunings, stops)
         ]
-        stretch, row = np.divmod(tallies, len(row_nos))
-        addresses, place = np.divmod(row_nos[row], ROWS_PER_GROUP)
-        returned = {"place": place, "stretch": stretch, "votes": np.array(votes, np.float64).T}
-        return pa.Table.from_batches([gather_by_address(addresses, returned)])
-
-    def add_votes(self, home: pa.Table, returned: pa.Table) -> pa.Table:
-        """Add the votes of the crown, and those that the plots returned, to a group of rows' ``scores``."""
-        home = home.sort_by("row_no").drop_columns(["row_no", "address"])
-        votes = self._votes_in_crown(home)
-        tally = flattened(returned, "stretch") * home.num_rows + flattened(returned, "place")
-        for pruning_no, cast in enumerate(flattened(returned, "votes").reshape(-1, votes.shape[1]).T):
-            votes[:, pruning_no] += np.bincount(tally, cast, len(votes) * home.num_rows).reshape(len(votes), -1)
-        return self._with_votes(home, votes)
+        n_visits = pc.binary_length(arrived["bins"]).to_numpy() // len(self.features)
+        returned = {"tally": from_bytes(arrived, "tally", np.int32), "votes": np.stack(votes, 1, dtype=np.float64)}
+        addresses = arrived["block_no"].to_numpy().repeat(n_visits)
+        return pa.Table.from_batches([gather_bytes_by_address(addresses, returned)])
+
+    def sum_votes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The votes for one block, summed per tally."""
+        votes = self._no_votes(ROWS_PER_BLOCK)
+        for batch in batches:
+            block_no = batch["address"][0].as_py()
+            _count_votes(votes, batch)
+        yield pa.record_batch(_cast_votes(block_no, votes))
+
+    def add_votes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Given one block and the votes for it in any order, its rows with the votes added to their ``scores``."""
+        votes, found = self._no_votes(ROWS_PER_BLOCK), []
+        for batch in batches:
+            found.extend(from_blocks([batch]))
+            _count_votes(votes, batch)
+        (rows,) = found
+        yield self._with_votes(rows, votes[:, :, : len(rows)])
+
+    def _no_votes(self, n_rows: int) -> np.ndarray:
+        return np.zeros((len(self.edges) * self.ballot.stretches_per_set, len(self.ballot.prunings), n_rows))
 
     def _with_votes(self, batch: Batch, votes: np.ndarray) -> Batch:
         totals = list_matrix(batch, "scores") + self.ballot.totals(votes)
         return batch.drop_columns("scores").append_column("scores", list_array(totals))
 
-    def _walks(self, batch: Batch, walker: Walker) -> Iterator[tuple]:
+    def _walks(self, batch: Batch) -> Iterator[tuple]:
         values = column_matrix(batch, self.features)
         for set_no, of_set in trees_by_set(self.trees, self.ballot.trees_per_set):
-            bins = np.ascontiguousarray(to_bins(values, self.edges[set_no]).T)
+            by_feature = to_bins(values, self.edges[set_no])
+            bins = np.ascontiguousarray(by_feature.T)
             for trees in tree_chunks(of_set, len(bins)):
+                start = self.walker.head_starts(trees - self.trees[0], by_feature).ravel()
                 row = np.tile(np.arange(len(bins)), len(trees))
-                yield trees, bins, row, walker.stops(np.repeat(trees - self.trees[0], len(bins)), bins, row)
-
-    def _votes_in_crown(self, batch: Batch) -> np.ndarray:
-        votes = np.zeros((len(self.edges) * self.ballot.stretches_per_set, len(self.ballot.prunings), batch.num_rows))
-        for trees, _, _, stops in self._walks(batch, self.walker):
+                yield trees, bins, row, self.walker.stops(start, bins, row)
+
+    def _votes_in_crown(self, batch: Batch, loads: np.ndarray | None = None) -> np.ndarray:
+        """Votes by stretch, pruning and row. The visits that are left to plots are added to their ``loads``."""
+        votes = self._no_votes(batch.num_rows)
+        for trees, _, _, stops in self._walks(batch):
+            if loads is not None:
+                loads += np.bincount(self.continuations[0].take(self._visits(stops)[1]), minlength=len(loads))
             stretches, firsts = np.unique(self.ballot.stretch_of(trees), return_index=True)
             for pruning_no, stop in enumerate(stops):
                 by_tree = self.crown_votes[pruning_no].take(stop).reshape(len(trees), -1)
@@ -193,10 +232,28 @@ class Voting:
                     votes[stretch, pruning_no] += some.sum(axis=0, dtype=np.float64)
         return votes
 
-    def _visits(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        walker = Walker(self.crown.nodes, [Pruning(MAX_DEPTH, 0)])
-        for batch in batches:
-            for _, bins, row, (node,) in self._walks(batch, walker):
-                going_on = np.flatnonzero(self.continuations[0].take(node) >= 0)
-                if len(going_on):
-                    yield batch, bins, row.take(going_on), node.take(going_on)
+    def _visits(self, stops: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The walks that continue in a plot under some pruning, and the nodes at which they leave the crown."""
+        node = reduce(np.maximum, stops)
+        going_on = np.flatnonzero(self.continuations[0].take(node) >= 0)
+        return going_on, node.take(going_on)
+
+
+def _numbered_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    for batch in batches:
+        yield from zip(batch["address"].to_pylist(), from_blocks([batch]))
+
+
+def _cast_votes(block_no: int, votes: np.ndarray) -> dict[str, list]:
+    """A block's votes by stretch, pruning and row as one row of _VOTES, without the tallies that got none."""
+    stretch, place = np.nonzero(votes.any(axis=1))
+    tally = (stretch * ROWS_PER_BLOCK + place).astype(np.int32)
+    return {"address": [block_no], "tally": [tally.tobytes()], "votes": [votes[stretch, :, place].tobytes()]}
+
+
+def _count_votes(votes: np.ndarray, cast: pa.RecordBatch) -> None:
+    """Add rows of _VOTES to a full block's votes by stretch, pruning and row."""
+    tally, n_prunings = from_bytes(cast, "tally", np.int32).astype(np.intp), votes.shape[1]
+    first = tally + tally // ROWS_PER_BLOCK * (ROWS_PER_BLOCK * (n_prunings - 1))
+    for pruning_no, amounts in enumerate(from_bytes(cast, "votes", np.float64).reshape(-1, n_prunings).T):
+        np.add.at(votes.ravel()[pruning_no * ROWS_PER_BLOCK :], first, amounts)

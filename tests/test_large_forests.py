@@ -5,7 +5,7 @@ from unittest.mock import Mock
 import numpy as np
 import pytest
 
-from creditloom.models import forest_growth, forest_nodes
+from creditloom.models import forest_growth, forest_nodes, forest_voting
 from creditloom.models.forest import ForestModels, ForestSettings
 from creditloom.models.forest_nodes import Growth, Pruning, Walker, draw_offers, grow_subtrees, new_roots
 from creditloom.models.training_sets import TrainingSets
@@ -39,3 +39,14 @@ def test_waves_share_the_passes_that_grow_their_crowns(spark, rows, monkeypatch)
     budget = forest_growth.Budget(rows_per_slot=600 // task_slots(spark))
     fitted = ForestModels.fit(TrainingSets.of(rows, "id", ["x", "y"]), [ForestSettings(n_trees=3)], budget=budget)
     assert (len(fitted.waves), passes.call_count) == (3, forest_growth.MIN_CROWN_DEPTH)
+
+
+def test_rows_that_travel_to_the_trees_are_stored_once_for_all_waves(spark, rows, monkeypatch):
+    sets = TrainingSets.of(rows, "id", ["x", "y"], "set_no = id % 2", 2)
+    candidates = [ForestSettings(n_trees=3), ForestSettings(max_depth=1, n_trees=2)]
+    fitted = ForestModels.fit(sets, candidates, budget=forest_growth.Budget(rows_per_slot=800 // task_slots(spark)))
+    stores = Mock(wraps=forest_voting.checkpoint)
+    monkeypatch.setattr(forest_voting, "checkpoint", stores)
+    assert sorted(fitted.score(rows, max_broadcast_bytes=0).collect()) == sorted(fitted.score(rows).collect())
+    copies = [call for call in stores.call_args_list if {"id", "block"} & set(call.args[0].columns)]
+    assert len(fitted.waves) > len(copies) == 1
