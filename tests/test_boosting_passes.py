@@ -44,6 +44,22 @@ def test_sets_that_lie_in_different_tasks_give_the_models_of_separate_fits(rows,
     np.testing.assert_allclose(found.leaves, expected.leaves, atol=1e-12)
 
 
+def test_the_margins_of_finished_models_are_no_longer_read(rows, monkeypatch):
+    sets = TrainingSets.of(rows.selectExpr("*", "id % 29 AS x", "id % 31 AS y"), "id", [*FLAGS, "x", "y"])
+    long, short = BoostingSettings(max_depth=2, n_trees=3), BoostingSettings(max_depth=1, n_trees=2)
+    expected = BoostedModels.fit(sets, [long]).sequences[0]
+
+    passes = Mock(wraps=boosting.sum_over_partitions)
+    monkeypatch.setattr(boosting, "sum_over_partitions", passes)
+    monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 3)
+    monkeypatch.setattr("creditloom.models.boosting_tasks.ROWS_PER_PAIRED_CELL", 0.001)
+    found = BoostedModels.fit(sets, [short, long]).sequences[1]
+    read = [sum(len(block.margins) for block in call.args[0].collect()) for call in passes.call_args_list]
+    assert read == [600 * 16] * 3 + [600 * 8] * 3
+    np.testing.assert_array_equal(found.cuts, expected.cuts)
+    np.testing.assert_allclose(found.leaves, expected.leaves, atol=1e-12)
+
+
 @pytest.mark.parametrize("kind", [pa.binary(), pa.large_binary()])
 def test_numbers_are_read_from_slices_chunks_and_around_nulls(kind):
     batch = pa.record_batch({"bytes": pa.array([b"\1\2", None, b"", b"\3", b"\4"], kind)})
