@@ -9,7 +9,7 @@ import pytest
 from creditloom.models import boosting
 from creditloom.models.boosting import BoostedModels, BoostingSettings
 from creditloom.models.training_sets import TrainingSets
-from creditloom.operators.arrow_tasks import from_bytes
+from creditloom.operators.arrow_tasks import from_bytes, sum_over_partitions
 
 FLAGS = [f"flag_{no}" for no in range(6)]
 
@@ -60,6 +60,19 @@ def test_the_margins_of_finished_models_are_no_longer_read(rows, monkeypatch):
     np.testing.assert_allclose(found.leaves, expected.leaves, atol=1e-12)
 
 
+def test_a_pass_gets_its_blocks_a_few_at_a_time_and_leaves_the_session_as_it_was(spark):
+    def sizes(batches):
+        held = [len(batch) for batch in batches]
+        return {0: np.array([sum(held), max(held)])}
+
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    blocks = spark.range(0, 20, numPartitions=1).selectExpr("binary(repeat(string(id % 10), 1000000)) AS block")
+    earlier = spark.conf.get(setting)
+    n_blocks, most_at_once = sum_over_partitions(blocks, 1, sizes)[0]
+    assert (n_blocks, spark.conf.get(setting)) == (20, earlier)
+    assert most_at_once <= 3
+
+
 @pytest.mark.parametrize("kind", [pa.binary(), pa.large_binary()])
 def test_numbers_are_read_from_slices_chunks_and_around_nulls(kind):
     batch = pa.record_batch({"bytes": pa.array([b"\1\2", None, b"", b"\3", b"\4"], kind)})
