@@ -10,6 +10,7 @@ from creditloom.models import boosting
 from creditloom.models.boosting import BoostedModels, BoostingSettings
 from creditloom.models.training_sets import TrainingSets
 from creditloom.operators.arrow_tasks import from_bytes, sum_over_partitions
+from creditloom.session import task_slots
 
 FLAGS = [f"flag_{no}" for no in range(6)]
 
@@ -73,6 +74,21 @@ def test_a_pass_gets_its_blocks_a_few_at_a_time_and_leaves_the_session_as_it_was
     assert most_at_once <= 3
 
 
+def test_a_pass_takes_one_wave_of_tasks_however_finely_the_input_is_divided(spark, rows, monkeypatch):
+    settings, slots = [BoostingSettings(max_depth=2, n_trees=2)], task_slots(spark)
+    expected = BoostedModels.fit(TrainingSets.of(rows, "id", FLAGS), settings).sequences[0]
+
+    passes = Mock(wraps=boosting.sum_over_partitions)
+    monkeypatch.setattr(boosting, "sum_over_partitions", passes)
+    monkeypatch.setattr(boosting, "MIN_PAIRS_PER_TASK", 1)
+    monkeypatch.setattr("creditloom.models.training_sets.ROWS_PER_FULL_PARTITION", 1)
+    sets = TrainingSets.of(rows.repartition(3 * slots, "id"), "id", FLAGS)
+    found = BoostedModels.fit(sets, settings).sequences[0]
+    assert (sets.partitions, passes.call_args.args[0].rdd.getNumPartitions()) == (3 * slots, slots)
+    np.testing.assert_array_equal(found.cuts, expected.cuts)
+    np.testing.assert_allclose(found.leaves, expected.leaves, atol=1e-12)
+
+
 @pytest.mark.parametrize("kind", [pa.binary(), pa.large_binary()])
 def test_numbers_are_read_from_slices_chunks_and_around_nulls(kind):
     batch = pa.record_batch({"bytes": pa.array([b"\1\2", None, b"", b"\3", b"\4"], kind)})
